@@ -51,8 +51,8 @@ def with_fields(log: DataFrame, *fields: str) -> DataFrame:
     # Behind a generator each payload is parsed once.
     parsed = log.select("*", F.inline(F.array(F.from_json("params", schema, _STRICT_JSON))))
     if "id_type_oper" in fields:
-        whole = "IF(id_type_oper % 1 = 0, try_cast(id_type_oper AS BIGINT), NULL)"
-        parsed = parsed.withColumn("id_type_oper", F.expr(whole))
+        whole = F.col("id_type_oper").try_cast("long")
+        parsed = parsed.withColumn("id_type_oper", F.when(whole == F.col("id_type_oper"), whole))
     return parsed
 
 

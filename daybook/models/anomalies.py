@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.days import DAY, day_of
@@ -24,11 +24,12 @@ SIGNALS = {
 
 # An account's own history is blended with this many days of the average account's.
 PRIOR_DAYS = 5
-# No signal is taken to be steadier than this, or one event would make a quiet account look wild.
-MIN_SPREAD = 0.4
+# No signal is taken to be steadier than the square root of a random count, or a single event
+# would make a quiet account look wild.
+MIN_SPREAD = 0.5
 
 
-def unusual_account_days(ledger: Ledger, min_score: float = 3.0) -> DataFrame:
+def unusual_account_days(ledger: Ledger, min_score: float = 4.0) -> DataFrame:
     """The account days that score at least ``min_score``, most unusual first.
 
     Each signal is measured in standard deviations above the account's normal, which is learned
@@ -36,8 +37,7 @@ def unusual_account_days(ledger: Ledger, min_score: float = 3.0) -> DataFrame:
     the vector of these deviations, and ``reason`` names the largest.
     """
     days = staged(_account_days(ledger), "account-days")
-    moments = [f"struct(avg({name}), var_pop({name})) AS {name}" for name in SIGNALS]
-    overall = days.selectExpr(*moments).first()
+    overall = _average_account(days)
     deviations = {f"{name}_deviation": _deviation(name, *overall[name]) for name in SIGNALS}
 
     score = F.sqrt(sum(F.col(name) ** 2 for name in deviations))
@@ -89,6 +89,15 @@ def _account_days(ledger: Ledger) -> DataFrame:
     )
 
 
+def _average_account(days: DataFrame) -> Row:
+    """For each signal, the mean over accounts of their own mean and day-to-day variance."""
+    per_account = days.groupBy("id_user").agg(
+        *(F.expr(f"struct(avg({s}) AS mean, variance({s}) AS variance) AS {s}") for s in SIGNALS)
+    )
+    averages = [f"struct(avg({s}.mean), avg({s}.variance)) AS {s}" for s in SIGNALS]
+    return per_account.selectExpr(*averages).first()
+
+
 def _deviation(signal: str, overall_mean: float | None, overall_variance: float | None) -> Column:
     """How far a day's signal lies above the account's other days; 0 if below or unknown."""
     value = F.col(signal) - (overall_mean or 0.0)

@@ -48,9 +48,12 @@ def learn_segments(traits: DataFrame, n_segments: int = 4, seed: int = 1) -> Pip
 
 
 def segment_users(ledger: Ledger, model_path: str, n_segments: int = 4) -> DataFrame:
-    """Learn segments, save the scaling and centres in the new folder ``model_path``, and assign."""
+    """Learn segments, save the scaling and centres in the new folder ``model_path``, and assign.
+
+    If no two users differ there is nothing to learn or save, and all are in segment 0.
+    """
     traits = staged(behaviour(ledger), "traits")
-    if traits.isEmpty():
+    if not any(traits.selectExpr(*(f"min({name}) < max({name})" for name in TRAITS)).first()):
         return traits.withColumn("segment", F.lit(0))
     model = learn_segments(traits, n_segments)
     model.save(model_path)

@@ -134,7 +134,7 @@ def slice_openings(requests: DataFrame, balances: DataFrame, slices: Slices) ->
 
 def _packed(requests: DataFrame, slices: Slices) -> DataFrame:
     ordered = (
-        requests.where(f"{SLICE} > 0 AND id_user IS NOT NULL")
+        slices.only_busy(requests.where("id_user IS NOT NULL"))
         .repartition(*slices.partition)
         .sortWithinPartitions(*slices.partition, *slices.order)
         .select(*slices.partition, "amount_oper", "direction")

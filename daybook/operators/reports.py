@@ -50,11 +50,13 @@ def period_report(ledger: Ledger, start: datetime, end: datetime) -> DataFrame:
     return country_rollup(converted(totals, ledger), ledger)
 
 
-def segmented_report(ledger: Ledger, start: datetime, end: datetime) -> DataFrame:
+def segmented_report(
+    ledger: Ledger, summary: DataFrame, start: datetime, end: datetime
+) -> DataFrame:
     """The by-date report: three separate rollups, of which only two read the journal.
 
     ``head`` and ``tail`` are the range's first and last day, *multiplied* by the rate. ``middle``
-    is the delivered summary of the days between, unconverted. A range within one day has only a
+    is the daily ``summary`` of the days between, unconverted. A range within one day has only a
     head, which stops short of ``end``. These figures do not add up to ``period_report``;
     ``reconciled_report`` does, and ``batch_reports.report_gap`` measures the difference.
     """
@@ -66,7 +68,7 @@ def segmented_report(ledger: Ledger, start: datetime, end: datetime) -> DataFram
         edges = edges.unionByName(_segment("tail", tail))
     edges = converted(_native_totals(edges, ledger, "segment"), ledger, multiplied_by_rate)
 
-    between = ledger.summary.where((F.col(DAY) > start.date()) & (F.col(DAY) < end.date()))
+    between = summary.where((F.col(DAY) > start.date()) & (F.col(DAY) < end.date()))
     middle = _segment("middle", between).withColumn("net", F.col("amount_aggregate").cast(VALUE))
     shared = ["segment", "id_country", "id_type_oper", "net"]
     return country_rollup(edges.select(shared).union(middle.select(shared)), ledger, "segment")

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.days import ONE_MICROSECOND, seconds_between
 from daybook.functions.money import DEBIT, TOTAL
 from daybook.operators.balances import JOURNAL_ORDER
 from daybook.operators.slices import (
+    SLICE,
     Slices,
     max_before,
     max_overall,
@@ -18,6 +20,10 @@ from daybook.operators.slices import (
     sum_overall,
     sum_so_far,
 )
+from daybook.sources.scratch import staged
+
+# Bounds the rows that one task adds up per currency when an audit sample is drawn.
+MAX_SAMPLE_BLOCKS = 1_000_000
 
 
 def duplicate_postings(
@@ -101,26 +107,49 @@ def audit_sample(operations: DataFrame, users: DataFrame, n_points: int = 100) -
     The positive amounts are laid end to end in storing order, and the points sit in the middle of
     ``n_points`` equal parts of their total. The draw is repeatable, and an operation as large as
     one part is always in it.
+
+    The journal is not sorted for this. It is totalled in blocks of ids, and only the blocks that
+    contain a point are lined up operation by operation.
     """
+    ids = operations.selectExpr("count(*)", "min(id_operation)", "max(id_operation)").first()
+    n_rows, lowest, highest = (value or 0 for value in ids)
+    n_blocks = min(math.isqrt(n_rows * n_points) // 4 + 1, MAX_SAMPLE_BLOCKS)
+    block = F.expr(f"id_operation div {(highest - lowest) // n_blocks + 1}")
+    positive = operations.where("amount_oper > 0").withColumn("block", block)
     slices = Slices.sample(operations, ["id_user"], ["id_operation"])
-    owned = slices.join(operations.where("amount_oper > 0"), users.select("id_user", "id_currency"))
+    currencies = users.select("id_user", "id_currency")
+
+    in_currency = Window.partitionBy("id_currency")
+    blocks = (
+        slices.join(positive, currencies)
+        .groupBy("id_currency", "block")
+        .agg(F.sum("amount_oper").alias("amount"))
+        .withColumn("through", F.sum("amount").over(in_currency.orderBy("block")))
+        .withColumn("total", F.sum("amount").over(in_currency))
+        .where(_points_within("amount", "through", n_points) > 0)
+        .selectExpr("id_currency", "block", "through - amount AS earlier", "total")
+    )
+    blocks = staged(blocks, "sample-blocks")
+    candidates = slices.join(positive.join(blocks, "block", "left_semi"), currencies)
     lined_up = running(
-        owned.select("id_operation", "id_currency", "amount_oper"),
-        keys=["id_currency"],
+        candidates.drop(SLICE).join(blocks, ["id_currency", "block"]),
+        keys=["id_currency", "block"],
         order=["id_operation"],
-        derived_from=operations.count(),
-        running_amount=sum_so_far("amount_oper"),
-        total=sum_overall("amount_oper"),
+        derived_from=n_rows,
+        in_block=sum_so_far("amount_oper"),
+    )
+    return (
+        lined_up.withColumn("running_amount", F.expr(f"CAST(earlier + in_block AS {TOTAL})"))
+        .withColumn("n_hits", _points_within("amount_oper", "running_amount", n_points))
+        .where("n_hits > 0")
+        .select("id_operation", "id_currency", "amount_oper", "running_amount", "n_hits")
     )
 
-    def points_up_to(amount: str) -> Column:
-        return F.expr(f"({2 * n_points} * ({amount}) + total) div (2 * total)")
 
-    hits = points_up_to("running_amount") - points_up_to("running_amount - amount_oper")
-    return lined_up.select(
-        "id_operation",
-        "id_currency",
-        "amount_oper",
-        F.col("running_amount").cast(TOTAL),
-        hits.cast("int").alias("n_hits"),
-    ).where("n_hits > 0")
+def _points_within(amount: str, through: str, n_points: int) -> Column:
+    """How many sampling points of ``total`` fall in the ``amount`` that ends at ``through``."""
+
+    def points_up_to(position: str) -> str:
+        return f"({2 * n_points} * ({position}) + total) div (2 * total)"
+
+    return F.expr(f"int({points_up_to(through)} - {points_up_to(f'{through} - {amount}')})")

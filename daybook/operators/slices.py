@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.search import with_search
+from daybook.session import shuffle_partitions
 from daybook.sources.scratch import staged
 
 # 0 for a key that stays whole; the slices of a busy key count from 1.
@@ -92,6 +93,7 @@ class Slices:
     slice_rows: int
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    leading_values: frozenset = frozenset()
 
     @classmethod
     def sample(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
@@ -114,7 +116,8 @@ class Slices:
         if cuts.num_rows == 0:
             return cls(keys, order, slice_rows)
         most_cuts = max(len(key_cuts) for key_cuts in cuts["cuts"])
-        return cls(keys, order, slice_rows, spark.createDataFrame(cuts), most_cuts)
+        leading_values = frozenset(cuts[keys[0]].to_pylist() if keys else ())
+        return cls(keys, order, slice_rows, spark.createDataFrame(cuts), most_cuts, leading_values)
 
     @property
     def partition(self) -> list[str]:
@@ -131,6 +134,13 @@ class Slices:
         located = with_search(placed, "cuts", "position", self.most_cuts, "passed")
         return located.select(*rows.columns, F.expr(f"IF(cuts IS NULL, 0, passed + 1) AS {SLICE}"))
 
+    def only_busy(self, rows: DataFrame) -> DataFrame:
+        """The rows of the busy keys. Naming the keys lets the scan skip the files without them."""
+        if self.keys:
+            leading = F.col(self.keys[0])
+            rows = rows.where(leading.isin(*self.leading_values) | leading.isNull())
+        return self.assign(rows).where(F.col(SLICE) > 0)
+
     def spread(self, per_key: DataFrame) -> DataFrame:
         """Repeat each row for every slice of its key."""
         if self.cuts is None:
@@ -166,7 +176,7 @@ class Slices:
     def _carried(self, rows: DataFrame, measures: dict[str, Running]) -> DataFrame:
         """Per slice of a busy key, each measure over the earlier slices, or over all of them."""
         per_slice = (
-            rows.where(F.col(SLICE) > 0)
+            self.only_busy(rows)
             .groupBy(*self.partition)
             .agg(*(item.aggregate(item.value).alias(name) for name, item in measures.items()))
         )
@@ -213,7 +223,7 @@ def _slice_rows(spark: SparkSession, n_rows: int, keys: Sequence[str]) -> int:
     elif keys and n_rows <= HARMLESS_ROWS:
         wanted = HARMLESS_ROWS
     else:
-        n_slices = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_slices = SLICES_PER_PARTITION * shuffle_partitions(spark)
         wanted = min(max(n_rows // n_slices, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
     return max(wanted, math.ceil(n_rows / MAX_SLICES))
 

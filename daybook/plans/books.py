@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from datetime import date
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,42 +13,65 @@ from daybook.functions.days import DAY, ONE_DAY, day_of, during_days
 from daybook.operators import posting
 from daybook.operators.audit_log import KEEP_DAYS
 from daybook.plans.log_lifecycle import expire_days
-from daybook.session import concurrently
 from daybook.sources import schemas
 from daybook.sources.batches import BATCH, Batch, Batches, laid_out_by_day
-from daybook.sources.warehouse import Warehouse
+from daybook.sources.warehouse import Table, Warehouse
+
+JOURNAL = "journal"
+AUDIT_LOG = "audit_log"
 
 _OPENING = "opening"
 _REQUESTS = "requests"
 _DAYS_THROUGH = "days-through-"
 
 
+class _Record(NamedTuple):
+    """A table by day that is derived from the outcomes."""
+
+    spec: schemas.TableSpec
+    entries: Callable[[DataFrame], DataFrame]
+    file_order: tuple[str, ...]
+
+
+_RECORDS = {
+    JOURNAL: _Record(schemas.OPERATIONS, posting.journal_entries, ("id_user", "dt")),
+    AUDIT_LOG: _Record(schemas.LOG, posting.audit_entries, ("iduser", "dt")),
+}
+
+
 class Books:
-    """Posts requests in batches. A batch changes all four tables or none of them.
+    """Posts requests in batches. A batch changes all tables of the books or none of them.
+
+    Outcomes and balances are always kept. ``records`` says whether the journal and the audit log
+    are too, and cannot be changed once a batch has finished.
 
     ``users`` always says which accounts exist and where they belong. It supplies the balance only
     of an account for which the books have none yet.
     """
 
-    def __init__(self, warehouse: Warehouse, users: DataFrame, types: DataFrame):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        users: DataFrame,
+        types: DataFrame,
+        records: Iterable[str] = (JOURNAL, AUDIT_LOG),
+    ):
         self.warehouse = warehouse
         self._users = users.select(*schemas.USERS.columns)
         self._types = types
         self._batches = batches = Batches(warehouse, "posting")
         self._outcomes = batches.table("outcomes", posting.OUTCOME_DDL)
         self._balances = batches.table("balances", schemas.USERS.ddl)
-        self._journal = batches.table("journal", f"{schemas.OPERATIONS.ddl}, {DAY} date", [DAY])
-        self._log = batches.table("audit_log", f"{schemas.LOG.ddl}, {DAY} date", [DAY])
-
-    def open_with(self, journal: DataFrame | None = None, log: DataFrame | None = None) -> None:
-        """Take over an existing journal and audit log, every row of them. Done only once."""
-        if self._batches.is_finished(_OPENING):
-            return
-        with self._batches.begin(_OPENING) as batch:
-            if journal is not None:
-                self._write_journal(batch, journal)
-            if log is not None:
-                self._write_log(batch, log)
+        self._records = {
+            name: batches.table(name, f"{_RECORDS[name].spec.ddl}, {DAY} date", [DAY])
+            for name in records
+        }
+
+    def open_with(self, **existing: DataFrame) -> None:
+        """Take over every row of an existing ``journal`` or ``audit_log``. Done only once."""
+        if not self._batches.is_finished(_OPENING):
+            with self._batches.begin(_OPENING) as batch:
+                batch.write_all(self._laid_out(existing))
 
     def post(self, requests: DataFrame) -> None:
         """Post the requests whose ids the books have not decided yet."""
@@ -84,9 +108,9 @@ class Books:
         days = [label.removeprefix(_DAYS_THROUGH) for label in labels if _DAYS_THROUGH in label]
         return max(map(date.fromisoformat, days), default=None)
 
-    def rotate_log(self, as_of: date, keep_days: int = KEEP_DAYS) -> list[date]:
+    def rotate(self, as_of: date, keep_days: int = KEEP_DAYS) -> list[date]:
         """Remove the expired days of the audit log and return them."""
-        return expire_days(self._log, as_of, keep_days)
+        return expire_days(self._records[AUDIT_LOG], as_of, keep_days)
 
     def outcomes(self) -> DataFrame:
         """How every posted request was decided."""
@@ -99,16 +123,16 @@ class Books:
 
     def journal(self) -> DataFrame:
         """The journal, with ``dt_date``."""
-        return self._batches.read(self._journal)
+        return self._batches.read(self._records[JOURNAL])
 
     def journal_since(self, batch_no: int) -> tuple[int, DataFrame]:
         """The number of the last finished batch, and the journal rows added after ``batch_no``."""
         last = self._batches.last_number()
-        return last, self._journal.read().where(F.col(BATCH).between(batch_no + 1, last))
+        return last, self._records[JOURNAL].read().where(F.col(BATCH).between(batch_no + 1, last))
 
     def audit_log(self) -> DataFrame:
         """The audit log, with ``dt_date``. It has no key, so entries may share a second."""
-        return self._batches.read(self._log)
+        return self._batches.read(self._records[AUDIT_LOG])
 
     def _post_batch(self, label: str, requests: DataFrame) -> None:
         previous = self._last_posting()
@@ -116,12 +140,9 @@ class Books:
         with self._batches.begin(label) as batch:
             batch.write(self._outcomes, posting.post_requests(requests, accounts, self._types))
             outcomes = batch.read(self._outcomes)
-            concurrently(
-                self.warehouse.spark,
-                partial(batch.write, self._balances, posting.closing_balances(accounts, outcomes)),
-                partial(self._write_journal, batch, posting.journal_entries(outcomes)),
-                partial(self._write_log, batch, posting.audit_entries(outcomes)),
-            )
+            balances = posting.closing_balances(accounts, outcomes)
+            entries = {name: _RECORDS[name].entries(outcomes) for name in self._records}
+            batch.write_all({self._balances: balances, **self._laid_out(entries)})
         if previous:
             # The previous snapshot stays for readers that are still on it.
             previous.supersede(self._balances)
@@ -136,8 +157,8 @@ class Books:
         postings = [batch for batch in self._batches.finished() if batch.label != _OPENING]
         return postings[-1] if postings else None
 
-    def _write_journal(self, batch: Batch, rows: DataFrame) -> None:
-        batch.write(self._journal, laid_out_by_day(rows, "id_user", "dt"))
-
-    def _write_log(self, batch: Batch, rows: DataFrame) -> None:
-        batch.write(self._log, laid_out_by_day(rows, "iduser", "dt"))
+    def _laid_out(self, entries: dict[str, DataFrame]) -> dict[Table, DataFrame]:
+        return {
+            self._records[name]: laid_out_by_day(rows, *_RECORDS[name].file_order)
+            for name, rows in entries.items()
+        }

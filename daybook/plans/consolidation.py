@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from daybook.functions.money import TOTAL
 from daybook.operators import sketches, summaries
 from daybook.plans.books import Books
 from daybook.sources.batches import Batches
-from daybook.sources.periods import MergedTable, PeriodTable
+from daybook.sources.periods import MergedTable, PeriodTable, by_period
 from daybook.sources.warehouse import Warehouse
 
 _SUMMARY_DDL = f"id_country bigint, {DAY} date, id_type_oper bigint, amount_aggregate {TOTAL}"
@@ -73,7 +74,7 @@ class RunningSummary:
     def __init__(self, warehouse: Warehouse, name: str = "running_summary"):
         measures = "n_operations bigint, first_operation bigint, last_operation bigint"
         columns = f"{_CURRENCY_SUMMARY_DDL}, {measures}, latest_dt timestamp"
-        self.table = MergedTable(warehouse, name, columns, DAY, _added_up)
+        self.table = running_totals(warehouse, name, columns, DAY, summaries.CURRENCY_SUMMARY_GROUP)
 
     def merge_new(self, operations: DataFrame, users: DataFrame) -> None:
         """Add the operations whose id is above all merged so far, whatever their day."""
@@ -116,5 +117,12 @@ def store_user_sketches(warehouse: Warehouse, operations: DataFrame, users: Data
     return table.read()
 
 
-def _added_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return summaries.regrouped(stored.unionByName(changes), summaries.CURRENCY_SUMMARY_GROUP)
+def running_totals(
+    warehouse: Warehouse, name: str, columns: str, period: str, group: Sequence[str]
+) -> MergedTable:
+    """A stored table of measures per ``group``, to which each merge adds."""
+
+    def added_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return summaries.regrouped(by_period(stored.unionByName(changes), period), group)
+
+    return MergedTable(warehouse, name, columns, period, added_up)

@@ -43,17 +43,14 @@ class StoredLedger:
 
     def load(self, source: Ledger) -> None:
         """Check the source and store every row of it. Nothing is written if a check fails."""
-        tables = [(spec, source.table(spec)) for spec in LEDGER_TABLES]
-        checks = concurrently(self._spark, *(partial(check_constraints, *pair) for pair in tables))
+        given = [(spec, source.table(spec)) for spec in LEDGER_TABLES]
+        checks = concurrently(self._spark, *(partial(check_constraints, *pair) for pair in given))
         if breaches := [breach for check in checks for breach in check]:
             raise ConstraintError("; ".join(breaches))
 
+        contents = {self._tables[spec.name]: _laid_out(spec, rows) for spec, rows in given}
         with self._loads.begin("load") as batch:
-            writes = [
-                partial(batch.write, self._tables[spec.name], _laid_out(spec, rows))
-                for spec, rows in tables
-            ]
-            concurrently(self._spark, *writes)
+            batch.write_all(contents)
         for table in self._tables.values():
             batch.supersede(table)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.days import DAY, day_of
 from daybook.operators import posting, reports
-from daybook.plans.books import Books
+from daybook.plans.books import AUDIT_LOG, JOURNAL, Books
 from daybook.plans.consolidation import RunningSummary
 from daybook.queries import sql
 from daybook.queries.arguments import AS_OF_AFTER_POSTING, FIRST_POSTING_RUN
@@ -37,7 +37,7 @@ FROM requests LEFT JOIN type_opers USING (id_type_oper) LEFT JOIN users USING (i
 
 def post_operations(spark: SparkSession, folder: str) -> DataFrame:
     """Post all requests, writing balances, journal and audit log; gives each request's decision."""
-    return _posted(spark, folder).outcomes().select(*posting.DECISION)
+    return _posted(spark, folder, JOURNAL, AUDIT_LOG).outcomes().select(*posting.DECISION)
 
 
 POST_OPERATIONS_SQL = f"""
@@ -63,7 +63,7 @@ FROM users LEFT JOIN latest USING (id_user)
 
 def journal_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The journal rows that posting the requests stores."""
-    return _posted(spark, folder).journal().drop(DAY)
+    return _posted(spark, folder, JOURNAL).journal().drop(DAY)
 
 
 JOURNAL_ENTRIES_SQL = f"""
@@ -75,7 +75,7 @@ FROM outcomes WHERE exec_state = 'executed'
 
 def audit_log(spark: SparkSession, folder: str) -> DataFrame:
     """The audit rows, with their JSON payloads, that posting the requests stores."""
-    return _posted(spark, folder).audit_log().drop(DAY)
+    return _posted(spark, folder, AUDIT_LOG).audit_log().drop(DAY)
 
 
 AUDIT_LOG_SQL = f"""
@@ -117,7 +117,7 @@ FROM outcomes GROUP BY ALL
 def post_and_report(spark: SparkSession, folder: str) -> DataFrame:
     """End to end: post onto the existing journal, summarise it, and report from the summary."""
     ledger = Ledger.from_folder(spark, folder)
-    books = _new_books(ledger)
+    books = _new_books(ledger, JOURNAL)
     books.open_with(journal=ledger.operations)
     books.post(ledger.requests)
     summary = RunningSummary(books.warehouse)
@@ -145,10 +145,10 @@ FROM nets GROUP BY id_country, id_type_oper
 def post_and_rotate_log(spark: SparkSession, folder: str) -> DataFrame:
     """Post onto the existing audit log and rotate it; gives each day's old, new and kept rows."""
     ledger = Ledger.from_folder(spark, folder)
-    books = _new_books(ledger)
-    books.open_with(log=ledger.log)
+    books = _new_books(ledger, AUDIT_LOG)
+    books.open_with(audit_log=ledger.log)
     books.post(ledger.requests)
-    books.rotate_log(AS_OF_AFTER_POSTING)
+    books.rotate(AS_OF_AFTER_POSTING)
     logs = {
         "n_old": ledger.log,
         "n_new": posting.audit_entries(books.outcomes()),
@@ -196,12 +196,12 @@ FROM applied WHERE direction = -1 AND shortfall > 0 GROUP BY id_user
 """
 
 
-def _new_books(ledger: Ledger) -> Books:
-    return Books(Warehouse.scratch(ledger.spark), ledger.users, ledger.types)
+def _new_books(ledger: Ledger, *records: str) -> Books:
+    return Books(Warehouse.scratch(ledger.spark), ledger.users, ledger.types, records)
 
 
-def _posted(spark: SparkSession, folder: str) -> Books:
+def _posted(spark: SparkSession, folder: str, *records: str) -> Books:
     ledger = Ledger.from_folder(spark, folder)
-    books = _new_books(ledger)
+    books = _new_books(ledger, *records)
     books.post(ledger.requests)
     return books

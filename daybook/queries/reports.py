@@ -45,7 +45,8 @@ WITH nets AS (
 
 def segmented_report(spark: SparkSession, folder: str) -> DataFrame:
     """The by-date report: edge days from the journal and whole days from the summary, apart."""
-    return reports.segmented_report(Ledger.from_folder(spark, folder), REPORT_START, REPORT_END)
+    ledger = Ledger.from_folder(spark, folder)
+    return reports.segmented_report(ledger, ledger.summary, REPORT_START, REPORT_END)
 
 
 SEGMENTED_REPORT_SQL = f"""

@@ -22,7 +22,7 @@ from daybook.streaming.totals import ContinuousConsolidation, LiveMonthlyReport
 def post_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each request's decision when requests are posted as they arrive."""
     ledger = Ledger.from_folder(spark, folder)
-    books = Books(Warehouse.scratch(spark), ledger.users, ledger.types)
+    books = Books(Warehouse.scratch(spark), ledger.users, ledger.types, records=())
     replay(partial(post_continuously, books=books), Feed(schemas.REQUESTS, ledger.requests, "dt"))
     return books.outcomes().select(*DECISION)
 

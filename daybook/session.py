@@ -25,9 +25,27 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings the library depends on. ``Ledger`` and ``Warehouse`` call this."""
     for name, value in SETTINGS.items():
         spark.conf.set(name, value)
+    if is_local(spark):
+        # Spark's defaults for these suit a cluster on remote storage. Explicit choices are kept.
+        local_defaults = {
+            "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
+        }
+        for name, value in local_defaults.items():
+            spark.conf.set(name, spark.conf.get(name, str(value)))
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

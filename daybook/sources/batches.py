@@ -7,14 +7,16 @@ unfinished one left behind.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.days import DAY, day_of
+from daybook.session import concurrently
 from daybook.sources.warehouse import Table, Warehouse
 
 BATCH = "batch_no"
@@ -41,6 +43,12 @@ class Batch:
         """Store this batch's rows of a table."""
         table.overwrite(rows.withColumn(BATCH, F.lit(self.number)))
 
+    def write_all(self, rows: Mapping[Table, DataFrame]) -> None:
+        """Store this batch's rows of several tables side by side."""
+        if rows:
+            spark = next(iter(rows)).spark
+            concurrently(spark, *(partial(self.write, *share) for share in rows.items()))
+
     def read(self, table: Table) -> DataFrame:
         """This batch's rows of a table."""
         return table.read().where(f"{BATCH} = {self.number}").drop(BATCH)
@@ -55,16 +63,18 @@ class Batches:
 
     def __init__(self, warehouse: Warehouse, job: str):
         self._warehouse = warehouse
-        self._tables: list[Table] = []
+        self._tables: dict[str, Table] = {}
         # A finished batch is an empty partition of this table: one catalog call, and no Spark job.
         self._finished = warehouse.table(
-            f"{job}_batches", f"unused boolean, {BATCH} int, label string", [BATCH, "label"]
+            f"{job}_batches",
+            f"unused boolean, {BATCH} int, label string, tables string",
+            partition_by=[BATCH, "label", "tables"],
         )
 
     def table(self, name: str, columns: str, partition_by: Sequence[str] = ()) -> Table:
         """Open a table that is written in these batches."""
         table = self._warehouse.table(name, f"{columns}, {BATCH} int", [BATCH, *partition_by])
-        self._tables.append(table)
+        self._tables[name] = table
         return table
 
     def finished(self) -> list[Batch]:
@@ -92,9 +102,12 @@ class Batches:
     @contextmanager
     def begin(self, label: str) -> Iterator[Batch]:
         """Open the next batch. It finishes when the block ends without an error."""
-        batch = Batch(self.last_number() + 1, label)
-        for table in self._tables:
+        marks, names = self._finished.partitions(), "-".join(sorted(self._tables)) or "none"
+        if marks and marks[0]["tables"] != names:
+            raise ValueError(f"Earlier batches kept {marks[0]['tables']}, not {names}.")
+        batch = Batch(len(marks) + 1, label)
+        for table in self._tables.values():
             unfinished = [part for part in table.partitions() if int(part[BATCH]) >= batch.number]
             table.drop_partitions(unfinished)
         yield batch
-        self._finished.add_partition({BATCH: str(batch.number), "label": label})
+        self._finished.add_partition({BATCH: str(batch.number), "label": label, "tables": names})

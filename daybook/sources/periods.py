@@ -10,12 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from daybook.functions.days import DAY
+from daybook.session import shuffle_partitions
 from daybook.sources.batches import BATCH, Batches
 from daybook.sources.warehouse import Warehouse
 
 
+def by_period(totals: DataFrame, period: str) -> DataFrame:
+    """Bring each period's totals together, so that they make one file.
+
+    A period has at most one row per country, type and currency, however large the journal is.
+    The fixed number of partitions keeps Spark from giving all those small files to one task.
+    """
+    return totals.repartition(shuffle_partitions(totals.sparkSession), period)
+
+
 class PeriodTable:
-    """A table whose periods are recomputed whole, so any write can simply be repeated."""
+    """A table of totals whose periods are recomputed whole, so any write can simply be repeated."""
 
     def __init__(self, warehouse: Warehouse, name: str, columns: str, period: str = DAY):
         self._table = warehouse.table(name, columns, [period])
@@ -34,10 +44,10 @@ class PeriodTable:
         """Replace the periods in ``rows``, and clear the ``recomputed`` ones that have no rows."""
         stale = set(recomputed) & set(self.periods())
         if not stale:
-            self._table.overwrite(_by_period(rows, self._period))
+            self._table.overwrite(by_period(rows, self._period))
             return
         with _held(rows, self._period) as filled:
-            self._table.overwrite(_by_period(rows, self._period))
+            self._table.overwrite(by_period(rows, self._period))
         self._table.drop_partitions({self._period: str(period)} for period in stale - set(filled))
 
 
@@ -45,8 +55,8 @@ class MergedTable:
     """A table into which each set of changes is merged exactly once.
 
     ``combine`` takes the stored rows of the touched periods and the changes, and gives the new
-    rows of those periods. They are written as a new batch, and the old versions go only after
-    that, so a stop at any point loses nothing and repeats nothing.
+    rows of those periods, laid out for writing. They are stored as a new batch, and the old
+    versions go only after that, so a stop at any point loses nothing and repeats nothing.
     """
 
     def __init__(
@@ -88,8 +98,8 @@ class MergedTable:
         """Combine ``changes`` with the stored rows, unless ``label`` was merged before."""
         if not self.batches.is_finished(label):
             with _held(changes, self._period) as touched, self.batches.begin(label) as batch:
-                merged = self._combine(self.read(touched), changes)
-                batch.write(self._table, _by_period(merged, self._period))
+                if touched:
+                    batch.write(self._table, self._combine(self.read(touched), changes))
         versions = self.versions()
         self._table.drop_partitions(
             part
@@ -106,7 +116,3 @@ def _held(rows: DataFrame, period: str) -> Iterator[list[date]]:
         yield [row[0] for row in rows.select(period).distinct().collect()]
     finally:
         rows.unpersist()
-
-
-def _by_period(rows: DataFrame, period: str) -> DataFrame:
-    return rows.hint("rebalance", period)

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from daybook.session import concurrently
+from daybook.session import concurrently, shuffle_partitions
 from daybook.sources.ledger import read_stream
 from daybook.sources.schemas import TableSpec
 from daybook.sources.scratch import scratch_folder
 
 DELIVERIES = 3
+MIN_FILE_ROWS = 20_000
 
 
 class Feed:
@@ -29,9 +30,13 @@ class Feed:
         self.stream = read_stream(self.spark, spec, self._inbox)
 
         shares = [number / deliveries for number in range(deliveries)]
-        starts = rows.agg(F.percentile_approx(F.col(order).cast("long"), shares, 100)).first()[0]
+        quantiles = F.percentile_approx(F.col(order).cast("long"), shares, 100)
+        starts, n_rows = rows.agg(quantiles, F.count("*")).first()
         kind = spec.columns[order]
         self._starts = [F.lit(start).cast(kind) for start in starts or [0] * deliveries]
+        # A range of a sorted table comes from few tasks; enough files let all of them read it.
+        n_files = deliveries * shuffle_partitions(self.spark)
+        self._file_rows = max(n_rows // n_files, MIN_FILE_ROWS)
 
     def deliver(self, number: int) -> None:
         """Write delivery ``number``, counted from 0, to the folder the stream watches."""
@@ -40,7 +45,7 @@ class Feed:
             rows = rows.where(F.col(self._order) >= self._starts[number])
         if number + 1 < self.deliveries:
             rows = rows.where(F.col(self._order) < self._starts[number + 1])
-        rows.write.mode("append").parquet(self._inbox)
+        rows.write.option("maxRecordsPerFile", self._file_rows).mode("append").parquet(self._inbox)
 
 
 def drain(writer: DataStreamWriter) -> None:

@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.session import is_local
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
@@ -35,7 +37,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="daybook-"))
     return context.getCheckpointDir()

@@ -57,11 +57,17 @@ class DenialAlerts:
             "amount_denied",
             day_of("window.start"),
         )
-        return (
-            alerts.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, number: self._alerts.merge(f"stream-{number}", batch))
-            .option("checkpointLocation", self._checkpoint)
-        )
+        writer = alerts.writeStream.outputMode("update").foreachBatch(self.add_batch)
+        return writer.option("checkpointLocation", self._checkpoint)
+
+    def add_batch(self, alerts: DataFrame, batch_id: int) -> None:
+        """Store the new and changed alerts of a micro-batch."""
+        label = f"stream-{batch_id}"
+        if self._alerts.batches.is_finished(label):
+            # The alerts were stored before a stop, but the window state only advances if the
+            # batch is computed.
+            alerts.write.format("noop").mode("append").save()
+        self._alerts.merge(label, alerts)
 
     def alerts(self) -> DataFrame:
         """One row per user and window."""
@@ -126,11 +132,11 @@ class UnloggedOperations:
     def _settle(self, label: str, settled: DataFrame, waiting: DataFrame) -> None:
         is_entry = F.isnull("id_operation")
         entries = settled.where(is_entry).select(POSTING).distinct()
+        unlogged = settled.where(~is_entry).join(entries, POSTING, "left_anti")
         with self._batches.begin(label) as batch:
-            batch.write(self._alerts, settled.where(~is_entry).join(entries, POSTING, "left_anti"))
-            batch.write(self._waiting, waiting)
+            batch.write_all({self._alerts: unlogged, self._waiting: waiting})
         batch.supersede(self._waiting)
 
 
 def _newest_alerts(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    return stored.join(updates, _ALERT, "left_anti").unionByName(updates)
+    return stored.join(updates, _ALERT, "left_anti").unionByName(updates).hint("rebalance", DAY)

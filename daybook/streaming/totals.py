@@ -17,9 +17,9 @@ from daybook.functions.days import CLOSING_DELAY, MONTH, month_of
 from daybook.functions.money import TOTAL, VALUE
 from daybook.operators.reports import CONVERSION_GROUP, totals_report
 from daybook.operators.summaries import account_totals, daily_totals, regrouped
-from daybook.plans.consolidation import DailySummary, RunningSummary
+from daybook.plans.consolidation import DailySummary, RunningSummary, running_totals
 from daybook.sources.ledger import Ledger
-from daybook.sources.periods import MergedTable, PeriodTable
+from daybook.sources.periods import PeriodTable
 from daybook.sources.warehouse import Warehouse
 
 _MONTHLY_GROUP = (MONTH, *CONVERSION_GROUP)
@@ -78,7 +78,7 @@ class LiveMonthlyReport:
             f"{group}, n_operations bigint, "
             f"amount_rub {VALUE}, amount_comiss_rub {VALUE}, amount_no_comiss_rub {VALUE}"
         )
-        self._totals = MergedTable(warehouse, "monthly_totals", totals, MONTH, _added_up)
+        self._totals = running_totals(warehouse, "monthly_totals", totals, MONTH, _MONTHLY_GROUP)
         self._report = PeriodTable(warehouse, "monthly_report", report, MONTH)
 
     def writer(self, operations: DataFrame) -> DataStreamWriter:
@@ -97,7 +97,3 @@ class LiveMonthlyReport:
     def report(self) -> DataFrame:
         """The stored report."""
         return self._report.read()
-
-
-def _added_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return regrouped(stored.unionByName(changes), _MONTHLY_GROUP)
