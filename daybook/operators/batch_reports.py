@@ -14,7 +14,7 @@ from daybook.operators.ranges import (
     with_cells,
 )
 from daybook.operators.reports import CONVERSION_GROUP, converted, country_rollup, with_type
-from daybook.operators.slices import Slices
+from daybook.operators.slices import salted_join
 from daybook.operators.summaries import account_totals, regrouped
 from daybook.sources.ledger import Ledger
 
@@ -28,8 +28,7 @@ def user_report_batch(ledger: Ledger, calls: DataFrame) -> DataFrame:
         .join(ledger.users.select("id_user", "id_currency"), "id_user")
     )
     asked = (
-        Slices.sample(calls, ["id_user"], ["call_id"])
-        .join(calls.where("p_from <= p_to"), accounts)
+        salted_join(calls.where("p_from <= p_to"), accounts, ["id_user"])
         .withColumns(inclusive_range("p_from", "p_to"))
         .withColumn("id_type_oper", F.explode("types_used"))
     )

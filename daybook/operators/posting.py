@@ -19,7 +19,7 @@ from daybook.functions.money import AMOUNT, CREDIT, DEBIT, TOTAL, signed_amount,
 from daybook.functions.payloads import DENIED, ERROR, EXECUTED
 from daybook.operators import fold
 from daybook.operators.relay import slice_openings
-from daybook.operators.slices import SLICE, Slices, sum_so_far
+from daybook.operators.slices import SLICE, Slices, salted_join, sum_so_far
 from daybook.sources import schemas
 from daybook.sources.scratch import staged
 
@@ -40,8 +40,7 @@ DEBIT_ACTION = 2
 
 def validate_requests(requests: DataFrame, users: DataFrame, types: DataFrame) -> DataFrame:
     """Check each request on its own, without testing funds, and derive its audit action."""
-    slices = Slices.sample(requests, ["id_user"], POSTING_ORDER)
-    known = slices.join(_with_direction(requests, types), _openings(users), "left")
+    known = _with_direction(salted_join(requests, _openings(users), ["id_user"], "left"), types)
     error = _argument_error("opening_balance").when(
         F.isnull("amount_oper"), payloads.CONSTRAINT_VIOLATION
     )

@@ -30,7 +30,7 @@ from daybook.functions.money import (
     figures,
     multiplied_by_rate,
 )
-from daybook.operators.slices import Slices
+from daybook.operators.slices import salted_join
 from daybook.operators.summaries import account_totals, regrouped
 from daybook.sources.ledger import Ledger
 
@@ -109,8 +109,7 @@ def monthly_user_reports(ledger: Ledger) -> DataFrame:
 def value_operations(ledger: Ledger) -> DataFrame:
     """The figures of each single operation."""
     operations = ledger.operations.withColumnRenamed("amount_oper", "amount_aggregate")
-    slices = Slices.sample(operations, ["id_user"], ["id_operation"])
-    owned = slices.join(operations, ledger.users.select("id_user", "id_currency"))
+    owned = salted_join(operations, ledger.users.select("id_user", "id_currency"), ["id_user"])
     return with_type(converted(owned, ledger), ledger).select("id_operation", *figures())
 
 

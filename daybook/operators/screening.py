@@ -116,7 +116,7 @@ def audit_sample(operations: DataFrame, users: DataFrame, n_points: int = 100) -
     n_blocks = min(math.isqrt(n_rows * n_points) // 4 + 1, MAX_SAMPLE_BLOCKS)
     block = F.expr(f"id_operation div {(highest - lowest) // n_blocks + 1}")
     positive = operations.where("amount_oper > 0").withColumn("block", block)
-    slices = Slices.sample(operations, ["id_user"], ["id_operation"])
+    slices = Slices.sample(operations, ["id_user"])
     currencies = users.select("id_user", "id_currency")
 
     in_currency = Window.partitionBy("id_currency")

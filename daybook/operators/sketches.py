@@ -10,6 +10,7 @@ from daybook.functions.money import AMOUNT
 from daybook.operators.ranges import cells_in_ranges
 from daybook.operators.slices import Slices, running, sum_overall, sum_so_far
 from daybook.operators.summaries import account_totals
+from daybook.sources.scratch import staged
 
 # 2^14 registers take 8 KiB and give a standard error of 0.8%.
 DISTINCT_PRECISION = 14
@@ -68,8 +69,9 @@ def amount_percentiles(operations: DataFrame, users: DataFrame) -> DataFrame:
     Every percentile is an amount that occurs in its group. Amounts too large for the sketch are
     rare; if there are any, they are ranked exactly.
     """
-    slices = Slices.sample(operations, ["id_user"], ["id_operation"])
-    owned = slices.join(operations, users.select("id_user", "id_currency"))
+    slices = Slices.sample(operations, ["id_user"])
+    currencies = users.select("id_user", "id_currency")
+    owned = slices.join(operations, currencies)
     limit = LARGEST_SKETCHED_AMOUNT
     is_huge = F.expr(f"amount_oper >= {limit} OR amount_oper <= -{limit}")
     ordinary = F.when(~is_huge, F.col("amount_oper"))
@@ -90,8 +92,9 @@ def amount_percentiles(operations: DataFrame, users: DataFrame) -> DataFrame:
         )
         for index, percentile in enumerate(PERCENTILES)
     }
-    if not operations.where(is_huge).isEmpty():
-        exact = _huge_percentiles(owned.where(is_huge), owned.groupBy(_AMOUNT_GROUP).count())
+    if not (huge := operations.where(is_huge)).isEmpty():
+        groups = staged(groups, "percentiles")
+        exact = _huge_percentiles(slices.join(huge, currencies), groups)
         groups = groups.join(exact, _AMOUNT_GROUP, "left")
         estimates = {name: F.coalesce(name, estimate) for name, estimate in estimates.items()}
     return groups.withColumns(estimates).select(
@@ -113,7 +116,7 @@ def heavy_users(log: DataFrame) -> DataFrame:
     )
 
 
-def _huge_percentiles(huge: DataFrame, group_sizes: DataFrame) -> DataFrame:
+def _huge_percentiles(huge: DataFrame, groups: DataFrame) -> DataFrame:
     """The percentiles that fall on huge amounts, which stand at the two ends of their group."""
     ranked = running(
         huge.select(*_AMOUNT_GROUP, "amount_oper", "id_operation"),
@@ -122,10 +125,10 @@ def _huge_percentiles(huge: DataFrame, group_sizes: DataFrame) -> DataFrame:
         among_huge=sum_so_far(F.lit(1)),
         n_huge=sum_overall(F.lit(1)),
     )
-    place = F.expr("among_huge + IF(amount_oper > 0, count - n_huge, 0)")
+    place = F.expr("among_huge + IF(amount_oper > 0, n_operations - n_huge, 0)")
     found = [
-        F.expr(f"max(amount_oper) FILTER (WHERE place = (count * {p} + 99) div 100) AS p{p}")
+        F.expr(f"max(amount_oper) FILTER (WHERE place = (n_operations * {p} + 99) div 100) AS p{p}")
         for p in PERCENTILES
     ]
-    placed = ranked.join(group_sizes, _AMOUNT_GROUP).withColumn("place", place)
+    placed = ranked.join(groups, _AMOUNT_GROUP).withColumn("place", place)
     return placed.groupBy(_AMOUNT_GROUP).agg(*found)

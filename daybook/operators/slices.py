@@ -96,11 +96,12 @@ class Slices:
     leading_values: frozenset = frozenset()
 
     @classmethod
-    def sample(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
+    def sample(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Slices:
         """Choose cuts for ``rows``, or for any frame derived from it that keeps these columns.
 
         This counts and samples ``rows`` right away, so it should be cheap to scan. ``order`` must
-        not be null; rows that tie on it share a slice.
+        not be null; rows that tie on it share a slice. Without an order, which is enough for
+        ``join``, rows are dealt out by their input partition, so even exact copies are spread.
         """
         spark = rows.sparkSession
         n_rows = rows.count()
@@ -109,7 +110,8 @@ class Slices:
             return cls(keys, order, slice_rows)
 
         step = min(PICKS_PER_SLICE, slice_rows)
-        picks = rows.select(*keys, F.struct(*order).alias("pick")).sample(step / slice_rows, 0)
+        pick = F.struct(*order) if order else F.lit(0)
+        picks = rows.select(*keys, pick.alias("pick")).sample(step / slice_rows, seed=0)
         ordered = F.sort_array(F.collect_list("pick"))
         every_step = F.filter(ordered, lambda _, index: (index > 0) & (index % step == 0))
         cuts = picks.groupBy(*keys).agg(every_step.alias("cuts")).where("size(cuts) > 0").toArrow()
@@ -130,6 +132,9 @@ class Slices:
             return rows
         if self.cuts is None:
             return rows.withColumn(SLICE, F.lit(0))
+        if not self.order:
+            dealt = "IF(cuts IS NULL, 0, 1 + spark_partition_id() % (size(cuts) + 1))"
+            return self._with_cuts(rows).select(*rows.columns, F.expr(dealt).alias(SLICE))
         placed = self._with_cuts(rows).withColumn("position", F.struct(*self.order))
         located = with_search(placed, "cuts", "position", self.most_cuts, "passed")
         return located.select(*rows.columns, F.expr(f"IF(cuts IS NULL, 0, passed + 1) AS {SLICE}"))
@@ -194,6 +199,13 @@ class Slices:
         return _attach(rows, self.cuts, self.keys)
 
 
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows that are cheap to scan to one row per key, spreading busy keys over tasks."""
+    return Slices.sample(rows, keys).join(rows, per_key, how).drop(SLICE)
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],

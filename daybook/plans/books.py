@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from daybook.functions.days import DAY, ONE_DAY, day_of, during_days
 from daybook.operators import posting
 from daybook.operators.audit_log import KEEP_DAYS
-from daybook.plans.log_lifecycle import expire_days
+from daybook.plans.retention import Retention
 from daybook.sources import schemas
-from daybook.sources.batches import BATCH, Batch, Batches, laid_out_by_day
+from daybook.sources.batches import Batch, Batches, laid_out_by_day
 from daybook.sources.warehouse import Table, Warehouse
 
 JOURNAL = "journal"
@@ -66,6 +66,8 @@ class Books:
             name: batches.table(name, f"{_RECORDS[name].spec.ddl}, {DAY} date", [DAY])
             for name in records
         }
+        if AUDIT_LOG in self._records:
+            self._retention = Retention(warehouse, AUDIT_LOG, self._records[AUDIT_LOG], batches)
 
     def open_with(self, **existing: DataFrame) -> None:
         """Take over every row of an existing ``journal`` or ``audit_log``. Done only once."""
@@ -110,7 +112,7 @@ class Books:
 
     def rotate(self, as_of: date, keep_days: int = KEEP_DAYS) -> list[date]:
         """Remove the expired days of the audit log and return them."""
-        return expire_days(self._records[AUDIT_LOG], as_of, keep_days)
+        return self._retention.rotate(as_of, keep_days)
 
     def outcomes(self) -> DataFrame:
         """How every posted request was decided."""
@@ -128,7 +130,7 @@ class Books:
     def journal_since(self, batch_no: int) -> tuple[int, DataFrame]:
         """The number of the last finished batch, and the journal rows added after ``batch_no``."""
         last = self._batches.last_number()
-        return last, self._records[JOURNAL].read().where(F.col(BATCH).between(batch_no + 1, last))
+        return last, self._batches.read(self._records[JOURNAL], batch_no, last)
 
     def audit_log(self) -> DataFrame:
         """The audit log, with ``dt_date``. It has no key, so entries may share a second."""

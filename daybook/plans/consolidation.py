@@ -45,8 +45,8 @@ class DailySummary:
         """
         openings = Batches(self._warehouse, self._name)
         if not openings.finished():
-            with openings.begin("opening"):
-                self.table.replace(summary.where(~F.col(DAY).isin(self.table.periods())))
+            self.table.replace(summary.where(~F.col(DAY).isin(self.table.periods())))
+            openings.mark("opening")
 
     def consolidate(
         self, operations: DataFrame, users: DataFrame, first: date | None, last: date

@@ -8,16 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.days import DAY, day_of, except_days, partition_day
-from daybook.operators.audit_log import (
-    KEEP_DAYS,
-    LOG_KEY,
-    compare_copy,
-    first_kept_day,
-    one_per_key,
-)
+from daybook.operators.audit_log import KEEP_DAYS, LOG_KEY, compare_copy, one_per_key
+from daybook.plans.retention import Retention
 from daybook.sources import schemas
 from daybook.sources.batches import Batches, laid_out_by_day
-from daybook.sources.warehouse import Table, Warehouse
+from daybook.sources.warehouse import Warehouse
 
 _PUBLISHED = "published"
 
@@ -30,18 +25,6 @@ class IncompleteCopyError(RuntimeError):
         self.comparison = comparison
 
 
-def expire_days(table: Table, as_of: date, keep_days: int = KEEP_DAYS) -> list[date]:
-    """Drop a table's day partitions from before the retention period, and return their days.
-
-    No row is read and the kept days are not rewritten. Coming days need no preparation, because
-    a partition is created by the first write to it.
-    """
-    first_kept = first_kept_day(as_of, keep_days)
-    expired = [part for part in table.partitions() if date.fromisoformat(part[DAY]) < first_kept]
-    table.drop_partitions(expired)
-    return sorted({date.fromisoformat(part[DAY]) for part in expired})
-
-
 class DayLog:
     """An audit log stored by day."""
 
@@ -49,6 +32,7 @@ class DayLog:
         self.warehouse = warehouse
         self._batches = Batches(warehouse, "day_log")
         self._table = self._batches.table("day_log", f"{schemas.LOG.ddl}, {DAY} date", [DAY])
+        self._retention = Retention(warehouse, "day_log", self._table, self._batches)
 
     def read(self) -> DataFrame:
         """The stored rows, with ``dt_date``."""
@@ -103,8 +87,8 @@ class DayLog:
         if missing_keys := sum(per_day["missing_keys"].to_pylist()):
             raise IncompleteCopyError(missing_keys, comparison)
         if not self.is_published():
-            with self._batches.begin(_PUBLISHED):
-                self._define_view()
+            self._batches.mark(_PUBLISHED)
+        self._define_view()
         return comparison
 
     def is_published(self) -> bool:
@@ -119,7 +103,7 @@ class DayLog:
 
     def rotate(self, as_of: date, keep_days: int = KEEP_DAYS) -> list[date]:
         """Remove the expired days and return them."""
-        return expire_days(self._table, as_of, keep_days)
+        return self._retention.rotate(as_of, keep_days)
 
     def _write(self, label: str, rows: DataFrame) -> None:
         with self._batches.begin(label) as batch:

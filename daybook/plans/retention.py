@@ -1,0 +1,50 @@
+"""Nightly expiry of the old days of a log."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from daybook.functions.days import DAY
+from daybook.operators.audit_log import KEEP_DAYS, first_kept_day
+from daybook.sources.batches import BATCH, Batches
+from daybook.sources.warehouse import Table, Warehouse
+
+_SEPARATOR = "-through-batch-"
+
+
+class Retention:
+    """Expires days of a table that is written in batches and partitioned by day.
+
+    A rotation is recorded first and carried out second, and the record is applied again
+    whenever the table is opened. Expired days therefore return neither after a stop nor in a
+    session that finds the table again from its folders.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, table: Table, batches: Batches):
+        self._table = table
+        self._batches = batches
+        self._rotations = Batches(warehouse, f"{name}_rotation")
+        self._drop_expired()
+
+    def rotate(self, as_of: date, keep_days: int = KEEP_DAYS) -> list[date]:
+        """Drop the day partitions from before the retention period, and return their days.
+
+        No row is read and the kept days are not rewritten. Coming days need no preparation,
+        because a partition is created by the first write to it.
+        """
+        label = f"{first_kept_day(as_of, keep_days)}{_SEPARATOR}{self._batches.last_number()}"
+        if not self._rotations.is_finished(label):
+            self._rotations.mark(label)
+        return self._drop_expired()
+
+    def _drop_expired(self) -> list[date]:
+        rotations = [batch.label.split(_SEPARATOR) for batch in self._rotations.finished()]
+        if not rotations:
+            return []
+        expired = [
+            part
+            for part in self._table.partitions()
+            if any(part[DAY] < day and int(part[BATCH]) <= int(batch) for day, batch in rotations)
+        ]
+        self._table.drop_partitions(expired)
+        return sorted({date.fromisoformat(part[DAY]) for part in expired})

@@ -1,8 +1,8 @@
 """Numbered batches, which make a write to several tables all-or-nothing and repeatable.
 
 A job writes each table's share of a batch under the partition ``batch_no`` and then records the
-batch as finished. Readers only look at finished batches, and the next run discards whatever an
-unfinished one left behind.
+batch as finished. Readers only look at finished batches. The number of an unfinished one is never
+used again, so whatever it left behind cannot become visible later.
 """
 
 from __future__ import annotations
@@ -90,24 +90,40 @@ class Batches:
         """The number of the last finished batch; 0 before the first."""
         return max((batch.number for batch in self.finished()), default=0)
 
-    def read(self, table: Table) -> DataFrame:
-        """A table's rows from all finished batches."""
-        return table.read().where(f"{BATCH} <= {self.last_number()}").drop(BATCH)
+    def read(self, table: Table, after: int = 0, through: int | None = None) -> DataFrame:
+        """A table's rows from the finished batches, or from a range of them."""
+        return table.read().where(self._is_finished_batch(after, through)).drop(BATCH)
 
     def define_view(self, view: str, table: Table) -> None:
         """Give SQL readers a view of the table's batches that have finished so far."""
-        rows = f"SELECT * EXCEPT ({BATCH}) FROM {table.name} WHERE {BATCH} <= {self.last_number()}"
+        rows = f"SELECT * EXCEPT ({BATCH}) FROM {table.name} WHERE {self._is_finished_batch()}"
         table.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
 
+    def mark(self, label: str) -> None:
+        """Finish a batch without rows, to record that a step has been taken."""
+        with self.begin(label):
+            pass
+
     @contextmanager
     def begin(self, label: str) -> Iterator[Batch]:
         """Open the next batch. It finishes when the block ends without an error."""
         marks, names = self._finished.partitions(), "-".join(sorted(self._tables)) or "none"
         if marks and marks[0]["tables"] != names:
             raise ValueError(f"Earlier batches kept {marks[0]['tables']}, not {names}.")
-        batch = Batch(len(marks) + 1, label)
-        for table in self._tables.values():
-            unfinished = [part for part in table.partitions() if int(part[BATCH]) >= batch.number]
-            table.drop_partitions(unfinished)
+        finished = {mark[BATCH] for mark in marks}
+        leftovers = {
+            table: [part for part in table.partitions() if part[BATCH] not in finished]
+            for table in self._tables.values()
+        }
+        used = [int(part[BATCH]) for parts in (marks, *leftovers.values()) for part in parts]
+        batch = Batch(max(used, default=0) + 1, label)
         yield batch
         self._finished.add_partition({BATCH: str(batch.number), "label": label, "tables": names})
+        for table, partitions in leftovers.items():
+            table.drop_partitions(partitions)
+
+    def _is_finished_batch(self, after: int = 0, through: int | None = None) -> str:
+        numbers = {batch.number for batch in self.finished()}
+        last = max(numbers, default=0) if through is None else through
+        gaps = [f"{BATCH} != {gap}" for gap in range(after + 1, last) if gap not in numbers]
+        return " AND ".join([f"{BATCH} > {after}", f"{BATCH} <= {last}", *gaps])

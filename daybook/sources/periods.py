@@ -48,7 +48,10 @@ class PeriodTable:
             return
         with _held(rows, self._period) as filled:
             self._table.overwrite(by_period(rows, self._period))
-        self._table.drop_partitions({self._period: str(period)} for period in stale - set(filled))
+        emptied = [{self._period: str(period)} for period in sorted(stale - set(filled))]
+        for partition in emptied:
+            self._table.overwrite_with_nothing(partition)
+        self._table.drop_partitions(emptied)
 
 
 class MergedTable:
@@ -74,12 +77,12 @@ class MergedTable:
 
     def versions(self) -> dict[date, int]:
         """For each stored period, the batch that holds its current rows."""
-        last = self.batches.last_number()
+        finished = {batch.number for batch in self.batches.finished()}
         stored = sorted(
             (int(part[BATCH]), date.fromisoformat(part[self._period]))
             for part in self._table.partitions()
         )
-        return {period: number for number, period in stored if number <= last}
+        return {period: number for number, period in stored if number in finished}
 
     def last_touched(self) -> list[date]:
         """The periods that the latest merge changed."""

@@ -1,7 +1,7 @@
 """A catalog database of partitioned Parquet tables.
 
 Jobs change stored data only through Spark's table commands: they overwrite partitions and drop
-them. A warehouse expects one writer per table at a time.
+them, and never delete a path. A warehouse expects one writer per table at a time.
 """
 
 from __future__ import annotations
@@ -102,19 +102,20 @@ class Table:
         """Create an empty partition."""
         self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {_clause(partition)}")
 
+    def overwrite_with_nothing(self, partition: Partition) -> None:
+        """Replace a partition by an empty result, which ``overwrite`` would pass over."""
+        columns = self.read().drop(*self.partition_by).dtypes
+        nulls = ", ".join(f"CAST(NULL AS {kind})" for _, kind in columns)
+        self.spark.sql(f"INSERT OVERWRITE {self.name} {_clause(partition)} SELECT {nulls} LIMIT 0")
+
     def drop_partitions(self, partitions: Iterable[Partition]) -> None:
-        """Remove partitions and their rows."""
-        clauses = [_clause(partition) for partition in partitions]
-        if not clauses:
-            return
-        if self.spark.catalog.getTable(self.name).tableType != "MANAGED":
-            # The catalog keeps the rows of a table it did not create, and the next session would
-            # find them again. Such partitions are emptied first.
-            nothing = f"SELECT * EXCEPT ({', '.join(self.partition_by)}) FROM {{rows}}"
-            rows = self.spark.createDataFrame([], self.read().schema).limit(0)
-            for clause in clauses:
-                self.spark.sql(f"INSERT OVERWRITE {self.name} {clause} {nothing}", rows=rows)
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses)}")
+        """Take partitions out of the table.
+
+        The catalog frees their storage if it manages the table. A table that was found again from
+        its folder keeps the files, so callers must be ready to meet such partitions again.
+        """
+        if clauses := ", ".join(_clause(partition) for partition in partitions):
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
 
 
 def _clause(partition: Partition) -> str:

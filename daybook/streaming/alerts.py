@@ -12,6 +12,7 @@ from daybook.functions.days import DAY, day_of
 from daybook.functions.money import AMOUNT, TOTAL, total
 from daybook.functions.payloads import DENIED, entries_in_state
 from daybook.operators.reconciliation import POSTING, logged_postings
+from daybook.operators.slices import salted_join
 from daybook.sources.batches import BATCH, Batches
 from daybook.sources.periods import MergedTable
 from daybook.sources.warehouse import Warehouse
@@ -132,7 +133,7 @@ class UnloggedOperations:
     def _settle(self, label: str, settled: DataFrame, waiting: DataFrame) -> None:
         is_entry = F.isnull("id_operation")
         entries = settled.where(is_entry).select(POSTING).distinct()
-        unlogged = settled.where(~is_entry).join(entries, POSTING, "left_anti")
+        unlogged = salted_join(settled.where(~is_entry), entries, POSTING, "left_anti")
         with self._batches.begin(label) as batch:
             batch.write_all({self._alerts: unlogged, self._waiting: waiting})
         batch.supersede(self._waiting)

@@ -71,12 +71,11 @@ def test_a_copy_that_fell_behind_is_refused_until_it_catches_up(spark, warehouse
     assert rows(spark.table(warehouse.qualified("log_users")))[:-1] == copied
 
 
-@pytest.mark.parametrize("later_session", [False, True])
-def test_rotation_removes_expired_days_and_touches_no_other(warehouse, small, later_session):
-    DayLog(warehouse).append(small.log, "history")
+def test_rotation_removes_expired_days_and_touches_no_other(warehouse, small):
+    log = DayLog(warehouse)
+    log.append(small.log, "history")
     kept = {path for path in data_files(warehouse) if path.parent.name >= "dt_date=2024-01-03"}
 
-    log = DayLog(in_new_catalog(warehouse) if later_session else warehouse)
     assert log.rotate(AS_OF) == [date(2024, 1, 1), date(2024, 1, 2)]
     assert log.rotate(AS_OF) == []
     log.append(small.log, "history")
@@ -84,6 +83,21 @@ def test_rotation_removes_expired_days_and_touches_no_other(warehouse, small, la
     assert data_files(warehouse) == kept
 
 
+def test_a_stopped_rotation_is_completed_when_the_log_is_opened(warehouse, small):
+    DayLog(warehouse).append(small.log, "history")
+    with stopped_after(1):
+        DayLog(warehouse).rotate(AS_OF)
+    assert DayLog(warehouse).read().count() == 2
+
+
+def test_a_log_the_catalog_does_not_manage_expires_for_good_but_keeps_its_files(warehouse, small):
+    DayLog(warehouse).append(small.log, "history")
+    files = data_files(warehouse)
+    DayLog(in_new_catalog(warehouse)).rotate(AS_OF)
+    assert DayLog(in_new_catalog(warehouse)).read().count() == 2
+    assert data_files(warehouse) == files
+
+
 def test_the_rotated_log_accepts_the_coming_days(spark, warehouse):
     log = DayLog(warehouse)
     log.rotate(AS_OF)

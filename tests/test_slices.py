@@ -64,8 +64,16 @@ def test_the_number_of_cuts_is_bounded_whatever_the_slice_size(spark, monkeypatc
 def test_a_salted_join_equals_a_plain_one(spark, tiny_slices):
     table = skewed(spark, 600)
     names = spark.range(50).selectExpr("id AS key", "string(id) AS name")
-    salted = Slices.sample(table, ["key"], ["id"]).join(table, names, "left").drop(SLICE)
-    assert rows(salted) == rows(table.join(names, "key", "left"))
+    expected = rows(table.join(names, "key", "left"))
+    for order in ([], ["id"]):
+        salted = Slices.sample(table, ["key"], order).join(table, names, "left")
+        assert rows(salted.drop(SLICE)) == expected
+
+
+def test_exact_copies_are_spread_for_a_join(spark):
+    copies = spark.range(0, 400_000, numPartitions=8).selectExpr("least(id, 0) AS key")
+    sizes = Slices.sample(copies, ["key"]).assign(copies).groupBy(SLICE).count()
+    assert [size for _, size in rows(sizes)] == [50_000] * 8
 
 
 def test_without_a_busy_key_the_plan_is_one_window(spark):
