@@ -13,8 +13,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.days import DAY, day_of, during_days
-from daybook.operators.summaries import account_totals
+from daybook.functions.days import DAY, during_days
+from daybook.operators.summaries import group_totals
 from daybook.sources.scratch import staged
 
 SHARE_HALF_LIFE_DAYS = 28
@@ -29,9 +29,8 @@ def volume_forecast(
     before the cutoff are learned from, and a day without any operation counts as an outage.
     """
     last_day = cutoff + timedelta(days=horizon_days - 1)
-    per_account = account_totals(during_days(operations, None, last_day), users, day_of())
-    counts = per_account.groupBy("id_country", DAY).agg(F.sum("n_operations").alias("n"))
-    counts = staged(counts, "volumes")
+    totals = group_totals(during_days(operations, None, last_day), users, ["id_country", DAY])
+    counts = staged(totals.select("id_country", DAY, F.col("n_operations").alias("n")), "volumes")
     history = counts.where(F.col(DAY) < cutoff)
 
     elapsed = F.datediff(DAY, F.lit(cutoff))

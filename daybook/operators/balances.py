@@ -6,13 +6,15 @@ out. An operation is undone by its own direction, whatever its type says today.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daybook.functions.days import DAY, day_of, days_spanned, during_days, month_of, utc
-from daybook.functions.money import TOTAL, signed_amount, total_or_zero
+from daybook.functions.money import AMOUNT, TOTAL, signed_amount, total_or_zero
 from daybook.operators.slices import Slices, max_so_far, sum_overall, sum_so_far
 
 JOURNAL_ORDER = ("dt", "id_operation")
@@ -62,6 +64,33 @@ def balances_as_of(operations: DataFrame, users: DataFrame, moment: datetime) ->
     return accounts.select("id_user", "id_currency", balance, "last_dt")
 
 
+def balance_aging(
+    operations: DataFrame, users: DataFrame, as_of: date, bands: Sequence[int] = (7, 30, 90)
+) -> DataFrame:
+    """Split each positive balance by how many days before ``as_of`` the money came in.
+
+    Money is taken to leave in the order it came, so a balance consists of the latest inflows.
+    ``held_30d`` is younger than 30 days but in no shorter band. ``held_longer`` includes money
+    from before the journal.
+    """
+    bands = sorted(bands)
+    age = F.datediff(F.lit(as_of), F.to_date("dt"))
+    inflows = (
+        during_days(operations, as_of - timedelta(days=bands[-1] - 1), None)
+        .where(signed_amount() > 0)
+        .groupBy("id_user")
+        .agg(*(F.sum(F.when(age < band, signed_amount())).alias(f"in_{band}") for band in bands))
+    )
+    younger = [f"least(user_balance, coalesce(in_{band}, 0))" for band in bands]
+    names = [*(f"held_{band}d" for band in bands), "held_longer"]
+    parts = [
+        f"CAST({upper} - {lower} AS {AMOUNT}) AS {name}"
+        for name, (lower, upper) in zip(names, pairwise(["0", *younger, "user_balance"]))
+    ]
+    holders = users.where("user_balance > 0").join(inflows, "id_user", "left")
+    return holders.selectExpr("id_user", "id_currency", "user_balance", *parts)
+
+
 def average_daily_balance(
     operations: DataFrame, users: DataFrame, first_month: date, n_months: int
 ) -> DataFrame:

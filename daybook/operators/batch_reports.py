@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.days import DAY, next_midnight
 from daybook.functions.money import VALUE, divided_by_rate, figures, multiplied_by_rate
+from daybook.operators.joins import salted_join
 from daybook.operators.ranges import (
     cells_in_ranges,
     inclusive_range,
@@ -14,8 +15,7 @@ from daybook.operators.ranges import (
     with_cells,
 )
 from daybook.operators.reports import CONVERSION_GROUP, converted, country_rollup, with_type
-from daybook.operators.slices import salted_join
-from daybook.operators.summaries import account_totals, regrouped
+from daybook.operators.summaries import group_totals, regrouped
 from daybook.sources.ledger import Ledger
 
 
@@ -106,8 +106,7 @@ def _report_parts(periods: DataFrame) -> DataFrame:
 
 def _native_totals(ledger: Ledger, ranges: DataFrame, *range_id: str) -> DataFrame:
     operations = with_cells(ledger.operations, ranges)
-    per_account = account_totals(operations, ledger.users, "cell", "id_type_oper")
-    per_cell = regrouped(per_account, ["cell", *CONVERSION_GROUP])
+    per_cell = group_totals(operations, ledger.users, ["cell", *CONVERSION_GROUP])
     return regrouped(cells_in_ranges(per_cell, ranges), [*range_id, *CONVERSION_GROUP])
 
 

@@ -15,7 +15,7 @@ from daybook.functions.days import (
     next_midnight,
     seconds_between,
 )
-from daybook.functions.money import total, total_or_zero
+from daybook.functions.money import CREDIT, DEBIT, total, total_or_zero
 from daybook.operators.audit_log import LOG_KEY
 from daybook.operators.slices import max_so_far, running
 from daybook.operators.summaries import SUMMARY_GROUP
@@ -37,6 +37,27 @@ def late_operations(operations: DataFrame) -> DataFrame:
     )
 
 
+def keyed_log_collisions(operations: DataFrame) -> DataFrame:
+    """Per day, the postings for whose audit entry a keyed log has no room.
+
+    The key allows one credit and one debit per user and second. Of several, the one stored first
+    keeps its entry.
+    """
+    per_key = (
+        operations.where(F.col("direction").isin(CREDIT, DEBIT))
+        .groupBy("id_user", "direction", "dt")
+        .agg(
+            F.count("*").alias("n"),
+            F.expr("sum(amount_oper) - min_by(amount_oper, id_operation) AS crowded_out"),
+        )
+    )
+    return per_key.groupBy(day_of()).agg(
+        F.sum("n").alias("n_operations"),
+        F.sum(F.col("n") - 1).alias("n_colliding"),
+        total("crowded_out").alias("colliding_amount"),
+    )
+
+
 def report_exclusions(ledger: Ledger) -> DataFrame:
     """The whole journal by month and by the reason, if any, why reports drop or cannot value it."""
     per_account = ledger.operations.groupBy("id_user", month_of(), "id_type_oper").agg(

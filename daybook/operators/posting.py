@@ -7,6 +7,7 @@ outcomes, which is why they cannot disagree.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
@@ -18,12 +19,14 @@ from daybook.functions.days import day_of
 from daybook.functions.money import AMOUNT, CREDIT, DEBIT, TOTAL, signed_amount, total_or_zero
 from daybook.functions.payloads import DENIED, ERROR, EXECUTED
 from daybook.operators import fold
+from daybook.operators.joins import Lookup
 from daybook.operators.relay import slice_openings
-from daybook.operators.slices import SLICE, Slices, salted_join, sum_so_far
+from daybook.operators.slices import SLICE, Slices, sum_so_far
 from daybook.sources import schemas
 from daybook.sources.scratch import staged
 
 POSTING_ORDER = ("dt", "request_id")
+ARRIVAL_ORDER = ("request_id",)
 
 # The part of an outcome that is reported back to the caller.
 DECISION = ("request_id", "exec_state", "error", "balance_before", "balance_after")
@@ -40,7 +43,8 @@ DEBIT_ACTION = 2
 
 def validate_requests(requests: DataFrame, users: DataFrame, types: DataFrame) -> DataFrame:
     """Check each request on its own, without testing funds, and derive its audit action."""
-    known = _with_direction(salted_join(requests, _openings(users), ["id_user"], "left"), types)
+    accounts = Lookup(_openings(users), "id_user", requests)
+    known = accounts.join(_with_direction(requests, types), "left")
     error = _argument_error("opening_balance").when(
         F.isnull("amount_oper"), payloads.CONSTRAINT_VIOLATION
     )
@@ -53,13 +57,15 @@ def validate_requests(requests: DataFrame, users: DataFrame, types: DataFrame) -
     )
 
 
-def post_requests(requests: DataFrame, users: DataFrame, types: DataFrame) -> DataFrame:
-    """Apply each user's requests in order of time and id, and give one outcome per request.
+def post_requests(
+    requests: DataFrame, users: DataFrame, types: DataFrame, order: Sequence[str] = POSTING_ORDER
+) -> DataFrame:
+    """Apply each user's requests in ``order``, by default that of time, and give their outcomes.
 
     A debit is denied when it exceeds the balance it meets. Amounts are otherwise taken as they
     come, zero and negative ones too; commission and exchange rates play no part.
     """
-    slices = Slices.sample(requests, ["id_user"], POSTING_ORDER)
+    slices = Slices.sample(requests, ["id_user"], order)
     return _decide(_with_direction(requests, types), _openings(users), slices)
 
 
@@ -150,6 +156,22 @@ def required_funding(requests: DataFrame, users: DataFrame, types: DataFrame) ->
     )
 
 
+def arrival_order_changes(requests: DataFrame, users: DataFrame, types: DataFrame) -> DataFrame:
+    """The requests that end differently if posted as they arrived instead of by call time.
+
+    A stream cannot wait for late calls, so these are the decisions on which it may differ from a
+    batch run.
+    """
+    by_time, by_arrival = (
+        post_requests(requests, users, types, order) for order in (POSTING_ORDER, ARRIVAL_ORDER)
+    )
+    return (
+        by_time.selectExpr("request_id", "id_user", "amount_oper", "exec_state AS state_by_time")
+        .join(by_arrival.selectExpr("request_id", "exec_state AS state_by_arrival"), "request_id")
+        .where("state_by_time != state_by_arrival")
+    )
+
+
 def _decide(requests: DataFrame, balances: DataFrame, slices: Slices) -> DataFrame:
     """Outcomes of requests that have their direction. Python only finds the balance each meets."""
     requests = slices.assign(requests)
@@ -157,7 +179,7 @@ def _decide(requests: DataFrame, balances: DataFrame, slices: Slices) -> DataFra
     folded = (
         requests.repartition(*slices.partition)
         .join(openings, slices.partition, "left")
-        .sortWithinPartitions(*slices.partition, *POSTING_ORDER)
+        .sortWithinPartitions(*slices.partition, *slices.order)
         .select(*_TYPED_REQUEST, SLICE, "opening_balance")
         .mapInArrow(fold.add_balances_met, _FOLDED_DDL)
     )

@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 
 from daybook.functions.days import MONTH, during, month_of
 from daybook.functions.search import with_search
+from daybook.operators.joins import broadcast_limit
 from daybook.operators.slices import running, sum_so_far
 
-# Up to this many ranges, their bounds take at most 16 MB.
-MAX_BROADCAST_RANGES = 1_000_000
-
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
@@ -82,7 +80,7 @@ def with_cells(operations: DataFrame, ranges: DataFrame) -> DataFrame:
         .groupBy(F.expr("date_trunc('day', timestamp_micros(bound)) AS midnight"))
         .agg(F.sort_array(F.collect_set("bound")).alias("bounds"))
     )
-    if n_ranges <= MAX_BROADCAST_RANGES:
+    if n_ranges <= broadcast_limit(ranges):
         bounds = F.broadcast(bounds)
     dated = (
         during(operations, _moment(lo), _moment(hi - 1))

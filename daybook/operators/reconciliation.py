@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.money import TOTAL
 from daybook.functions.payloads import EXECUTED, complete_entries
-from daybook.operators.slices import Slices
+from daybook.operators.joins import Lookup
 
 # What a journal row and the audit entry of the same posting have in common.
 POSTING = ["id_user", "dt", "id_type_oper", "amount_oper"]
@@ -47,7 +47,7 @@ def balance_differences(users: DataFrame, log: DataFrame) -> DataFrame:
     """
     balances = users.select(F.col("id_user").alias("iduser"), "user_balance")
     entries = complete_entries(log, EXECUTED, "balance_after")
-    compared = Slices.sample(log, ["iduser"]).join(entries, balances)
+    compared = Lookup(balances, "iduser", log).join(entries)
     difference = F.expr("user_balance - balance_after")
     preference = F.struct("dt", -F.abs(difference), difference)
     latest = compared.groupBy(F.col("iduser").alias("id_user")).agg(

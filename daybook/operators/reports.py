@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.days import (
@@ -20,7 +20,6 @@ from daybook.functions.days import (
     during,
     except_days,
     midnight,
-    month_of,
     utc,
 )
 from daybook.functions.money import (
@@ -30,8 +29,8 @@ from daybook.functions.money import (
     figures,
     multiplied_by_rate,
 )
-from daybook.operators.slices import salted_join
-from daybook.operators.summaries import account_totals, regrouped
+from daybook.operators.joins import Lookup
+from daybook.operators.summaries import account_totals, group_totals, regrouped
 from daybook.sources.ledger import Ledger
 
 # Amounts are summed per group of these before they are converted.
@@ -46,7 +45,7 @@ TOTAL_LABEL = "TOTAL"
 
 def period_report(ledger: Ledger, start: datetime, end: datetime) -> DataFrame:
     """Figures from ``start`` through ``end`` by country and type, with subtotals and a total."""
-    totals = _native_totals(during(ledger.operations, start, end), ledger)
+    totals = group_totals(during(ledger.operations, start, end), ledger.users, CONVERSION_GROUP)
     return country_rollup(converted(totals, ledger), ledger)
 
 
@@ -66,7 +65,8 @@ def segmented_report(
     if start.date() != end.date():
         tail = during(ledger.operations, midnight(end.date()), end)
         edges = edges.unionByName(_segment("tail", tail))
-    edges = converted(_native_totals(edges, ledger, "segment"), ledger, multiplied_by_rate)
+    edges = group_totals(edges, ledger.users, ["segment", *CONVERSION_GROUP])
+    edges = converted(edges, ledger, multiplied_by_rate)
 
     between = summary.where((F.col(DAY) > start.date()) & (F.col(DAY) < end.date()))
     middle = _segment("middle", between).withColumn("net", F.col("amount_aggregate").cast(VALUE))
@@ -85,7 +85,7 @@ def reconciled_report(
     remainder = except_days(during(ledger.operations, start, end), whole_days)
     shared = [*CONVERSION_GROUP, "amount_aggregate"]
     from_summary = summary.where(F.col(DAY).isin(whole_days)).select(shared)
-    from_journal = account_totals(remainder, ledger.users, "id_type_oper").select(shared)
+    from_journal = group_totals(remainder, ledger.users, CONVERSION_GROUP).select(shared)
     totals = regrouped(from_summary.union(from_journal), CONVERSION_GROUP)
     return country_rollup(converted(totals, ledger), ledger)
 
@@ -94,13 +94,13 @@ def user_report(ledger: Ledger, id_user: int, start: datetime, end: datetime) ->
     """One user's figures from ``start`` through ``end``, per type and under the type's own name."""
     own = F.col("id_user") == id_user
     operations = during(ledger.operations, start, end).where(own)
-    totals = account_totals(operations, ledger.users.where(own), "id_type_oper")
+    totals = account_totals(operations, ledger.users.where(own), ["id_type_oper"])
     return with_type(converted(totals, ledger), ledger).select("name_oper", *figures())
 
 
 def monthly_user_reports(ledger: Ledger) -> DataFrame:
     """The user report of every user and calendar month."""
-    totals = account_totals(ledger.operations, ledger.users, month_of(), "id_type_oper")
+    totals = account_totals(ledger.operations, ledger.users, [MONTH, "id_type_oper"])
     return with_type(converted(totals, ledger), ledger).select(
         "id_user", MONTH, "id_type_oper", "name_oper", "n_operations", *figures()
     )
@@ -109,8 +109,9 @@ def monthly_user_reports(ledger: Ledger) -> DataFrame:
 def value_operations(ledger: Ledger) -> DataFrame:
     """The figures of each single operation."""
     operations = ledger.operations.withColumnRenamed("amount_oper", "amount_aggregate")
-    owned = salted_join(operations, ledger.users.select("id_user", "id_currency"), ["id_user"])
-    return with_type(converted(owned, ledger), ledger).select("id_operation", *figures())
+    accounts = Lookup(ledger.users.select("id_user", "id_currency"), "id_user", operations)
+    valued = converted(accounts.join(operations), ledger)
+    return with_type(valued, ledger).select("id_operation", *figures())
 
 
 def totals_report(totals: DataFrame, ledger: Ledger, *by: str) -> DataFrame:
@@ -124,6 +125,17 @@ def totals_report(totals: DataFrame, ledger: Ledger, *by: str) -> DataFrame:
     )
 
 
+def with_merged_spellings(ledger: Ledger) -> Ledger:
+    """The ledger with one name for countries whose names differ only in case or accents.
+
+    Reports compare names exactly, whereas a database with a case-insensitive collation does not.
+    The spelling that sorts first stands for all.
+    """
+    alike = Window.partitionBy(F.collate(F.col("name_country"), "UNICODE_CI_AI"))
+    name = F.min("name_country").over(alike)
+    return ledger.replacing(countries=ledger.countries.withColumn("name_country", name))
+
+
 def converted(
     totals: DataFrame, ledger: Ledger, conversion: Callable[[str], Column] = divided_by_rate
 ) -> DataFrame:
@@ -158,10 +170,5 @@ def country_rollup(values: DataFrame, ledger: Ledger, *by: str) -> DataFrame:
     )
 
 
-def _native_totals(operations: DataFrame, ledger: Ledger, *by: str) -> DataFrame:
-    per_account = account_totals(operations, ledger.users, *by, "id_type_oper")
-    return regrouped(per_account, [*by, *CONVERSION_GROUP])
-
-
 def _segment(name: str, rows: DataFrame) -> DataFrame:
     return rows.withColumn("segment", F.lit(name))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from daybook.functions.days import ONE_MICROSECOND, seconds_between
 from daybook.functions.money import DEBIT, TOTAL
 from daybook.operators.balances import JOURNAL_ORDER
+from daybook.operators.joins import Lookup
 from daybook.operators.slices import (
-    SLICE,
     Slices,
     max_before,
     max_overall,
@@ -45,6 +45,30 @@ def duplicate_postings(
     )
 
 
+def reversal_matches(operations: DataFrame) -> DataFrame:
+    """Each operation with a negative amount, beside the one that it presumably reverses.
+
+    That is the latest earlier one of the same user, type and size with a positive amount. A
+    reversal without any, or one whose original was ``already_reversed``, deserves a look.
+    """
+    is_original = F.col("amount_oper") > 0
+    linked = running(
+        operations.withColumn("size", F.abs("amount_oper")),
+        keys=["id_user", "id_type_oper", "size"],
+        order=JOURNAL_ORDER,
+        original=max_before(F.when(is_original, F.struct(*JOURNAL_ORDER))),
+        previous=max_before(F.struct(*JOURNAL_ORDER)),
+    )
+    return linked.where("amount_oper < 0").select(
+        "id_operation",
+        "id_user",
+        "amount_oper",
+        F.col("original.id_operation").alias("original_operation"),
+        seconds_between("original.dt", "dt").alias("delay_seconds"),
+        F.expr("coalesce(previous > original, false) AS already_reversed"),
+    )
+
+
 def debit_velocity(operations: DataFrame, span: timedelta = timedelta(hours=24)) -> DataFrame:
     """For each debit, the number and sum of its account's debits in the ``span`` that ends with it.
 
@@ -116,12 +140,11 @@ def audit_sample(operations: DataFrame, users: DataFrame, n_points: int = 100) -
     n_blocks = min(math.isqrt(n_rows * n_points) // 4 + 1, MAX_SAMPLE_BLOCKS)
     block = F.expr(f"id_operation div {(highest - lowest) // n_blocks + 1}")
     positive = operations.where("amount_oper > 0").withColumn("block", block)
-    slices = Slices.sample(operations, ["id_user"])
-    currencies = users.select("id_user", "id_currency")
+    accounts = Lookup(users.select("id_user", "id_currency"), "id_user", operations)
 
     in_currency = Window.partitionBy("id_currency")
     blocks = (
-        slices.join(positive, currencies)
+        accounts.join(positive)
         .groupBy("id_currency", "block")
         .agg(F.sum("amount_oper").alias("amount"))
         .withColumn("through", F.sum("amount").over(in_currency.orderBy("block")))
@@ -130,9 +153,9 @@ def audit_sample(operations: DataFrame, users: DataFrame, n_points: int = 100) -
         .selectExpr("id_currency", "block", "through - amount AS earlier", "total")
     )
     blocks = staged(blocks, "sample-blocks")
-    candidates = slices.join(positive.join(blocks, "block", "left_semi"), currencies)
+    candidates = accounts.join(positive.join(blocks, "block", "left_semi"))
     lined_up = running(
-        candidates.drop(SLICE).join(blocks, ["id_currency", "block"]),
+        candidates.join(blocks, ["id_currency", "block"]),
         keys=["id_currency", "block"],
         order=["id_operation"],
         derived_from=n_rows,

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.days import DAY, day_of, next_midnight
+from daybook.functions.days import DAY, next_midnight
 from daybook.functions.money import AMOUNT
+from daybook.operators.joins import Lookup
 from daybook.operators.ranges import cells_in_ranges
-from daybook.operators.slices import Slices, running, sum_overall, sum_so_far
+from daybook.operators.slices import running, sum_overall, sum_so_far
 from daybook.operators.summaries import account_totals
 from daybook.sources.scratch import staged
 
@@ -32,7 +33,7 @@ _AMOUNT_GROUP = ["id_currency", "id_type_oper"]
 def daily_user_sketches(operations: DataFrame, users: DataFrame) -> DataFrame:
     """Per day and country, the number of operations and a HyperLogLog sketch of their users."""
     return (
-        account_totals(operations, users, day_of())
+        account_totals(operations, users, [DAY])
         .groupBy(DAY, "id_country")
         .agg(
             F.sum("n_operations").alias("n_operations"),
@@ -69,9 +70,8 @@ def amount_percentiles(operations: DataFrame, users: DataFrame) -> DataFrame:
     Every percentile is an amount that occurs in its group. Amounts too large for the sketch are
     rare; if there are any, they are ranked exactly.
     """
-    slices = Slices.sample(operations, ["id_user"])
-    currencies = users.select("id_user", "id_currency")
-    owned = slices.join(operations, currencies)
+    accounts = Lookup(users.select("id_user", "id_currency"), "id_user", operations)
+    owned = accounts.join(operations)
     limit = LARGEST_SKETCHED_AMOUNT
     is_huge = F.expr(f"amount_oper >= {limit} OR amount_oper <= -{limit}")
     ordinary = F.when(~is_huge, F.col("amount_oper"))
@@ -94,7 +94,7 @@ def amount_percentiles(operations: DataFrame, users: DataFrame) -> DataFrame:
     }
     if not (huge := operations.where(is_huge)).isEmpty():
         groups = staged(groups, "percentiles")
-        exact = _huge_percentiles(slices.join(huge, currencies), groups)
+        exact = _huge_percentiles(accounts.join(huge), groups)
         groups = groups.join(exact, _AMOUNT_GROUP, "left")
         estimates = {name: F.coalesce(name, estimate) for name, estimate in estimates.items()}
     return groups.withColumns(estimates).select(

@@ -33,9 +33,12 @@ MAX_SLICES = 32_768
 PICKS_PER_SLICE = 32
 
 SLICES_PER_PARTITION = 4
-MIN_SLICE_ROWS = 1_000
 MAX_SLICE_ROWS = 4_000_000
 
+# A smaller key gains nothing from being cut. An order without keys always does, having one task.
+MIN_KEY_SLICE_ROWS = 50_000
+MIN_GLOBAL_SLICE_ROWS = 1_000
+
 # One task gets through this many rows in less time than it takes to look for busy keys.
 HARMLESS_ROWS = 250_000
 
@@ -199,13 +202,6 @@ class Slices:
         return _attach(rows, self.cuts, self.keys)
 
 
-def salted_join(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows that are cheap to scan to one row per key, spreading busy keys over tasks."""
-    return Slices.sample(rows, keys).join(rows, per_key, how).drop(SLICE)
-
-
 def running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -236,7 +232,8 @@ def _slice_rows(spark: SparkSession, n_rows: int, keys: Sequence[str]) -> int:
         wanted = HARMLESS_ROWS
     else:
         n_slices = SLICES_PER_PARTITION * shuffle_partitions(spark)
-        wanted = min(max(n_rows // n_slices, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
+        smallest = MIN_KEY_SLICE_ROWS if keys else MIN_GLOBAL_SLICE_ROWS
+        wanted = min(max(n_rows // n_slices, smallest), MAX_SLICE_ROWS)
     return max(wanted, math.ceil(n_rows / MAX_SLICES))
 
 

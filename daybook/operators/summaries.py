@@ -7,11 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.days import DAY, calendar, day_of
+from daybook.functions.days import DAY, MONTH, calendar, day_of, month_of
 from daybook.functions.money import TOTAL, total
+from daybook.operators.joins import is_broadcastable
 
 SUMMARY_GROUP = ("id_country", DAY, "id_type_oper")
 CURRENCY_SUMMARY_GROUP = (*SUMMARY_GROUP, "id_currency")
@@ -27,17 +28,29 @@ _MEASURES = {
 _ACCOUNT_COLUMNS = ("id_user", "id_country", "id_currency")
 
 
-def account_totals(operations: DataFrame, users: DataFrame, *by: Column | str) -> DataFrame:
+def account_totals(operations: DataFrame, users: DataFrame, by: Sequence[str]) -> DataFrame:
     """Measures per existing account and ``by``, with the account's country and currency.
 
-    Totalling before the join means that a busy account reaches it as a handful of rows. Measures
-    that the caller does not select are never computed.
+    ``by`` names columns of the operations, ``dt_date`` or ``month_start``. Totalling before the
+    join means that a busy account reaches it as a handful of rows. Measures that the caller does
+    not select are never computed.
     """
-    measures = [F.expr(first).alias(name) for name, (first, _) in _MEASURES.items()]
-    per_account = operations.groupBy("id_user", *by).agg(*measures)
+    per_account = _measured(operations, ["id_user", *by])
     return per_account.join(users.select(*_ACCOUNT_COLUMNS), "id_user")
 
 
+def group_totals(operations: DataFrame, users: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Measures of the existing accounts per ``group``, which may include country and currency.
+
+    While the accounts can be broadcast, nothing but the groups' partial totals is shuffled.
+    """
+    if is_broadcastable(users):
+        accounts = F.broadcast(users.select(*_ACCOUNT_COLUMNS))
+        return _measured(operations.join(accounts, "id_user"), group)
+    by = [column for column in group if column not in _ACCOUNT_COLUMNS]
+    return regrouped(account_totals(operations, users, by), group)
+
+
 def regrouped(totals: DataFrame, group: Sequence[str]) -> DataFrame:
     """Merge partial measures into one row per ``group``."""
     present = [name for name in _MEASURES if name in totals.columns]
@@ -46,15 +59,13 @@ def regrouped(totals: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def daily_totals(operations: DataFrame, users: DataFrame) -> DataFrame:
     """All measures per country, day, type and currency."""
-    per_account = account_totals(operations, users, day_of(), "id_type_oper")
-    return regrouped(per_account, CURRENCY_SUMMARY_GROUP)
+    return group_totals(operations, users, CURRENCY_SUMMARY_GROUP)
 
 
 def daily_summary(operations: DataFrame, users: DataFrame, by_currency: bool = True) -> DataFrame:
     """Turnover per country, day and type. Only a summary ``by_currency`` can be converted later."""
     group = CURRENCY_SUMMARY_GROUP if by_currency else SUMMARY_GROUP
-    per_account = account_totals(operations, users, day_of(), "id_type_oper")
-    return regrouped(per_account, group).select(*group, "amount_aggregate")
+    return group_totals(operations, users, group).select(*group, "amount_aggregate")
 
 
 def summary_drift(summary: DataFrame, operations: DataFrame, users: DataFrame) -> DataFrame:
@@ -92,3 +103,9 @@ def repaired_summary(summary: DataFrame) -> DataFrame:
         (F.count("*") - 1).alias("n_dropped"),
         (F.sum("amount_aggregate") - latest).cast(TOTAL).alias("amount_dropped"),
     )
+
+
+def _measured(operations: DataFrame, group: Sequence[str]) -> DataFrame:
+    dated = operations.withColumns({DAY: day_of(), MONTH: month_of()})
+    measures = [F.expr(first).alias(name) for name, (first, _) in _MEASURES.items()]
+    return dated.groupBy(*group).agg(*measures)

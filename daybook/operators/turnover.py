@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.days import DAY, MONTH, day_of, days_spanned, month_of
-from daybook.functions.money import VALUE, fee, figure_totals
-from daybook.operators.reports import converted, with_type
+from daybook.functions.days import DAY, MONTH, days_spanned
+from daybook.functions.money import CREDIT, DEBIT, VALUE, fee, figure_totals
+from daybook.operators.reports import CONVERSION_GROUP, DEPOSIT_TYPE, converted, with_type
 from daybook.operators.slices import running, sum_overall, sum_so_far
-from daybook.operators.summaries import account_totals, regrouped
+from daybook.operators.summaries import account_totals, group_totals
 from daybook.sources.ledger import Ledger
 from daybook.sources.scratch import staged
 
 
 def top_users_by_country(ledger: Ledger, top: int = 10) -> DataFrame:
     """The users with the highest turnover in each country and month; ties go to the smaller id."""
-    monthly = _with_net(account_totals(ledger.operations, ledger.users, month_of()), ledger)
+    monthly = _with_net(account_totals(ledger.operations, ledger.users, [MONTH]), ledger)
     # Spark applies the rank filter in every task before the shuffle, so a large country is safe.
     ranking = Window.partitionBy(MONTH, "id_country").orderBy(F.desc("net"), "id_user")
     return (
@@ -28,8 +28,8 @@ def top_users_by_country(ledger: Ledger, top: int = 10) -> DataFrame:
 
 def turnover_trend(ledger: Ledger) -> DataFrame:
     """Each country's turnover per day, trailing week and month to date, and against a week ago."""
-    per_account = account_totals(ledger.operations, ledger.users, day_of())
-    daily = _with_net(regrouped(per_account, ["id_country", DAY, "id_currency"]), ledger)
+    totals = group_totals(ledger.operations, ledger.users, ["id_country", DAY, "id_currency"])
+    daily = _with_net(totals, ledger)
 
     # One row of each country brings in all days of the journal, so that quiet days are listed.
     by_day = Window.partitionBy("id_country").orderBy(DAY)
@@ -54,6 +54,32 @@ def turnover_trend(ledger: Ledger) -> DataFrame:
     )
 
 
+def net_flows(ledger: Ledger) -> DataFrame:
+    """Money in and out per month and country, by each operation's own direction.
+
+    Turnover ignores direction, and the country reports call every type but one a withdrawal.
+    ``inflow_as_withdrawal`` is the part of the inflow that they show under that label.
+    """
+    group = [MONTH, *CONVERSION_GROUP, "direction"]
+    nets = _with_net(group_totals(ledger.operations, ledger.users, group), ledger)
+    is_credit, is_debit = F.col("direction") == CREDIT, F.col("direction") == DEBIT
+    mislabelled = is_credit & (F.col("id_type_oper") != DEPOSIT_TYPE)
+
+    def net_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("net")).otherwise(0))
+
+    return (
+        nets.where(is_credit | is_debit)
+        .groupBy(MONTH, "id_country")
+        .agg(
+            net_where(is_credit).alias("inflow"),
+            net_where(is_debit).alias("outflow"),
+            (net_where(is_credit) - net_where(is_debit)).alias("net_flow"),
+            net_where(mislabelled).alias("inflow_as_withdrawal"),
+        )
+    )
+
+
 def turnover_cube(ledger: Ledger) -> DataFrame:
     """Figures and exact user counts for all subsets of month, country, currency and type.
 
@@ -62,7 +88,7 @@ def turnover_cube(ledger: Ledger) -> DataFrame:
     expansion then only touches the small table of cells.
     """
     per_account = (
-        account_totals(ledger.operations, ledger.users, month_of(), "id_type_oper")
+        account_totals(ledger.operations, ledger.users, [MONTH, "id_type_oper"])
         .join(ledger.types, "id_type_oper", "left_semi")
         .join(ledger.countries, "id_country", "left_semi")
     )
@@ -101,7 +127,7 @@ def turnover_cube(ledger: Ledger) -> DataFrame:
 
 def commission_concentration(ledger: Ledger) -> DataFrame:
     """All users who brought commission, ranked, with the share of it up to each rank."""
-    per_type = account_totals(ledger.operations, ledger.users, "id_type_oper")
+    per_type = account_totals(ledger.operations, ledger.users, ["id_type_oper"])
     earners = (
         with_type(converted(per_type, ledger), ledger)
         .groupBy("id_user")

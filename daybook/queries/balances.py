@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators import balances
 from daybook.queries import sql
-from daybook.queries.arguments import BALANCE_MOMENT, QUARTER_START
+from daybook.queries.arguments import AS_OF, BALANCE_MOMENT, QUARTER_START
 from daybook.sources.ledger import Ledger
 
 _WORTH = "CAST(amount_oper AS DECIMAL(30,2)) * direction"
@@ -64,6 +64,30 @@ GROUP BY id_user, id_currency, user_balance
 """
 
 
+def balance_aging(spark: SparkSession, folder: str) -> DataFrame:
+    """How long the money in each account has been lying there, first in, first out."""
+    ledger = Ledger.from_folder(spark, folder)
+    return balances.balance_aging(ledger.operations, ledger.users, AS_OF)
+
+
+BALANCE_AGING_SQL = f"""
+WITH inflows AS (
+    SELECT id_user, DATE '2026-03-31' - {sql.day()} AS age, {_WORTH} AS worth,
+           sum(worth) OVER (PARTITION BY id_user ORDER BY dt DESC, id_operation DESC) AS since
+    FROM user_operations WHERE {_WORTH} > 0),
+remains AS (
+    SELECT id_user, id_currency, user_balance, age,
+           greatest(least(worth, user_balance - since + worth), 0) AS held
+    FROM users LEFT JOIN inflows USING (id_user) WHERE user_balance > 0)
+SELECT id_user, id_currency, user_balance,
+       coalesce(sum(held) FILTER (age < 7), 0) AS held_7d,
+       coalesce(sum(held) FILTER (age BETWEEN 7 AND 29), 0) AS held_30d,
+       coalesce(sum(held) FILTER (age BETWEEN 30 AND 89), 0) AS held_90d,
+       user_balance - coalesce(sum(held) FILTER (age < 90), 0) AS held_longer
+FROM remains GROUP BY id_user, id_currency, user_balance
+"""
+
+
 def _account_days(days: str) -> str:
     """Every account on each day of the list ``days``, with its movements and closing balance."""
     return f"""(

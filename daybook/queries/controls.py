@@ -31,6 +31,21 @@ FROM clocked GROUP BY dt_date
 """
 
 
+def keyed_log_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How many postings a day would lose their audit entry to the key of the migrated log."""
+    return controls.keyed_log_collisions(Ledger.from_folder(spark, folder).operations)
+
+
+KEYED_LOG_COLLISIONS_SQL = f"""
+WITH numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY id_user, direction, dt ORDER BY id_operation) AS place
+    FROM user_operations WHERE direction IN (1, -1))
+SELECT {sql.day()} AS dt_date, count(*) AS n_operations, count(*) FILTER (place > 1) AS n_colliding,
+       coalesce(sum(amount_oper) FILTER (place > 1), 0) AS colliding_amount
+FROM numbered GROUP BY ALL
+"""
+
+
 def report_exclusions(spark: SparkSession, folder: str) -> DataFrame:
     """The turnover that the country reports drop or cannot value, by month and reason."""
     return controls.report_exclusions(Ledger.from_folder(spark, folder))
@@ -179,6 +194,27 @@ QUALIFY epoch_us(dt) - lag(epoch_us(dt)) OVER alike <= 60000000
 """
 
 
+def reversal_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reversal in the journal, with the operation it undoes if there is one."""
+    return screening.reversal_matches(Ledger.from_folder(spark, folder).operations)
+
+
+REVERSAL_MATCHES_SQL = """
+WITH matched AS (
+    SELECT r.*, o.id_operation AS original_operation,
+           (epoch_us(r.dt) - epoch_us(o.dt)) // 1000000 AS delay_seconds
+    FROM (SELECT * FROM user_operations WHERE amount_oper < 0) r LEFT JOIN user_operations o
+      ON o.id_user = r.id_user AND o.id_type_oper = r.id_type_oper
+     AND o.amount_oper = -r.amount_oper AND (o.dt, o.id_operation) < (r.dt, r.id_operation)
+    QUALIFY row_number() OVER (
+        PARTITION BY r.id_operation ORDER BY o.dt DESC, o.id_operation DESC) = 1)
+SELECT id_operation, id_user, amount_oper, original_operation, delay_seconds,
+       original_operation IS NOT NULL AND row_number() OVER (
+           PARTITION BY original_operation ORDER BY dt, id_operation) > 1 AS already_reversed
+FROM matched
+"""
+
+
 def debit_velocity(spark: SparkSession, folder: str) -> DataFrame:
     """For every debit, its account's number and sum of debits in the trailing 24 hours."""
     return screening.debit_velocity(Ledger.from_folder(spark, folder).operations)

@@ -196,6 +196,21 @@ FROM applied WHERE direction = -1 AND shortfall > 0 GROUP BY id_user
 """
 
 
+def arrival_order_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests whose decision depends on whether late calls are posted by time or arrival."""
+    ledger = Ledger.from_folder(spark, folder)
+    return posting.arrival_order_changes(ledger.requests, ledger.users, ledger.types)
+
+
+ARRIVAL_ORDER_CHANGES_SQL = f"""
+SELECT request_id, by_time.id_user, by_time.amount_oper,
+       by_time.exec_state AS state_by_time, by_arrival.exec_state AS state_by_arrival
+FROM (WITH RECURSIVE {sql.OUTCOMES} SELECT * FROM outcomes) AS by_time
+JOIN (WITH RECURSIVE {sql.outcomes("request_id")} SELECT * FROM outcomes) AS by_arrival
+USING (request_id) WHERE state_by_time <> state_by_arrival
+"""
+
+
 def _new_books(ledger: Ledger, *records: str) -> Books:
     return Books(Warehouse.scratch(ledger.spark), ledger.users, ledger.types, records)
 

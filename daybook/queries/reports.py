@@ -43,6 +43,24 @@ WITH nets AS (
 """
 
 
+def collated_period_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The period report with country names merged that differ only in case or accents."""
+    ledger = reports.with_merged_spellings(Ledger.from_folder(spark, folder))
+    return reports.period_report(ledger, REPORT_START, REPORT_END)
+
+
+COLLATED_PERIOD_REPORT_SQL = f"""
+WITH merged AS (
+    SELECT id_country,
+           min(name_country) OVER (PARTITION BY lower(strip_accents(name_country))) AS name_country
+    FROM countries),
+nets AS (
+    SELECT {_CONVERSION_GROUP}, {_NET}
+    FROM {_VALUED} JOIN merged USING (id_country) WHERE {_IN_RANGE} GROUP BY {_CONVERSION_GROUP})
+{_rollup_of_nets()}
+"""
+
+
 def segmented_report(spark: SparkSession, folder: str) -> DataFrame:
     """The by-date report: edge days from the journal and whole days from the summary, apart."""
     ledger = Ledger.from_folder(spark, folder)
@@ -224,6 +242,25 @@ FROM series WINDOW by_day AS (PARTITION BY id_country ORDER BY dt_date)
 """
 
 
+def net_flow_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Money in and out per month and country, and the inflow that reports call a withdrawal."""
+    return turnover.net_flows(Ledger.from_folder(spark, folder))
+
+
+NET_FLOW_REPORT_SQL = f"""
+WITH nets AS (
+    SELECT {sql.month()} AS month_start, id_country, id_type_oper, direction, {_NET}
+    FROM {_CONVERTIBLE} AND direction IN (1, -1)
+    GROUP BY month_start, id_country, id_type_oper, direction, id_currency, base_rate)
+SELECT month_start, id_country,
+       coalesce(sum(net) FILTER (direction = 1), 0) AS inflow,
+       coalesce(sum(net) FILTER (direction = -1), 0) AS outflow,
+       sum(net * direction) AS net_flow,
+       coalesce(sum(net) FILTER (direction = 1 AND id_type_oper <> 1), 0) AS inflow_as_withdrawal
+FROM nets GROUP BY ALL
+"""
+
+
 def turnover_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Figures and user counts by month, country, currency and type, with all subtotals."""
     return turnover.turnover_cube(Ledger.from_folder(spark, folder))

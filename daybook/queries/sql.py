@@ -66,10 +66,12 @@ PARSED_LOG = f"""(
 
 LARGEST_BALANCE = "99999999999999999.99"
 
-# Common table expressions, for use after WITH RECURSIVE, that end in the table ``outcomes``.
-OUTCOMES = f"""
+
+def outcomes(order: str) -> str:
+    """Table expressions, for use after WITH RECURSIVE, that end in the table ``outcomes``."""
+    return f"""
 queue AS MATERIALIZED (
-    SELECT *, row_number() OVER (PARTITION BY id_user ORDER BY dt, request_id) AS place
+    SELECT *, row_number() OVER (PARTITION BY id_user ORDER BY {order}) AS place
     FROM requests LEFT JOIN (SELECT id_type_oper, direction FROM type_opers) USING (id_type_oper)),
 walk(id_user, place, balance) AS (
     SELECT id_user, CAST(1 AS BIGINT), CAST(user_balance AS DECIMAL(30,2)) FROM users
@@ -100,3 +102,6 @@ outcomes AS (
                      WHEN error = 'not enough funds' THEN balance END
                 AS DECIMAL(19,2)) AS balance_after
     FROM judged)"""
+
+
+OUTCOMES = outcomes("dt, request_id")

@@ -32,6 +32,12 @@ class Ledger:
         """Tables from any other source, given by table name."""
         return cls(spark, lambda spec: frames[spec.name])
 
+    def replacing(self, **frames: DataFrame) -> Ledger:
+        """This ledger with other rows in some of its tables, given by table name."""
+        return Ledger(
+            self.spark, lambda spec: frames[spec.name] if spec.name in frames else self.table(spec)
+        )
+
     @cached_property
     def operations(self) -> DataFrame:
         """The journal of executed postings."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from daybook.session import concurrently, shuffle_partitions
 from daybook.sources.ledger import read_stream
 from daybook.sources.schemas import TableSpec
-from daybook.sources.scratch import scratch_folder
+from daybook.sources.scratch import move_if_present, scratch_folder
 
 DELIVERIES = 3
 MIN_FILE_ROWS = 20_000
@@ -25,27 +24,28 @@ class Feed:
         self.spark = rows.sparkSession
         self.deliveries = deliveries
         self._rows = rows.select(*spec.columns)
-        self._order = order
-        self._inbox = scratch_folder(self.spark, "inbox")
-        self.stream = read_stream(self.spark, spec, self._inbox)
+        self._position = F.col(order).cast("long")
+        self._folder = scratch_folder(self.spark, "replay")
+        self.stream = read_stream(self.spark, spec, f"{self._folder}/delivered-*")
 
-        shares = [number / deliveries for number in range(deliveries)]
-        quantiles = F.percentile_approx(F.col(order).cast("long"), shares, 100)
-        starts, n_rows = rows.agg(quantiles, F.count("*")).first()
-        kind = spec.columns[order]
-        self._starts = [F.lit(start).cast(kind) for start in starts or [0] * deliveries]
-        # A range of a sorted table comes from few tasks; enough files let all of them read it.
-        n_files = deliveries * shuffle_partitions(self.spark)
-        self._file_rows = max(n_rows // n_files, MIN_FILE_ROWS)
+    def divide(self) -> None:
+        """Write the deliveries, of about equal size, where the stream does not see them yet."""
+        shares = [number / self.deliveries for number in range(self.deliveries)]
+        quantiles = F.percentile_approx(self._position, shares, 100)
+        starts, n_rows = self._rows.agg(quantiles, F.count("*")).first()
+        if not n_rows:
+            return
+        delivery = sum(((self._position >= start).cast("int") for start in starts[1:]), F.lit(0))
+        # A range of a sorted table comes from few tasks; enough files let all tasks read it.
+        n_files = self.deliveries * shuffle_partitions(self.spark)
+        writer = self._rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+        writer = writer.option("maxRecordsPerFile", max(n_rows // n_files, MIN_FILE_ROWS))
+        writer.parquet(f"{self._folder}/pending")
 
     def deliver(self, number: int) -> None:
-        """Write delivery ``number``, counted from 0, to the folder the stream watches."""
-        rows = self._rows
-        if number > 0:
-            rows = rows.where(F.col(self._order) >= self._starts[number])
-        if number + 1 < self.deliveries:
-            rows = rows.where(F.col(self._order) < self._starts[number + 1])
-        rows.write.option("maxRecordsPerFile", self._file_rows).mode("append").parquet(self._inbox)
+        """Show delivery ``number``, counted from 0, to the stream."""
+        pending = f"{self._folder}/pending/delivery={number}"
+        move_if_present(self.spark, pending, f"{self._folder}/delivered-{number}")
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -60,11 +60,12 @@ def drain(writer: DataStreamWriter) -> None:
 def replay(job: Callable[..., DataStreamWriter], *feeds: Feed) -> None:
     """Run ``job`` on the feeds' streams, resuming it from its checkpoint after each delivery.
 
-    The job rests while files are written, so it never sees part of a delivery and the order
-    between deliveries holds however many files each has.
+    The job rests while a delivery is made, so it never sees part of one, and the order between
+    deliveries holds however many files each has.
     """
+    concurrently(feeds[0].spark, *(feed.divide for feed in feeds))
     writer = job(*(feed.stream for feed in feeds))
     for number in range(max(feed.deliveries for feed in feeds)):
-        due = [partial(feed.deliver, number) for feed in feeds if number < feed.deliveries]
-        concurrently(feeds[0].spark, *due)
+        for feed in feeds:
+            feed.deliver(number)
         drain(writer)

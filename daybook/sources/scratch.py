@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.session import is_local
@@ -13,13 +14,19 @@ from daybook.session import is_local
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
     folder = f"{_shared_root(spark).rstrip('/')}/daybook-{purpose}-{uuid4().hex}"
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    storage = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    storage, path = _on_storage(spark, folder)
     storage.mkdirs(path)
     storage.deleteOnExit(path)
     return folder
 
 
+def move_if_present(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder within a scratch folder."""
+    storage, path = _on_storage(spark, source)
+    if storage.exists(path) and not storage.rename(path, _on_storage(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
 def staged(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame to scratch space and read it back.
 
@@ -32,6 +39,12 @@ def staged(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def _on_storage(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a location."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

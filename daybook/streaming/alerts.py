@@ -11,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from daybook.functions.days import DAY, day_of
 from daybook.functions.money import AMOUNT, TOTAL, total
 from daybook.functions.payloads import DENIED, entries_in_state
+from daybook.operators.joins import salted_join
 from daybook.operators.reconciliation import POSTING, logged_postings
-from daybook.operators.slices import salted_join
 from daybook.sources.batches import BATCH, Batches
 from daybook.sources.periods import MergedTable
 from daybook.sources.warehouse import Warehouse

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from daybook.functions.days import CLOSING_DELAY, MONTH, month_of
+from daybook.functions.days import CLOSING_DELAY, MONTH
 from daybook.functions.money import TOTAL, VALUE
 from daybook.operators.reports import CONVERSION_GROUP, totals_report
-from daybook.operators.summaries import account_totals, daily_totals, regrouped
+from daybook.operators.summaries import daily_totals, group_totals
 from daybook.plans.consolidation import DailySummary, RunningSummary, running_totals
 from daybook.sources.ledger import Ledger
 from daybook.sources.periods import PeriodTable
@@ -88,9 +88,9 @@ class LiveMonthlyReport:
 
     def add_batch(self, operations: DataFrame, batch_id: int) -> None:
         """Count a micro-batch once, and rewrite the months it touches."""
-        per_account = account_totals(operations, self._ledger.users, month_of(), "id_type_oper")
-        changes = per_account.select(*_MONTHLY_GROUP, "n_operations", "amount_aggregate")
-        self._totals.merge(f"stream-{batch_id}", regrouped(changes, _MONTHLY_GROUP))
+        totals = group_totals(operations, self._ledger.users, _MONTHLY_GROUP)
+        changes = totals.select(*_MONTHLY_GROUP, "n_operations", "amount_aggregate")
+        self._totals.merge(f"stream-{batch_id}", changes)
         touched = self._totals.read(self._totals.last_touched())
         self._report.replace(totals_report(touched, self._ledger, MONTH))
 

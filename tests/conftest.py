@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from daybook import Warehouse, prepare
+from daybook.operators.joins import BROADCAST_ROWS_SETTING
 from daybook.operators.relay import LEG_ROWS_SETTING
 from daybook.operators.slices import SLICE_ROWS_SETTING
 from tests import ledgers
@@ -58,7 +59,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def tiny_slices(spark):
-    """Make a few dozen rows enough for a key to be cut into slices and legs."""
-    with settings(spark, {SLICE_ROWS_SETTING: "12", LEG_ROWS_SETTING: "60"}):
+def as_if_large(spark):
+    """Take the paths meant for large data: no broadcast accounts, and slices of a dozen rows."""
+    limits = {BROADCAST_ROWS_SETTING: "0", SLICE_ROWS_SETTING: "12", LEG_ROWS_SETTING: "60"}
+    with settings(spark, limits):
         yield

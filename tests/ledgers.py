@@ -163,7 +163,10 @@ def awkward(seed: int = 7) -> dict[str, list]:
             (number, draw.choice([1, 2, 99]), draw.moment().date(), draw.kind(), draw.amount())
             for number in range(80)
         ],
-        "report_periods": [(number, *draw.bounds()) for number in range(30)],
+        "report_periods": [
+            *((number, *draw.bounds()) for number in range(30)),
+            (30, "1000-01-01 00:00:00", "9999-12-31 23:59:59"),
+        ],
         "user_report_calls": [
             (number, draw.or_null(draw.user()), *draw.bounds()) for number in range(90)
         ],

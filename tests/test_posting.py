@@ -119,7 +119,7 @@ def test_retries_go_on_while_negative_debits_bring_money_in(spark):
     ]
 
 
-def test_retries_on_awkward_rows(spark, tiny_slices):
+def test_retries_on_awkward_rows(spark, as_if_large):
     tables = ledgers.awkward()
     ledger = ledgers.ledger(spark, tables)
     retried = rows(posting.retry_denied(ledger.requests, ledger.users, ledger.types))

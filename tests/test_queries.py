@@ -39,7 +39,7 @@ def test_on_the_sample_tables(spark, sample_tables, name):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows_with_busy_keys_sliced(spark, awkward_folder, tiny_slices, name):
+def test_on_awkward_rows_as_if_they_were_many(spark, awkward_folder, as_if_large, name):
     assert check(spark, name, awkward_folder)
 
 

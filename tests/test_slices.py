@@ -20,7 +20,7 @@ def skewed(spark, n_rows: int):
 
 
 @pytest.mark.parametrize("keys", [["key"], ["key", "second"], []], ids=str)
-def test_running_measures_equal_plain_windows(spark, tiny_slices, keys):
+def test_running_measures_equal_plain_windows(spark, as_if_large, keys):
     table = skewed(spark, 600)
     sliced = slices.running(
         table,
@@ -48,10 +48,10 @@ def test_running_measures_equal_plain_windows(spark, tiny_slices, keys):
 
 
 def test_no_slice_is_large_although_one_key_has_a_third_of_the_rows(spark):
-    table = skewed(spark, 600_000)
+    table = skewed(spark, 1_600_000)
     cut = Slices.sample(table, ["key"], ["second", "id"])
     sizes = cut.assign(table).groupBy(cut.partition).count()
-    assert sizes.agg(F.max("count")).first()[0] < 600_000 / 16
+    assert sizes.agg(F.max("count")).first()[0] < 1_600_000 / 16
     assert rows(sizes.where(F.col(SLICE) > 0).select("key").distinct()) == [(1,), (None,)]
 
 
@@ -61,7 +61,7 @@ def test_the_number_of_cuts_is_bounded_whatever_the_slice_size(spark, monkeypatc
         assert Slices.sample(spark.range(100_000), [], ["id"]).most_cuts < 60
 
 
-def test_a_salted_join_equals_a_plain_one(spark, tiny_slices):
+def test_a_salted_join_equals_a_plain_one(spark, as_if_large):
     table = skewed(spark, 600)
     names = spark.range(50).selectExpr("id AS key", "string(id) AS name")
     expected = rows(table.join(names, "key", "left"))
@@ -71,9 +71,9 @@ def test_a_salted_join_equals_a_plain_one(spark, tiny_slices):
 
 
 def test_exact_copies_are_spread_for_a_join(spark):
-    copies = spark.range(0, 400_000, numPartitions=8).selectExpr("least(id, 0) AS key")
+    copies = spark.range(0, 800_000, numPartitions=8).selectExpr("least(id, 0) AS key")
     sizes = Slices.sample(copies, ["key"]).assign(copies).groupBy(SLICE).count()
-    assert [size for _, size in rows(sizes)] == [50_000] * 8
+    assert [size for _, size in rows(sizes)] == [100_000] * 8
 
 
 def test_without_a_busy_key_the_plan_is_one_window(spark):

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from daybook.functions.days import MONTH, month_of, utc
+from daybook.functions.days import MONTH, utc
 from daybook.operators import posting, reports, summaries
 from daybook.plans.books import Books
 from daybook.plans.log_lifecycle import DayLog
@@ -89,7 +89,7 @@ def test_the_live_report_does_not_depend_on_batches(spark, tmp_path, warehouse,
         drain(job.writer(inbox.stream))
     drain(job.writer(inbox.stream))
     journal = ledgers.frame(spark, schemas.OPERATIONS, thirds)
-    totals = summaries.account_totals(journal, small.users, month_of(), "id_type_oper")
+    totals = summaries.account_totals(journal, small.users, [MONTH, "id_type_oper"])
     assert rows(job.report()) == rows(reports.totals_report(totals, small, MONTH))
 
 
