@@ -57,11 +57,11 @@ def with_fields(log: DataFrame, *fields: str) -> DataFrame:
 
 
 def entries_in_state(log: DataFrame, state: str, *fields: str) -> DataFrame:
-    """``iduser``, ``dt`` and the given fields of the log rows whose ``exec_state`` is ``state``."""
+    """The log rows whose ``exec_state`` is ``state``, with ``fields`` instead of the payload."""
     # A payload can only name the state literally or with Unicode escapes; skip parsing the rest.
     candidates = log.where(F.col("params").contains(state) | F.col("params").contains("\\u"))
     parsed = with_fields(candidates, "exec_state", *fields)
-    return parsed.where(F.col("exec_state") == state).select("iduser", "dt", *fields)
+    return parsed.where(F.col("exec_state") == state).drop("idaction", "params", "exec_state")
 
 
 def complete_entries(log: DataFrame, state: str, *fields: str) -> DataFrame:

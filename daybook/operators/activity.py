@@ -17,6 +17,7 @@ from daybook.functions.days import (
 )
 from daybook.functions.money import CREDIT
 from daybook.functions.payloads import DENIED, EXECUTED, complete_entries, with_fields
+from daybook.operators.joins import narrowed
 from daybook.operators.ranges import keyed_range_totals
 from daybook.operators.slices import min_so_far, running
 from daybook.sources.ledger import Ledger
@@ -137,31 +138,31 @@ def denial_recovery(
     """For each denied debit, the first equal operation soon after it, and the credits between."""
     debit = ["id_user", "id_type_oper", "amount_oper"]
     denials = complete_entries(log, DENIED, "id_type_oper", "amount_oper").distinct()
-    attempts = operations.select(*debit, "dt", F.struct("dt", "id_operation").alias("operation"))
-    # Walking back in time, a denial comes before the operations of its own instant.
-    timeline = attempts.unionByName(
-        denials.withColumnRenamed("iduser", "id_user"), allowMissingColumns=True
-    ).withColumns({"back": -F.unix_micros("dt"), "went_through": F.isnotnull("operation")})
-    n_rows = max(operations.count(), log.count())
-    followed = running(
-        timeline.withColumn("tie", F.coalesce("operation.id_operation", F.lit(0))),
-        keys=debit,
-        order=["back", "went_through", "tie"],
-        derived_from=n_rows,
-        next=min_so_far("operation"),
+    denials = staged(denials.withColumnRenamed("iduser", "id_user"), "denials")
+    attempts = narrowed(operations, denials, debit).select(
+        *debit, "dt", F.struct("dt", "id_operation").alias("operation")
     )
+    # Walking back in time, a denial comes before the operations of its own instant.
+    order = {
+        "back": -F.unix_micros("dt"),
+        "went_through": F.isnotnull("operation"),
+        "tie": F.coalesce("operation.id_operation", F.lit(0)),
+    }
+    timeline = attempts.unionByName(denials, allowMissingColumns=True).withColumns(order)
+    followed = running(timeline, debit, list(order), next=min_so_far("operation"))
     retry = F.when(F.col("next.dt") <= F.col("dt") + F.lit(within), F.col("next"))
     retries = staged(
         followed.where("NOT went_through").select(*debit, "dt", retry.alias("retry")), "retries"
     )
 
-    waits = retries.withColumns({"lo": F.unix_micros("dt") + 1, "hi": F.unix_micros("retry.dt")})
+    waits = retries.where("retry IS NOT NULL").withColumns(
+        {"lo": F.unix_micros("dt") + 1, "hi": F.unix_micros("retry.dt")}
+    )
     credited = keyed_range_totals(
-        operations.where(F.col("direction") == CREDIT),
+        narrowed(operations.where(F.col("direction") == CREDIT), waits, ["id_user"]),
         waits,
         keys=["id_user"],
         range_id=["id_type_oper", "amount_oper", "dt", "retry"],
-        derived_from=n_rows,
         n_credits=F.lit(1),
     )
     return credited.unionByName(retries.where("retry IS NULL"), allowMissingColumns=True).select(

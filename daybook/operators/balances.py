@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.days import DAY, day_of, days_spanned, during_days, month_of, utc
 from daybook.functions.money import AMOUNT, TOTAL, signed_amount, total_or_zero
-from daybook.operators.slices import Slices, max_so_far, sum_overall, sum_so_far
+from daybook.operators.slices import Slices, max_so_far, running, sum_overall, sum_so_far
 
 JOURNAL_ORDER = ("dt", "id_operation")
 
@@ -36,7 +36,13 @@ def overdrawn_spells(operations: DataFrame, users: DataFrame) -> DataFrame:
     was_overdrawn = (F.col("balance_before") < 0) & (F.col("line_no") > 1)
     # A spell's lines and the line that ends it all take the number of the line that began it.
     lines = _statement_lines(operations, users, slices).where(overdrawn | was_overdrawn)
-    spells = slices.running(lines, spell=max_so_far(F.when(~was_overdrawn, F.col("line_no"))))
+    spells = running(
+        lines.select("id_user", "line_no", *JOURNAL_ORDER, "balance_before", "balance_after"),
+        keys=["id_user"],
+        order=["line_no"],
+        derived_from=slices.n_rows,
+        spell=max_so_far(F.when(~was_overdrawn, F.col("line_no"))),
+    )
     return (
         spells.groupBy("id_user", "spell")
         .agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.days import DAY, next_midnight
 from daybook.functions.money import VALUE, divided_by_rate, figures, multiplied_by_rate
-from daybook.operators.joins import salted_join
+from daybook.operators.joins import narrowed, salted_join
 from daybook.operators.ranges import (
     cells_in_ranges,
     inclusive_range,
@@ -17,11 +17,13 @@ from daybook.operators.ranges import (
 from daybook.operators.reports import CONVERSION_GROUP, converted, country_rollup, with_type
 from daybook.operators.summaries import group_totals, regrouped
 from daybook.sources.ledger import Ledger
+from daybook.sources.scratch import staged
 
 
 def user_report_batch(ledger: Ledger, calls: DataFrame) -> DataFrame:
     """The user report for each call. A call with a null argument or reversed bounds has no rows."""
-    operations = ledger.operations.join(ledger.types, "id_type_oper", "left_semi")
+    of_callers = narrowed(ledger.operations, calls, ["id_user"])
+    operations = of_callers.join(ledger.types, "id_type_oper", "left_semi")
     accounts = (
         operations.groupBy("id_user")
         .agg(F.collect_set("id_type_oper").alias("types_used"))
@@ -31,13 +33,13 @@ def user_report_batch(ledger: Ledger, calls: DataFrame) -> DataFrame:
         salted_join(calls.where("p_from <= p_to"), accounts, ["id_user"])
         .withColumns(inclusive_range("p_from", "p_to"))
         .withColumn("id_type_oper", F.explode("types_used"))
+        .select("call_id", "id_user", "id_currency", "id_type_oper", "lo", "hi")
     )
     totals = keyed_range_totals(
         operations,
-        asked,
+        staged(asked, "calls"),
         keys=["id_user", "id_type_oper"],
         range_id=["call_id", "id_currency"],
-        derived_from=ledger.operations.count() + calls.count(),
         n_operations=F.lit(1),
         amount_aggregate=F.col("amount_oper"),
     )

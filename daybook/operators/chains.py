@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.payloads import EXECUTED, complete_entries
-from daybook.operators.slices import SLICE, Slices, max_before, running
+from daybook.operators.joins import Lookup
+from daybook.operators.slices import max_before, running
 from daybook.sources.scratch import staged
 
 _GROUP = ["iduser", "dt"]
@@ -49,12 +50,11 @@ def recover_posting_order(log: DataFrame) -> DataFrame:
     as an opening balance. Entries on a closed loop get no number. Chains are followed by pointer
     doubling, so one of length n takes log2(n) passes and is never held by one task.
     """
-    slices = Slices.sample(log, _GROUP)
     # Only the seconds in which a user has several rows are parsed at all.
-    entries = staged(_entries(_in_shared_seconds(log, slices)).distinct(), "entries")
+    entries = staged(_entries(_in_shared_seconds(log)).distinct(), "entries")
     # Each entry points, by closing balance, at the entry ``step_no`` steps before it. Once it has
     # passed the start of its chain it points at nothing, and ``step_no`` is its number.
-    pointers = staged(_first_pointers(entries, slices), "pointers")
+    pointers = staged(_first_pointers(entries), "pointers")
     n_open = pointers.where("points_at IS NOT NULL").count()
     while n_open:
         pointers = staged(_jump(pointers), "pointers")
@@ -76,12 +76,12 @@ def _sightings(entries: DataFrame) -> DataFrame:
     return entries.selectExpr(*_GROUP, both)
 
 
-def _in_shared_seconds(rows: DataFrame, slices: Slices) -> DataFrame:
-    shared = rows.groupBy(*_GROUP).count().where("count > 1")
-    return slices.join(rows, shared, "left_semi").drop(SLICE)
+def _in_shared_seconds(rows: DataFrame) -> DataFrame:
+    shared = staged(rows.groupBy(*_GROUP).count().where("count > 1"), "shared-seconds")
+    return Lookup(shared, _GROUP, rows).join(rows, "left_semi")
 
 
-def _first_pointers(entries: DataFrame, slices: Slices) -> DataFrame:
+def _first_pointers(entries: DataFrame) -> DataFrame:
     links = (
         _sightings(entries)
         .groupBy(*_GROUP, F.col("balance").alias("balance_before"))
@@ -89,7 +89,7 @@ def _first_pointers(entries: DataFrame, slices: Slices) -> DataFrame:
     )
     follows = F.col("is_link") & (F.col("balance_before") != F.col("balance_after"))
     return (
-        _in_shared_seconds(entries, slices)
+        _in_shared_seconds(entries)
         .join(links, [*_GROUP, "balance_before"])
         .select(
             *_ENTRY,

@@ -31,19 +31,29 @@ def salted_join(
     return Slices.sample(rows, keys).join(rows, per_key, how).drop(SLICE)
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` without the keys that ``wanted`` lacks if a broadcast can tell, or else all rows.
+
+    This is for a step that ignores other keys anyway and would only have to shuffle them.
+    """
+    if not is_broadcastable(wanted):
+        return rows
+    return rows.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
+
+
 class Lookup:
     """Joins to a stored table: by broadcast while it is small, and salted beyond that.
 
     ``source`` is where the busy keys are looked for; the joined rows are derived from it.
     """
 
-    def __init__(self, table: DataFrame, key: str, source: DataFrame):
+    def __init__(self, table: DataFrame, keys: Sequence[str], source: DataFrame):
         self._table = table
-        self._key = key
-        self._slices = None if is_broadcastable(table) else Slices.sample(source, [key])
+        self._keys = list(keys)
+        self._slices = None if is_broadcastable(table) else Slices.sample(source, keys)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows`` with the table's columns."""
+        """``rows`` joined to the table."""
         if self._slices is None:
-            return rows.join(F.broadcast(self._table), self._key, how)
+            return rows.join(F.broadcast(self._table), self._keys, how)
         return self._slices.join(rows, self._table, how).drop(SLICE)

@@ -43,7 +43,7 @@ DEBIT_ACTION = 2
 
 def validate_requests(requests: DataFrame, users: DataFrame, types: DataFrame) -> DataFrame:
     """Check each request on its own, without testing funds, and derive its audit action."""
-    accounts = Lookup(_openings(users), "id_user", requests)
+    accounts = Lookup(_openings(users), ["id_user"], requests)
     known = accounts.join(_with_direction(requests, types), "left")
     error = _argument_error("opening_balance").when(
         F.isnull("amount_oper"), payloads.CONSTRAINT_VIOLATION

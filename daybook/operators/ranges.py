@@ -30,14 +30,13 @@ def keyed_range_totals(
     ranges: DataFrame,
     keys: Sequence[str],
     range_id: Sequence[str],
-    derived_from: int,
     **values: Column,
 ) -> DataFrame:
     """For each range, the sums of ``values`` over the operations with the range's ``keys``.
 
     Each range is read off a running sum at its two ends, so the cost is that of sorting
     operations and ends together, however the ranges overlap. A range is identified by ``keys``
-    and ``range_id`` together. ``derived_from`` is passed on to ``running``.
+    and ``range_id`` together. Both frames are read more than once, so they should be cheap to scan.
     """
     entries = operations.select(
         *keys,
@@ -57,7 +56,6 @@ def keyed_range_totals(
         entries.unionByName(ends, allowMissingColumns=True),
         keys,
         ["at", "is_entry", "tie"],
-        derived_from=derived_from,
         **{f"{name}_so_far": sum_so_far(name) for name in values},
     )
     differences = [F.expr(f"coalesce(sum(sign * {name}_so_far), 0) AS {name}") for name in values]

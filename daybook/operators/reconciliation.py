@@ -47,7 +47,7 @@ def balance_differences(users: DataFrame, log: DataFrame) -> DataFrame:
     """
     balances = users.select(F.col("id_user").alias("iduser"), "user_balance")
     entries = complete_entries(log, EXECUTED, "balance_after")
-    compared = Lookup(balances, "iduser", log).join(entries)
+    compared = Lookup(balances, ["iduser"], log).join(entries)
     difference = F.expr("user_balance - balance_after")
     preference = F.struct("dt", -F.abs(difference), difference)
     latest = compared.groupBy(F.col("iduser").alias("id_user")).agg(

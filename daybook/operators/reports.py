@@ -109,7 +109,7 @@ def monthly_user_reports(ledger: Ledger) -> DataFrame:
 def value_operations(ledger: Ledger) -> DataFrame:
     """The figures of each single operation."""
     operations = ledger.operations.withColumnRenamed("amount_oper", "amount_aggregate")
-    accounts = Lookup(ledger.users.select("id_user", "id_currency"), "id_user", operations)
+    accounts = Lookup(ledger.users.select("id_user", "id_currency"), ["id_user"], operations)
     valued = converted(accounts.join(operations), ledger)
     return with_type(valued, ledger).select("id_operation", *figures())
 

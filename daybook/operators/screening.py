@@ -140,7 +140,7 @@ def audit_sample(operations: DataFrame, users: DataFrame, n_points: int = 100) -
     n_blocks = min(math.isqrt(n_rows * n_points) // 4 + 1, MAX_SAMPLE_BLOCKS)
     block = F.expr(f"id_operation div {(highest - lowest) // n_blocks + 1}")
     positive = operations.where("amount_oper > 0").withColumn("block", block)
-    accounts = Lookup(users.select("id_user", "id_currency"), "id_user", operations)
+    accounts = Lookup(users.select("id_user", "id_currency"), ["id_user"], operations)
 
     in_currency = Window.partitionBy("id_currency")
     blocks = (

@@ -70,7 +70,7 @@ def amount_percentiles(operations: DataFrame, users: DataFrame) -> DataFrame:
     Every percentile is an amount that occurs in its group. Amounts too large for the sketch are
     rare; if there are any, they are ranked exactly.
     """
-    accounts = Lookup(users.select("id_user", "id_currency"), "id_user", operations)
+    accounts = Lookup(users.select("id_user", "id_currency"), ["id_user"], operations)
     owned = accounts.join(operations)
     limit = LARGEST_SKETCHED_AMOUNT
     is_huge = F.expr(f"amount_oper >= {limit} OR amount_oper <= -{limit}")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -93,6 +93,7 @@ class Slices:
 
     keys: Sequence[str]
     order: Sequence[str]
+    n_rows: int
     slice_rows: int
     cuts: DataFrame | None = None
     most_cuts: int = 0
@@ -109,8 +110,9 @@ class Slices:
         spark = rows.sparkSession
         n_rows = rows.count()
         slice_rows = _slice_rows(spark, n_rows, keys)
+        uncut = cls(keys, order, n_rows, slice_rows)
         if n_rows <= slice_rows:
-            return cls(keys, order, slice_rows)
+            return uncut
 
         step = min(PICKS_PER_SLICE, slice_rows)
         pick = F.struct(*order) if order else F.lit(0)
@@ -119,10 +121,13 @@ class Slices:
         every_step = F.filter(ordered, lambda _, index: (index > 0) & (index % step == 0))
         cuts = picks.groupBy(*keys).agg(every_step.alias("cuts")).where("size(cuts) > 0").toArrow()
         if cuts.num_rows == 0:
-            return cls(keys, order, slice_rows)
-        most_cuts = max(len(key_cuts) for key_cuts in cuts["cuts"])
-        leading_values = frozenset(cuts[keys[0]].to_pylist() if keys else ())
-        return cls(keys, order, slice_rows, spark.createDataFrame(cuts), most_cuts, leading_values)
+            return uncut
+        return replace(
+            uncut,
+            cuts=spark.createDataFrame(cuts),
+            most_cuts=max(len(key_cuts) for key_cuts in cuts["cuts"]),
+            leading_values=frozenset(cuts[keys[0]].to_pylist() if keys else ()),
+        )
 
     @property
     def partition(self) -> list[str]:
@@ -219,7 +224,8 @@ def running(
     if derived_from is not None:
         slice_rows = _slice_rows(rows.sparkSession, derived_from, keys)
         if derived_from <= slice_rows:
-            return Slices(keys, order, slice_rows).running(rows, **measures).drop(SLICE)
+            uncut = Slices(keys, order, derived_from, slice_rows)
+            return uncut.running(rows, **measures).drop(SLICE)
         rows = staged(rows, "ordered")
     return Slices.sample(rows, keys, order).running(rows, **measures).drop(SLICE)
 

@@ -19,7 +19,7 @@ CURRENCY_SUMMARY_GROUP = (*SUMMARY_GROUP, "id_currency")
 
 # Each measure as it is taken from operations, and how two partial results are merged.
 _MEASURES = {
-    "amount_aggregate": ("sum(amount_oper)", total),
+    "amount_aggregate": (f"CAST(sum(amount_oper) AS {TOTAL})", total),
     "n_operations": ("count(*)", F.sum),
     "first_operation": ("min(id_operation)", F.min),
     "last_operation": ("max(id_operation)", F.max),

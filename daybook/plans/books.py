@@ -45,8 +45,8 @@ class Books:
     Outcomes and balances are always kept. ``records`` says whether the journal and the audit log
     are too, and cannot be changed once a batch has finished.
 
-    ``users`` always says which accounts exist and where they belong. It supplies the balance only
-    of an account for which the books have none yet.
+    ``users`` brings in new accounts and each account's current country and currency. Once the
+    books have a balance for an account, only posting changes it.
     """
 
     def __init__(
@@ -150,10 +150,13 @@ class Books:
             previous.supersede(self._balances)
 
     def _accounts(self) -> DataFrame:
-        booked = self.balances().select("id_user", F.col("user_balance").alias("booked"))
-        accounts = self._users.join(booked, "id_user", "left")
-        balance = F.coalesce("booked", "user_balance")
-        return accounts.withColumn("user_balance", balance).drop("booked")
+        booked, given = self.balances().alias("booked"), self._users.alias("given")
+        return booked.join(given, "id_user", "full").selectExpr(
+            "id_user",
+            "coalesce(booked.user_balance, given.user_balance) AS user_balance",
+            "coalesce(given.id_currency, booked.id_currency) AS id_currency",
+            "coalesce(given.id_country, booked.id_country) AS id_country",
+        )
 
     def _last_posting(self) -> Batch | None:
         postings = [batch for batch in self._batches.finished() if batch.label != _OPENING]

@@ -20,18 +20,22 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Spark's defaults assume that starting a task and opening a file are costly. In local mode they are
+# not, and cores would stand idle. These apply there, unless the session has its own choice.
+LOCAL_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
+}
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings the library depends on. ``Ledger`` and ``Warehouse`` call this."""
     for name, value in SETTINGS.items():
         spark.conf.set(name, value)
     if is_local(spark):
-        # Spark's defaults for these suit a cluster on remote storage. Explicit choices are kept.
-        local_defaults = {
-            "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
-        }
-        for name, value in local_defaults.items():
+        one_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+        for name, value in (LOCAL_DEFAULTS | one_per_core).items():
             spark.conf.set(name, spark.conf.get(name, str(value)))
     return spark
 

@@ -57,7 +57,7 @@ def test_new_accounts_join_while_booked_balances_are_kept(spark, warehouse, smal
     users = ledgers.frame(spark, schemas.USERS, [(1, "0.00", 1, 2), (404, "25.00", 1, 1)])
     books = Books(warehouse, users, small.types)
     books.post(small.requests.where("request_id = 9"))
-    assert rows(books.balances()) == [(1, 150, 1, 2), (404, 15, 1, 1)]
+    assert rows(books.balances()) == [(1, 150, 1, 2), *rows(small.users)[1:], (404, 15, 1, 1)]
 
 
 def test_the_kept_records_cannot_change_later(warehouse, small):

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrame
 
 from daybook.queries import catalogue
 from tests import ledgers
@@ -16,14 +17,22 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
+_DECLARED = Path(__file__).with_name("result_columns.txt").read_text()
+COLUMNS = dict(line.split(": ") for line in _DECLARED.splitlines())
 
 
-def check(spark, name: str, folder: str | Path) -> list[tuple]:
+def run(spark, name: str, folder: str | Path) -> DataFrame:
+    """A query's result, once its columns and the kind of its plan are checked."""
     result = QUERIES[name](spark, str(folder))
+    assert ", ".join(f"{column} {kind}" for column, kind in result.dtypes) == COLUMNS[name]
     steps = plan(result)
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unwanted not in steps
+    return result
+
 
+def check(spark, name: str, folder: str | Path) -> list[tuple]:
+    result = run(spark, name, folder)
     with duckdb.connect() as database:
         for table in ledgers.SPECS:
             database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
@@ -48,4 +57,4 @@ def test_on_empty_tables(spark, empty_folder, name):
     if name in STATEMENTS:
         check(spark, name, empty_folder)
     else:
-        assert rows(QUERIES[name](spark, empty_folder)) == []
+        assert rows(run(spark, name, empty_folder)) == []
