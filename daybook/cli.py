@@ -17,7 +17,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from daybook.functions.days import DAY, utc
+from daybook.functions.days import DAY, calendar, utc
+from daybook.models import forecast, propensity, segments
 from daybook.operators import audit_log, posting, reports
 from daybook.plans.books import Books
 from daybook.plans.consolidation import DailySummary, RunningSummary, repair_summary
@@ -125,6 +126,7 @@ _AS_OF = _option(
     "--as-of", "day of the run (today)", type=date.fromisoformat, default=datetime.now(UTC).date()
 )
 _BY_CURRENCY = _option("--by-currency", "keep currencies apart", action="store_true")
+_MODEL = _option("--model", "new folder to save the model in", required=True)
 _REQUESTS = _option("--requests", "Parquet location of the requests, if not in the input folder")
 
 
@@ -264,12 +266,18 @@ def _read_partition(run: Run) -> DataFrame:
     _AS_OF,
     _option("--keep-days", "days to keep before that", type=int, default=audit_log.KEEP_DAYS),
     _option("--of-books", "rotate the books' audit log", action="store_true"),
+    _option("--plan", "only show what a rotation would do", action="store_true"),
 )
-def _rotate_log(run: Run) -> None:
+def _rotate_log(run: Run) -> DataFrame | None:
     """Remove the expired days of the log by day."""
-    log = run.books if run.options.of_books else DayLog(run.warehouse)
-    for day in log.rotate(run.options.as_of, run.options.keep_days):
+    options = run.options
+    log = run.books if options.of_books else DayLog(run.warehouse)
+    if options.plan:
+        days = calendar(log.audit_log() if options.of_books else log.read(), DAY)
+        return audit_log.rotation_plan(days, options.as_of, options.keep_days)
+    for day in log.rotate(options.as_of, options.keep_days):
         print(f"expired {day}")
+    return None
 
 
 @_job("stream-posting", *_STREAM)
@@ -327,6 +335,32 @@ def _stream_unlogged(run: Run) -> DataFrame:
     return job.alerts()
 
 
+@_job("learn-segments", _MODEL, _option("--segments", "how many", type=int, default=4))
+def _learn_segments(run: Run) -> DataFrame:
+    """Learn and save behaviour segments, and assign the users to them."""
+    return segments.segment_users(run.ledger, run.options.model, run.options.segments)
+
+
+@_job("learn-denials", _MODEL, _AS_OF)
+def _learn_denials(run: Run) -> DataFrame:
+    """Learn and save the risk of a denial in the next two weeks, and score the users."""
+    ledger, options = run.ledger, run.options
+    return propensity.denial_risk(ledger.log, ledger.users, options.as_of, options.model)
+
+
+@_job("learn-dormancy", _MODEL, _AS_OF)
+def _learn_dormancy(run: Run) -> DataFrame:
+    """Learn and save the risk of two weeks without an operation, and score the users."""
+    ledger, options = run.ledger, run.options
+    return propensity.dormancy_risk(ledger.operations, ledger.users, options.as_of, options.model)
+
+
+@_job("forecast", _AS_OF)
+def _forecast(run: Run) -> DataFrame:
+    """Forecast each country's daily number of operations for the next two weeks."""
+    return forecast.volume_forecast(run.ledger.operations, run.ledger.users, run.options.as_of)
+
+
 @_job("query", _option("name", "see the command 'queries'", choices=catalogue(), metavar="name"))
 def _query(run: Run) -> DataFrame:
     """Run one of the ready-made queries on the input folder."""

@@ -60,6 +60,11 @@ def multiplied_by_rate(amount: str) -> Column:
     return F.expr(f"CAST(CAST({amount} AS {TOTAL}) * base_rate AS {VALUE})")
 
 
+def unconverted(amount: str) -> Column:
+    """An amount taken at face value, as the segmented report does with its summarised days."""
+    return F.col(amount).cast(VALUE)
+
+
 def fee() -> Column:
     """The unrounded commission on ``net``, at ``commission`` percent."""
     return F.expr(_FEE)

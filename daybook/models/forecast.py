@@ -6,11 +6,12 @@ learned once, from the total over all countries, and each country gets its recen
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.days import DAY, during_days
@@ -19,6 +20,9 @@ from daybook.sources.scratch import staged
 
 SHARE_HALF_LIFE_DAYS = 28
 
+# A day this many times busier or quieter than is usual for its weekday is taken to be a one-off.
+FREAK_DAY_FACTOR = 2.5
+
 
 def volume_forecast(
     operations: DataFrame, users: DataFrame, cutoff: date, horizon_days: int = 14
@@ -26,7 +30,7 @@ def volume_forecast(
     """Per country and day from ``cutoff`` on: the forecast, the actual count, and a baseline.
 
     The baseline is the count on the same weekday of the last week before the cutoff. Only days
-    before the cutoff are learned from, and a day without any operation counts as an outage.
+    before the cutoff are learned from.
     """
     last_day = cutoff + timedelta(days=horizon_days - 1)
     totals = group_totals(during_days(operations, None, last_day), users, ["id_country", DAY])
@@ -58,11 +62,18 @@ def _with_expected_total(wanted: DataFrame, history: DataFrame, cutoff: date) ->
     """Regress the logarithm of the daily total on the calendar, and apply that to ``wanted``.
 
     The lasso penalty keeps only the days of the month that really stand out, such as paydays.
+    Outages and bulk loads are not learned from, or they would be expected again a month later.
     """
     if history.isEmpty():
         return wanted.withColumn("expected_total", F.lit(0.0))
     features = _calendar_features(cutoff)
-    totals = history.groupBy(DAY).agg(F.log(F.sum("n")).alias("label"))
+    usual = F.percentile_approx("label", 0.5).over(Window.partitionBy(F.dayofweek(DAY)))
+    totals = (
+        history.groupBy(DAY)
+        .agg(F.log(F.sum("n")).alias("label"))
+        .withColumn("surprise", F.abs(F.col("label") - usual))
+        .where(F.col("surprise") < math.log(FREAK_DAY_FACTOR))
+    )
     lasso = LinearRegression(regParam=0.005, elasticNetParam=1.0, solver="normal", tol=1e-10)
     model = lasso.fit(totals.withColumn("features", features))
     predicted = model.transform(wanted.withColumn("features", features))

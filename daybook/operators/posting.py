@@ -239,11 +239,12 @@ def _settled_in(outcomes: DataFrame, round_no: int) -> DataFrame:
 
 
 def _with_direction(requests: DataFrame, types: DataFrame) -> DataFrame:
-    return requests.join(types.select("id_type_oper", "direction"), "id_type_oper", "left")
+    directions = types.select("id_type_oper", F.col("direction").cast("tinyint"))
+    return schemas.REQUESTS.conformed(requests).join(directions, "id_type_oper", "left")
 
 
 def _openings(users: DataFrame) -> DataFrame:
-    return users.select("id_user", F.col("user_balance").alias("opening_balance"))
+    return users.select("id_user", F.col("user_balance").cast(AMOUNT).alias("opening_balance"))
 
 
 def _executed(outcomes: DataFrame) -> DataFrame:

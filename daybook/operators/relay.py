@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators import fold
 from daybook.operators.slices import SLICE, Slices
-from daybook.sources.scratch import staged
+from daybook.sources.scratch import briefly_staged
 
 # How many packed requests one task replays; it takes a few seconds for the default.
 LEG_ROWS_SETTING = "spark.daybook.legRows"
@@ -110,17 +110,10 @@ def slice_openings(requests: DataFrame, balances: DataFrame, slices: Slices) ->
     if not busy:
         return whole
 
-    packed = _packed(requests, slices)
-    numbers = dict(packed.groupBy("id_user").agg(F.collect_set(SLICE)).collect())
-    leg_rows = int(requests.sparkSession.conf.get(LEG_ROWS_SETTING, str(LEG_ROWS)))
-    leg_length = max(leg_rows // slices.slice_rows, 1)
-    relays = {
-        row.id_user: Relay(int(row.opening_balance * 100), sorted(numbers[row.id_user]), leg_length)
-        for row in busy
-        if row.id_user in numbers
-    }
-    while any(relay.waiting for relay in relays.values()):
-        _run_pass(packed, relays)
+    with briefly_staged(_packed(requests, slices), "movements") as packed:
+        relays = _relays(packed, dict(busy), slices.slice_rows)
+        while any(relay.waiting for relay in relays.values()):
+            _run_pass(packed, relays)
 
     settled = [
         {"id_user": id_user, SLICE: slice_no, "opening_balance": Decimal(cents).scaleb(-2)}
@@ -139,7 +132,18 @@ def _packed(requests: DataFrame, slices: Slices) -> DataFrame:
         .sortWithinPartitions(*slices.partition, *slices.order)
         .select(*slices.partition, "amount_oper", "direction")
     )
-    return staged(ordered.mapInArrow(fold.pack_movements, fold.PACKED_SCHEMA), "movements")
+    return ordered.mapInArrow(fold.pack_movements, fold.PACKED_SCHEMA)
+
+
+def _relays(packed: DataFrame, balances: dict[int, Decimal], slice_rows: int) -> dict[int, Relay]:
+    """A relay for each busy account that has a balance and requests."""
+    leg_rows = int(packed.sparkSession.conf.get(LEG_ROWS_SETTING, str(LEG_ROWS)))
+    leg_length = max(leg_rows // slice_rows, 1)
+    return {
+        id_user: Relay(int(balances[id_user] * 100), sorted(numbers), leg_length)
+        for id_user, numbers in packed.groupBy("id_user").agg(F.collect_set(SLICE)).collect()
+        if id_user in balances
+    }
 
 
 def _run_pass(packed: DataFrame, relays: dict[int, Relay]) -> None:

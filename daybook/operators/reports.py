@@ -23,16 +23,19 @@ from daybook.functions.days import (
     utc,
 )
 from daybook.functions.money import (
-    VALUE,
     divided_by_rate,
     figure_totals,
     figures,
     multiplied_by_rate,
+    unconverted,
 )
 from daybook.operators.joins import Lookup
 from daybook.operators.summaries import account_totals, group_totals, regrouped
 from daybook.sources.ledger import Ledger
 
+# Turns the name of an amount column into its value in the base currency.
+Conversion = Callable[[str], Column]
+
 # Amounts are summed per group of these before they are converted.
 CONVERSION_GROUP = ("id_country", "id_type_oper", "id_currency")
 
@@ -69,7 +72,7 @@ def segmented_report(
     edges = converted(edges, ledger, multiplied_by_rate)
 
     between = summary.where((F.col(DAY) > start.date()) & (F.col(DAY) < end.date()))
-    middle = _segment("middle", between).withColumn("net", F.col("amount_aggregate").cast(VALUE))
+    middle = _segment("middle", between).withColumn("net", unconverted("amount_aggregate"))
     shared = ["segment", "id_country", "id_type_oper", "net"]
     return country_rollup(edges.select(shared).union(middle.select(shared)), ledger, "segment")
 
@@ -106,11 +109,11 @@ def monthly_user_reports(ledger: Ledger) -> DataFrame:
     )
 
 
-def value_operations(ledger: Ledger) -> DataFrame:
+def value_operations(ledger: Ledger, conversion: Conversion = divided_by_rate) -> DataFrame:
     """The figures of each single operation."""
     operations = ledger.operations.withColumnRenamed("amount_oper", "amount_aggregate")
     accounts = Lookup(ledger.users.select("id_user", "id_currency"), ["id_user"], operations)
-    valued = converted(accounts.join(operations), ledger)
+    valued = converted(accounts.join(operations), ledger, conversion)
     return with_type(valued, ledger).select("id_operation", *figures())
 
 
@@ -137,7 +140,7 @@ def with_merged_spellings(ledger: Ledger) -> Ledger:
 
 
 def converted(
-    totals: DataFrame, ledger: Ledger, conversion: Callable[[str], Column] = divided_by_rate
+    totals: DataFrame, ledger: Ledger, conversion: Conversion = divided_by_rate
 ) -> DataFrame:
     """Add ``net``, the value of ``amount_aggregate``, to the rows whose currency exists."""
     rates = ledger.currencies.select("id_currency", "base_rate")

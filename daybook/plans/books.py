@@ -112,6 +112,8 @@ class Books:
 
     def rotate(self, as_of: date, keep_days: int = KEEP_DAYS) -> list[date]:
         """Remove the expired days of the audit log and return them."""
+        if AUDIT_LOG not in self._records:
+            raise LookupError("These books keep no audit log.")
         return self._retention.rotate(as_of, keep_days)
 
     def outcomes(self) -> DataFrame:

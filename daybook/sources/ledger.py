@@ -29,8 +29,8 @@ class Ledger:
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> Ledger:
-        """Tables from any other source, given by table name."""
-        return cls(spark, lambda spec: frames[spec.name])
+        """Tables from any other source, such as JDBC or a catalog, given by table name."""
+        return cls(spark, lambda spec: spec.conformed(frames[spec.name]))
 
     def replacing(self, **frames: DataFrame) -> Ledger:
         """This ledger with other rows in some of its tables, given by table name."""

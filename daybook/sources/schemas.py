@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
     DataType,
@@ -48,6 +50,16 @@ class TableSpec:
         """The columns that must not be null."""
         return [name for name in self.columns if name not in self.optional]
 
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the declared names and types; any further columns stay as they are."""
+        given = {field.name: field.dataType for field in rows.schema}
+        casts = {
+            name: F.col(name).cast(kind)
+            for name, kind in self.columns.items()
+            if given.get(name) != kind
+        }
+        return rows.withColumns(casts) if casts else rows
+
 
 OPERATIONS = TableSpec(
     "user_operations",

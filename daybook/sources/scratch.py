@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -33,10 +35,24 @@ def staged(frame: DataFrame, purpose: str) -> DataFrame:
     This cuts its lineage in a way that survives the loss of executors, and lets later passes
     prune columns and see its true size.
     """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _written(frame, scratch_folder(frame.sparkSession, purpose))
+
+
+@contextmanager
+def briefly_staged(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``staged``, but the folder made for it goes with the block, as a long stream needs."""
+    folder = scratch_folder(frame.sparkSession, purpose)
+    try:
+        yield _written(frame, folder)
+    finally:
+        storage, path = _on_storage(frame.sparkSession, folder)
+        storage.delete(path, True)
+        storage.cancelDeleteOnExit(path)
+
+
+def _written(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
 
 
 def _on_storage(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

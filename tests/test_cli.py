@@ -48,6 +48,7 @@ def test_post_and_summarise(run, delivery):
 
 def test_migrate_and_rotate(run, delivery):
     assert [row[2] for row in run(f"migrate-log --input {delivery}")] == [1, 2, 1, 1]
+    assert [row[2] for row in run("rotate-log --as-of 2024-01-10 --plan")].count("drop") == 2
     assert len(run("read-partition p20240102")) == 2
     run("rotate-log --as-of 2024-01-10")
     assert run("read-partition p20240102") == []
@@ -58,6 +59,11 @@ def test_a_stream_takes_what_has_arrived_and_stops(run, tmp_path, small):
     assert len(run(f"stream-log --inbox {tmp_path}/inbox --files-per-batch 4")) == 5
 
 
+def test_a_model_is_saved_where_asked(run, tmp_path, awkward_folder):
+    scores = run(f"learn-dormancy --input {awkward_folder} --as-of 2026-03-25 --model {tmp_path}/m")
+    assert scores and (tmp_path / "m" / "stages").is_dir()
+
+
 def test_ready_made_queries_are_listed_and_run(run, delivery, capsys):
     assert main(["queries"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(catalogue())

@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from daybook import Ledger
-from daybook.functions.days import before, midnight, utc
+from daybook.functions.days import before, days_from, midnight, utc
 from daybook.models import anomalies, forecast, propensity, segments
 from daybook.queries import estimates
 from daybook.queries.arguments import MODEL_CUTOFF
@@ -84,6 +84,20 @@ def test_the_forecast_beats_last_week_from_the_past_alone(ledger):
     assert_same_rows(rows(blind.drop("n_actual")), rows(result.drop("n_actual")))
 
 
+def test_a_bulk_load_is_not_expected_again_but_a_payday_is(spark):
+    def volume(day: date) -> int:
+        return 900 if day == date(2026, 2, 25) else 30 if day.day == 20 else 20
+
+    days = days_from(date(2026, 1, 1), date(2026, 3, 17))
+    moments = [midnight(day) for day in days for _ in range(volume(day))]
+    journal = [(number, moment, 1, 1, 1, "1.00") for number, moment in enumerate(moments)]
+    ledger = ledgers.ledger(spark, ledgers.SMALL | {"user_operations": journal})
+    result = rows(forecast.volume_forecast(ledger.operations, ledger.users, MODEL_CUTOFF))
+    assert len(result) == 14
+    for _, day, *_, expected in result:
+        assert expected == pytest.approx(volume(day), rel=0.05)
+
+
 def test_planted_days_rank_first_and_habits_do_not_count(spark):
     draw, start = random.Random(2), utc("2024-01-01")
 

@@ -5,6 +5,7 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from daybook import Ledger
 from daybook.functions.days import utc
@@ -108,6 +109,26 @@ def test_a_busy_account_posts_as_it_would_one_by_one(spark, opening, debit_share
     assert decided == Teller(tables).post_all()
 
 
+def test_adaptive_skew_handling_never_splits_an_account(spark):
+    eager_to_split = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+    }
+    tables = ledgers.awkward()
+    with settings(spark, eager_to_split):
+        decided = rows(outcomes_of(ledgers.ledger(spark, tables)).select(*posting.DECISION))
+    assert decided == Teller(tables).post_all()
+
+
+def test_money_of_another_scale_is_posted_at_its_value(small):
+    requests = small.requests.withColumn("amount_oper", F.col("amount_oper").cast("decimal(30,4)"))
+    users = small.users.withColumn("user_balance", F.col("user_balance").cast("decimal(30,6)"))
+    assert rows(posting.post_requests(requests, users, small.types)) == rows(outcomes_of(small))
+
+
 def test_retries_go_on_while_negative_debits_bring_money_in(spark):
     movements = [(2, "40.00"), (2, "-50.00"), (2, "-70.00"), (2, "999.00"), (1, "40.00")]
     ledger = ledgers.ledger(spark, one_account("-100.00", movements))

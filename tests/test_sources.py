@@ -1,6 +1,8 @@
 """Session settings, scratch space and replays."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -8,7 +10,7 @@ from daybook import Ledger, prepare
 from daybook.functions.days import calendar
 from daybook.sources import schemas
 from daybook.sources.replay import Feed, replay
-from daybook.sources.scratch import scratch_folder, staged
+from daybook.sources.scratch import briefly_staged, scratch_folder, staged
 from tests.support import rows, settings
 
 
@@ -18,6 +20,11 @@ def test_days_are_utc_days_whatever_the_session_was_set_to(spark, awkward_folder
         assert rows(calendar(Ledger.from_folder(spark, awkward_folder).log)) == in_utc
 
 
+def test_frames_from_other_sources_get_the_declared_names_and_types(spark, small):
+    foreign = small.log.selectExpr("dt", "int(iduser) AS idUser", "idaction", "params AS Params")
+    assert Ledger.from_frames(spark, log_users=foreign).log.dtypes == small.log.dtypes
+
+
 def test_explicit_tuning_is_kept(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "13"}):
         assert prepare(spark).conf.get("spark.sql.shuffle.partitions") == "13"
@@ -29,6 +36,13 @@ def test_staged_rows_lie_in_the_checkpoint_folder(spark):
     assert files and all(root.removeprefix("file:") in file for file in files)
 
 
+def test_briefly_staged_rows_go_with_their_block(spark):
+    with briefly_staged(spark.range(3), "test") as numbers:
+        files = [Path(urlparse(file).path) for file in numbers.inputFiles()]
+        assert numbers.count() == 3 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_a_cluster_without_shared_storage_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
