@@ -35,12 +35,15 @@ def volume_forecast(
     last_day = cutoff + timedelta(days=horizon_days - 1)
     totals = group_totals(during_days(operations, None, last_day), users, ["id_country", DAY])
     counts = staged(totals.select("id_country", DAY, F.col("n_operations").alias("n")), "volumes")
-    history = counts.where(F.col(DAY) < cutoff)
+    past = counts.where(F.col(DAY) < cutoff)
+    is_ordinary = ~F.col(DAY).isin(_freak_days(past))
+    history = past.where(is_ordinary)
 
     elapsed = F.datediff(DAY, F.lit(cutoff))
-    recent = F.sum(F.col("n") * F.pow(0.5, -elapsed / SHARE_HALF_LIFE_DAYS))
+    weight = F.when(is_ordinary, F.pow(0.5, -elapsed / SHARE_HALF_LIFE_DAYS)).otherwise(0)
+    recent = F.sum(F.col("n") * weight)
     wanted = (
-        history.groupBy("id_country")
+        past.groupBy("id_country")
         .agg(recent.alias("recent"))
         .withColumn("share", F.col("recent") / history.agg(recent).scalar())
         .withColumn(DAY, F.explode(F.sequence(F.lit(cutoff), F.lit(last_day))))
@@ -58,24 +61,28 @@ def volume_forecast(
     )
 
 
+def _freak_days(counts: DataFrame) -> list[date]:
+    """Outages and bulk loads. If they were learned from, they would be expected again."""
+    usual = F.percentile_approx("label", 0.5).over(Window.partitionBy(F.dayofweek(DAY)))
+    surprises = _log_totals(counts).withColumn("surprise", F.abs(F.col("label") - usual))
+    freaks = surprises.where(F.col("surprise") >= math.log(FREAK_DAY_FACTOR))
+    return [row[DAY] for row in freaks.collect()]
+
+
+def _log_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(DAY).agg(F.log(F.sum("n")).alias("label"))
+
+
 def _with_expected_total(wanted: DataFrame, history: DataFrame, cutoff: date) -> DataFrame:
     """Regress the logarithm of the daily total on the calendar, and apply that to ``wanted``.
 
     The lasso penalty keeps only the days of the month that really stand out, such as paydays.
-    Outages and bulk loads are not learned from, or they would be expected again a month later.
     """
     if history.isEmpty():
         return wanted.withColumn("expected_total", F.lit(0.0))
     features = _calendar_features(cutoff)
-    usual = F.percentile_approx("label", 0.5).over(Window.partitionBy(F.dayofweek(DAY)))
-    totals = (
-        history.groupBy(DAY)
-        .agg(F.log(F.sum("n")).alias("label"))
-        .withColumn("surprise", F.abs(F.col("label") - usual))
-        .where(F.col("surprise") < math.log(FREAK_DAY_FACTOR))
-    )
     lasso = LinearRegression(regParam=0.005, elasticNetParam=1.0, solver="normal", tol=1e-10)
-    model = lasso.fit(totals.withColumn("features", features))
+    model = lasso.fit(_log_totals(history).withColumn("features", features))
     predicted = model.transform(wanted.withColumn("features", features))
     return predicted.withColumn("expected_total", F.exp("prediction"))
 

@@ -86,16 +86,17 @@ def test_the_forecast_beats_last_week_from_the_past_alone(ledger):
 
 def test_a_bulk_load_is_not_expected_again_but_a_payday_is(spark):
     def volume(day: date) -> int:
-        return 900 if day == date(2026, 2, 25) else 30 if day.day == 20 else 20
+        return 30 if day.day == 20 else 20
 
     days = days_from(date(2026, 1, 1), date(2026, 3, 17))
-    moments = [midnight(day) for day in days for _ in range(volume(day))]
-    journal = [(number, moment, 1, 1, 1, "1.00") for number, moment in enumerate(moments)]
+    regular = [(midnight(day), 1) for day in days for _ in range(volume(day))]
+    bulk_load = [(utc("2026-02-25"), 2)] * 900
+    journal = [(number, *event, 1, 1, "1.00") for number, event in enumerate(regular + bulk_load)]
     ledger = ledgers.ledger(spark, ledgers.SMALL | {"user_operations": journal})
     result = rows(forecast.volume_forecast(ledger.operations, ledger.users, MODEL_CUTOFF))
-    assert len(result) == 14
-    for _, day, *_, expected in result:
-        assert expected == pytest.approx(volume(day), rel=0.05)
+    assert len(result) == 2 * 14
+    for country, day, *_, expected in result:
+        assert expected == pytest.approx(volume(day) if country == 1 else 0, rel=0.05)
 
 
 def test_planted_days_rank_first_and_habits_do_not_count(spark):

@@ -1,10 +1,14 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from daybook import Ledger
 from daybook.operators import balances, posting, reconciliation, reports, summaries, turnover
-from tests.support import plan, settings
+from daybook.sources.batches import laid_out_by_day
+from tests.support import plan, rows, settings
 
 
 @pytest.fixture
@@ -52,5 +56,19 @@ def test_the_top_users_are_chosen_before_their_shuffle(ledger):
     assert "row_number(), 10, Partial" in plan(turnover.top_users_by_country(ledger))
 
 
+def test_a_busy_day_is_written_by_many_tasks(spark):
+    day = "IF(id % 3 = 0, 0, id % 89)"
+    log = spark.range(0, 90_000, numPartitions=16).selectExpr(
+        f"timestamp_seconds(86400 * {day}) AS dt", "xxhash64(id) AS iduser"
+    )
+    scaled_down = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with settings(spark, scaled_down):
+        tasks = rows(laid_out_by_day(log).select(F.spark_partition_id(), "iduser"))
+    assert max(Counter(task for task, _ in tasks).values()) < 90_000 / 8
+
+
 def test_a_payload_is_parsed_once(ledger):
     assert plan(reconciliation.logged_postings(ledger.log)).count("from_json") == 1
