@@ -18,17 +18,9 @@ VALUE = "decimal(38,6)"
 CREDIT = 1
 DEBIT = -1
 
-# Spark shortens the scale of any result wider than 38 digits. These widths keep all ten places of
-# the commission and leave 26 digits before the point.
-_NET = "CAST(net AS DECIMAL(32,6))"
-_FEE = f"CAST({_NET} * CAST(commission * 0.01 AS DECIMAL(5,4)) AS DECIMAL(37,10))"
-
-# The three reported figures: gross, commission and net, in the base currency.
-_FIGURES = {
-    "amount_rub": f"{_NET} + {_FEE}",
-    "amount_comiss_rub": _FEE,
-    "amount_no_comiss_rub": "net",
-}
+# What the net is multiplied by to give the commission and the gross amount.
+_FEE_FACTOR = "CAST(commission * 0.01 AS DECIMAL(6,4))"
+_GROSS_FACTOR = f"(1 + {_FEE_FACTOR})"
 
 
 def total(amount: Column | str) -> Column:
@@ -65,18 +57,31 @@ def unconverted(amount: str) -> Column:
     return F.col(amount).cast(VALUE)
 
 
-def fee() -> Column:
-    """The unrounded commission on ``net``, at ``commission`` percent."""
-    return F.expr(_FEE)
-
-
 def figures() -> list[Column]:
-    """Gross, commission and net of a row with ``net`` and ``commission``."""
-    return [F.expr(f"CAST({figure} AS {VALUE}) AS {name}") for name, figure in _FIGURES.items()]
+    """Gross, commission and net of a row with ``net`` and ``commission``, which is in percent."""
+    return [
+        F.expr(f"CAST(net * {_GROSS_FACTOR} AS {VALUE}) AS amount_rub"),
+        F.expr(f"CAST(net * {_FEE_FACTOR} AS {VALUE}) AS amount_comiss_rub"),
+        F.col("net").alias("amount_no_comiss_rub"),
+    ]
 
 
 def figure_totals() -> list[Column]:
     """Gross, commission and net of a group. Each skips its own nulls, so they need not add up."""
-    return [
-        F.expr(f"CAST(sum({figure}) AS {VALUE}) AS {name}") for name, figure in _FIGURES.items()
-    ]
+    gross = _total_of_net_times(_GROSS_FACTOR).alias("amount_rub")
+    return [gross, commission_total(), F.sum("net").alias("amount_no_comiss_rub")]
+
+
+def commission_total() -> Column:
+    """The commission of a group."""
+    return _total_of_net_times(_FEE_FACTOR).alias("amount_comiss_rub")
+
+
+def _total_of_net_times(factor: str) -> Column:
+    """The sum of the exact products, rounded once.
+
+    A product has ten places, for which 38 digits leave no room, so Spark would round each one.
+    The whole part and the fraction of the net are therefore multiplied and summed apart.
+    """
+    whole, fraction = "floor(net)", "CAST(net - floor(net) AS DECIMAL(6,6))"
+    return F.expr(f"CAST(sum({whole} * {factor}) + sum({fraction} * {factor}) AS {VALUE})")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.days import DAY, MONTH, days_spanned
-from daybook.functions.money import CREDIT, DEBIT, VALUE, fee, figure_totals
+from daybook.functions.money import CREDIT, DEBIT, commission_total, figure_totals
 from daybook.operators.reports import CONVERSION_GROUP, DEPOSIT_TYPE, converted, with_type
 from daybook.operators.slices import running, sum_overall, sum_so_far
 from daybook.operators.summaries import account_totals, group_totals
@@ -131,7 +131,7 @@ def commission_concentration(ledger: Ledger) -> DataFrame:
     earners = (
         with_type(converted(per_type, ledger), ledger)
         .groupBy("id_user")
-        .agg(F.sum(fee()).cast(VALUE).alias("amount_comiss_rub"))
+        .agg(commission_total())
         .where("amount_comiss_rub > 0")
     )
     ranked = running(

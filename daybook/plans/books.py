@@ -76,7 +76,7 @@ class Books:
                 batch.write_all(self._laid_out(existing))
 
     def post(self, requests: DataFrame) -> None:
-        """Post the requests whose ids the books have not decided yet."""
+        """Post the requests whose ids, which must be distinct, the books have not decided yet."""
         if self._last_posting():
             lowest, highest = requests.agg(F.min("request_id"), F.max("request_id")).first()
             decided = self.outcomes().where(F.col("request_id").between(lowest, highest))

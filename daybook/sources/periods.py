@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
@@ -40,9 +40,9 @@ class PeriodTable:
         """The periods that have rows, according to the catalog."""
         return sorted(date.fromisoformat(part[self._period]) for part in self._table.partitions())
 
-    def replace(self, rows: DataFrame, recomputed: Iterable[date] = ()) -> None:
+    def replace(self, rows: DataFrame, recomputed: Sequence[date] = ()) -> None:
         """Replace the periods in ``rows``, and clear the ``recomputed`` ones that have no rows."""
-        stale = set(recomputed) & set(self.periods())
+        stale = set(recomputed) & set(self.periods()) if recomputed else set()
         if not stale:
             self._table.overwrite(by_period(rows, self._period))
             return

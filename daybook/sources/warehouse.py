@@ -90,6 +90,7 @@ class Table:
         """
         rows.select(self.read().columns).write.insertInto(self.name, overwrite=True)
         if rows.sparkSession is not self.spark:
+            # A micro-batch writes through a session of its own, unseen by this one's file cache.
             self.spark.catalog.refreshTable(self.name)
 
     def partitions(self) -> list[Partition]:

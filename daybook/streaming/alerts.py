@@ -108,14 +108,14 @@ class UnloggedOperations:
         label = f"stream-{batch_id}"
         if self._batches.is_finished(label):
             return
-        rows = arrived.unionByName(self._still_waiting()).persist()
+        rows = arrived.persist().unionByName(self._still_waiting())
         try:
             latest = rows.groupBy(F.isnull("id_operation")).agg(F.max(F.unix_micros("dt")))
             clocks = [clock for _, clock in latest.collect()]
             passed = F.unix_micros("dt") < min(clocks) if len(clocks) == 2 else F.lit(False)
             self._settle(label, rows.where(passed), rows.where(~passed))
         finally:
-            rows.unpersist()
+            arrived.unpersist()
 
     def finish(self) -> None:
         """Settle everything that is still waiting. Call it when both streams have ended."""

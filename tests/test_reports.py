@@ -1,7 +1,8 @@
 """The reports against figures worked out by hand."""
 
+import random
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 
@@ -103,6 +104,25 @@ def test_conversion_is_rounded_once_with_halves_away_from_zero(spark, amount, ra
     assert rows(given.select(money.divided_by_rate("amount"))) == [(Decimal(net),)]
 
 
+@pytest.mark.parametrize("digits", [1, 12, 35])
+def test_commission_is_exact_for_nets_of_any_size(spark, digits):
+    draw = random.Random(digits)
+    with localcontext(prec=60, rounding=ROUND_HALF_UP):
+        given = [
+            (
+                Decimal(draw.randint(-(10**digits), 10**digits)).scaleb(-6),
+                Decimal(draw.choice([5000, -5000, 4999, 99999, 33])).scaleb(-2),
+            )
+            for _ in range(60)
+        ]
+        exact = [(net + net * percent / 100, net * percent / 100, net) for net, percent in given]
+        each = [tuple(round(figure, 6) for figure in row) for row in exact]
+        overall = tuple(round(sum(column), 6) for column in zip(*exact))
+    nets = spark.createDataFrame(given, f"net {money.VALUE}, commission decimal(5,2)")
+    assert rows(nets.select(*money.figures())) == in_order(each)
+    assert rows(nets.agg(*money.figure_totals())) == [overall]
+
+
 def test_user_and_range_reach_the_scan(spark, awkward_folder):
     steps = plan(reports.user_report(Ledger.from_folder(spark, awkward_folder), 2, START, END))
     [pushed] = [line for line in steps.splitlines() if "PushedFilters" in line and "(dt" in line]
