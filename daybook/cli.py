@@ -63,25 +63,30 @@ class Run:
         return Books(self.warehouse, self.ledger.users, self.ledger.types)
 
     def required(self, option: str) -> str:
+        """The value of an option that this job cannot do without."""
         if not (value := getattr(self.options, option)):
             raise UsageError(f"{self.options.command} needs --{option}")
         return value
 
     def requests(self) -> DataFrame:
+        """The requests to post. They are no part of a loaded ledger."""
         if self.options.requests:
             return self.spark.read.schema(schemas.REQUESTS.schema).parquet(self.options.requests)
         return Ledger.from_folder(self.spark, self.required("input")).requests
 
     def summary(self) -> DailySummary:
+        """The stored summary; with currencies mixed, it starts from the delivered one."""
         summary = DailySummary(self.warehouse, self.options.by_currency)
         if not self.options.by_currency:
             summary.open_with(self.ledger.summary)
         return summary
 
     def stream(self, spec: schemas.TableSpec, inbox: str) -> DataFrame:
+        """The rows that arrive in a folder."""
         return read_stream(self.spark, spec, inbox, self.options.files_per_batch)
 
     def start(self, writer: DataStreamWriter) -> None:
+        """Run a stream for good, or only over what has arrived."""
         if self.options.every:
             writer.trigger(processingTime=self.options.every).start().awaitTermination()
         else:
@@ -134,7 +139,7 @@ _REQUESTS = _option("--requests", "Parquet location of the requests, if not in t
 def _load(run: Run) -> DataFrame:
     """Check the input tables and store them in the warehouse."""
     stored = StoredLedger(run.warehouse)
-    stored.load(Ledger.from_folder(run.spark, run.required("input")))
+    stored.load_folder(run.required("input"))
     return stored.control_totals()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ _FILE_ORDER = {schemas.OPERATIONS.name: ("id_user", "dt"), schemas.LOG.name: ("i
 
 
 class ConstraintError(ValueError):
-    """A delivered table has nulls in a required column or repeats a primary key."""
+    """A delivered table lacks a column, has nulls in a required one, or repeats a primary key."""
 
 
 def check_constraints(spec: TableSpec, rows: DataFrame) -> list[str]:
@@ -41,14 +42,26 @@ class StoredLedger:
         self._loads = Batches(warehouse, "load")
         self._tables = {spec.name: self._open(spec) for spec in LEDGER_TABLES}
 
+    def load_folder(self, folder: str) -> None:
+        """``load`` a folder of Parquet tables, after checking that they have all their columns.
+
+        Under its declared schema, a table would give nulls for a column that it does not have.
+        """
+
+        def absent(spec: TableSpec) -> list[str]:
+            present = {name.lower() for name in self._spark.read.parquet(spec.path(folder)).columns}
+            return [f"{spec.name} has no {name}" for name in spec.columns if name not in present]
+
+        self._refuse_breaches(absent)
+        self.load(Ledger.from_folder(self._spark, folder))
+
     def load(self, source: Ledger) -> None:
         """Check the source and store every row of it. Nothing is written if a check fails."""
-        given = [(spec, source.table(spec)) for spec in LEDGER_TABLES]
-        checks = concurrently(self._spark, *(partial(check_constraints, *pair) for pair in given))
-        if breaches := [breach for check in checks for breach in check]:
-            raise ConstraintError("; ".join(breaches))
-
-        contents = {self._tables[spec.name]: _laid_out(spec, rows) for spec, rows in given}
+        given = {spec.name: source.table(spec) for spec in LEDGER_TABLES}
+        self._refuse_breaches(lambda spec: check_constraints(spec, given[spec.name]))
+        contents = {
+            self._tables[spec.name]: _laid_out(spec, given[spec.name]) for spec in LEDGER_TABLES
+        }
         with self._loads.begin("load") as batch:
             batch.write_all(contents)
         for table in self._tables.values():
@@ -67,6 +80,11 @@ class StoredLedger:
         totals = [_control_totals(spec, ledger.table(spec)) for spec in LEDGER_TABLES]
         return reduce(DataFrame.union, totals)
 
+    def _refuse_breaches(self, check: Callable[[TableSpec], list[str]]) -> None:
+        found = concurrently(self._spark, *(partial(check, spec) for spec in LEDGER_TABLES))
+        if breaches := [breach for in_table in found for breach in in_table]:
+            raise ConstraintError("; ".join(breaches))
+
     def _open(self, spec: TableSpec) -> Table:
         name = f"loaded_{spec.name}"
         if not spec.dated_by:

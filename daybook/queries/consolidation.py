@@ -18,7 +18,7 @@ from daybook.sources.warehouse import Warehouse
 def load_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Check and store the seven ledger tables; gives control totals of the stored copy."""
     stored = StoredLedger(Warehouse.scratch(spark))
-    stored.load(Ledger.from_folder(spark, folder))
+    stored.load_folder(folder)
     return stored.control_totals()
 
 

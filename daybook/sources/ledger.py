@@ -22,10 +22,7 @@ class Ledger:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Ledger:
         """Tables kept as ``<folder>/<table name>.parquet``, each a file or a directory."""
-        return cls(
-            spark,
-            lambda spec: spark.read.schema(spec.schema).parquet(f"{folder}/{spec.name}.parquet"),
-        )
+        return cls(spark, lambda spec: spark.read.schema(spec.schema).parquet(spec.path(folder)))
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> Ledger:

@@ -50,6 +50,10 @@ class TableSpec:
         """The columns that must not be null."""
         return [name for name in self.columns if name not in self.optional]
 
+    def path(self, folder: str) -> str:
+        """Where the table lies in a folder of Parquet tables."""
+        return f"{folder}/{self.name}.parquet"
+
     def conformed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the declared names and types; any further columns stay as they are."""
         given = {field.name: field.dataType for field in rows.schema}

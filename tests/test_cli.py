@@ -1,5 +1,7 @@
 """The command line, from a delivered folder to reports."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -54,9 +56,29 @@ def test_migrate_and_rotate(run, delivery):
     assert run("read-partition p20240102") == []
 
 
-def test_a_stream_takes_what_has_arrived_and_stops(run, tmp_path, small):
-    small.log.write.parquet(str(tmp_path / "inbox"))
-    assert len(run(f"stream-log --inbox {tmp_path}/inbox --files-per-batch 4")) == 5
+@pytest.mark.parametrize(
+    ("command", "n_rows"),
+    [
+        ("merge", 8),
+        ("repair-summary", 3),
+        ("store-log --delivery history", 4),
+        ("cut-over", 4),
+        ("stream-posting --inbox {}/requests", 16),
+        ("stream-consolidation --inbox {}/user_operations", 2 + 6),
+        ("stream-report --inbox {}/user_operations", 8),
+        ("stream-log --inbox {}/log_users --files-per-batch 1", 5),
+        ("stream-denials --inbox {}/log_users", 0),
+        ("stream-unlogged --inbox {0}/user_operations --log-inbox {0}/log_users --ended", 12),
+        ("learn-segments --segments 2 --model {}/model", 3),
+        ("learn-denials --as-of 2024-01-20 --model {}/model", 2),
+        ("forecast --as-of 2024-01-04", 4 * 14),
+    ],
+)
+def test_the_other_jobs_run(run, tmp_path, delivery, command, n_rows):
+    for table in ("requests", "user_operations", "log_users"):
+        (tmp_path / table).mkdir()
+        shutil.copy(f"{delivery}/{table}.parquet", tmp_path / table)
+    assert len(run(f"{command.format(tmp_path)} --input {delivery}")) == n_rows
 
 
 def test_a_model_is_saved_where_asked(run, tmp_path, awkward_folder):

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from daybook.functions.days import utc
@@ -24,6 +25,14 @@ def test_every_breach_is_named_and_nothing_is_stored(spark, warehouse):
         stored.ledger()
 
 
+def test_a_missing_column_is_not_mistaken_for_nulls(warehouse, tmp_path):
+    folder = ledgers.write_folder(tmp_path / "delivery", ledgers.SMALL)
+    users = f"{folder}/users.parquet"
+    pq.write_table(pq.read_table(users).drop_columns("user_balance"), users)
+    with pytest.raises(ConstraintError, match="users has no user_balance"):
+        StoredLedger(warehouse).load_folder(folder)
+
+
 def test_a_stopped_load_leaves_the_old_copy_and_a_repeat_leaves_one(warehouse, small):
     stored = StoredLedger(warehouse)
     stored.load(small)
