@@ -29,30 +29,46 @@ def move_if_present(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}.")
 
 
+class Scratch:
+    """A new scratch folder that can be given up early, at the latest with its ``with`` block."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self.folder = scratch_folder(spark, purpose)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
+    def keep(self, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write a frame into the folder and read it back."""
+        location = f"{self.folder}/rows-{uuid4().hex}"
+        frame.write.parquet(location, partitionBy=partition_by)
+        return frame.sparkSession.read.schema(frame.schema).parquet(location)
+
+    def remove(self) -> None:
+        """Delete the folder. Frames kept in it can no longer be read."""
+        storage, path = _on_storage(self._spark, self.folder)
+        storage.delete(path, True)
+        storage.cancelDeleteOnExit(path)
+
+
 def staged(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame to scratch space and read it back.
 
     This cuts its lineage in a way that survives the loss of executors, and lets later passes
     prune columns and see its true size.
     """
-    return _written(frame, scratch_folder(frame.sparkSession, purpose))
+    return Scratch(frame.sparkSession, purpose).keep(frame)
 
 
 @contextmanager
 def briefly_staged(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like ``staged``, but the folder made for it goes with the block, as a long stream needs."""
-    folder = scratch_folder(frame.sparkSession, purpose)
-    try:
-        yield _written(frame, folder)
-    finally:
-        storage, path = _on_storage(frame.sparkSession, folder)
-        storage.delete(path, True)
-        storage.cancelDeleteOnExit(path)
-
-
-def _written(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(f"{folder}/rows")
-    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
+    with Scratch(frame.sparkSession, purpose) as space:
+        yield space.keep(frame)
 
 
 def _on_storage(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
