@@ -19,6 +19,9 @@ from daybook.llm.html_tree import PROSE, Block, Element
 # Text is template when this share of the pages that fill its slot have it there.
 CONSTANT_SHARE = 0.8
 
+# A page is a revision of an earlier one when it repeats this share of its text.
+REVISION_SHARE = 0.8
+
 # Among paragraphs that vary, one that recurs is template only on the evidence of this many pages.
 MIN_PAGES_IN_PROSE = 4
 
@@ -49,19 +52,24 @@ class Slot:
 def main_blocks(pages: list[Element]) -> list[list[str]]:
     """The content blocks of each page, in page order, by the wrapper induced from all of them.
 
-    Copies of an article would make it look like template, so pages that give the same content when
-    read alone are one witness. With a single witness nothing is template.
+    Copies and revisions of an article would make it look like template, so pages that, read alone,
+    begin alike and mostly agree are one witness. With a single witness nothing is template.
     """
     trees = [_folded([page], number) for number, page in enumerate(pages)]
-    witnesses = {}
+    witnesses, by_opening = set(), {}
     for number, tree in enumerate(trees):
         _unmark_frames(tree, _plain_chars(tree))
         _learn(tree, {number})
-        witnesses.setdefault(tuple(_content(tree, number)), number)
+        content = _content(tree, number)
+        known = by_opening.setdefault(tuple(content[:1]), set())
+        n_known = sum(len(text) for text in content if text in known)
+        if n_known < REVISION_SHARE * sum(map(len, content)):
+            witnesses.add(number)
+        known.update(content)
     wrapper, *others = trees
     for tree in others:
         _absorb(wrapper, tree, {})
-    _learn(wrapper, set(witnesses.values()))
+    _learn(wrapper, witnesses)
     return [_content(wrapper, number) for number in range(len(pages))]
 
 
