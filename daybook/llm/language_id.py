@@ -32,7 +32,9 @@ EXCERPT_CHARS = 200
 MAX_LANGUAGES = 500
 
 PIECE_BYTES = 2_048
-LEVEL = 3
+
+# Lower levels skip too many matches to tell short texts apart.
+LEVEL = 6
 
 # The best language is rejected unless it saves this share of the bytes that the next one needs.
 MIN_MARGIN = 0.02
@@ -43,7 +45,7 @@ _LETTERS_ONLY = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The raw content of each language's dictionary."""
+    """The raw content of each language's dictionary, the most frequent language first."""
 
     dictionaries: dict[str, bytes]
 
@@ -61,22 +63,23 @@ class LanguageIdentifier:
         draw = F.xxhash64("text") / 2.0**64
         # Measured from a language's lowest draw, the sample is never empty.
         cutoff = (F.min(draw) + sample_docs / F.count("*")).alias("cutoff")
-        languages = staged(labelled.groupBy("lang").agg(cutoff), "languages")
+        languages = labelled.groupBy("lang").agg(cutoff, F.count("*").alias("n_docs"))
+        languages = staged(languages, "languages")
         if languages.count() > MAX_LANGUAGES:
             raise ValueError(f"At most {MAX_LANGUAGES} languages can be learned.")
         sample = labelled.join(F.broadcast(languages), "lang").where(draw <= F.col("cutoff"))
         cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{EXCERPT_CHARS}}}"), 0)
-        excerpts = sample.select("lang", F.explode(cut).alias("excerpt")).distinct()
+        excerpts = sample.select("lang", "n_docs", F.explode(cut).alias("excerpt")).distinct()
         place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("excerpt")))
         chosen = excerpts.withColumn("place", place).where(F.col("place") <= sample_excerpts)
         in_order = F.sort_array(F.collect_list(F.struct("place", "excerpt")))["excerpt"]
-        contents = chosen.groupBy("lang").agg(F.array_join(in_order, " ")).collect()
-        return cls({lang: _normalised(content) for lang, content in sorted(contents)})
+        contents = chosen.groupBy(-F.col("n_docs"), "lang").agg(F.array_join(in_order, " ")).collect()
+        return cls({lang: _normalised(content) for _, lang, content in sorted(contents)})
 
     def predict(self, docs: DataFrame, min_margin: float = MIN_MARGIN) -> DataFrame:
         """One row per input row: ``doc_id``, ``best``, ``margin`` and ``language``.
 
-        ``best`` is the language that compresses the whole text most, the first by name in a tie.
+        ``best`` is the language that compresses the whole text most, the more frequent in a tie.
         ``margin``, from 0 to 1, is the share of bytes it saves against the next best or against no
         dictionary. ``language`` is ``best``, or ``und`` if the margin is below ``min_margin``.
 
@@ -119,9 +122,10 @@ def _guess(text: str | None, compressors: dict[str, zstandard.ZstdCompressor]) -
     def size(compressor: zstandard.ZstdCompressor) -> int:
         return sum(len(compressor.compress(piece)) for piece in pieces)
 
-    (smallest, best), *others = sorted((size(one), lang) for lang, one in compressors.items())
-    rival = others[0][0] if others else size(_compressor(b""))
-    return best, max(1 - smallest / rival, 0.0)
+    sizes = {lang: size(compressor) for lang, compressor in compressors.items()}
+    best, *others = sorted(sizes, key=sizes.get)
+    rival = sizes[others[0]] if others else size(_compressor(b""))
+    return best, max(1 - sizes[best] / rival, 0.0)
 
 
 def _guesses(dictionaries: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
