@@ -52,6 +52,7 @@ SIGNALS = {
     "capitals": Signal("n_capital_words", "n_words", 0.1),
     "duplicate_lines": Signal("dup_line_chars", "word_chars", 0.1),
     "repeated_words": Signal("n_repeat_words", "n_words", 0.1),
+    "echoes": Signal("n_echo_words", "n_words", 0.1),
 }
 
 
@@ -102,6 +103,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_symbols": F.regexp_count("text", F.lit(f"[{SYMBOLS}]")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": let(_window_hashes(F.col("words")), _words_in_repeats),
+        "n_echo_words": let(F.col("words"), _echoes),
         "n_capital_words": F.regexp_count("text", F.lit(r"\p{Lu}{2,}")),
         "dup_line_chars": _total_length(F.col("lines")) - _total_length(F.array_distinct("lines")),
     }
@@ -152,6 +154,11 @@ def _total_length(strings: Column) -> Column:
     return F.length(F.array_join(strings, ""))
 
 
+def _echoes(words: Column) -> Column:
+    """The number of words that equal the word before them."""
+    return F.size(F.filter(words, lambda word, index: word == F.get(words, index - 1)))
+
+
 def _window_hashes(items: Column, width: int = 1) -> Column:
     """A hash for each ``REPEAT_WINDOW`` consecutive words, made by doubling the width covered."""
     if width == REPEAT_WINDOW:
