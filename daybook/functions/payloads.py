@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ FIELD_TYPES = {
 }
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "end_of_payload"
 
 
 def payload() -> Column:
@@ -45,11 +48,21 @@ def payload() -> Column:
 
 
 def with_fields(log: DataFrame, *fields: str) -> DataFrame:
-    """Add top-level fields of ``params`` as typed columns; missing or unreadable ones are null."""
-    schema = ", ".join(f"{field} {FIELD_TYPES[field]}" for field in fields)
+    """Add top-level fields of ``params`` as typed columns; missing or unreadable ones are null.
+
+    The payload must be one whole JSON object, and a number must not be quoted.
+    """
+    # Spark's parser ignores what follows an object. Inside an array, that is an error or a
+    # second element.
+    framed = F.concat(F.lit('{"payloads":['), _without_quoted_numbers(fields), F.lit(f'],"{_END}":1}}'))
+    schema = ", ".join(f"{field}: {FIELD_TYPES[field]}" for field in fields)
+    frame = F.from_json(framed, f"payloads array<struct<{schema}>>, {_END} int", _STRICT_JSON)
     # As a plain projection the parse would be copied into every filter on one of its fields.
     # Behind a generator each payload is parsed once.
-    parsed = log.select("*", F.inline(F.array(F.from_json("params", schema, _STRICT_JSON))))
+    whole = f"IF({_END} = 1 AND size(payloads) = 1, payloads[0], NULL)"
+    parsed = log.select("*", F.inline(F.array(frame))).select(
+        *log.columns, *(F.expr(f"{whole}.{name}").alias(name) for name in fields)
+    )
     if "id_type_oper" in fields:
         whole = F.col("id_type_oper").try_cast("long")
         parsed = parsed.withColumn("id_type_oper", F.when(whole == F.col("id_type_oper"), whole))
@@ -67,3 +80,17 @@ def entries_in_state(log: DataFrame, state: str, *fields: str) -> DataFrame:
 def complete_entries(log: DataFrame, state: str, *fields: str) -> DataFrame:
     """Like ``entries_in_state``, without the rows that lack one of the fields."""
     return entries_in_state(log, state, *fields).dropna(subset=list(fields))
+
+
+def _without_quoted_numbers(fields: Sequence[str]) -> Column:
+    """``params`` with the keys of numbers renamed where their value is text.
+
+    Spark would read such text as a decimal and drop its commas, so that "12,50" became 1250.
+    """
+    numbers = [field for field in fields if FIELD_TYPES[field] != "string"]
+    if not numbers:
+        return F.col("params")
+    spellings = (
+        "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in field) for field in numbers
+    )
+    return F.regexp_replace("params", rf'"(?:{"|".join(spellings)})(?="\s*:\s*")', '"text')
