@@ -1,6 +1,6 @@
 """Run the ledger's jobs from the command line.
 
-Jobs read their tables from --input, or from the warehouse's loaded copy if that is left out.
+Jobs read their tables from --input, or from the ledger stored in the warehouse if that is left out.
 Results are shown, or written as Parquet to the new folder --output. Times without a zone are UTC.
 """
 
@@ -10,20 +10,20 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from daybook.functions.days import DAY, calendar, utc
+from daybook.functions.days import DAY, utc
 from daybook.models import forecast, propensity, segments
-from daybook.operators import audit_log, posting, reports
+from daybook.operators import audit_log, controls, posting, reports, revaluation
 from daybook.plans.books import Books
 from daybook.plans.consolidation import DailySummary, RunningSummary, repair_summary
-from daybook.plans.loading import ConstraintError, StoredLedger
-from daybook.plans.log_lifecycle import DayLog, IncompleteCopyError
+from daybook.plans.loading import ConstraintError, LedgerInUseError, StoredLedger
+from daybook.plans.log_lifecycle import DayLog, IncompleteCopyError, RetentionError
 from daybook.queries import catalogue
 from daybook.sources import schemas
 from daybook.sources.ledger import Ledger, read_stream
@@ -38,6 +38,10 @@ class UsageError(ValueError):
     """A job needs an option that was not given."""
 
 
+# Errors that end a job with a message instead of a traceback.
+_REFUSALS = (UsageError, ConstraintError, LedgerInUseError, IncompleteCopyError, RetentionError)
+
+
 class Run:
     """One invocation: its options, and the session and tables they name, opened on demand."""
 
@@ -60,7 +64,8 @@ class Run:
 
     @cached_property
     def books(self) -> Books:
-        return Books(self.warehouse, self.ledger.users, self.ledger.types)
+        users = self.ledger.users if self.options.input else None
+        return Books(self.warehouse, users, self.ledger.types)
 
     def required(self, option: str) -> str:
         """The value of an option that this job cannot do without."""
@@ -74,6 +79,13 @@ class Run:
             return self.spark.read.schema(schemas.REQUESTS.schema).parquet(self.options.requests)
         return Ledger.from_folder(self.spark, self.required("input")).requests
 
+    def with_rates(self) -> Ledger:
+        """The ledger with the history of the rates, which is no part of a loaded one."""
+        spec = schemas.RATE_HISTORY
+        location = self.options.rates or spec.path(self.required("input"))
+        history = self.spark.read.schema(spec.schema).parquet(location)
+        return self.ledger.replacing(currency_rates=history)
+
     def summary(self) -> DailySummary:
         """The stored summary; with currencies mixed, it starts from the delivered one."""
         summary = DailySummary(self.warehouse, self.options.by_currency)
@@ -133,6 +145,7 @@ _AS_OF = _option(
 _BY_CURRENCY = _option("--by-currency", "keep currencies apart", action="store_true")
 _MODEL = _option("--model", "new folder to save the model in", required=True)
 _REQUESTS = _option("--requests", "Parquet location of the requests, if not in the input folder")
+_RATES = _option("--rates", "Parquet location of the rate history, if not in the input folder")
 
 
 @_job("load")
@@ -145,7 +158,7 @@ def _load(run: Run) -> DataFrame:
 
 @_job("open-books")
 def _open_books(run: Run) -> None:
-    """Let the books continue the existing journal and audit log."""
+    """Take over only the input's journal and audit log, in place of a load."""
     run.books.open_with(journal=run.ledger.operations, audit_log=run.ledger.log)
 
 
@@ -160,14 +173,26 @@ def _post(run: Run) -> DataFrame:
     "post-days",
     _REQUESTS,
     _option("--until", "last day to post", type=date.fromisoformat),
-    _option("--days-per-batch", "most days of a backlog to post in one batch", type=int),
 )
 def _post_days(run: Run) -> DataFrame:
-    """Post the days that follow the last finished one."""
-    run.books.post_days(run.requests(), run.options.until, run.options.days_per_batch)
+    """Post late requests, and then each day that follows the last finished one."""
+    run.books.post_days(run.requests(), run.options.until)
     return posting.control_totals(run.books.outcomes())
 
 
+@_job("restore-journal")
+def _restore_journal(run: Run) -> DataFrame:
+    """Add the operations that only the stored audit log has to the stored journal."""
+    return Books(run.warehouse).restore_journal().where("restored")
+
+
+@_job("totals")
+def _totals(run: Run) -> DataFrame:
+    """Give control figures of the stored ledger."""
+    stored = StoredLedger(run.warehouse)
+    return controls.ledger_totals(stored.ledger(), stored.current_summary())
+
+
 @_job(
     "consolidate-day",
     _option("--day", "day to recompute", type=date.fromisoformat, required=True),
@@ -193,11 +218,11 @@ def _consolidate(run: Run) -> DataFrame:
     return summary.table.read()
 
 
-@_job("merge", _option("--from-books", "follow the books' journal", action="store_true"))
+@_job("merge", _option("--from-books", "follow the stored journal, also with --input", action="store_true"))
 def _merge(run: Run) -> DataFrame:
     """Merge newly stored journal rows into the running summary, and report from it."""
     summary = RunningSummary(run.warehouse)
-    if run.options.from_books:
+    if run.options.from_books or not run.options.input:
         summary.follow(run.books)
     else:
         summary.merge_new(run.ledger.operations, run.ledger.users)
@@ -240,29 +265,48 @@ def _user_report(run: Run) -> DataFrame:
     return reports.user_report(run.ledger, run.options.user, run.options.start, run.options.end)
 
 
+@_job("historical-report", *_RANGE, _RATES)
+def _historical_report(run: Run) -> DataFrame:
+    """Report a time range at the rate of each operation's own day."""
+    return revaluation.historical_rate_report(run.with_rates(), run.options.start, run.options.end)
+
+
+@_job("revalue", *_RANGE, _RATES)
+def _revalue(run: Run) -> DataFrame:
+    """Revalue every account for each month that a time range touches."""
+    first, last = run.options.start.date(), run.options.end.date()
+    return revaluation.monthly_revaluation(run.with_rates(), first, last)
+
+
 @_job("store-log", _option("--delivery", "name that keeps a rerun from doubling it", required=True))
 def _store_log(run: Run) -> DataFrame:
-    """Add every row of the input's audit log, repeats included, to the log by day."""
+    """Add every row of the input's audit log, repeats included, to the stored log."""
     log = DayLog(run.warehouse)
-    log.append(run.ledger.log, run.options.delivery)
+    log.append(Ledger.from_folder(run.spark, run.required("input")).log, run.options.delivery)
     return log.read().groupBy(DAY).count()
 
 
 @_job("migrate-log")
 def _migrate_log(run: Run) -> DataFrame:
-    """Copy the audit log's missing keys to the log by day, check the copy and publish it."""
+    """Copy the audit log's missing keys to the stored log, check the copy and publish it."""
     return DayLog(run.warehouse).migrate(run.ledger.log)
 
 
 @_job("cut-over")
 def _cut_over(run: Run) -> DataFrame:
-    """Compare the log by day with its source, catch up if need be, and publish it."""
+    """Compare the stored log with its source, catch up if need be, and publish it."""
     return DayLog(run.warehouse).cut_over(run.ledger.log)
 
 
+@_job("log-partitions")
+def _log_partitions(run: Run) -> DataFrame:
+    """List the partitions of the stored audit log with the rows that each holds."""
+    return DayLog(run.warehouse).partitions().orderBy("partition_name")
+
+
 @_job("read-partition", _option("name", "name of the partition, such as p20240131"))
 def _read_partition(run: Run) -> DataFrame:
-    """Read one day of the log by day."""
+    """Read one day of the stored log."""
     return DayLog(run.warehouse).read_partition(run.options.name)
 
 
@@ -270,16 +314,14 @@ def _read_partition(run: Run) -> DataFrame:
     "rotate-log",
     _AS_OF,
     _option("--keep-days", "days to keep before that", type=int, default=audit_log.KEEP_DAYS),
-    _option("--of-books", "rotate the books' audit log", action="store_true"),
     _option("--plan", "only show what a rotation would do", action="store_true"),
 )
 def _rotate_log(run: Run) -> DataFrame | None:
-    """Remove the expired days of the log by day."""
+    """Remove the expired days of the stored log."""
     options = run.options
-    log = run.books if options.of_books else DayLog(run.warehouse)
+    log = DayLog(run.warehouse)
     if options.plan:
-        days = calendar(log.audit_log() if options.of_books else log.read(), DAY)
-        return audit_log.rotation_plan(days, options.as_of, options.keep_days)
+        return audit_log.rotation_plan(log.calendar(), options.as_of, options.keep_days)
     for day in log.rotate(options.as_of, options.keep_days):
         print(f"expired {day}")
     return None
@@ -310,7 +352,7 @@ def _stream_report(run: Run) -> DataFrame:
 
 @_job("stream-log", *_STREAM)
 def _stream_log(run: Run) -> DataFrame:
-    """Add new keys to the log by day as audit rows arrive."""
+    """Add new keys to the stored log as audit rows arrive."""
     log = DayLog(run.warehouse)
     run.start(ingest_log(run.stream(schemas.LOG, run.options.inbox), log))
     return log.read()
@@ -328,11 +370,12 @@ def _stream_denials(run: Run) -> DataFrame:
     "stream-unlogged",
     *_STREAM,
     _option("--log-inbox", "folder in which the audit rows arrive", required=True),
+    _option("--grace", "seconds by which the log may be out of time order", type=int, default=0),
     _option("--ended", "both streams have ended: settle what still waits", action="store_true"),
 )
 def _stream_unlogged(run: Run) -> DataFrame:
     """Alert on arriving journal rows that have no audit entry."""
-    job = UnloggedOperations(run.warehouse)
+    job = UnloggedOperations(run.warehouse, timedelta(seconds=run.options.grace))
     operations = run.stream(schemas.OPERATIONS, run.options.inbox)
     run.start(job.writer(operations, run.stream(schemas.LOG, run.options.log_inbox)))
     if run.options.ended:
@@ -391,7 +434,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     try:
         result = _JOBS[run.options.command][0](run)
-    except (UsageError, ConstraintError, IncompleteCopyError) as refusal:
+    except _REFUSALS as refusal:
         print(f"daybook: {refusal}", file=sys.stderr)
         return 1
     if result is not None and run.options.output:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, time, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,17 @@ ONE_MICROSECOND = timedelta(microseconds=1)
 # A day is closed, and may be consolidated, this long after it has ended.
 CLOSING_DELAY = timedelta(hours=3)
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
+
+class DaySpan(NamedTuple):
+    """The first and last instant at which a frame has rows on one day, and how many it has."""
+
+    day: date
+    first: datetime
+    last: datetime
+    n_rows: int
+
 
 def utc(moment: datetime | str) -> datetime:
     """The moment as a UTC datetime; one without a zone is taken to be in UTC already."""
@@ -108,6 +120,26 @@ def during_days(frame: DataFrame, first: date | None, last: date | None) -> Data
     return during(frame, start, end)
 
 
+def day_spans(frame: DataFrame, moment: str = "dt") -> list[DaySpan]:
+    """The span of each day on which the frame has rows."""
+    micros = F.unix_micros(moment)
+    days = frame.groupBy(day_of(moment)).agg(F.min(micros), F.max(micros), F.count("*"))
+    return [
+        DaySpan(day, _EPOCH + first * ONE_MICROSECOND, _EPOCH + last * ONE_MICROSECOND, n_rows)
+        for day, first, last, n_rows in days.collect()
+    ]
+
+
+def within_spans(frame: DataFrame, spans: Sequence[DaySpan], moment: str = "dt") -> DataFrame:
+    """The rows of a table by day that lie in the spans. Both days and times reach the scan."""
+    ranges = " OR ".join(
+        f"{moment} >= TIMESTAMP '{span.first}' AND {moment} <= TIMESTAMP '{span.last}'"
+        for span in spans
+    )
+    days = ", ".join(f"DATE '{span.day}'" for span in spans)
+    return frame.where(f"{DAY} IN ({days}) AND ({ranges})" if spans else "false")
+
+
 def except_days(frame: DataFrame, days: Iterable[date]) -> DataFrame:
     """Rows outside the given days, filtered by ranges so that the scan can skip those days."""
     days = set(days)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.days import DAY, calendar, day_of, next_midnight, partition_name
+from daybook.functions.days import DAY, DaySpan, calendar, day_of, next_midnight, partition_name
 from daybook.functions.payloads import FIELD_TYPES, with_fields
+from daybook.operators.slices import Slices
 
 LOG_KEY = ("dt", "iduser", "idaction")
 
@@ -16,6 +18,9 @@ LOG_KEY = ("dt", "iduser", "idaction")
 KEEP_DAYS = 7
 DAYS_AHEAD = 2
 
+# A day's new rows are deduplicated and written in parts of about this many.
+PART_ROWS = 2_000_000
+
 
 def first_kept_day(as_of: date, keep_days: int = KEEP_DAYS) -> date:
     """The oldest day that survives a rotation on ``as_of``."""
@@ -29,8 +34,35 @@ def one_per_key(log: DataFrame) -> DataFrame:
     return log.groupBy(*LOG_KEY).agg(F.min("params").alias("params"))
 
 
+def missing_keys(log: DataFrame, stored: DataFrame, spans: Sequence[DaySpan]) -> DataFrame:
+    """``one_per_key`` for the keys that ``stored`` lacks, arranged for a write by day.
+
+    ``spans`` are those of ``log``. One shuffle by day and part of the keys serves to deduplicate, to
+    compare and to lay out files. Only if some key is very frequent are the rows reduced before it.
+    """
+    if _has_busy_key(log):
+        log = one_per_key(log)
+    both = log.select(*LOG_KEY, "params", F.lit(False).alias("is_stored")).union(
+        stored.select(*LOG_KEY, F.lit(None), F.lit(True))
+    )
+    sizes = ", ".join(f"DATE '{span.day}', {1 + span.n_rows // PART_ROWS}" for span in spans)
+    part = F.pmod(F.xxhash64(*LOG_KEY), F.expr(f"map({sizes})[{DAY}]"))
+    in_file_order = [DAY, "part", "iduser", "dt", "idaction"]
+    return (
+        both.withColumn(DAY, day_of())
+        .withColumn("part", part)
+        .repartition(DAY, "part")
+        .groupBy(in_file_order)
+        .agg(F.min("params").alias("params"), F.bool_or("is_stored").alias("is_stored"))
+        .where("NOT is_stored")
+        .sortWithinPartitions(in_file_order)
+    )
+
+
 def dedup_log(log: DataFrame) -> DataFrame:
     """``one_per_key``, with the number of rows and of different payloads behind each key."""
+    if not _has_busy_key(log):
+        log = log.repartition(*LOG_KEY)
     payloads = log.groupBy(*LOG_KEY, "params").count()
     return payloads.groupBy(*LOG_KEY).agg(
         F.min("params").alias("params"),
@@ -46,11 +78,15 @@ def partition_calendar(log: DataFrame) -> DataFrame:
 
 def partition_stats(log: DataFrame) -> DataFrame:
     """The exact number of keys in each day partition, empty days included."""
-    keys_per_day = log.select(*LOG_KEY).distinct().groupBy(day_of()).count()
-    return (
-        partition_calendar(log)
-        .join(keys_per_day, DAY, "left")
-        .select("partition_name", F.coalesce("count", F.lit(0)).alias("table_rows"), "upper_bound")
+    return rows_per_partition(calendar(log), log.select(*LOG_KEY).distinct().select(day_of()))
+
+
+def rows_per_partition(days: DataFrame, rows: DataFrame) -> DataFrame:
+    """The name, number of ``rows`` and upper bound of the partition of each of the ``days``."""
+    return days.join(rows.groupBy(DAY).count(), DAY, "left").select(
+        partition_name(),
+        F.coalesce("count", F.lit(0)).alias("table_rows"),
+        next_midnight().alias("upper_bound"),
     )
 
 
@@ -98,3 +134,7 @@ def parse_log(log: DataFrame) -> DataFrame:
         .otherwise("other")
     )
     return with_fields(log, *FIELD_TYPES).select(*LOG_KEY, kind.alias("payload_kind"), *FIELD_TYPES)
+
+
+def _has_busy_key(log: DataFrame) -> bool:
+    return Slices.sample(log, LOG_KEY).cuts is not None

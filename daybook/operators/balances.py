@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daybook.functions.days import DAY, day_of, days_spanned, during_days, month_of, utc
-from daybook.functions.money import AMOUNT, TOTAL, signed_amount, total_or_zero
+from daybook.functions.money import TOTAL, signed_amount, total_or_zero
 from daybook.operators.slices import Slices, max_so_far, running, sum_overall, sum_so_far
 
 JOURNAL_ORDER = ("dt", "id_operation")
@@ -73,7 +73,7 @@ def balances_as_of(operations: DataFrame, users: DataFrame, moment: datetime) ->
 def balance_aging(
     operations: DataFrame, users: DataFrame, as_of: date, bands: Sequence[int] = (7, 30, 90)
 ) -> DataFrame:
-    """Split each positive balance by how many days before ``as_of`` the money came in.
+    """Split each positive balance at the end of ``as_of`` by how many days ago the money came in.
 
     Money is taken to leave in the order it came, so a balance consists of the latest inflows.
     ``held_30d`` is younger than 30 days but in no shorter band. ``held_longer`` includes money
@@ -81,20 +81,24 @@ def balance_aging(
     """
     bands = sorted(bands)
     age = F.datediff(F.lit(as_of), F.to_date("dt"))
-    inflows = (
+    inflow = F.when((age >= 0) & (signed_amount() > 0), signed_amount())
+    history = (
         during_days(operations, as_of - timedelta(days=bands[-1] - 1), None)
-        .where(signed_amount() > 0)
         .groupBy("id_user")
-        .agg(*(F.sum(F.when(age < band, signed_amount())).alias(f"in_{band}") for band in bands))
+        .agg(
+            F.sum(F.when(age < 0, signed_amount())).alias("moved_since"),
+            *(F.sum(F.when(age < band, inflow)).alias(f"in_{band}") for band in bands),
+        )
     )
     younger = [f"least(user_balance, coalesce(in_{band}, 0))" for band in bands]
     names = [*(f"held_{band}d" for band in bands), "held_longer"]
     parts = [
-        f"CAST({upper} - {lower} AS {AMOUNT}) AS {name}"
+        f"CAST({upper} - {lower} AS {TOTAL}) AS {name}"
         for name, (lower, upper) in zip(names, pairwise(["0", *younger, "user_balance"]))
     ]
-    holders = users.where("user_balance > 0").join(inflows, "id_user", "left")
-    return holders.selectExpr("id_user", "id_currency", "user_balance", *parts)
+    balance = F.expr(f"CAST(user_balance - coalesce(moved_since, 0) AS {TOTAL})")
+    accounts = users.join(history, "id_user", "left").withColumn("user_balance", balance)
+    return accounts.where("user_balance > 0").selectExpr("id_user", "id_currency", "user_balance", *parts)
 
 
 def average_daily_balance(

@@ -55,14 +55,16 @@ def recover_posting_order(log: DataFrame) -> DataFrame:
     # Each entry points, by closing balance, at the entry ``step_no`` steps before it. Once it has
     # passed the start of its chain it points at nothing, and ``step_no`` is its number.
     pointers = staged(_first_pointers(entries), "pointers")
-    n_open = pointers.where("points_at IS NOT NULL").count()
+    is_open = F.isnotnull("points_at")
+    numbered, n_open = pointers.where(~is_open), pointers.where(is_open).count()
     while n_open:
-        pointers = staged(_jump(pointers), "pointers")
-        n_open, n_open_before = pointers.where("points_at IS NOT NULL").count(), n_open
+        # Only the open entries are written again, and few chains are long.
+        moved = staged(_jump(pointers), "pointers")
+        pointers, numbered = numbered.union(moved), numbered.union(moved.where(~is_open))
+        n_open, n_open_before = moved.where(is_open).count(), n_open
         if n_open == n_open_before:
             break
-    on_chain = F.isnull("points_at")
-    found = [F.when(on_chain, F.col(name)).alias(name) for name in ("step_no", "chain_opening")]
+    found = [F.when(~is_open, F.col(name)).alias(name) for name in ("step_no", "chain_opening")]
     return pointers.select(*_ENTRY, *found)
 
 
@@ -101,16 +103,15 @@ def _first_pointers(entries: DataFrame) -> DataFrame:
 
 
 def _jump(pointers: DataFrame) -> DataFrame:
-    """Let every open entry take over the pointer of the entry it points at."""
+    """The open entries, each with the pointer of the entry it pointed at."""
     targets = pointers.select(
         *_GROUP,
         F.col("balance_after").alias("points_at"),
         F.struct("points_at", "step_no", "chain_opening").alias("target"),
     )
-    moved = pointers.join(targets, [*_GROUP, "points_at"]).select(
+    return pointers.join(targets, [*_GROUP, "points_at"]).select(
         *_ENTRY,
         "target.points_at",
         (F.col("step_no") + F.col("target.step_no")).alias("step_no"),
         "target.chain_opening",
     )
-    return pointers.where("points_at IS NULL").unionByName(moved)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.days import (
@@ -15,8 +15,11 @@ from daybook.functions.days import (
     next_midnight,
     seconds_between,
 )
-from daybook.functions.money import CREDIT, DEBIT, total, total_or_zero
-from daybook.operators.audit_log import LOG_KEY
+from daybook.functions.money import CREDIT, DEBIT, VALUE, total, total_or_zero
+from daybook.functions.payloads import EXECUTED, entries_in_state
+from daybook.operators.audit_log import LOG_KEY, one_per_key
+from daybook.operators.reconciliation import POSTING, logged_postings
+from daybook.operators.reports import TOTAL_LABEL, period_report
 from daybook.operators.slices import max_so_far, running
 from daybook.operators.summaries import SUMMARY_GROUP
 from daybook.sources.ledger import Ledger
@@ -37,27 +40,55 @@ def late_operations(operations: DataFrame) -> DataFrame:
     )
 
 
-def keyed_log_collisions(operations: DataFrame) -> DataFrame:
-    """Per day, the postings for whose audit entry a keyed log has no room.
+def keyed_log_collisions(operations: DataFrame, log: DataFrame) -> DataFrame:
+    """Per day, the postings that have an audit entry and would lose it to the log's key.
 
-    The key allows one credit and one debit per user and second. Of several, the one stored first
-    keeps its entry.
+    The key allows one entry per user, action and second, and a denied or failed call competes for it
+    too. Equal postings need an entry each.
     """
-    per_key = (
-        operations.where(F.col("direction").isin(CREDIT, DEBIT))
-        .groupBy("id_user", "direction", "dt")
+
+    def counted(rows: DataFrame, source: str) -> DataFrame:
+        return rows.select(*POSTING, F.lit(source).alias("source"))
+
+    def with_entry_in(source: str) -> Column:
+        return F.least(*(F.count_if(F.col("source") == name) for name in ("journal", source)))
+
+    per_posting = (
+        counted(operations, "journal")
+        .union(counted(logged_postings(log), "log"))
+        .union(counted(logged_postings(one_per_key(log)), "keyed log"))
+        .groupBy(POSTING)
         .agg(
-            F.count("*").alias("n"),
-            F.expr("sum(amount_oper) - min_by(amount_oper, id_operation) AS crowded_out"),
+            with_entry_in("journal").alias("n"),
+            (with_entry_in("log") - with_entry_in("keyed log")).alias("n_lost"),
         )
     )
-    return per_key.groupBy(day_of()).agg(
-        F.sum("n").alias("n_operations"),
-        F.sum(F.col("n") - 1).alias("n_colliding"),
-        total("crowded_out").alias("colliding_amount"),
+    return (
+        per_posting.where("n > 0")
+        .groupBy(day_of())
+        .agg(
+            F.sum("n").alias("n_operations"),
+            F.sum("n_lost").alias("n_colliding"),
+            total(F.expr("n_lost * amount_oper")).alias("colliding_amount"),
+        )
     )
 
 
+def ledger_totals(ledger: Ledger, summary: DataFrame) -> DataFrame:
+    """One row of control figures that shows what a job has done to a ledger and its ``summary``."""
+    report = period_report(ledger, None, None).where(F.col("oper_name") != TOTAL_LABEL)
+    net = F.coalesce(F.sum("amount_no_comiss_rub"), F.lit(0)).cast(VALUE)
+    figures = {
+        "n_operations": ledger.operations.agg(F.count("*")),
+        "n_logged": entries_in_state(ledger.log, EXECUTED).agg(F.count("*")),
+        "balance_total": ledger.users.agg(total_or_zero("user_balance")),
+        "summary_total": summary.agg(total_or_zero("amount_aggregate")),
+        "report_net": report.agg(net),
+    }
+    one_row = ledger.spark.range(1, numPartitions=1)
+    return one_row.select(*(figure.scalar().alias(name) for name, figure in figures.items()))
+
+
 def report_exclusions(ledger: Ledger) -> DataFrame:
     """The whole journal by month and by the reason, if any, why reports drop or cannot value it."""
     per_account = ledger.operations.groupBy("id_user", month_of(), "id_type_oper").agg(

@@ -33,7 +33,6 @@ DECISION = ("request_id", "exec_state", "error", "balance_before", "balance_afte
 
 _TYPED_REQUEST = [*schemas.REQUESTS.columns, "direction"]
 _FOLDED_DDL = f"{schemas.REQUESTS.ddl}, direction tinyint, balance_before {AMOUNT}"
-OUTCOME_DDL = f"{_FOLDED_DDL}, balance_after {AMOUNT}, exec_state string, error string"
 
 # The audit log's action codes.
 UNKNOWN_TYPE_ACTION = 0
@@ -69,17 +68,17 @@ def post_requests(
     return _decide(_with_direction(requests, types), _openings(users), slices)
 
 
-def closing_balances(users: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """``users`` with each balance moved by the account's executed requests."""
+def closing_balances(users: DataFrame, outcomes: DataFrame, only_moved: bool = False) -> DataFrame:
+    """``users``, or only those with an executed request, with their balances moved by those."""
     moves = _executed(outcomes).groupBy("id_user").agg(F.sum(signed_amount()).alias("moved"))
     closing = F.expr(f"CAST(user_balance + coalesce(moved, 0) AS {AMOUNT})")
-    moved = users.join(moves, "id_user", "left").withColumn("user_balance", closing)
-    return moved.select(users.columns)
+    joined = users.join(moves, "id_user", "inner" if only_moved else "left")
+    return joined.withColumn("user_balance", closing).select(users.columns)
 
 
-def journal_entries(outcomes: DataFrame) -> DataFrame:
-    """One journal row per executed request, under the request's id."""
-    entries = _executed(outcomes).withColumnRenamed("request_id", "id_operation")
+def journal_entries(outcomes: DataFrame, id_offset: int = 0) -> DataFrame:
+    """One journal row per executed request, under the request's id plus ``id_offset``."""
+    entries = _executed(outcomes).withColumn("id_operation", F.col("request_id") + id_offset)
     return entries.select(*schemas.OPERATIONS.columns)
 
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.money import TOTAL
-from daybook.functions.payloads import EXECUTED, complete_entries
+from daybook.functions.money import CREDIT, DEBIT, TOTAL
+from daybook.functions.payloads import EXECUTED, complete_entries, entries_in_state
 from daybook.operators.joins import Lookup
+from daybook.operators.posting import CREDIT_ACTION, DEBIT_ACTION
+from daybook.operators.slices import running, sum_so_far
+from daybook.sources.scratch import staged
 
 # What a journal row and the audit entry of the same posting have in common.
 POSTING = ["id_user", "dt", "id_type_oper", "amount_oper"]
@@ -39,6 +42,25 @@ def journal_log_differences(operations: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def lost_operations(operations: DataFrame, log: DataFrame, last_id: int) -> DataFrame:
+    """Journal rows for the executed entries that outnumber the journal's, with ids after ``last_id``.
+
+    Log rows that agree in all their values are one entry. Ids follow the order of the rows' values,
+    so every run gives the same ones.
+    """
+    values = ["dt", "id_user", "id_type_oper", "direction", "amount_oper"]
+    action = F.col("idaction")
+    direction = F.when(action == CREDIT_ACTION, CREDIT).when(action == DEBIT_ACTION, DEBIT)
+    directed = log.select("dt", F.col("iduser").alias("id_user"), "params", direction.cast("tinyint").alias("direction"))
+    fields = ("id_type_oper", "amount_oper", "balance_before", "balance_after")
+    entries = entries_in_state(directed, EXECUTED, *fields).dropna(subset=values).distinct()
+    both = entries.select(*values, F.lit(1).alias("n")).union(operations.select(*values, F.lit(-1)))
+    lost = staged(both.groupBy(values).agg(F.sum("n").alias("n")).where("n > 0"), "lost")
+    counted = running(lost, keys=[], order=values, so_far=sum_so_far("n"))
+    ids = F.sequence(last_id + F.expr("so_far - n + 1"), last_id + F.col("so_far"))
+    return counted.select(F.explode(ids).alias("id_operation"), *values)
+
+
 def balance_differences(users: DataFrame, log: DataFrame) -> DataFrame:
     """How far each account's balance is from the last one in the audit log.
 

@@ -46,7 +46,7 @@ WITHDRAWAL_LABEL = "Withdrawal"
 TOTAL_LABEL = "TOTAL"
 
 
-def period_report(ledger: Ledger, start: datetime, end: datetime) -> DataFrame:
+def period_report(ledger: Ledger, start: datetime | None, end: datetime | None) -> DataFrame:
     """Figures from ``start`` through ``end`` by country and type, with subtotals and a total."""
     totals = group_totals(during(ledger.operations, start, end), ledger.users, CONVERSION_GROUP)
     return country_rollup(converted(totals, ledger), ledger)
@@ -158,6 +158,11 @@ def country_rollup(values: DataFrame, ledger: Ledger, *by: str) -> DataFrame:
     Labels are given after grouping, so a null name stays apart from the total and two types with
     one label stay apart from each other.
     """
+    return keyed_rollup(values, ledger, *by).drop("name_country", "id_type_oper")
+
+
+def keyed_rollup(values: DataFrame, ledger: Ledger, *by: str) -> DataFrame:
+    """``country_rollup`` with ``name_country`` and ``id_type_oper``, which tell its rows apart."""
     levels = [[*by, "name_country", "id_type_oper"], [*by, "name_country"], [*by]]
     country = F.when(F.grouping("name_country") == 1, TOTAL_LABEL).otherwise(F.col("name_country"))
     operation = (
@@ -169,7 +174,6 @@ def country_rollup(values: DataFrame, ledger: Ledger, *by: str) -> DataFrame:
         with_type(values.join(ledger.countries, "id_country"), ledger)
         .groupingSets(levels, *levels[0])
         .agg(country.alias("country_name"), operation.alias("oper_name"), *figure_totals())
-        .drop("name_country", "id_type_oper")
     )
 
 

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from daybook.functions.days import ONE_MICROSECOND, seconds_between
 from daybook.functions.money import DEBIT, TOTAL
 from daybook.operators.balances import JOURNAL_ORDER
-from daybook.operators.joins import Lookup
+from daybook.operators.joins import Lookup, narrowed
 from daybook.operators.slices import (
+    SLICE,
     Slices,
     max_before,
-    max_overall,
+    max_so_far,
+    min_so_far,
     running,
     sum_overall,
     sum_so_far,
@@ -48,24 +50,41 @@ def duplicate_postings(
 def reversal_matches(operations: DataFrame) -> DataFrame:
     """Each operation with a negative amount, beside the one that it presumably reverses.
 
-    That is the latest earlier one of the same user, type and size with a positive amount. A
-    reversal without any, or one whose original was ``already_reversed``, deserves a look.
+    That is the latest earlier one of the same user, type and size that no other reversal has taken.
+    A reversal that finds none deserves a look; ``already_reversed`` says that there were originals,
+    but all are taken.
+
+    Open originals form a stack whose height is a running count that never falls below zero. A
+    reversal undoes the last original that raised the stack to the height it finds.
     """
+    keys = ["id_user", "id_type_oper", "size"]
+    sized = operations.where("amount_oper != 0").withColumn("size", F.abs("amount_oper"))
+    reversed_keys = staged(sized.where("amount_oper < 0").select(keys).distinct(), "reversed")
+    relevant = staged(narrowed(sized, reversed_keys, keys), "reversible")
     is_original = F.col("amount_oper") > 0
+    slices = Slices.sample(relevant, keys, JOURNAL_ORDER)
+    counted = slices.running(
+        relevant,
+        count=sum_so_far(F.when(is_original, 1).otherwise(-1)),
+        any_original=max_so_far(is_original),
+    )
+    floor = F.least("lowest", F.lit(0))
+    stacked = slices.running(counted, lowest=min_so_far(F.col("count") - F.signum("amount_oper").cast("long")))
+    height = F.col("count") - floor + F.when(is_original, 0).otherwise(1)
     linked = running(
-        operations.withColumn("size", F.abs("amount_oper")),
-        keys=["id_user", "id_type_oper", "size"],
+        stacked.withColumn("height", height).drop(SLICE),
+        keys=[*keys, "height"],
         order=JOURNAL_ORDER,
+        derived_from=slices.n_rows,
         original=max_before(F.when(is_original, F.struct(*JOURNAL_ORDER))),
-        previous=max_before(F.struct(*JOURNAL_ORDER)),
     )
-    return linked.where("amount_oper < 0").select(
+    return linked.where(~is_original).select(
         "id_operation",
         "id_user",
         "amount_oper",
         F.col("original.id_operation").alias("original_operation"),
         seconds_between("original.dt", "dt").alias("delay_seconds"),
-        F.expr("coalesce(previous > original, false) AS already_reversed"),
+        F.expr("original IS NULL AND any_original AS already_reversed"),
     )
 
 
@@ -108,12 +127,18 @@ def amount_outliers(operations: DataFrame, factor: int = 50, min_history: int =
     Only positive amounts count, and only accounts with at least ``min_history`` of them.
     """
     positive = operations.where("amount_oper > 0")
-    slices = Slices.sample(operations, ["id_user"], ["amount_oper", "id_operation"])
-    ranked = slices.running(positive, place=sum_so_far(F.lit(1)), n=sum_overall(F.lit(1)))
+    ranked = running(
+        staged(positive.groupBy("id_user", "amount_oper").count(), "amounts"),
+        keys=["id_user"],
+        order=["amount_oper"],
+        place=sum_so_far("count"),
+        n=sum_overall("count"),
+    )
     upper_half = ranked.where(F.col("n") >= min_history).where("place >= (n + 1) div 2")
-    median = max_overall(F.expr("IF(place = (n + 1) div 2, amount_oper, NULL)"))
+    medians = upper_half.groupBy("id_user").agg(F.min("amount_oper").alias("median_amount"))
     return (
-        slices.running(upper_half, median_amount=median)
+        Lookup(staged(medians, "medians"), ["id_user"], positive)
+        .join(positive)
         .where(F.col("amount_oper") > F.col("median_amount") * factor)
         .selectExpr(
             "id_operation",

@@ -58,12 +58,17 @@ def net_flows(ledger: Ledger) -> DataFrame:
     """Money in and out per month and country, by each operation's own direction.
 
     Turnover ignores direction, and the country reports call every type but one a withdrawal.
-    ``inflow_as_withdrawal`` is the part of the inflow that they show under that label.
+    ``inflow_as_withdrawal`` is the part of the inflow that they show under that label. They
+    show nothing of a country or type that does not exist.
     """
     group = [MONTH, *CONVERSION_GROUP, "direction"]
     nets = _with_net(group_totals(ledger.operations, ledger.users, group), ledger)
+    countries = ledger.countries.selectExpr("id_country", "true AS known_country")
+    types = ledger.types.selectExpr("id_type_oper", "true AS known_type")
+    nets = nets.join(countries, "id_country", "left").join(types, "id_type_oper", "left")
     is_credit, is_debit = F.col("direction") == CREDIT, F.col("direction") == DEBIT
-    mislabelled = is_credit & (F.col("id_type_oper") != DEPOSIT_TYPE)
+    reported = F.col("known_country") & F.col("known_type")
+    mislabelled = is_credit & reported & (F.col("id_type_oper") != DEPOSIT_TYPE)
 
     def net_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("net")).otherwise(0))

@@ -1,158 +1,166 @@
-"""The books that posting writes: outcomes, balances, the journal and the audit log."""
+"""Posting to the stored ledger: outcomes, balances, the journal and the audit log."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from datetime import date
-from typing import NamedTuple
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from daybook.functions.days import DAY, ONE_DAY, day_of, during_days
 from daybook.operators import posting
-from daybook.operators.audit_log import KEEP_DAYS
-from daybook.plans.retention import Retention
+from daybook.operators.joins import broadcast_limit
+from daybook.operators.reconciliation import lost_operations
 from daybook.sources import schemas
-from daybook.sources.batches import Batch, Batches, laid_out_by_day
-from daybook.sources.warehouse import Table, Warehouse
+from daybook.sources.batches import BATCH
+from daybook.sources.scratch import Scratch
+from daybook.sources.store import ACCOUNTS, AUDIT_LOG, JOURNAL, OUTCOMES, Store
+from daybook.sources.warehouse import Warehouse
 
-JOURNAL = "journal"
-AUDIT_LOG = "audit_log"
-
-_OPENING = "opening"
-_REQUESTS = "requests"
-_DAYS_THROUGH = "days-through-"
-
-
-class _Record(NamedTuple):
-    """A table by day that is derived from the outcomes."""
-
-    spec: schemas.TableSpec
-    entries: Callable[[DataFrame], DataFrame]
-    file_order: tuple[str, ...]
-
-
-_RECORDS = {
-    JOURNAL: _Record(schemas.OPERATIONS, posting.journal_entries, ("id_user", "dt")),
-    AUDIT_LOG: _Record(schemas.LOG, posting.audit_entries, ("iduser", "dt")),
-}
+# What a batch needs to know of its requests beforehand.
+_EXTENT = (
+    "count(*) AS n",
+    "min(request_id) AS first_request",
+    "max(request_id) AS last_request",
+    "min(id_user) AS first_user",
+    "max(id_user) AS last_user",
+)
 
 
 class Books:
-    """Posts requests in batches. A batch changes all tables of the books or none of them.
+    """Posts requests in batches. A batch changes all tables of the ledger or none of them.
 
     Outcomes and balances are always kept. ``records`` says whether the journal and the audit log
     are too, and cannot be changed once a batch has finished.
 
-    ``users`` brings in new accounts and each account's current country and currency. Once the
-    books have a balance for an account, only posting changes it.
+    ``users`` and ``types`` can be left out for a ledger that was loaded. ``users`` brings in new
+    accounts and each account's current country and currency. Once the ledger has a balance for an
+    account, only posting changes it.
     """
 
     def __init__(
         self,
         warehouse: Warehouse,
-        users: DataFrame,
-        types: DataFrame,
+        users: DataFrame | None = None,
+        types: DataFrame | None = None,
         records: Iterable[str] = (JOURNAL, AUDIT_LOG),
     ):
         self.warehouse = warehouse
-        self._users = users.select(*schemas.USERS.columns)
+        self._users = None if users is None else users.select(*schemas.USERS.columns)
         self._types = types
-        self._batches = batches = Batches(warehouse, "posting")
-        self._outcomes = batches.table("outcomes", posting.OUTCOME_DDL)
-        self._balances = batches.table("balances", schemas.USERS.ddl)
-        self._records = {
-            name: batches.table(name, f"{_RECORDS[name].spec.ddl}, {DAY} date", [DAY])
-            for name in records
-        }
-        if AUDIT_LOG in self._records:
-            self._retention = Retention(warehouse, AUDIT_LOG, self._records[AUDIT_LOG], batches)
-
-    def open_with(self, **existing: DataFrame) -> None:
-        """Take over every row of an existing ``journal`` or ``audit_log``. Done only once."""
-        if not self._batches.is_finished(_OPENING):
-            with self._batches.begin(_OPENING) as batch:
-                batch.write_all(self._laid_out(existing))
+        self._records = sorted(records)
+        self._store = Store(warehouse)
+        self._batches = self._store.batches
+
+    def open_with(self, journal: DataFrame | None = None, audit_log: DataFrame | None = None) -> None:
+        """Take over every row of an existing journal or audit log. Done only once."""
+        if self._notes().get("opened"):
+            return
+        with self._store.change(seal=True, opened=True, records=self._records) as batch:
+            shares = {} if journal is None else self._store.journalled(batch, journal)
+            batch.write(**shares, **({} if audit_log is None else {AUDIT_LOG: audit_log}))
+            batch.notes["id_offset"] = None
 
     def post(self, requests: DataFrame) -> None:
         """Post the requests whose ids, which must be distinct, the books have not decided yet."""
-        if self._last_posting():
-            lowest, highest = requests.agg(F.min("request_id"), F.max("request_id")).first()
-            decided = self.outcomes().where(F.col("request_id").between(lowest, highest))
-            if not decided.isEmpty():
-                requests = requests.join(decided, "request_id", "left_anti")
-        if not requests.isEmpty():
-            self._post_batch(_REQUESTS, requests)
-
-    def post_days(
-        self, requests: DataFrame, until: date | None = None, days_per_batch: int | None = None
-    ) -> None:
-        """Post the days after the last finished one, through ``until`` or to the end.
-
-        Run nightly, that is one day. A backlog is posted in one pass, with the same result as
-        night by night; ``days_per_batch`` limits how much of it a stop can undo. Requests that
-        turn up for a finished day are left to ``post``.
+        extent = requests.selectExpr(*_EXTENT).first()
+        if self._may_be_decided(extent):
+            requests = self._undecided(requests, extent)
+            extent = requests.selectExpr(*_EXTENT).first()
+        if extent.n:
+            self._post_batch(requests, extent)
+
+    def post_days(self, requests: DataFrame, until: date | None = None) -> None:
+        """Post each day after the last finished one as a batch, through ``until`` or to the end.
+
+        Requests that have turned up for a finished day go first, in a batch of their own. The
+        decisions of that day stay as they are.
         """
-        done = self.posted_through()
+        if done := self.posted_through():
+            self.post(during_days(requests, None, min(done, until or done)))
         due = during_days(requests, done and done + ONE_DAY, until)
-        if self._batches.is_finished(_REQUESTS):
-            due = due.join(self.outcomes(), "request_id", "left_anti")
-        days = sorted(row[DAY] for row in due.select(day_of()).distinct().collect())
-        step = days_per_batch or len(days) or 1
-        for start in range(0, len(days), step):
-            first, last = days[start], days[start : start + step][-1]
-            self._post_batch(f"{_DAYS_THROUGH}{last}", during_days(due, first, last))
+        if self._may_be_decided(extent := due.selectExpr(*_EXTENT).first()):
+            due = self._undecided(due, extent)
+        with Scratch(self.warehouse.spark, "requests") as space:
+            by_day = space.keep(due.withColumn(DAY, day_of()).hint("rebalance", DAY), DAY)
+            for extent in sorted(by_day.groupBy(DAY).agg(*map(F.expr, _EXTENT)).collect()):
+                of_day = by_day.where(F.col(DAY) == extent[DAY])
+                self._post_batch(of_day, extent, posted_through=str(extent[DAY]))
 
     def posted_through(self) -> date | None:
         """The last day that ``post_days`` has finished."""
-        labels = [batch.label for batch in self._batches.finished()]
-        days = [label.removeprefix(_DAYS_THROUGH) for label in labels if _DAYS_THROUGH in label]
-        return max(map(date.fromisoformat, days), default=None)
+        day = self._notes().get("posted_through")
+        return day and date.fromisoformat(day)
 
-    def rotate(self, as_of: date, keep_days: int = KEEP_DAYS) -> list[date]:
-        """Remove the expired days of the audit log and return them."""
-        if AUDIT_LOG not in self._records:
-            raise LookupError("These books keep no audit log.")
-        return self._retention.rotate(as_of, keep_days)
+    def restore_journal(self) -> DataFrame:
+        """Add the operations that only the audit log has; gives the journal, marked ``restored``."""
+        lost = lost_operations(self.journal(), self.audit_log(), self._last_operation())
+        with self._store.change(id_offset=None) as batch:
+            batch.write(**self._store.journalled(batch, lost, restored=True))
+        return self._batches.read(JOURNAL).select(*schemas.OPERATIONS.columns, "restored")
 
     def outcomes(self) -> DataFrame:
         """How every posted request was decided."""
-        return self._batches.read(self._outcomes)
+        return self._batches.read(OUTCOMES)
 
     def balances(self) -> DataFrame:
         """The accounts as the last batch left them."""
-        last = self._last_posting()
-        return last.read(self._balances) if last else self._users
+        return self._accounts(lambda rows: rows)
 
     def journal(self) -> DataFrame:
-        """The journal, with ``dt_date``."""
-        return self._batches.read(self._records[JOURNAL])
+        """The journal, with ``dt_date``.
+
+        A posting's id is that of its request, counted on from the rows taken over or restored.
+        """
+        return self._store.journal()
 
     def journal_since(self, batch_no: int) -> tuple[int, DataFrame]:
         """The number of the last finished batch, and the journal rows added after ``batch_no``."""
         last = self._batches.last_number()
-        return last, self._batches.read(self._records[JOURNAL], batch_no, last)
+        later = self._batches.read_numbered(JOURNAL).where(F.col(BATCH) > batch_no)
+        return last, later.where(F.col("stored_in").between(batch_no + 1, last))
 
     def audit_log(self) -> DataFrame:
-        """The audit log, with ``dt_date``. It has no key, so entries may share a second."""
-        return self._batches.read(self._records[AUDIT_LOG])
-
-    def _post_batch(self, label: str, requests: DataFrame) -> None:
-        previous = self._last_posting()
-        accounts = self._accounts() if previous else self._users
-        with self._batches.begin(label) as batch:
-            batch.write(self._outcomes, posting.post_requests(requests, accounts, self._types))
-            outcomes = batch.read(self._outcomes)
-            balances = posting.closing_balances(accounts, outcomes)
-            entries = {name: _RECORDS[name].entries(outcomes) for name in self._records}
-            batch.write_all({self._balances: balances, **self._laid_out(entries)})
-        if previous:
-            # The previous snapshot stays for readers that are still on it.
-            previous.supersede(self._balances)
-
-    def _accounts(self) -> DataFrame:
-        booked, given = self.balances().alias("booked"), self._users.alias("given")
+        """The audit log, with ``dt_date``. Posting ignores its key, so entries may share a second."""
+        return self._store.audit_log()
+
+    def _post_batch(self, requests: DataFrame, extent: Row, **notes: Any) -> None:
+        """Only the accounts named in ``requests`` are read, and only those that move are written."""
+
+        def named(accounts: DataFrame) -> DataFrame:
+            accounts = accounts.where(F.col("id_user").between(extent.first_user, extent.last_user))
+            if extent.n > broadcast_limit(accounts):
+                return accounts
+            return accounts.join(F.broadcast(requests.select("id_user")), "id_user", "left_semi")
+
+        is_first = not self._store.has_accounts()
+        accounts = self.balances() if is_first else self._accounts(named)
+        types = self._batches.read(schemas.TYPES.name) if self._types is None else self._types
+        last_request = max(extent.last_request, self._notes().get("last_request", extent.last_request))
+        with self._store.change(records=self._records, last_request=last_request, **notes) as batch:
+            batch.write(**{OUTCOMES: posting.post_requests(requests, accounts, types)})
+            outcomes = batch.read(OUTCOMES)
+            if is_first:
+                shares = self._store.snapshot(batch, posting.closing_balances(accounts, outcomes))
+            else:
+                shares = {ACCOUNTS: posting.closing_balances(accounts, outcomes, only_moved=True)}
+            if JOURNAL in self._records:
+                batch.notes["id_offset"] = offset = self._id_offset()
+                shares |= self._store.journalled(batch, posting.journal_entries(outcomes, offset))
+            if AUDIT_LOG in self._records:
+                shares[AUDIT_LOG] = posting.audit_entries(outcomes)
+            batch.write(**shares)
+
+    def _accounts(self, only: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if not self._store.has_accounts():
+            if self._users is None:
+                raise LookupError("The ledger has no accounts: load it, or give the users.")
+            return only(self._users)
+        if self._users is None:
+            return self._store.accounts(only)
+        booked, given = self._store.accounts(only).alias("booked"), only(self._users).alias("given")
         return booked.join(given, "id_user", "full").selectExpr(
             "id_user",
             "coalesce(booked.user_balance, given.user_balance) AS user_balance",
@@ -160,12 +168,25 @@ class Books:
             "coalesce(given.id_country, booked.id_country) AS id_country",
         )
 
-    def _last_posting(self) -> Batch | None:
-        postings = [batch for batch in self._batches.finished() if batch.label != _OPENING]
-        return postings[-1] if postings else None
+    def _notes(self) -> dict[str, Any]:
+        notes = self._batches.notes()
+        if notes.get("records", self._records) != self._records:
+            raise ValueError(f"Earlier batches kept {notes['records']}, not {self._records}.")
+        return notes
+
+    def _may_be_decided(self, extent: Row) -> bool:
+        """While request ids rise, the stored outcomes need not be read at all."""
+        last = self._notes().get("last_request")
+        return extent.n > 0 and last is not None and extent.first_request <= last
+
+    def _undecided(self, requests: DataFrame, extent: Row) -> DataFrame:
+        in_range = F.col("request_id").between(extent.first_request, extent.last_request)
+        return requests.join(self.outcomes().where(in_range), "request_id", "left_anti")
+
+    def _id_offset(self) -> int:
+        """What is added to request ids. It is found anew after rows have come from elsewhere."""
+        offset = self._notes().get("id_offset", 0)
+        return self._last_operation() if offset is None else offset
 
-    def _laid_out(self, entries: dict[str, DataFrame]) -> dict[Table, DataFrame]:
-        return {
-            self._records[name]: laid_out_by_day(rows, *_RECORDS[name].file_order)
-            for name, rows in entries.items()
-        }
+    def _last_operation(self) -> int:
+        return self.journal().agg(F.max("id_operation")).first()[0] or 0

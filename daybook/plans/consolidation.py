@@ -12,7 +12,6 @@ from daybook.functions.days import DAY, ONE_DAY, days_from, during_days
 from daybook.functions.money import TOTAL
 from daybook.operators import sketches, summaries
 from daybook.plans.books import Books
-from daybook.sources.batches import Batches
 from daybook.sources.periods import MergedTable, PeriodTable, by_period
 from daybook.sources.warehouse import Warehouse
 
@@ -21,8 +20,6 @@ _CURRENCY_SUMMARY_DDL = (
     f"id_country bigint, {DAY} date, id_type_oper bigint, id_currency bigint, "
     f"amount_aggregate {TOTAL}"
 )
-_THROUGH_OPERATION = "through-operation-"
-_THROUGH_BATCH = "through-batch-"
 
 
 class DailySummary:
@@ -32,21 +29,24 @@ class DailySummary:
     """
 
     def __init__(self, warehouse: Warehouse, by_currency: bool = False):
-        self._warehouse = warehouse
         self._by_currency = by_currency
-        self._name = "currency_summary" if by_currency else "summary"
+        name = "currency_summary" if by_currency else "summary"
+        self._progress = warehouse.progress(name)
         columns = _CURRENCY_SUMMARY_DDL if by_currency else _SUMMARY_DDL
-        self.table = PeriodTable(warehouse, self._name, columns)
+        self.table = PeriodTable(warehouse, name, columns)
+
+    def is_opened(self) -> bool:
+        """Whether an existing summary has been taken over."""
+        return "opened" in self._progress.read()
 
     def open_with(self, summary: DataFrame) -> None:
         """Take over an existing summary, repeated groups included. Done only once.
 
         Days that were consolidated here before are kept.
         """
-        openings = Batches(self._warehouse, self._name)
-        if not openings.finished():
+        if not self.is_opened():
             self.table.replace(summary.where(~F.col(DAY).isin(self.table.periods())))
-            openings.mark("opening")
+            self._progress.update({"opened": True})
 
     def consolidate(
         self, operations: DataFrame, users: DataFrame, first: date | None, last: date
@@ -78,27 +78,18 @@ class RunningSummary:
 
     def merge_new(self, operations: DataFrame, users: DataFrame) -> None:
         """Add the operations whose id is above all merged so far, whatever their day."""
-        reached = self._reached(_THROUGH_OPERATION)
+        reached = self.table.reached("operation")
         if reached is not None:
             operations = operations.where(F.col("id_operation") > reached)
         newest = operations.agg(F.max("id_operation")).first()[0]
         if newest is not None:
             new = operations.where(F.col("id_operation") <= newest)
-            self.table.merge(f"{_THROUGH_OPERATION}{newest}", summaries.daily_totals(new, users))
+            self.table.merge("operation", newest, summaries.daily_totals(new, users))
 
     def follow(self, books: Books) -> None:
         """Add what the books have journalled since the last merge. Ids need not rise for this."""
-        last, new = books.journal_since(self._reached(_THROUGH_BATCH) or 0)
-        self.table.merge(f"{_THROUGH_BATCH}{last}", summaries.daily_totals(new, books.balances()))
-
-    def _reached(self, prefix: str) -> int | None:
-        """How far the last merge came. It is part of the batch's label, so both finish together."""
-        merges = self.table.batches.finished()
-        if not merges:
-            return None
-        if not merges[-1].label.startswith(prefix):
-            raise ValueError("This summary already follows another source.")
-        return int(merges[-1].label.removeprefix(prefix))
+        last, new = books.journal_since(self.table.reached("ledger_batch") or 0)
+        self.table.merge("ledger_batch", last, summaries.daily_totals(new, books.balances()))
 
 
 def repair_summary(warehouse: Warehouse, summary: DataFrame) -> DataFrame:

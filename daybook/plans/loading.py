@@ -1,4 +1,4 @@
-"""Loading a delivered ledger into the warehouse."""
+"""Loading a delivered ledger into the warehouse, and reading the ledger that is stored there."""
 
 from __future__ import annotations
 
@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 
 from daybook.functions.days import DAY, partition_name
 from daybook.functions.money import TOTAL, total
+from daybook.plans.consolidation import DailySummary
 from daybook.session import concurrently
 from daybook.sources import schemas
-from daybook.sources.batches import Batches, laid_out_by_day
 from daybook.sources.ledger import Ledger
 from daybook.sources.schemas import LEDGER_TABLES, TableSpec
-from daybook.sources.warehouse import Table, Warehouse
+from daybook.sources.store import AUDIT_LOG, Store
+from daybook.sources.warehouse import Warehouse
 
-# Within a day, files are ordered for the lookups that reports make.
-_FILE_ORDER = {schemas.OPERATIONS.name: ("id_user", "dt"), schemas.LOG.name: ("iduser", "dt")}
+# The tables that are stored as delivered and that no job changes.
+_AS_DELIVERED = (schemas.CURRENCIES, schemas.COUNTRIES, schemas.TYPES, schemas.SUMMARY)
+
+
+class LedgerInUseError(RuntimeError):
+    """A load would undo what other jobs have written to the stored ledger."""
 
 
 class ConstraintError(ValueError):
@@ -35,12 +40,12 @@ def check_constraints(spec: TableSpec, rows: DataFrame) -> list[str]:
 
 
 class StoredLedger:
-    """The warehouse's copy of the seven ledger tables. Each load replaces all of them at once."""
+    """The ledger in a warehouse. ``Books`` and ``DayLog`` on that warehouse change these tables."""
 
     def __init__(self, warehouse: Warehouse):
         self._spark = warehouse.spark
-        self._loads = Batches(warehouse, "load")
-        self._tables = {spec.name: self._open(spec) for spec in LEDGER_TABLES}
+        self._store = Store(warehouse)
+        self._summary = DailySummary(warehouse)
 
     def load_folder(self, folder: str) -> None:
         """``load`` a folder of Parquet tables, after checking that they have all their columns.
@@ -56,23 +61,45 @@ class StoredLedger:
         self.load(Ledger.from_folder(self._spark, folder))
 
     def load(self, source: Ledger) -> None:
-        """Check the source and store every row of it. Nothing is written if a check fails."""
+        """Check the source and store every row of it. Nothing is written if a check fails.
+
+        This replaces an earlier load, but is refused once another job has changed the ledger.
+        """
+        batches = self._store.batches
+        if batches.last_number() != batches.notes().get("loaded_in", 0) or self._summary.is_opened():
+            raise LedgerInUseError("The ledger is in use. Load into a new warehouse.")
         given = {spec.name: source.table(spec) for spec in LEDGER_TABLES}
         self._refuse_breaches(lambda spec: check_constraints(spec, given[spec.name]))
-        contents = {
-            self._tables[spec.name]: _laid_out(spec, given[spec.name]) for spec in LEDGER_TABLES
-        }
-        with self._loads.begin("load") as batch:
-            batch.write_all(contents)
-        for table in self._tables.values():
-            batch.supersede(table)
+        with self._store.change(replace_after=0, opened=True, published=True, id_offset=None) as batch:
+            batch.notes["loaded_in"] = batch.number
+            batch.write(
+                **self._store.snapshot(batch, source.users),
+                **self._store.journalled(batch, source.operations),
+                **{AUDIT_LOG: source.log},
+                **{spec.name: given[spec.name] for spec in _AS_DELIVERED},
+            )
 
     def ledger(self) -> Ledger:
-        """The last finished load. Its dated tables have ``dt_date``, so time ranges prune them."""
-        loads = self._loads.finished()
-        if not loads:
+        """The ledger with everything posted so far. Time ranges prune its dated tables."""
+        if "loaded_in" not in self._store.batches.notes():
             raise LookupError("No ledger has been loaded into this warehouse.")
-        return Ledger(self._spark, lambda spec: loads[-1].read(self._tables[spec.name]))
+        self._store.refresh_log_view()
+        readers = {
+            schemas.USERS.name: self._store.accounts,
+            schemas.OPERATIONS.name: self._store.journal,
+            schemas.LOG.name: self._store.audit_log,
+            **{spec.name: partial(self._store.batches.read, spec.name) for spec in _AS_DELIVERED},
+        }
+        return Ledger(self._spark, lambda spec: readers[spec.name]())
+
+    def summary(self) -> DailySummary:
+        """The daily summary that consolidation maintains. It starts as the delivered one."""
+        self._summary.open_with(self.ledger().summary)
+        return self._summary
+
+    def current_summary(self) -> DataFrame:
+        """The rows of that summary, without writing anything."""
+        return self._summary.table.read() if self._summary.is_opened() else self.ledger().summary
 
     def control_totals(self) -> DataFrame:
         """Rows and the sum of the money column in each stored partition."""
@@ -85,19 +112,6 @@ class StoredLedger:
         if breaches := [breach for in_table in found for breach in in_table]:
             raise ConstraintError("; ".join(breaches))
 
-    def _open(self, spec: TableSpec) -> Table:
-        name = f"loaded_{spec.name}"
-        if not spec.dated_by:
-            return self._loads.table(name, spec.ddl)
-        columns = spec.ddl if DAY in spec.columns else f"{spec.ddl}, {DAY} date"
-        return self._loads.table(name, columns, [DAY])
-
-
-def _laid_out(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    if not spec.dated_by:
-        return rows
-    return laid_out_by_day(rows, *_FILE_ORDER.get(spec.name, ()), moment=spec.dated_by)
-
 
 def _control_totals(spec: TableSpec, rows: DataFrame) -> DataFrame:
     partition = partition_name() if spec.dated_by else F.lit("all").alias("partition_name")

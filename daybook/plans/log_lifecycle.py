@@ -1,21 +1,29 @@
-"""The audit log in day partitions: migration to a keyed table, cut-over and retention."""
+"""The stored audit log's day partitions: migration by key, cut-over and retention."""
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.days import DAY, day_of, except_days, partition_day
-from daybook.operators.audit_log import KEEP_DAYS, LOG_KEY, compare_copy, one_per_key
-from daybook.plans.retention import Retention
+from daybook.functions.days import (
+    DAY,
+    day_spans,
+    days_from,
+    during_days,
+    except_days,
+    partition_day,
+    within_spans,
+)
+from daybook.operators import audit_log
+from daybook.operators.audit_log import DAYS_AHEAD, KEEP_DAYS
 from daybook.sources import schemas
-from daybook.sources.batches import Batches, laid_out_by_day
+from daybook.sources.batches import BATCH, NO_BATCH
+from daybook.sources.store import AUDIT_LOG, Store
 from daybook.sources.warehouse import Warehouse
 
-_PUBLISHED = "published"
-
 
 class IncompleteCopyError(RuntimeError):
     """The new log lacks keys of its source. ``comparison`` shows on which days."""
@@ -25,42 +33,77 @@ class IncompleteCopyError(RuntimeError):
         self.comparison = comparison
 
 
+class RetentionError(RuntimeError):
+    """Expired days are hidden from readers, but their data is still in ``folders``."""
+
+    def __init__(self, folders: list[str]):
+        super().__init__(
+            f"The data of {len(folders)} expired partitions, such as {folders[0]}, was not removed, "
+            "because the catalog does not manage the table. Use a lasting metastore, or remove "
+            "the folders of the expired days and rotate again."
+        )
+        self.folders = folders
+
+
 class DayLog:
-    """An audit log stored by day."""
+    """The audit log of the stored ledger. A day that has expired never returns."""
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self._batches = Batches(warehouse, "day_log")
-        self._table = self._batches.table("day_log", f"{schemas.LOG.ddl}, {DAY} date", [DAY])
-        self._retention = Retention(warehouse, "day_log", self._table, self._batches)
+        self._store = Store(warehouse)
+        self._batches = self._store.batches
+        self._table = self._batches.table(AUDIT_LOG)
 
     def read(self) -> DataFrame:
         """The stored rows, with ``dt_date``."""
-        return self._batches.read(self._table)
+        return self._store.audit_log()
 
     def read_partition(self, name: str) -> DataFrame:
         """The rows of the partition with a name such as ``p20240131``. No other day is read."""
         return self.read().where(F.col(DAY) == partition_day(name)).drop(DAY)
 
+    def days(self) -> list[date]:
+        """The days that have a partition, empty ones included. No row is read."""
+        stored = {(int(part[BATCH]), date.fromisoformat(part[DAY])) for part in self._table.partitions()}
+        finished = self._batches.finished_among({number for number, _ in stored}) | {NO_BATCH}
+        first = self._store.first_kept_day() or date.min
+        return sorted({day for number, day in stored if number in finished and day >= first})
+
+    def calendar(self) -> DataFrame:
+        """Those days as a frame."""
+        days = F.explode(F.lit(self.days()).cast("array<date>"))
+        return self.warehouse.spark.range(1, numPartitions=1).select(days.alias(DAY))
+
+    def partitions(self) -> DataFrame:
+        """The name, exact number of rows and upper bound of each partition."""
+        return audit_log.rows_per_partition(self.calendar(), self.read())
+
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Store every row, repeats included, unless a delivery of that name was stored before."""
-        label = f"delivery-{delivery}"
-        if not self._batches.is_finished(label):
-            self._write(label, rows)
-
-    def add_missing_keys(self, rows: DataFrame) -> None:
-        """Store one row for each key that the log does not hold yet. Stored rows never change."""
-        new = one_per_key(rows)
-        if self._batches.finished():
-            days = [row[DAY] for row in rows.select(day_of()).distinct().collect()]
-            stored = self.read().where(F.col(DAY).isin(days))
-            new = new.join(stored, list(LOG_KEY), "left_anti")
-        self._write("keys", new)
+        stored = self._batches.notes().get("deliveries", [])
+        if delivery not in stored:
+            with self._store.change(seal=True, deliveries=[*stored, delivery]) as batch:
+                batch.write(**{AUDIT_LOG: self._unexpired(rows)})
+
+    def add_missing_keys(self, rows: DataFrame, in_bulk: bool = True) -> None:
+        """Store one row for each key that the log does not hold yet. Stored rows never change.
+
+        Keys are looked up only between each day's first and last new row. Rows that do not come
+        ``in_bulk`` are later merged with those of other small batches.
+        """
+        rows = self._unexpired(rows)
+        if spans := day_spans(rows):
+            new = audit_log.missing_keys(rows, within_spans(self.read(), spans), spans)
+            with self._store.change(seal=in_bulk) as batch:
+                batch.write_as_arranged(AUDIT_LOG, new)
 
     def migrate(self, source: DataFrame) -> DataFrame:
-        """Copy the keys of ``source`` that are missing, then ``publish``."""
+        """Copy the missing keys of ``source``, ``publish``, and give its quiet days a partition."""
         self.add_missing_keys(source)
-        return self.publish(source)
+        comparison = self.publish(source)
+        if days := [row[DAY] for row in comparison.collect()]:
+            self._add_partitions(days_from(min(days), max(days)))
+        return comparison
 
     def cut_over(self, source: DataFrame) -> DataFrame:
         """Publish a copy that was taken earlier, catching up first if that is refused.
@@ -77,41 +120,51 @@ class DayLog:
         return comparison.withColumn("refused", F.lit(True))
 
     def publish(self, source: DataFrame) -> DataFrame:
-        """Switch readers to this log if it holds every key of ``source``, which is left as it is.
+        """Switch readers to this log if it holds every unexpired key of ``source``.
 
         Readers find it as the view ``log_users``. Returns the comparison by day, or raises
         ``IncompleteCopyError`` with it. Writers of the source must pause for this step.
         """
-        per_day = compare_copy(source, self.read()).toArrow()
+        per_day = audit_log.compare_copy(self._unexpired(source), self.read()).toArrow()
         comparison = self.warehouse.spark.createDataFrame(per_day)
         if missing_keys := sum(per_day["missing_keys"].to_pylist()):
             raise IncompleteCopyError(missing_keys, comparison)
-        if not self.is_published():
-            self._batches.mark(_PUBLISHED)
-        self._define_view()
+        self._batches.mark(published=True)
+        self._store.refresh_log_view()
         return comparison
 
     def is_published(self) -> bool:
         """Whether readers have been switched to this log."""
-        return self._batches.is_finished(_PUBLISHED)
+        return self._batches.notes().get("published", False)
 
     def published(self) -> DataFrame:
         """The log as readers see it under its public name."""
         if not self.is_published():
             raise LookupError("The migrated log has not been published.")
-        return self.warehouse.spark.table(self._define_view())
+        self._store.refresh_log_view()
+        return self.warehouse.spark.table(self.warehouse.qualified(schemas.LOG.name))
 
     def rotate(self, as_of: date, keep_days: int = KEEP_DAYS) -> list[date]:
-        """Remove the expired days and return them."""
-        return self._retention.rotate(as_of, keep_days)
-
-    def _write(self, label: str, rows: DataFrame) -> None:
-        with self._batches.begin(label) as batch:
-            batch.write(self._table, laid_out_by_day(rows, "iduser", "dt"))
-        if self.is_published():
-            self._define_view()
-
-    def _define_view(self) -> str:
-        view = self.warehouse.qualified(schemas.LOG.name)
-        self._batches.define_view(view, self._table)
-        return view
+        """Remove the days before the retention period and return them; add the coming days.
+
+        No row is read and the kept days are not rewritten. The expiry is recorded first, so a stop
+        cannot undo it. Raises ``RetentionError`` if the catalog leaves expired data behind.
+        """
+        first = max(audit_log.first_kept_day(as_of, keep_days), self._store.first_kept_day() or date.min)
+        self._store.rotations.update({"first_kept_day": str(first)})
+        self._store.refresh_log_view()
+        self._add_partitions(days_from(as_of, as_of + timedelta(days=DAYS_AHEAD)))
+        expired = [part for part in self._table.partitions() if date.fromisoformat(part[DAY]) < first]
+        self._table.drop_partitions(expired)
+        if folders := self._table.folders_with_data(expired):
+            self._table.recover_partitions()
+            raise RetentionError(folders)
+        return sorted({date.fromisoformat(part[DAY]) for part in expired})
+
+    def _unexpired(self, rows: DataFrame) -> DataFrame:
+        return during_days(rows, self._store.first_kept_day(), None)
+
+    def _add_partitions(self, days: Iterable[date]) -> None:
+        first = self._store.first_kept_day() or date.min
+        missing = sorted(day for day in set(days) - set(self.days()) if day >= first)
+        self._table.add_partitions({BATCH: str(NO_BATCH), DAY: str(day)} for day in missing)

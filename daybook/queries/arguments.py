@@ -20,6 +20,7 @@ AS_OF_AFTER_POSTING = date(2026, 4, 30)
 SUMMARISED_THROUGH = date(2026, 3, 10)
 FIRST_MERGE_BEFORE = datetime(2026, 3, 20, 14, tzinfo=UTC)
 FIRST_COPY_BEFORE = datetime(2026, 3, 30, 12, tzinfo=UTC)
+ROTATED_AT = datetime(2026, 3, 31, 2, tzinfo=UTC)
 
 # The instant of the rebuilt balances, and the first day that the models may not learn from.
 BALANCE_MOMENT = datetime(2026, 2, 28, 23, 59, 59, tzinfo=UTC)

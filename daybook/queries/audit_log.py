@@ -9,7 +9,8 @@ from daybook.functions.days import DAY, before, calendar
 from daybook.operators import audit_log
 from daybook.plans.log_lifecycle import DayLog
 from daybook.queries import sql
-from daybook.queries.arguments import AS_OF, FIRST_COPY_BEFORE, SAMPLE_DAY
+from daybook.queries.arguments import AS_OF, FIRST_COPY_BEFORE, ROTATED_AT, SAMPLE_DAY
+from daybook.queries.stages import after_each
 from daybook.sources.ledger import Ledger
 from daybook.sources.warehouse import Warehouse
 
@@ -61,6 +62,32 @@ FROM {sql.calendar("log_users")} LEFT JOIN ({MIGRATE_LOG_SQL}) USING (dt_date) G
 """
 
 
+def stored_log_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows in each partition of the stored log after migrating, rotating and catching up."""
+    source = _log(spark, folder)
+    return after_each(
+        spark,
+        lambda warehouse: DayLog(warehouse).partitions(),
+        migrate=lambda warehouse: DayLog(warehouse).migrate(before(source, ROTATED_AT)),
+        rotate=lambda warehouse: DayLog(warehouse).rotate(AS_OF),
+        catch_up=lambda warehouse: DayLog(warehouse).migrate(source),
+    )
+
+
+STORED_LOG_PARTITIONS_SQL = f"""
+WITH log_keys AS (SELECT DISTINCT dt, iduser, idaction, {sql.day()} AS dt_date FROM log_users),
+early AS (FROM log_keys WHERE {sql.instant()} < '2026-03-31 02:00:00'),
+rotated AS (FROM {sql.calendar("early")} UNION SELECT DATE '2026-03-31' + unnest([0, 1, 2])),
+listed AS (
+    SELECT 'migrate' AS stage, * FROM {sql.calendar("early")} LEFT JOIN early USING (dt_date)
+    UNION ALL SELECT 'rotate', * FROM rotated LEFT JOIN early USING (dt_date)
+    UNION ALL SELECT 'catch_up', *
+    FROM (FROM rotated UNION FROM {sql.calendar("log_keys")}) LEFT JOIN log_keys USING (dt_date))
+SELECT stage, {_NAME}, count(dt) AS table_rows, {_UPPER_BOUND}
+FROM listed WHERE stage = 'migrate' OR dt_date >= '2026-03-24' GROUP BY stage, dt_date
+"""
+
+
 def read_partition(spark: SparkSession, folder: str) -> DataFrame:
     """One day partition of the keyed audit log, taken by its name."""
     log = DayLog(Warehouse.scratch(spark))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.operators import balances
+from daybook.operators import balances, revaluation
 from daybook.queries import sql
 from daybook.queries.arguments import AS_OF, BALANCE_MOMENT, QUARTER_START
 from daybook.sources.ledger import Ledger
@@ -74,11 +74,15 @@ BALANCE_AGING_SQL = f"""
 WITH inflows AS (
     SELECT id_user, DATE '2026-03-31' - {sql.day()} AS age, {_WORTH} AS worth,
            sum(worth) OVER (PARTITION BY id_user ORDER BY dt DESC, id_operation DESC) AS since
-    FROM user_operations WHERE {_WORTH} > 0),
+    FROM user_operations WHERE {_WORTH} > 0 AND age >= 0),
+accounts AS (
+    SELECT id_user, id_currency, user_balance - coalesce(sum({_WORTH}), 0) AS user_balance
+    FROM users LEFT JOIN (FROM user_operations WHERE {sql.day()} > '2026-03-31') USING (id_user)
+    GROUP BY id_user, id_currency, users.user_balance),
 remains AS (
     SELECT id_user, id_currency, user_balance, age,
            greatest(least(worth, user_balance - since + worth), 0) AS held
-    FROM users LEFT JOIN inflows USING (id_user) WHERE user_balance > 0)
+    FROM accounts LEFT JOIN inflows USING (id_user) WHERE user_balance > 0)
 SELECT id_user, id_currency, user_balance,
        coalesce(sum(held) FILTER (age < 7), 0) AS held_7d,
        coalesce(sum(held) FILTER (age BETWEEN 7 AND 29), 0) AS held_30d,
@@ -88,6 +92,37 @@ FROM remains GROUP BY id_user, id_currency, user_balance
 """
 
 
+def currency_revaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's change in value per month, split into money moved and the effect of rates."""
+    return revaluation.monthly_revaluation(Ledger.from_folder(spark, folder), QUARTER_START, AS_OF)
+
+
+CURRENCY_REVALUATION_SQL = f"""
+WITH month_ends AS (
+    SELECT *, last_day(DATE '2025-12-01' + to_months(unnest([0, 1, 2, 3]))) AS month_end
+    FROM {_ACCOUNTS}),
+closings AS (
+    SELECT id_user, CAST(date_trunc('month', month_end) AS DATE) AS month_start,
+           {sql.divided("balance")} AS closing_value
+    FROM (SELECT *, {sql.rate_on("month_end", "month_ends")} AS base_rate, user_balance - (
+              SELECT coalesce(sum({_WORTH}), 0) FROM user_operations later
+              WHERE later.id_user = month_ends.id_user AND {sql.day()} > month_end) AS balance
+          FROM month_ends)),
+flows AS (
+    SELECT id_user, {sql.month()} AS month_start, count(*) AS n, count(value) AS n_valued,
+           sum(value) AS valued
+    FROM (SELECT *, {sql.divided(_WORTH)} AS value
+          FROM (SELECT *, {sql.rate_on(sql.day(), "users")} AS base_rate
+                FROM user_operations JOIN users USING (id_user)))
+    GROUP BY ALL)
+SELECT id_user, month_start,
+       lag(closing_value) OVER (PARTITION BY id_user ORDER BY month_start) AS opening_value,
+       CASE WHEN n IS NULL THEN 0 WHEN n = n_valued THEN valued END AS flow_value,
+       closing_value - opening_value - flow_value AS rate_effect, closing_value
+FROM closings LEFT JOIN flows USING (id_user, month_start) QUALIFY month_start >= '2026-01-01'
+"""
+
+
 def _account_days(days: str) -> str:
     """Every account on each day of the list ``days``, with its movements and closing balance."""
     return f"""(

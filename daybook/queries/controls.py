@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators import chains, controls, reconciliation, screening
+from daybook.plans.books import Books
 from daybook.queries import sql
 from daybook.sources.ledger import Ledger
+from daybook.sources.warehouse import Warehouse
 
 _EXECUTED = f"{sql.PARSED_LOG} WHERE exec_state = 'executed'"
 _WITH_BALANCES = f"{_EXECUTED} AND balance_before IS NOT NULL AND balance_after IS NOT NULL"
@@ -33,16 +35,47 @@ FROM clocked GROUP BY dt_date
 
 def keyed_log_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """How many postings a day would lose their audit entry to the key of the migrated log."""
-    return controls.keyed_log_collisions(Ledger.from_folder(spark, folder).operations)
+    ledger = Ledger.from_folder(spark, folder)
+    return controls.keyed_log_collisions(ledger.operations, ledger.log)
 
 
 KEYED_LOG_COLLISIONS_SQL = f"""
-WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY id_user, direction, dt ORDER BY id_operation) AS place
-    FROM user_operations WHERE direction IN (1, -1))
-SELECT {sql.day()} AS dt_date, count(*) AS n_operations, count(*) FILTER (place > 1) AS n_colliding,
-       coalesce(sum(amount_oper) FILTER (place > 1), 0) AS colliding_amount
-FROM numbered GROUP BY ALL
+WITH entries AS (
+    SELECT iduser AS id_user, dt, id_type_oper, amount_oper,
+           count(*) AS n_logged, count(*) FILTER (place = 1) AS n_kept
+    FROM (SELECT *, row_number() OVER (PARTITION BY iduser, idaction, dt ORDER BY params) AS place
+          FROM {sql.PARSED_LOG})
+    WHERE exec_state = 'executed' GROUP BY ALL),
+judged AS (
+    SELECT *, row_number() OVER (PARTITION BY id_user, dt, id_type_oper, amount_oper)
+                  BETWEEN n_kept + 1 AND n_logged AS is_lost
+    FROM user_operations LEFT JOIN entries USING (id_user, dt, id_type_oper, amount_oper))
+SELECT {sql.day()} AS dt_date, count(*) AS n_operations, count(*) FILTER (is_lost) AS n_colliding,
+       coalesce(sum(amount_oper) FILTER (is_lost), 0) AS colliding_amount
+FROM judged GROUP BY ALL
+"""
+
+
+def rebuild_journal_from_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored journal after the operations that only the audit log had were restored."""
+    ledger = Ledger.from_folder(spark, folder)
+    books = Books(Warehouse.scratch(spark))
+    books.open_with(journal=ledger.operations, audit_log=ledger.log)
+    return books.restore_journal()
+
+
+REBUILD_JOURNAL_FROM_LOG_SQL = f"""
+WITH entries AS (
+    SELECT DISTINCT dt, iduser, id_type_oper, idaction, amount_oper, balance_before, balance_after
+    FROM {_EXECUTED} AND idaction IN (1, 2) AND id_type_oper IS NOT NULL AND amount_oper IS NOT NULL),
+lost(dt, id_user, id_type_oper, direction, amount_oper) AS (
+    SELECT dt, iduser, id_type_oper, CAST(3 - 2 * idaction AS TINYINT), amount_oper FROM entries
+    EXCEPT ALL SELECT dt, id_user, id_type_oper, direction, amount_oper FROM user_operations)
+SELECT *, false AS restored FROM user_operations
+UNION ALL
+SELECT (SELECT coalesce(max(id_operation), 0) FROM user_operations)
+           + row_number() OVER (ORDER BY dt, id_user, id_type_oper, direction, amount_oper), *, true
+FROM lost
 """
 
 
@@ -200,18 +233,23 @@ def reversal_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 REVERSAL_MATCHES_SQL = """
-WITH matched AS (
-    SELECT r.*, o.id_operation AS original_operation,
-           (epoch_us(r.dt) - epoch_us(o.dt)) // 1000000 AS delay_seconds
-    FROM (SELECT * FROM user_operations WHERE amount_oper < 0) r LEFT JOIN user_operations o
-      ON o.id_user = r.id_user AND o.id_type_oper = r.id_type_oper
-     AND o.amount_oper = -r.amount_oper AND (o.dt, o.id_operation) < (r.dt, r.id_operation)
-    QUALIFY row_number() OVER (
-        PARTITION BY r.id_operation ORDER BY o.dt DESC, o.id_operation DESC) = 1)
-SELECT id_operation, id_user, amount_oper, original_operation, delay_seconds,
-       original_operation IS NOT NULL AND row_number() OVER (
-           PARTITION BY original_operation ORDER BY dt, id_operation) > 1 AS already_reversed
-FROM matched
+WITH RECURSIVE queue AS MATERIALIZED (
+    SELECT *, abs(amount_oper) AS size, row_number() OVER alike AS place,
+           bool_or(amount_oper > 0) OVER alike AS any_original
+    FROM user_operations WHERE amount_oper <> 0
+    WINDOW alike AS (PARTITION BY id_user, id_type_oper, abs(amount_oper) ORDER BY dt, id_operation)),
+walk(id_user, id_type_oper, size, place, open) AS (
+    SELECT DISTINCT id_user, id_type_oper, size, CAST(1 AS BIGINT), CAST([] AS BIGINT[])
+    FROM queue WHERE amount_oper < 0
+    UNION ALL
+    SELECT id_user, id_type_oper, size, place + 1,
+           CASE WHEN amount_oper > 0 THEN list_prepend(id_operation, open) ELSE open[2:] END
+    FROM walk JOIN queue USING (id_user, id_type_oper, size, place))
+SELECT r.id_operation, r.id_user, r.amount_oper, o.id_operation AS original_operation,
+       (epoch_us(r.dt) - epoch_us(o.dt)) // 1000000 AS delay_seconds,
+       o.id_operation IS NULL AND any_original AS already_reversed
+FROM queue r JOIN walk USING (id_user, id_type_oper, size, place)
+LEFT JOIN user_operations o ON o.id_operation = open[1] WHERE r.amount_oper < 0
 """
 
 

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.days import DAY, day_of
-from daybook.operators import posting, reports
-from daybook.plans.books import AUDIT_LOG, JOURNAL, Books
+from daybook.operators import controls, posting, reports
+from daybook.plans.books import Books
 from daybook.plans.consolidation import RunningSummary
+from daybook.plans.loading import StoredLedger
+from daybook.plans.log_lifecycle import DayLog
 from daybook.queries import sql
-from daybook.queries.arguments import AS_OF_AFTER_POSTING, FIRST_POSTING_RUN
+from daybook.queries.arguments import AS_OF_AFTER_POSTING, FIRST_POSTING_RUN, QUARTER_START
+from daybook.queries.stages import after_each
 from daybook.sources.ledger import Ledger
+from daybook.sources.store import AUDIT_LOG, JOURNAL
 from daybook.sources.warehouse import Warehouse
 
 
@@ -93,7 +97,7 @@ FROM outcomes WHERE error IS DISTINCT FROM 'constraint violation'
 
 
 def post_daily_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's control totals, when a second run continues from the first one's balances."""
+    """Each day's control totals, when every day is a batch and a second run continues the first."""
     ledger = Ledger.from_folder(spark, folder)
     books = _new_books(ledger)
     books.post_days(ledger.requests, until=FIRST_POSTING_RUN)
@@ -148,7 +152,7 @@ def post_and_rotate_log(spark: SparkSession, folder: str) -> DataFrame:
     books = _new_books(ledger, AUDIT_LOG)
     books.open_with(audit_log=ledger.log)
     books.post(ledger.requests)
-    books.rotate(AS_OF_AFTER_POSTING)
+    DayLog(books.warehouse).rotate(AS_OF_AFTER_POSTING)
     logs = {
         "n_old": ledger.log,
         "n_new": posting.audit_entries(books.outcomes()),
@@ -171,6 +175,64 @@ FROM entries GROUP BY dt_date
 """
 
 
+def run_shared_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Control figures of one stored ledger after it is loaded, posted to, consolidated and rotated."""
+
+    def figures(warehouse: Warehouse) -> DataFrame:
+        stored = StoredLedger(warehouse)
+        return controls.ledger_totals(stored.ledger(), stored.current_summary())
+
+    def consolidate(warehouse: Warehouse) -> None:
+        stored = StoredLedger(warehouse)
+        ledger = stored.ledger()
+        stored.summary().consolidate_closed_days(
+            ledger.operations, ledger.users, AS_OF_AFTER_POSTING, QUARTER_START
+        )
+
+    return after_each(
+        spark,
+        figures,
+        load=lambda warehouse: StoredLedger(warehouse).load_folder(folder),
+        post=lambda warehouse: Books(warehouse).post(Ledger.from_folder(spark, folder).requests),
+        consolidate=consolidate,
+        rotate=lambda warehouse: DayLog(warehouse).rotate(AS_OF_AFTER_POSTING),
+    )
+
+
+RUN_SHARED_LEDGER_SQL = f"""
+WITH RECURSIVE {sql.OUTCOMES},
+stages(stage, step) AS (VALUES ('load', 0), ('post', 1), ('consolidate', 2), ('rotate', 3)),
+posted AS (FROM outcomes WHERE exec_state = 'executed'),
+journal AS (
+    SELECT step, dt, id_user, id_type_oper, amount_oper FROM stages, user_operations
+    UNION ALL SELECT step, dt, id_user, id_type_oper, amount_oper FROM stages, posted WHERE step >= 1),
+logged AS (
+    SELECT step, dt FROM stages, {sql.PARSED_LOG} WHERE exec_state = 'executed'
+    UNION ALL SELECT step, dt FROM stages, posted WHERE step >= 1),
+money AS (
+    SELECT step, user_balance AS amount FROM stages, users
+    UNION ALL SELECT step, amount_oper * direction FROM stages, posted WHERE step >= 1),
+summary AS (
+    SELECT step, amount_aggregate AS amount FROM stages, operations_aggregates
+    WHERE step < 2 OR dt_date NOT BETWEEN '2026-01-01' AND '2026-04-29'
+    UNION ALL SELECT step, amount_oper FROM journal JOIN users USING (id_user)
+    WHERE step >= 2 AND {sql.day()} BETWEEN '2026-01-01' AND '2026-04-29'),
+nets AS (
+    SELECT step, {sql.divided("sum(amount_oper)")} AS net
+    FROM journal JOIN users USING (id_user) JOIN countries USING (id_country)
+    JOIN currencies USING (id_currency) JOIN type_opers USING (id_type_oper)
+    GROUP BY step, id_country, id_type_oper, id_currency, base_rate)
+SELECT stage,
+       (SELECT count(*) FROM journal WHERE step = s.step) AS n_operations,
+       (SELECT count(*) FROM logged
+        WHERE step = s.step AND (step < 3 OR {sql.day()} >= '2026-04-23')) AS n_logged,
+       (SELECT coalesce(sum(amount), 0) FROM money WHERE step = s.step) AS balance_total,
+       (SELECT coalesce(sum(amount), 0) FROM summary WHERE step = s.step) AS summary_total,
+       (SELECT coalesce(sum(net), 0) FROM nets WHERE step = s.step) AS report_net
+FROM stages s
+"""
+
+
 def retry_denied_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The denied debits, replayed against the balances left until no more can be executed."""
     ledger = Ledger.from_folder(spark, folder)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.operators import batch_reports, reports, turnover
+from daybook.operators import batch_reports, reports, revaluation, turnover
 from daybook.plans.consolidation import DailySummary
 from daybook.queries import sql
 from daybook.queries.arguments import REPORT_END, REPORT_START, REPORT_USER, SUMMARISED_THROUGH
@@ -43,6 +43,37 @@ WITH nets AS (
 """
 
 
+def historical_rate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The period report at the rate of each operation's day, and its gap to that at current rates."""
+    ledger = Ledger.from_folder(spark, folder)
+    return revaluation.historical_rate_report(ledger, REPORT_START, REPORT_END)
+
+
+HISTORICAL_RATE_REPORT_SQL = f"""
+WITH reported AS (SELECT * FROM {_REPORTED} WHERE {_IN_RANGE}),
+rated AS (
+    SELECT * REPLACE ({sql.rate_on(sql.day(), "reported")} AS base_rate), true AS historical
+    FROM reported UNION ALL SELECT *, false FROM reported),
+nets AS (
+    SELECT historical, {_CONVERSION_GROUP}, {_NET} FROM rated GROUP BY historical, {_CONVERSION_GROUP}),
+report AS (
+    SELECT historical, name_country, id_type_oper, grouping(name_country) AS is_overall,
+           {sql.FIGURE_TOTALS}
+    FROM nets GROUP BY historical, ROLLUP (name_country, id_type_oper))
+SELECT CASE WHEN h.is_overall = 1 THEN 'TOTAL' ELSE h.name_country END AS country_name,
+       h.id_type_oper,
+       CASE WHEN h.id_type_oper IS NULL THEN 'TOTAL' WHEN h.id_type_oper = 1 THEN 'Deposit'
+            ELSE 'Withdrawal' END AS oper_name,
+       h.amount_rub, h.amount_comiss_rub, h.amount_no_comiss_rub,
+       h.amount_rub - c.amount_rub AS gross_difference,
+       h.amount_comiss_rub - c.amount_comiss_rub AS fee_difference,
+       h.amount_no_comiss_rub - c.amount_no_comiss_rub AS net_difference
+FROM report h JOIN report c ON h.historical AND NOT c.historical AND h.is_overall = c.is_overall
+ AND h.name_country IS NOT DISTINCT FROM c.name_country
+ AND h.id_type_oper IS NOT DISTINCT FROM c.id_type_oper
+"""
+
+
 def collated_period_report(spark: SparkSession, folder: str) -> DataFrame:
     """The period report with country names merged that differ only in case or accents."""
     ledger = reports.with_merged_spellings(Ledger.from_folder(spark, folder))
@@ -256,8 +287,11 @@ SELECT month_start, id_country,
        coalesce(sum(net) FILTER (direction = 1), 0) AS inflow,
        coalesce(sum(net) FILTER (direction = -1), 0) AS outflow,
        sum(net * direction) AS net_flow,
-       coalesce(sum(net) FILTER (direction = 1 AND id_type_oper <> 1), 0) AS inflow_as_withdrawal
-FROM nets GROUP BY ALL
+       coalesce(sum(net) FILTER (direction = 1 AND id_type_oper <> 1 AND is_reported), 0)
+           AS inflow_as_withdrawal
+FROM (SELECT *, id_country IN (SELECT id_country FROM countries)
+                AND id_type_oper IN (SELECT id_type_oper FROM type_opers) AS is_reported FROM nets)
+GROUP BY ALL
 """
 
 

@@ -24,6 +24,13 @@ def divided(amount: str) -> str:
     return f"CAST(sign({cents}) * sign({rate}) * ({millionths}) AS DECIMAL(32,0)) * 0.000001"
 
 
+def rate_on(day: str, table: str) -> str:
+    """The rate that the currency of a row of ``table`` had on a day."""
+    return f"""(
+    SELECT first(past.base_rate ORDER BY valid_from DESC, id_rate DESC) FROM currency_rates past
+    WHERE past.id_currency = {table}.id_currency AND valid_from <= {day})"""
+
+
 def multiplied(amount: str) -> str:
     """An amount times ``base_rate`` at six places."""
     return f"CAST(round({amount} * base_rate, 6) AS DECIMAL(38,6))"

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     # A ledger day is a UTC day, wherever the cluster stands.
@@ -20,23 +21,11 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Spark's defaults assume that starting a task and opening a file are costly. In local mode they are
-# not, and cores would stand idle. These apply there, unless the session has its own choice.
-LOCAL_DEFAULTS = {
-    "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
-}
-
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings the library depends on. ``Ledger`` and ``Warehouse`` call this."""
+    """Apply the settings that results depend on. ``Ledger`` and ``Warehouse`` call this."""
     for name, value in SETTINGS.items():
         spark.conf.set(name, value)
-    if is_local(spark):
-        one_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-        for name, value in (LOCAL_DEFAULTS | one_per_core).items():
-            spark.conf.set(name, spark.conf.get(name, str(value)))
     return spark
 
 
@@ -50,6 +39,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` cached for a block that reads them more than once."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -1,8 +1,9 @@
 """Numbered batches, which make a write to several tables all-or-nothing and repeatable.
 
 A job writes each table's share of a batch under the partition ``batch_no`` and then records the
-batch as finished. Readers only look at finished batches. The number of an unfinished one is never
-used again, so whatever it left behind cannot become visible later.
+batch as finished, together with *notes* on how far the job has come. Readers only look at finished
+batches. The number of an unfinished one is never used again, so whatever it left behind cannot
+become visible later. None of this lists earlier batches, so an old stream pays no more than a new one.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,17 @@ from daybook.sources.warehouse import Table, Warehouse
 
 BATCH = "batch_no"
 
+# Empty partitions that are added ahead of their rows stand under this number.
+NO_BATCH = 0
+
+# This many small batches are merged into one, which bounds the files that a stream leaves.
+MERGE_AFTER_SETTING = "spark.daybook.mergeAfterBatches"
+MERGE_AFTER = 500
+
+# The finished batches are those in ``sealed``, and those after ``floor`` up to ``last`` that are not
+# ``aborted``. Only the latter are still to be merged.
+_NO_BATCHES = {"begun": 0, "last": 0, "floor": 0, "sealed": [], "aborted": [], "notes": {}}
+
 
 def laid_out_by_day(rows: DataFrame, *sort_by: str, moment: str = "dt") -> DataFrame:
     """Add ``dt_date`` and arrange rows for a write by day.
@@ -32,98 +45,158 @@ def laid_out_by_day(rows: DataFrame, *sort_by: str, moment: str = "dt") -> DataF
     return dated.hint("rebalance", DAY).sortWithinPartitions(DAY, *sort_by)
 
 
+@dataclass(frozen=True)
+class Layout:
+    """A table that is written in batches. One that is ``dated_by`` a column is stored by day."""
+
+    columns: str
+    dated_by: str | None = None
+    order: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class Batch:
-    """One batch, finished or being written. Its label says what it covers."""
+    """A batch that is being written. Its ``notes`` are recorded when it finishes."""
 
+    batches: Batches
     number: int
-    label: str
+    notes: dict[str, Any]
 
-    def write(self, table: Table, rows: DataFrame) -> None:
-        """Store this batch's rows of a table."""
-        table.overwrite(rows.withColumn(BATCH, F.lit(self.number)))
+    def write(self, **shares: DataFrame) -> None:
+        """Store this batch's rows of the named tables side by side, the dated ones by day."""
 
-    def write_all(self, rows: Mapping[Table, DataFrame]) -> None:
-        """Store this batch's rows of several tables side by side."""
-        if rows:
-            spark = next(iter(rows)).spark
-            concurrently(spark, *(partial(self.write, *share) for share in rows.items()))
+        def write_share(name: str, rows: DataFrame) -> None:
+            layout = self.batches.layouts[name]
+            if layout.dated_by:
+                rows = laid_out_by_day(rows, *layout.order, moment=layout.dated_by)
+            self.write_as_arranged(name, rows)
 
-    def read(self, table: Table) -> DataFrame:
-        """This batch's rows of a table."""
-        return table.read().where(f"{BATCH} = {self.number}").drop(BATCH)
+        writes = (partial(write_share, *share) for share in shares.items())
+        concurrently(self.batches.warehouse.spark, *writes)
 
-    def supersede(self, table: Table) -> None:
-        """Drop the earlier batches of a table in which every batch is a full snapshot."""
-        table.drop_partitions(part for part in table.partitions() if int(part[BATCH]) < self.number)
+    def write_as_arranged(self, name: str, rows: DataFrame) -> None:
+        """Store rows that are already partitioned and sorted for their files."""
+        self.batches.table(name).overwrite(rows.withColumn(BATCH, F.lit(self.number)))
+
+    def read(self, name: str) -> DataFrame:
+        """This batch's rows of a table."""
+        return self.batches.table(name).read().where(f"{BATCH} = {self.number}").drop(BATCH)
 
 
 class Batches:
-    """The batches of one job and the tables they are written to."""
+    """The batches of one job and the tables they are written to. One writer at a time is expected."""
 
-    def __init__(self, warehouse: Warehouse, job: str):
-        self._warehouse = warehouse
+    def __init__(self, warehouse: Warehouse, job: str, layouts: Mapping[str, Layout], period: str = DAY):
+        self.warehouse = warehouse
+        self.layouts = layouts
+        self._period = period
+        self._progress = warehouse.progress(job)
         self._tables: dict[str, Table] = {}
-        # A finished batch is an empty partition of this table: one catalog call, and no Spark job.
-        self._finished = warehouse.table(
-            f"{job}_batches",
-            f"unused boolean, {BATCH} int, label string, tables string",
-            partition_by=[BATCH, "label", "tables"],
-        )
 
-    def table(self, name: str, columns: str, partition_by: Sequence[str] = ()) -> Table:
-        """Open a table that is written in these batches."""
-        table = self._warehouse.table(name, f"{columns}, {BATCH} int", [BATCH, *partition_by])
-        self._tables[name] = table
-        return table
+    def table(self, name: str) -> Table:
+        """Open one of the tables."""
+        if name not in self._tables:
+            layout = self.layouts[name]
+            partition_by = [BATCH, self._period] if layout.dated_by else [BATCH]
+            columns = f"{layout.columns}, {BATCH} int"
+            self._tables[name] = self.warehouse.table(name, columns, partition_by)
+        return self._tables[name]
 
-    def finished(self) -> list[Batch]:
-        """The finished batches, oldest first."""
-        batches = [Batch(int(mark[BATCH]), mark["label"]) for mark in self._finished.partitions()]
-        return sorted(batches, key=lambda batch: batch.number)
-
-    def is_finished(self, label: str) -> bool:
-        """Whether a batch with this label has finished."""
-        return any(batch.label == label for batch in self.finished())
+    def notes(self) -> dict[str, Any]:
+        """The latest value of each note of the finished batches."""
+        return self._state()["notes"]
 
     def last_number(self) -> int:
         """The number of the last finished batch; 0 before the first."""
-        return max((batch.number for batch in self.finished()), default=0)
-
-    def read(self, table: Table, after: int = 0, through: int | None = None) -> DataFrame:
-        """A table's rows from the finished batches, or from a range of them."""
-        return table.read().where(self._is_finished_batch(after, through)).drop(BATCH)
-
-    def define_view(self, view: str, table: Table) -> None:
-        """Give SQL readers a view of the table's batches that have finished so far."""
-        rows = f"SELECT * EXCEPT ({BATCH}) FROM {table.name} WHERE {self._is_finished_batch()}"
-        table.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
+        return self._state()["last"]
+
+    def finished_among(self, numbers: set[int]) -> set[int]:
+        """Which of these batches readers see."""
+        state = self._state()
+        recent = {number for number in numbers if state["floor"] < number <= state["last"]}
+        return recent.difference(state["aborted"]) | numbers.intersection(state["sealed"])
+
+    def read(self, name: str) -> DataFrame:
+        """A table's rows from the finished batches."""
+        return self.read_numbered(name).drop(BATCH)
+
+    def read_numbered(self, name: str) -> DataFrame:
+        """Like ``read``, with each row's ``batch_no``."""
+        return self.table(name).read().where(self._is_finished())
+
+    def define_view(self, view: str, name: str, condition: str) -> None:
+        """Give SQL readers a view of some rows of the batches that have finished so far."""
+        rows = f"SELECT * EXCEPT ({BATCH}) FROM {self.table(name).name}"
+        self.warehouse.spark.sql(
+            f"CREATE OR REPLACE VIEW {view} AS {rows} WHERE ({self._is_finished()}) AND {condition}"
+        )
 
-    def mark(self, label: str) -> None:
-        """Finish a batch without rows, to record that a step has been taken."""
-        with self.begin(label):
-            pass
+    def mark(self, **notes: Any) -> None:
+        """Record notes without a batch."""
+        self._commit({"notes": self.notes() | notes})
 
     @contextmanager
-    def begin(self, label: str) -> Iterator[Batch]:
-        """Open the next batch. It finishes when the block ends without an error."""
-        marks, names = self._finished.partitions(), "-".join(sorted(self._tables)) or "none"
-        if marks and marks[0]["tables"] != names:
-            raise ValueError(f"Earlier batches kept {marks[0]['tables']}, not {names}.")
-        finished = {mark[BATCH] for mark in marks}
-        leftovers = {
-            table: [part for part in table.partitions() if part[BATCH] not in finished]
-            for table in self._tables.values()
-        }
-        used = [int(part[BATCH]) for parts in (marks, *leftovers.values()) for part in parts]
-        batch = Batch(max(used, default=0) + 1, label)
+    def begin(self, seal: bool = False, replace_after: int | None = None, **notes: Any) -> Iterator[Batch]:
+        """Open the next batch. It finishes when the block ends without an error.
+
+        A batch that is ``seal``ed, and all before it, are never merged. With ``replace_after`` it
+        also takes the place of the batches after that number, which are dropped.
+        """
+        batch = Batch(self, self._state()["begun"] + 1, notes)
+        self._progress.update({"begun": batch.number})
         yield batch
-        self._finished.add_partition({BATCH: str(batch.number), "label": label, "tables": names})
-        for table, partitions in leftovers.items():
-            table.drop_partitions(partitions)
-
-    def _is_finished_batch(self, after: int = 0, through: int | None = None) -> str:
-        numbers = {batch.number for batch in self.finished()}
-        last = max(numbers, default=0) if through is None else through
-        gaps = [f"{BATCH} != {gap}" for gap in range(after + 1, last) if gap not in numbers]
-        return " AND ".join([f"{BATCH} > {after}", f"{BATCH} <= {last}", *gaps])
+        state = self._state()
+        if state["begun"] != batch.number:
+            raise RuntimeError("Another job has written to the same tables meanwhile.")
+        aborted = list(range(state["last"] + 1, batch.number))
+        changes, replaced = {"aborted": state["aborted"] + aborted}, set()
+        if seal or replace_after is not None:
+            earlier = self.finished_among({*state["sealed"], *range(state["floor"], batch.number)})
+            if replace_after is not None:
+                replaced = {number for number in earlier if number > replace_after}
+            sealed = [*sorted(earlier - replaced), batch.number]
+            changes = {"floor": batch.number, "sealed": sealed, "aborted": []}
+        self._commit(changes | {"last": batch.number, "notes": state["notes"] | batch.notes})
+        if aborted or replaced:
+            self._drop_unseen()
+
+    def merge_is_due(self) -> bool:
+        """Whether enough small batches have piled up."""
+        state, settings = self._state(), self.warehouse.spark.conf
+        return state["last"] - state["floor"] >= int(settings.get(MERGE_AFTER_SETTING, str(MERGE_AFTER)))
+
+    @contextmanager
+    def merging(self, *names: str) -> Iterator[Batch]:
+        """Replace the small batches by one with their rows of these tables, and what the block adds."""
+        floor = self._state()["floor"]
+        with self.begin(replace_after=floor) as batch:
+            for name in names:
+                layout = self.layouts[name]
+                days = [DAY] if layout.dated_by else []
+                rows = self.read_numbered(name).where(F.col(BATCH) > floor).hint("rebalance", *days)
+                batch.write_as_arranged(name, rows.sortWithinPartitions(*days, *layout.order))
+            yield batch
+
+    def merge_if_due(self) -> None:
+        """Merge the small batches of all tables, if there are enough of them."""
+        if self.merge_is_due():
+            with self.merging(*self.layouts):
+                pass
+
+    def _state(self) -> dict[str, Any]:
+        return _NO_BATCHES | self._progress.read()
+
+    def _commit(self, changes: dict[str, Any]) -> None:
+        self._progress.update(changes)
+
+    def _drop_unseen(self) -> None:
+        for table in map(self.table, self.layouts):
+            partitions = table.partitions()
+            seen = self.finished_among({int(part[BATCH]) for part in partitions}) | {NO_BATCH}
+            table.drop_partitions(part for part in partitions if int(part[BATCH]) not in seen)
+
+    def _is_finished(self) -> str:
+        state = self._state()
+        sealed, aborted = (", ".join(map(str, [-1, *state[name]])) for name in ("sealed", "aborted"))
+        recent = f"{BATCH} > {state['floor']} AND {BATCH} <= {state['last']}"
+        return f"{BATCH} IN ({sealed}) OR {recent} AND {BATCH} NOT IN ({aborted})"

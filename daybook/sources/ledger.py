@@ -50,6 +50,11 @@ class Ledger:
         """Current rates, as units of each currency per unit of the base currency."""
         return self.table(schemas.CURRENCIES)
 
+    @cached_property
+    def rate_history(self) -> DataFrame:
+        """Past and announced rates, each valid from a day on."""
+        return self.table(schemas.RATE_HISTORY)
+
     @cached_property
     def countries(self) -> DataFrame:
         """Country names."""

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from daybook.functions.days import DAY
-from daybook.session import shuffle_partitions
-from daybook.sources.batches import BATCH, Batches
+from daybook.session import cached, shuffle_partitions
+from daybook.sources.batches import BATCH, Batches, Layout
 from daybook.sources.warehouse import Warehouse
 
 
@@ -70,23 +70,24 @@ class MergedTable:
         period: str,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
     ):
-        self.batches = Batches(warehouse, name)
-        self._table = self.batches.table(name, columns, [period])
+        self._name = name
+        self._batches = Batches(warehouse, name, {name: Layout(columns, period)}, period)
+        self._table = self._batches.table(name)
         self._period = period
         self._combine = combine
 
     def versions(self) -> dict[date, int]:
         """For each stored period, the batch that holds its current rows."""
-        finished = {batch.number for batch in self.batches.finished()}
         stored = sorted(
             (int(part[BATCH]), date.fromisoformat(part[self._period]))
             for part in self._table.partitions()
         )
+        finished = self._batches.finished_among({number for number, _ in stored})
         return {period: number for number, period in stored if number in finished}
 
     def last_touched(self) -> list[date]:
         """The periods that the latest merge changed."""
-        last = self.batches.last_number()
+        last = self._batches.last_number()
         return [period for period, number in self.versions().items() if number == last]
 
     def read(self, periods: Iterable[date] | None = None) -> DataFrame:
@@ -97,12 +98,21 @@ class MergedTable:
         is_current = f"concat_ws('/', {BATCH}, {self._period}) IN ({current or 'NULL'})"
         return self._table.read().where(is_current).drop(BATCH)
 
-    def merge(self, label: str, changes: DataFrame) -> None:
-        """Combine ``changes`` with the stored rows, unless ``label`` was merged before."""
-        if not self.batches.is_finished(label):
-            with _held(changes, self._period) as touched, self.batches.begin(label) as batch:
+    def reached(self, source: str) -> int | None:
+        """The position in ``source`` up to which changes have been merged."""
+        notes = self._batches.notes()
+        if notes and source not in notes:
+            raise ValueError("This table already follows another source.")
+        return notes.get(source)
+
+    def merge(self, source: str, position: int, changes: DataFrame) -> None:
+        """Combine the changes up to ``position`` with the stored rows, unless that was done before."""
+        reached = self.reached(source)
+        if reached is None or reached < position:
+            with _held(changes, self._period) as touched, self._batches.begin() as batch:
+                batch.notes[source] = position
                 if touched:
-                    batch.write(self._table, self._combine(self.read(touched), changes))
+                    batch.write_as_arranged(self._name, self._combine(self.read(touched), changes))
         versions = self.versions()
         self._table.drop_partitions(
             part
@@ -114,8 +124,5 @@ class MergedTable:
 @contextmanager
 def _held(rows: DataFrame, period: str) -> Iterator[list[date]]:
     """Keep ``rows`` cached for the block and give their periods, so they are computed once."""
-    rows.persist()
-    try:
+    with cached(rows):
         yield [row[0] for row in rows.select(period).distinct().collect()]
-    finally:
-        rows.unpersist()

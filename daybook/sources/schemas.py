@@ -134,6 +134,25 @@ REQUESTS = TableSpec(
     optional=("id_user", "id_type_oper", "amount_oper"),
     primary_key="request_id",
 )
+OUTCOMES = TableSpec(
+    "outcomes",
+    {
+        **REQUESTS.columns,
+        "direction": ByteType(),
+        "balance_before": _AMOUNT,
+        "balance_after": _AMOUNT,
+        "exec_state": _TEXT,
+        "error": _TEXT,
+    },
+    optional=(*REQUESTS.optional, "direction", "balance_before", "balance_after", "error"),
+    primary_key="request_id",
+)
+RATE_HISTORY = TableSpec(
+    "currency_rates",
+    {"id_rate": _ID, "id_currency": _ID, "valid_from": DateType(), "base_rate": DecimalType(15, 5)},
+    optional=("base_rate",),
+    primary_key="id_rate",
+)
 REPORT_PERIODS = TableSpec(
     "report_periods",
     {"period_id": _ID, "p_from": _TIME, "p_to": _TIME},
@@ -147,5 +166,5 @@ USER_REPORT_CALLS = TableSpec(
     primary_key="call_id",
 )
 
-# The ledger proper; the other three tables are calls made against it.
+# The ledger proper, as a load stores it.
 LEDGER_TABLES = (OPERATIONS, USERS, CURRENCIES, COUNTRIES, TYPES, LOG, SUMMARY)

@@ -7,16 +7,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.session import is_local
+from daybook.sources.storage import on_storage
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
     folder = f"{_shared_root(spark).rstrip('/')}/daybook-{purpose}-{uuid4().hex}"
-    storage, path = _on_storage(spark, folder)
+    storage, path = on_storage(spark, folder)
     storage.mkdirs(path)
     storage.deleteOnExit(path)
     return folder
@@ -24,8 +24,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def move_if_present(spark: SparkSession, source: str, target: str) -> None:
     """Move a folder within a scratch folder."""
-    storage, path = _on_storage(spark, source)
-    if storage.exists(path) and not storage.rename(path, _on_storage(spark, target)[1]):
+    storage, path = on_storage(spark, source)
+    if storage.exists(path) and not storage.rename(path, on_storage(spark, target)[1]):
         raise OSError(f"Could not move {source} to {target}.")
 
 
@@ -50,7 +50,7 @@ class Scratch:
 
     def remove(self) -> None:
         """Delete the folder. Frames kept in it can no longer be read."""
-        storage, path = _on_storage(self._spark, self.folder)
+        storage, path = on_storage(self._spark, self.folder)
         storage.delete(path, True)
         storage.cancelDeleteOnExit(path)
 
@@ -71,12 +71,6 @@ def briefly_staged(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield space.keep(frame)
 
 
-def _on_storage(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    """Hadoop's file system and path for a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.session import prepare
 from daybook.sources.scratch import scratch_folder
+from daybook.sources.storage import Progress, on_storage
 
 Partition = Mapping[str, str]
 
@@ -48,9 +49,14 @@ class Warehouse:
         """Where a stream keeps its progress: beside its tables, so that both move together."""
         return f"{self.location}/checkpoints/{stream}"
 
+    def progress(self, job: str) -> Progress:
+        """A job's record of how far it has come."""
+        return Progress(self.spark, f"{self.location}/progress/{job}")
+
     def table(self, name: str, columns: str, partition_by: Sequence[str]) -> Table:
         """Open a table, creating it on first use. ``columns`` includes the partition columns."""
-        table = Table(self.spark, self.qualified(name), tuple(partition_by))
+        folder = f"{self.location}/{name}"
+        table = Table(self.spark, self.qualified(name), folder, tuple(partition_by))
         if not self.spark.catalog.tableExists(table.name):
             create = (
                 f"CREATE TABLE {table.name} ({columns}) USING parquet "
@@ -63,10 +69,9 @@ class Warehouse:
             except PySparkException as error:
                 if error.getCondition() != "LOCATION_ALREADY_EXISTS":
                     raise
-            folder = f"{self.location}/{name}"
             self.spark.sql(f"{create} LOCATION {_quoted(folder)}")
         # A run may have stopped between writing a partition and registering it.
-        self.spark.catalog.recoverPartitions(table.name)
+        table.recover_partitions()
         return table
 
 
@@ -76,6 +81,7 @@ class Table:
 
     spark: SparkSession
     name: str
+    folder: str
     partition_by: tuple[str, ...]
 
     def read(self) -> DataFrame:
@@ -93,15 +99,30 @@ class Table:
             # A micro-batch writes through a session of its own, unseen by this one's file cache.
             self.spark.catalog.refreshTable(self.name)
 
+    def recover_partitions(self) -> None:
+        """Register the partitions that have a folder."""
+        self.spark.catalog.recoverPartitions(self.name)
+
     def partitions(self) -> list[Partition]:
         """The partitions in the catalog, with their values as text. No data is read."""
         paths = [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
         levels = [[level.split("=", 1) for level in path.split("/")] for path in paths]
         return [{column: unquote(value) for column, value in level} for level in levels]
 
-    def add_partition(self, partition: Partition) -> None:
-        """Create an empty partition."""
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {_clause(partition)}")
+    def folders_with_data(self, partitions: Iterable[Partition]) -> list[str]:
+        """The folders of these partitions that hold any data, whether or not they are registered."""
+        folders = []
+        for partition in partitions:
+            levels = (f"{column}={partition[column]}" for column in self.partition_by)
+            storage, path = on_storage(self.spark, folder := "/".join([self.folder, *levels]))
+            if storage.exists(path) and storage.getContentSummary(path).getLength():
+                folders.append(folder)
+        return folders
+
+    def add_partitions(self, partitions: Iterable[Partition]) -> None:
+        """Create empty partitions."""
+        if clauses := " ".join(_clause(partition) for partition in partitions):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
 
     def overwrite_with_nothing(self, partition: Partition) -> None:
         """Replace a partition by an empty result, which ``overwrite`` would pass over."""

@@ -1,4 +1,8 @@
-"""Alerts raised from the audit log and the journal as they are written."""
+"""Alerts raised from the audit log and the journal as they are written.
+
+Both jobs only append. A micro-batch reads back no more than the times that it touches, so a row
+counts however late it comes and a backlog costs nothing until it falls due.
+"""
 
 from __future__ import annotations
 
@@ -8,136 +12,140 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from daybook.functions.days import DAY, day_of
+from daybook.functions.days import DAY, before, day_spans, during, utc, within_spans
 from daybook.functions.money import AMOUNT, TOTAL, total
 from daybook.functions.payloads import DENIED, entries_in_state
 from daybook.operators.joins import salted_join
 from daybook.operators.reconciliation import POSTING, logged_postings
-from daybook.sources.batches import BATCH, Batches
-from daybook.sources.periods import MergedTable
+from daybook.session import cached
+from daybook.sources.batches import Batch, Batches, Layout
 from daybook.sources.warehouse import Warehouse
 
-_ALERT = ["iduser", "window_start"]
+_WINDOW = ["iduser", "window_start"]
+_WINDOW_DDL = f"iduser bigint, window_start timestamp, {DAY} date"
+_POSTING_DDL = f"dt timestamp, id_user bigint, id_type_oper bigint, amount_oper {AMOUNT}"
 
 
 class DenialAlerts:
     """Alerts on users with ``min_denials`` denials in a sliding ten-minute window.
 
-    An alert is stored as soon as its window reaches the threshold, and kept up to date after
-    that. The log must arrive in time order to within ``lateness``, after which a window's state is
-    released.
+    Each micro-batch stores its counts per window. An alert is stored once, by the batch with which
+    its window reaches the threshold.
     """
 
     WINDOW = "10 minutes"
     SLIDE = "5 minutes"
 
-    def __init__(
-        self, warehouse: Warehouse, min_denials: int = 3, lateness: timedelta = timedelta(hours=3)
-    ):
+    def __init__(self, warehouse: Warehouse, min_denials: int = 3):
         self._checkpoint = warehouse.checkpoint("denial_alerts")
         self._min_denials = min_denials
-        self._lateness = lateness
-        columns = (
-            "iduser bigint, window_start timestamp, n_denials bigint, "
-            f"amount_denied {TOTAL}, {DAY} date"
-        )
-        self._alerts = MergedTable(warehouse, "denial_alerts", columns, DAY, _newest_alerts)
+        counts = f"{_WINDOW_DDL}, n_denials bigint, amount_denied {TOTAL}"
+        layouts = {
+            name: Layout(columns, "window_start", ["window_start"])
+            for name, columns in (("denial_counts", counts), ("denial_alerts", _WINDOW_DDL))
+        }
+        self._batches = Batches(warehouse, "denial_alerts", layouts)
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
         """The job, for a stream of audit rows."""
+        writer = log.writeStream.foreachBatch(self.add_batch)
+        return writer.option("checkpointLocation", self._checkpoint)
+
+    def add_batch(self, log: DataFrame, batch_id: int) -> None:
+        """Count the denials of a micro-batch once, and raise the alerts that they complete."""
+        if self._batches.notes().get("stream_batch", -1) >= batch_id:
+            return
         windows = (
             entries_in_state(log, DENIED, "amount_oper")
-            .withWatermark("dt", f"{self._lateness.total_seconds()} seconds")
-            .groupBy("iduser", F.window("dt", self.WINDOW, self.SLIDE))
+            .withColumn("window_start", F.window("dt", self.WINDOW, self.SLIDE)["start"])
+            .groupBy(_WINDOW)
             .agg(F.count("*").alias("n_denials"), total("amount_oper").alias("amount_denied"))
         )
-        alerts = windows.where(F.col("n_denials") >= self._min_denials).select(
-            "iduser",
-            F.col("window.start").alias("window_start"),
-            "n_denials",
-            "amount_denied",
-            day_of("window.start"),
-        )
-        writer = alerts.writeStream.outputMode("update").foreachBatch(self.add_batch)
-        return writer.option("checkpointLocation", self._checkpoint)
-
-    def add_batch(self, alerts: DataFrame, batch_id: int) -> None:
-        """Store the new and changed alerts of a micro-batch."""
-        label = f"stream-{batch_id}"
-        if self._alerts.batches.is_finished(label):
-            # The alerts were stored before a stop, but the window state only advances if the
-            # batch is computed.
-            alerts.write.format("noop").mode("append").save()
-        self._alerts.merge(label, alerts)
+        with cached(windows), self._batches.begin(stream_batch=batch_id) as batch:
+            spans = day_spans(windows, "window_start")
+            earlier = within_spans(self._batches.read("denial_counts"), spans, "window_start")
+            both = windows.selectExpr(*_WINDOW, "n_denials", "0L AS n_earlier").union(
+                earlier.select(*_WINDOW, "n_denials", "n_denials")
+            )
+            least = self._min_denials
+            reached = (F.sum("n_denials") >= least) & (F.sum("n_earlier") < least)
+            alerts = both.groupBy(_WINDOW).agg(reached.alias("reached")).where("reached")
+            batch.write(denial_counts=windows, denial_alerts=alerts)
+        self._batches.merge_if_due()
 
     def alerts(self) -> DataFrame:
-        """One row per user and window."""
-        return self._alerts.read().drop(DAY)
+        """One row per alert, with all denials of its window so far."""
+        counts, alerts = map(self._batches.read, ("denial_counts", "denial_alerts"))
+        return (
+            counts.join(alerts, [DAY, *_WINDOW], "left_semi")
+            .groupBy(_WINDOW)
+            .agg(F.sum("n_denials").alias("n_denials"), total("amount_denied").alias("amount_denied"))
+        )
 
 
 class UnloggedOperations:
     """Watches the journal and the audit log, and raises the operations that have no audit entry.
 
-    Each stream must arrive in time order, but either may run ahead. An instant is settled once
-    both have passed it, and rows from later instants wait in a stored table. This is the logic of
-    a watermarked outer join, with one difference: ``finish`` can settle the rows that are still
-    waiting when the streams end, which such a join would hold back for ever.
+    An operation is judged once some log row, of whatever kind, is more than ``grace`` later than it.
+    Until then it waits in a stored table. Operations may come in any order, but the log must be in
+    time order to within ``grace``. Unlike a watermarked join, this can ``finish`` the last rows.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, grace: timedelta = timedelta(0)):
         self._checkpoint = warehouse.checkpoint("unlogged_operations")
-        self._batches = Batches(warehouse, "unlogged")
-        columns = (
-            "id_operation bigint, dt timestamp, id_user bigint, id_type_oper bigint, "
-            f"amount_oper {AMOUNT}"
-        )
-        self._alerts = self._batches.table("unlogged_operations", columns)
-        # Audit entries wait here too; they are the rows without an operation id.
-        self._waiting = self._batches.table("unlogged_waiting", columns)
+        self._grace = grace
+        operation = f"id_operation bigint, {_POSTING_DDL}"
+        layouts = {
+            "logged_postings": Layout(f"{_POSTING_DDL}, {DAY} date", "dt", ["dt"]),
+            "waiting_operations": Layout(f"{operation}, {DAY} date", "dt", ["dt"]),
+            "unlogged_operations": Layout(operation, order=["dt"]),
+        }
+        self._batches = Batches(warehouse, "unlogged", layouts)
 
     def writer(self, operations: DataFrame, log: DataFrame) -> DataStreamWriter:
         """The job, for a stream of journal rows and a stream of audit rows."""
-        both = operations.select("id_operation", *POSTING).unionByName(
-            logged_postings(log), allowMissingColumns=True
-        )
+        both = operations.select("id_operation", *POSTING).unionByName(log, allowMissingColumns=True)
         writer = both.writeStream.foreachBatch(self.add_batch)
         return writer.option("checkpointLocation", self._checkpoint)
 
     def add_batch(self, arrived: DataFrame, batch_id: int) -> None:
-        """Settle the instants that both streams have passed, once per micro-batch."""
-        label = f"stream-{batch_id}"
-        if self._batches.is_finished(label):
+        """Store a micro-batch once, and judge the operations that the log has now passed."""
+        notes = self._batches.notes()
+        if notes.get("stream_batch", -1) >= batch_id:
             return
-        rows = arrived.persist().unionByName(self._still_waiting())
-        try:
-            latest = rows.groupBy(F.isnull("id_operation")).agg(F.max(F.unix_micros("dt")))
-            clocks = [clock for _, clock in latest.collect()]
-            passed = F.unix_micros("dt") < min(clocks) if len(clocks) == 2 else F.lit(False)
-            self._settle(label, rows.where(passed), rows.where(~passed))
-        finally:
-            arrived.unpersist()
+        log = arrived.where(F.isnull("id_operation")).select("dt", "iduser", "params")
+        operations = arrived.where(F.isnotnull("id_operation")).select("id_operation", *POSTING)
+        horizons = [span.last - self._grace for span in day_spans(log)]
+        horizons += [utc(notes["judged_before"])] if "judged_before" in notes else []
+        horizon = max(horizons, default=None)
+        with self._batches.begin(stream_batch=batch_id) as batch:
+            batch.write(
+                logged_postings=logged_postings(log),
+                waiting_operations=during(operations, horizon, None),
+            )
+            if horizon:
+                waited = before(self._waiting(), horizon).drop(DAY)
+                self._judge(batch, waited.unionByName(before(operations, horizon)))
+                batch.notes["judged_before"] = horizon.isoformat()
+        self._batches.merge_if_due()
 
     def finish(self) -> None:
-        """Settle everything that is still waiting. Call it when both streams have ended."""
-        waiting = self._still_waiting()
-        self._settle("end", waiting, waiting.limit(0))
+        """Judge everything that is still waiting. Call it when both streams have ended."""
+        waiting = self._waiting().drop(DAY)
+        if spans := day_spans(waiting):
+            horizon = max(span.last for span in spans) + timedelta.resolution
+            with self._batches.begin(judged_before=horizon.isoformat()) as batch:
+                self._judge(batch, waiting)
 
     def alerts(self) -> DataFrame:
         """The operations found unlogged so far."""
-        return self._batches.read(self._alerts)
-
-    def _still_waiting(self) -> DataFrame:
-        last = self._batches.last_number()
-        return self._waiting.read().where(F.col(BATCH) == last).drop(BATCH)
-
-    def _settle(self, label: str, settled: DataFrame, waiting: DataFrame) -> None:
-        is_entry = F.isnull("id_operation")
-        entries = settled.where(is_entry).select(POSTING).distinct()
-        unlogged = salted_join(settled.where(~is_entry), entries, POSTING, "left_anti")
-        with self._batches.begin(label) as batch:
-            batch.write_all({self._alerts: unlogged, self._waiting: waiting})
-        batch.supersede(self._waiting)
+        return self._batches.read("unlogged_operations")
 
+    def _waiting(self) -> DataFrame:
+        judged_before = self._batches.notes().get("judged_before")
+        return during(self._batches.read("waiting_operations"), judged_before, None)
 
-def _newest_alerts(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    return stored.join(updates, _ALERT, "left_anti").unionByName(updates).hint("rebalance", DAY)
+    def _judge(self, batch: Batch, due: DataFrame) -> None:
+        entries = self._batches.read("logged_postings").union(batch.read("logged_postings"))
+        entries = within_spans(entries, day_spans(due)).select(POSTING).distinct()
+        batch.write(unlogged_operations=salted_join(due, entries, POSTING, "left_anti"))

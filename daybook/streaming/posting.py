@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.plans.books import Books
 from daybook.plans.log_lifecycle import DayLog
+from daybook.session import cached
 
 
 def post_continuously(requests: DataFrame, books: Books) -> DataStreamWriter:
@@ -23,8 +24,13 @@ def post_continuously(requests: DataFrame, books: Books) -> DataStreamWriter:
 def ingest_log(entries: DataFrame, log: DayLog) -> DataStreamWriter:
     """Add the entries whose key the stored log does not hold yet.
 
-    Keys are looked up in the stored days that a batch touches. Unlike streaming deduplication,
+    Keys are looked up in the stored times that a batch touches. Unlike streaming deduplication,
     that needs neither ever-growing state nor a limit on how late a repeat may come.
     """
-    writer = entries.writeStream.foreachBatch(lambda batch, _: log.add_missing_keys(batch))
+
+    def add_batch(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            log.add_missing_keys(batch, in_bulk=False)
+
+    writer = entries.writeStream.foreachBatch(add_batch)
     return writer.option("checkpointLocation", log.warehouse.checkpoint("log_ingest"))

@@ -44,7 +44,7 @@ class ContinuousConsolidation:
 
     def add_batch(self, operations: DataFrame, batch_id: int) -> None:
         """Count a micro-batch once, and publish the closed days that are new or have changed."""
-        self._totals.merge(f"stream-{batch_id}", daily_totals(operations, self._users))
+        self._totals.merge("stream_batch", batch_id, daily_totals(operations, self._users))
         unchanged = set(self._summary.periods()) - set(self._totals.last_touched())
         if due := self._closed_days() - unchanged:
             self._summary.replace(self._totals.read(due))
@@ -90,7 +90,7 @@ class LiveMonthlyReport:
         """Count a micro-batch once, and rewrite the months it touches."""
         totals = group_totals(operations, self._ledger.users, _MONTHLY_GROUP)
         changes = totals.select(*_MONTHLY_GROUP, "n_operations", "amount_aggregate")
-        self._totals.merge(f"stream-{batch_id}", changes)
+        self._totals.merge("stream_batch", batch_id, changes)
         touched = self._totals.read(self._totals.last_touched())
         self._report.replace(totals_report(touched, self._ledger, MONTH))
 

@@ -23,6 +23,7 @@ SPECS = {
     for spec in (
         *schemas.LEDGER_TABLES,
         schemas.REQUESTS,
+        schemas.RATE_HISTORY,
         schemas.REPORT_PERIODS,
         schemas.USER_REPORT_CALLS,
     )
@@ -33,6 +34,13 @@ _CALLED = "2024-01-01 10:00:00"
 SMALL = {
     "countries": [(1, "Norland"), (2, "Sudmark"), (3, None), (4, "Sudmark")],
     "currencies": [(1, "base", "1"), (2, "strong", "0.01"), (3, "third", "3"), (4, "zero", "0")],
+    "currency_rates": [
+        (1, 1, "2023-01-01", "1"),
+        (2, 2, "2023-12-01", "0.02"),
+        (3, 2, "2024-01-02", "0.04"),
+        (4, 3, "2024-01-03", "4"),
+        (5, 2, "2024-01-02", "0.05"),
+    ],
     "type_opers": [
         (1, "Top-up", "1.50", 1),
         (2, "Cash-out", "2.00", -1),
@@ -112,6 +120,27 @@ def frame(spark, spec: TableSpec, tuples) -> DataFrame:
     return spark.createDataFrame(table(spec, tuples))
 
 
+def journal(spark, *postings: tuple) -> DataFrame:
+    """Operations numbered from 1, each given as its time in January 2024, user, direction and amount.
+
+    Credits have type 1 and debits type 2.
+    """
+    tuples = [
+        (number, f"2024-01-{time}", user, 1 if direction > 0 else 2, direction, str(amount))
+        for number, (time, user, direction, amount) in enumerate(postings, 1)
+    ]
+    return frame(spark, schemas.OPERATIONS, tuples)
+
+
+def log(spark, *entries: tuple) -> DataFrame:
+    """Audit rows, each with its time in January 2024."""
+    return frame(spark, schemas.LOG, [(f"2024-01-{time}", *rest) for time, *rest in entries])
+
+
+def january(time: str) -> datetime:
+    return utc(f"2024-01-{time}")
+
+
 def ledger(spark, tables: dict[str, list]) -> Ledger:
     """A ledger of the given rows; a table that is not given is empty."""
     return Ledger(spark, lambda spec: frame(spark, spec, tables.get(spec.name, [])))
@@ -170,6 +199,10 @@ def awkward(seed: int = 7) -> dict[str, list]:
         "user_report_calls": [
             (number, draw.or_null(draw.user()), *draw.bounds()) for number in range(90)
         ],
+        "currency_rates": [
+            *SMALL["currency_rates"],
+            *(draw.rate(number) for number in range(10, 70)),
+        ],
     }
     for rows in tables.values():
         draw.shuffle(rows)
@@ -230,6 +263,10 @@ class _Draw(random.Random):
         direction = self.choice([1, 1, 1, -1, -1, -1, 0, 2])
         return number, self.moment(), self.user(), self.kind(), direction, self.amount()
 
+    def rate(self, number: int) -> tuple:
+        value = self.or_null(self.choice(["0", "0.00021", "3", "3", "-7.00001", "91.5"]))
+        return number, self.randrange(1, 10), self.moment().date(), value
+
     def request(self, number: int) -> tuple:
         arguments = [self.or_null(value) for value in (self.user(), self.kind(), self.amount())]
         return number, self.moment(self.REQUEST_INSTANTS), *arguments

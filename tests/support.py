@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from daybook import Warehouse
 from daybook.functions.days import utc
+from daybook.sources.batches import Batches
 from daybook.sources.warehouse import Table
 
 
@@ -77,7 +78,7 @@ def stopped_after(n_changes: int):
     def guarded(change):
         def wrapper(table, argument):
             nonlocal left
-            if change.__name__ == "drop_partitions" and not (argument := list(argument)):
+            if change.__name__.endswith("_partitions") and not (argument := list(argument)):
                 return
             with lock:
                 left -= 1
@@ -88,7 +89,8 @@ def stopped_after(n_changes: int):
         return wrapper
 
     with pytest.MonkeyPatch.context() as patch:
-        for name in ("overwrite", "add_partition", "drop_partitions"):
+        for name in ("overwrite", "add_partitions", "drop_partitions"):
             patch.setattr(Table, name, guarded(getattr(Table, name)))
+        patch.setattr(Batches, "_commit", guarded(Batches._commit))
         with pytest.raises(Exception, match="stopped by the test"):
             yield

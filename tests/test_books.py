@@ -1,17 +1,22 @@
 """The books stay consistent through reruns, stops and restarts."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from daybook import Ledger
 from daybook.operators import posting, summaries
-from daybook.plans.books import JOURNAL, Books
+from daybook.plans.books import Books
 from daybook.plans.consolidation import RunningSummary
+from daybook.plans.log_lifecycle import DayLog
 from daybook.sources import schemas
+from daybook.sources.batches import MERGE_AFTER_SETTING
+from daybook.sources.store import JOURNAL
+from daybook.sources.warehouse import Table
 from tests import ledgers
 from tests.by_hand import Teller
-from tests.support import in_new_catalog, rows, stopped_after
+from tests.support import in_new_catalog, rows, settings, stopped_after
 
 
 def state(books: Books) -> tuple:
@@ -71,13 +76,50 @@ def test_day_by_day_equals_all_at_once_even_after_a_stop(spark, warehouse, awkwa
     books = Books(warehouse, ledger.users, ledger.types, records=())
     books.post_days(ledger.requests, until=date(2026, 4, 14))
     with stopped_after(5):
-        books.post_days(ledger.requests, days_per_batch=1)
+        books.post_days(ledger.requests)
     assert books.posted_through() == date(2026, 4, 15)
 
     books.post_days(ledger.requests, until=date(2026, 4, 15))
-    books.post_days(ledger.requests, days_per_batch=1)
+    books.post_days(ledger.requests)
     assert books.posted_through() == date(2026, 4, 23)
     assert rows(books.outcomes().select(*posting.DECISION)) == Teller(ledgers.awkward()).post_all()
+    stored = spark.table(warehouse.qualified("outcomes")).selectExpr("batch_no", "date(dt)")
+    numbers, days = zip(*rows(stored.distinct()))
+    assert len(set(numbers)) == len(set(days)) == len(days)
+
+
+def test_a_request_for_a_finished_day_is_posted_by_the_next_run(warehouse, small):
+    books = Books(warehouse, small.users, small.types, records=())
+    books.post_days(small.requests.where("request_id IN (2, 3)"))
+    books.post_days(small.requests.where("request_id <= 3"))
+    decisions = rows(books.outcomes().select("request_id", "exec_state", "balance_after"))
+    assert decisions == [(1, "executed", 150), (2, "denied", 100), (3, "denied", 100)]
+
+
+def test_a_batch_costs_what_it_touches(spark, warehouse, small, monkeypatch):
+    books = Books(warehouse, small.users, small.types)
+    books.post(small.requests.where("request_id <= 2"))
+    monkeypatch.setattr(Table, "partitions", lambda _: pytest.fail("listed earlier batches"))
+    books.post(small.requests.where("request_id IN (11, 15)"))
+    written = spark.table(warehouse.qualified("accounts")).where("batch_no = 2")
+    assert rows(written.select("id_user", "user_balance")) == [(2, 0)]
+    assert state(books) == ([150, 0], 2, 4, 4)
+
+
+def test_small_batches_are_merged_and_followers_count_them_once(spark, warehouse, small):
+    books, summary = Books(warehouse, small.users, small.types), RunningSummary(warehouse)
+    with settings(spark, {MERGE_AFTER_SETTING: "2"}):
+        books.post(small.requests.where("request_id <= 1"))
+        summary.follow(books)
+        with stopped_after(7):
+            books.post(small.requests.where("request_id <= 2"))
+        assert state(books) == AFTER_TWO_REQUESTS
+        books.post(small.requests)
+    files = [path.relative_to(warehouse.location) for path in Path(warehouse.location).rglob("*.parquet")]
+    assert len({path.parts[1] for path in files}) == 1
+    assert state(Books(in_new_catalog(warehouse))) == AFTER_ALL_REQUESTS
+    summary.follow(books)
+    assert sum(row[0] for row in rows(summary.table.read().select("n_operations"))) == 5
 
 
 def test_posting_by_day_skips_what_was_posted_directly(warehouse, small):
@@ -88,13 +130,14 @@ def test_posting_by_day_skips_what_was_posted_directly(warehouse, small):
 
 
 def test_the_whole_cycle_can_be_repeated(warehouse, small):
+    # The second catalog does not manage the tables, but finds nothing left to remove.
     for _ in range(2):
         later = in_new_catalog(warehouse)
         books, summary = Books(later, small.users, small.types), RunningSummary(later)
         books.open_with(journal=small.operations, audit_log=small.log)
         books.post(small.requests)
         summary.follow(books)
-        books.rotate(date(2024, 1, 10))
+        DayLog(later).rotate(date(2024, 1, 10))
 
         assert books.journal().count() == 12 + 5
         assert books.audit_log().count() == 2

@@ -1,6 +1,7 @@
 """The command line, from a delivered folder to reports."""
 
 import shutil
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -48,6 +49,36 @@ def test_post_and_summarise(run, delivery):
     assert sum(row[2] for row in run(f"merge --from-books --input {delivery}")) == 11 + 5
 
 
+def test_all_jobs_share_one_ledger_across_catalogs(spark, run, delivery, tmp_path, capsys):
+    def in_new_run(command: str) -> list[tuple]:
+        nonlocal database
+        database = f"run_{uuid4().hex}"
+        return run(f"{command} --database {database}")
+
+    def net() -> int:
+        [total] = [row for row in in_new_run(f"period-report {whole}") if row[0] == "TOTAL"]
+        return total[-1]
+
+    database, whole = None, "--from 2024-01-01 --to 2024-01-04"
+    in_new_run(f"load --input {delivery}")
+    loaded = net()
+    in_new_run(f"post --requests {delivery}/requests.parquet")
+    assert net() - loaded == (50 + 150 - 5 - 20) + 50 * 100
+    assert spark.table(f"{database}.log_users").count() == 6 + 12
+    assert spark.table(f"{database}.journal").select("id_operation").distinct().count() == 12 + 5
+    summary = in_new_run("consolidate --as-of 2024-01-02")
+    assert [row[3] for row in summary if str(row[1]) == "2024-01-01"] == [330, 145, 60]
+    assert in_new_run("totals")[0][:2] == (17, 5)
+
+    place = ["--warehouse", str(tmp_path / "warehouse")]
+    assert main(["load", "--input", delivery, *place]) == 1
+    assert main(["rotate-log", "--as-of", "2024-01-10", *place]) == 1
+    assert "was not removed" in capsys.readouterr().err
+    in_new_run(f"migrate-log --input {delivery}")
+    assert spark.table(f"{database}.log_users").count() == 2
+    assert [row[0] for row in in_new_run("log-partitions") if row[1]] == ["p20240103", "p20240110"]
+
+
 def test_migrate_and_rotate(run, delivery):
     assert [row[2] for row in run(f"migrate-log --input {delivery}")] == [1, 2, 1, 1]
     assert [row[2] for row in run("rotate-log --as-of 2024-01-10 --plan")].count("drop") == 2
@@ -63,6 +94,9 @@ def test_migrate_and_rotate(run, delivery):
         ("repair-summary", 3),
         ("store-log --delivery history", 4),
         ("cut-over", 4),
+        ("restore-journal", 0),
+        (f"historical-report {RANGE}", 11),
+        (f"revalue {RANGE}", 6),
         ("stream-posting --inbox {}/requests", 16),
         ("stream-consolidation --inbox {}/user_operations", 2 + 6),
         ("stream-report --inbox {}/user_operations", 8),

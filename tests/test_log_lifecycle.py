@@ -7,7 +7,7 @@ import pytest
 
 from daybook.functions.days import calendar, partition_day
 from daybook.operators import audit_log
-from daybook.plans.log_lifecycle import DayLog, IncompleteCopyError
+from daybook.plans.log_lifecycle import DayLog, IncompleteCopyError, RetentionError
 from daybook.sources import schemas
 from tests import ledgers
 from tests.support import in_new_catalog, plan, rows, stopped_after
@@ -83,21 +83,41 @@ def test_rotation_removes_expired_days_and_touches_no_other(warehouse, small):
     assert data_files(warehouse) == kept
 
 
-def test_a_stopped_rotation_is_completed_when_the_log_is_opened(warehouse, small):
+def test_a_stopped_rotation_already_hides_the_days_and_a_repeat_removes_them(warehouse, small):
     DayLog(warehouse).append(small.log, "history")
     with stopped_after(1):
         DayLog(warehouse).rotate(AS_OF)
     assert DayLog(warehouse).read().count() == 2
+    assert len(DayLog(warehouse).rotate(AS_OF)) == len(data_files(warehouse)) == 2
 
 
-def test_a_log_the_catalog_does_not_manage_expires_for_good_but_keeps_its_files(warehouse, small):
+def test_a_rotation_that_cannot_free_the_data_fails_every_time(warehouse, small):
     DayLog(warehouse).append(small.log, "history")
     files = data_files(warehouse)
-    DayLog(in_new_catalog(warehouse)).rotate(AS_OF)
+    unmanaged = DayLog(in_new_catalog(warehouse))
+    for _ in range(2):
+        with pytest.raises(RetentionError) as failure:
+            unmanaged.rotate(AS_OF)
+        assert [folder[-10:] for folder in failure.value.folders] == ["2024-01-01", "2024-01-02"]
     assert DayLog(in_new_catalog(warehouse)).read().count() == 2
     assert data_files(warehouse) == files
 
 
+def test_the_stored_partitions_are_listed_and_an_expired_day_never_returns(warehouse, small):
+    def listed() -> dict[int, int]:
+        partitions = rows(DayLog(in_new_catalog(warehouse)).partitions())
+        return {int(name[-2:]): n_rows for name, n_rows, _ in partitions}
+
+    log = DayLog(warehouse)
+    log.migrate(small.log.where("dt < '2024-01-10'"))
+    assert listed() == {1: 1, 2: 2, 3: 1}
+    log.rotate(AS_OF)
+    assert listed() == {3: 1, 10: 0, 11: 0, 12: 0}
+    log.migrate(small.log)
+    assert listed() == dict.fromkeys(range(3, 13), 0) | {3: 1, 10: 1}
+    assert len(data_files(warehouse)) == 2
+
+
 def test_the_rotated_log_accepts_the_coming_days(spark, warehouse):
     log = DayLog(warehouse)
     log.rotate(AS_OF)

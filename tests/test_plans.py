@@ -6,7 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook import Ledger
-from daybook.operators import balances, posting, reconciliation, reports, summaries, turnover
+from daybook.functions.days import day_spans, within_spans
+from daybook.operators import (
+    audit_log,
+    balances,
+    posting,
+    reconciliation,
+    reports,
+    summaries,
+    turnover,
+)
+from daybook.plans.log_lifecycle import DayLog
 from daybook.sources.batches import laid_out_by_day
 from tests.support import plan, rows, settings
 
@@ -72,3 +82,17 @@ def test_a_busy_day_is_written_by_many_tasks(spark):
 
 def test_a_payload_is_parsed_once(ledger):
     assert plan(reconciliation.logged_postings(ledger.log)).count("from_json") == 1
+
+
+def test_payloads_are_shuffled_once_on_their_way_to_the_keyed_log(ledger):
+    new = audit_log.missing_keys(ledger.log, ledger.log.where("iduser = 1"), day_spans(ledger.log))
+    assert len(shuffled_columns(new)) == len(shuffled_columns(audit_log.dedup_log(ledger.log))) == 1
+
+
+def test_stored_keys_are_read_only_for_the_times_of_a_batch(warehouse, small):
+    log = DayLog(warehouse)
+    log.add_missing_keys(small.log)
+    stored = within_spans(log.read(), day_spans(small.log.where("idaction = 2")))
+    [pushed] = [line for line in plan(stored).splitlines() if line.startswith("PushedFilters")]
+    assert "GreaterThanOrEqual(dt," in pushed and "LessThanOrEqual(dt," in pushed
+    assert stored.count() == 2

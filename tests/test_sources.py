@@ -9,6 +9,7 @@ import pytest
 from daybook import Ledger, prepare
 from daybook.functions.days import calendar
 from daybook.sources import schemas
+from daybook.sources.batches import Batches
 from daybook.sources.replay import Feed, replay
 from daybook.sources.scratch import briefly_staged, scratch_folder, staged
 from tests.support import rows, settings
@@ -59,3 +60,22 @@ def test_a_replay_delivers_every_row_once_and_in_order(small, tmp_path):
     replay(job, Feed(schemas.OPERATIONS, small.operations, "dt"))
     assert len(batches) == 3 and all(batches)
     assert [row for batch in batches for row in batch] == rows(small.operations)
+
+
+@pytest.mark.parametrize("n_bytes", [0, 9])
+def test_progress_survives_a_write_that_was_cut_short(warehouse, n_bytes):
+    progress = warehouse.progress("job")
+    for step in range(1, 5):
+        progress.update({"step": step})
+    latest = Path(warehouse.location, "progress", "job", "even.json")
+    latest.write_bytes(latest.read_bytes()[:n_bytes])
+    assert progress.read()["step"] == 3
+    progress.update({"other": True})
+    assert progress.read() == {"step": 3, "other": True, "version": 4}
+
+
+def test_of_two_writers_at_once_the_earlier_is_refused(warehouse):
+    one, other = (Batches(warehouse, "job", {}) for _ in range(2))
+    with pytest.raises(RuntimeError, match="Another job"), one.begin(by="one"), other.begin(by="other"):
+        pass
+    assert one.notes() == {"by": "other"}

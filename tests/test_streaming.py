@@ -150,3 +150,33 @@ def test_it_does_not_matter_which_stream_runs_ahead(spark, tmp_path, warehouse,
     job.finish()
     job.finish()
     assert [row[0] for row in rows(job.alerts())] == [3, 5]
+
+
+def test_denials_raise_their_alert_however_late_and_nothing_is_rewritten(spark, tmp_path, warehouse):
+    inbox, job = Inbox(spark, schemas.LOG, tmp_path), DenialAlerts(warehouse)
+    inbox.add(*[("2024-01-01 15:00:00", 1, 2, payload("denied"))] * 3)
+    drain(job.writer(inbox.stream))
+    files = set(Path(warehouse.location).rglob("*.parquet"))
+    inbox.add(*[("2024-01-01 10:00:00", 2, 2, payload("denied", amount_oper=2))] * 3)
+    drain(job.writer(inbox.stream))
+    assert [row[2:] for row in rows(job.alerts())] == [(3, None), (3, None), (3, 6), (3, 6)]
+    assert files < set(Path(warehouse.location).rglob("*.parquet"))
+
+
+def test_any_log_row_moves_the_clock_and_late_operations_find_entries(spark, tmp_path, warehouse):
+    journal, log = (Inbox(spark, spec, tmp_path) for spec in (schemas.OPERATIONS, schemas.LOG))
+    job = UnloggedOperations(warehouse)
+    journal.add(deposit(1, "2024-01-01 10:00:05"), deposit(2, "2024-02-01"))
+    log.add(("2024-01-01 10:00:00", 1, 1, payload("executed", amount_oper=10, id_type_oper=1)))
+    drain(job.writer(journal.stream, log.stream))
+    waiting = Path(warehouse.location, "waiting_operations")
+    backlog = set(waiting.rglob("*.parquet"))
+
+    log.add(("2024-01-01 11:00:00", 1, 2, payload("denied")))
+    drain(job.writer(journal.stream, log.stream))
+    assert [row[0] for row in rows(job.alerts())] == [1]
+
+    journal.add(deposit(3, "2024-01-01 10:00:00"), deposit(4, "2024-01-01 09:00:00"))
+    drain(job.writer(journal.stream, log.stream))
+    assert [row[0] for row in rows(job.alerts())] == [1, 4]
+    assert backlog and set(waiting.rglob("*.parquet")) == backlog
