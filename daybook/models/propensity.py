@@ -4,10 +4,15 @@ Both models learn by stepping back one horizon from the cutoff. The features are
 known then, and the label is what happened between then and the cutoff. The same features, taken at
 the cutoff, are then scored. Rows from the cutoff on only supply the ``label`` shown beside the
 score, and current balances are never read.
+
+A history no longer than the horizon is halved instead, so the scores then describe a shorter
+stretch. From a single day nothing can be learned, and every score is one half. Both come with a
+warning.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -26,9 +31,6 @@ from daybook.sources.scratch import staged
 
 HORIZON_DAYS = 14
 
-# The score of every user while the history is too short to learn from.
-UNINFORMED_SCORE = 0.5
-
 
 @dataclass(frozen=True)
 class Question:
@@ -112,37 +114,47 @@ def learn_and_score(
     question: Question, days: DataFrame, users: DataFrame, cutoff: date, model_path: str
 ) -> DataFrame:
     """Fit a logistic regression, save it in the new folder ``model_path``, and score the users."""
-    snapshots = _snapshots(question, days, cutoff).join(users, "id_user", "left_semi")
-    snapshots = staged(snapshots, "features")
-    past = snapshots.where("stepped_back > 0").withColumn("label", F.col("label").cast("double"))
-    present = snapshots.where("stepped_back = 0")
-    if past.isEmpty():
-        scored = present.withColumn("score", F.lit(UNINFORMED_SCORE))
-    else:
-        stages = [
-            VectorAssembler(inputCols=list(question.features), outputCol="features"),
-            LogisticRegression(regParam=0.002, tol=1e-5),
-        ]
-        model = Pipeline(stages=stages).fit(past)
-        model.save(model_path)
-        scored = model.transform(present).withColumn("score", vector_to_array("probability")[1])
+
+    def snapshots_at(step_back: int) -> tuple[DataFrame, DataFrame]:
+        both = _snapshots(question, days, cutoff, step_back).join(users, "id_user", "left_semi")
+        both = staged(both, "features")
+        return both.where("stepped_back > 0"), both.where("stepped_back = 0")
+
+    past, present = snapshots_at(HORIZON_DAYS)
+    history_days = present.agg(F.max("history_days")).first()[0]
+    if history_days is None:
+        return present.select("id_user", *question.shown, "label", F.lit(0.0).alias("score"))
+    if history_days <= HORIZON_DAYS:
+        warnings.warn(f"Only {history_days} days of history to learn from.", stacklevel=2)
+        if history_days > 1:
+            past, _ = snapshots_at(history_days // 2)
+        else:
+            past = present.withColumn("label", F.explode(F.lit([False, True])))
+    stages = [
+        VectorAssembler(inputCols=list(question.features), outputCol="features"),
+        LogisticRegression(regParam=0.002, tol=1e-5),
+    ]
+    model = Pipeline(stages=stages).fit(past.withColumn("label", F.col("label").cast("double")))
+    model.save(model_path)
+    scored = model.transform(present).withColumn("score", vector_to_array("probability")[1])
     return scored.select("id_user", *question.shown, "label", "score")
 
 
-def _snapshots(question: Question, days: DataFrame, cutoff: date) -> DataFrame:
-    """Each user's features and label at the cutoff and one horizon before it."""
+def _snapshots(question: Question, days: DataFrame, cutoff: date, step_back: int) -> DataFrame:
+    """Each user's features and label at the cutoff and ``step_back`` days before it."""
+    horizon = F.when(F.col("stepped_back") > 0, step_back).otherwise(HORIZON_DAYS)
     aggregates = {"label": question.label, **question.shown, **question.features}
     return (
-        days.withColumn("stepped_back", F.explode(F.lit([0, HORIZON_DAYS])))
+        days.withColumn("stepped_back", F.explode(F.lit([0, step_back])))
         .withColumn("lead", F.datediff(F.lit(cutoff), DAY) - F.col("stepped_back"))
         .withColumn("age", F.expr("IF(lead > 0, lead, NULL)"))
-        .withColumn("ahead", F.col("lead").between(1 - HORIZON_DAYS, 0))
+        .withColumn("ahead", F.col("lead").between(1 - horizon, 0))
         .groupBy("id_user", "stepped_back")
         .agg(
-            F.count("age").alias("known_days"),
+            F.max("age").alias("history_days"),
             *(F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()),
         )
-        .where("known_days > 0")
+        .where("history_days > 0")
     )
 
 

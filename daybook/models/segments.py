@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -50,10 +52,11 @@ def learn_segments(traits: DataFrame, n_segments: int = 4, seed: int = 1) -> Pip
 def segment_users(ledger: Ledger, model_path: str, n_segments: int = 4) -> DataFrame:
     """Learn segments, save the scaling and centres in the new folder ``model_path``, and assign.
 
-    If no two users differ there is nothing to learn or save, and all are in segment 0.
+    If no two users differ there is nothing to learn or save: all are in segment 0, with a warning.
     """
     traits = staged(behaviour(ledger), "traits")
     if not any(traits.selectExpr(*(f"min({name}) < max({name})" for name in TRAITS)).first()):
+        warnings.warn("No two users differ, so no segments were saved.", stacklevel=2)
         return traits.withColumn("segment", F.lit(0))
     model = learn_segments(traits, n_segments)
     model.save(model_path)

@@ -153,3 +153,12 @@ def test_too_little_or_odd_history_still_gives_finite_numbers(spark, thin_folder
     result = query(spark, thin_folder)
     numbers = result.select([name for name, kind in result.dtypes if kind == "double"])
     assert np.isfinite(np.array(rows(numbers), dtype=float)).all()
+
+
+def test_a_short_history_is_halved_and_still_trains(spark, small, tmp_path):
+    steady = [(f"{day:02}", user, 1, 5) for day in range(1, 11) for user in (1, 2)]
+    journal = ledgers.journal(spark, *steady, ("01", 4, 1, 5), ("02", 5, 1, 5))
+    with pytest.warns(UserWarning, match="Only 10 days"):
+        scored = propensity.dormancy_risk(journal, small.users, date(2024, 1, 11), f"{tmp_path}/m")
+    assert [row[-1] > 0.5 for row in rows(scored)] == [False, False, True, True]
+    assert (tmp_path / "m" / "stages").is_dir()
