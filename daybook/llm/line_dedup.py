@@ -18,9 +18,14 @@ MIN_CHARS = 40
 MIN_DOCS = 5
 N_BATCHES = 4
 
+_RESULT = ("row.doc_id", "text", "n_lines", "n_dropped")
+
 
 def dedup_lines(
-    docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS, n_batches: int = N_BATCHES
+    docs: DataFrame,
+    min_chars: int = MIN_CHARS,
+    min_docs: int = MIN_DOCS,
+    n_batches: int = N_BATCHES,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, the ``text`` that is left, ``n_lines`` and ``n_dropped``.
 
@@ -32,13 +37,28 @@ def dedup_lines(
     an id count as one document. A row without an id counts for nothing and loses its common lines.
     An empty table gives no rows.
     """
-    cleaned = _cleaned(texts_of(docs), min_chars, min_docs, n_batches)
-    return cleaned.select("row.doc_id", "text", "n_lines", "n_dropped")
+    drops = _drops_within(texts_of(docs), min_chars, min_docs, n_batches)
+    return _cleaned(texts_of(docs), drops).select(*_RESULT)
+
+
+def dedup_delivery(
+    docs: DataFrame,
+    index: LineIndex,
+    name: str,
+    min_chars: int = MIN_CHARS,
+    min_docs: int = MIN_DOCS,
+) -> DataFrame:
+    """``dedup_lines`` for new documents of a corpus whose earlier deliveries are in ``index``.
+
+    The delivery joins the index once under its ``name``. Earlier documents are not revisited.
+    """
+    drops = _drops(texts_of(docs), index, [name], min_chars, min_docs)
+    return _cleaned(texts_of(docs), drops).select(*_RESULT)
 
 
 def drop_common_lines(docs: DataFrame) -> DataFrame:
     """All rows, with ``text`` as ``dedup_lines`` leaves it and ``n_chars``, if any, to match."""
-    cleaned = _cleaned(docs, MIN_CHARS, MIN_DOCS, N_BATCHES)
+    cleaned = _cleaned(docs, _drops_within(texts_of(docs), MIN_CHARS, MIN_DOCS, N_BATCHES))
     changed = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -47,9 +67,8 @@ def drop_common_lines(docs: DataFrame) -> DataFrame:
     return cleaned.select(row.alias("row")).select("row.*")
 
 
-def _cleaned(docs: DataFrame, min_chars: int, min_docs: int, n_batches: int) -> DataFrame:
+def _cleaned(docs: DataFrame, drops: DataFrame) -> DataFrame:
     """Each input ``row`` as a struct, beside its new text and its counts."""
-    drops = _drops(texts_of(docs), min_chars, min_docs, n_batches)
     rows = docs.select(F.struct("*").alias("row"), _row_key().alias("row_key"))
     joined = rows.join(broadcast_if_small(drops, F.size("dropped")), "row_key", "left")
     text = F.coalesce("row.text", F.lit(""))
@@ -67,9 +86,17 @@ def _cleaned(docs: DataFrame, min_chars: int, min_docs: int, n_batches: int) ->
     )
 
 
-def _drops(texts: DataFrame, min_chars: int, min_docs: int, n_batches: int) -> DataFrame:
-    """The ``row_key`` of each row that loses lines, with their numbers as ``dropped``."""
+def _drops_within(texts: DataFrame, min_chars: int, min_docs: int, n_batches: int) -> DataFrame:
+    """``_drops`` by an index of these texts alone."""
     spark = texts.sparkSession
+    with Scratch(spark, "line-index") as space, LineIndex(spark, space.folder) as index:
+        return _drops(texts, index, list(map(str, range(n_batches))), min_chars, min_docs)
+
+
+def _drops(
+    texts: DataFrame, index: LineIndex, batches: list[str], min_chars: int, min_docs: int
+) -> DataFrame:
+    """The ``row_key`` of each row that loses lines, with their numbers as ``dropped``."""
     hashed = (
         texts.select("text", _row_key().alias("row_key"))
         .select("row_key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
@@ -79,16 +106,18 @@ def _drops(texts: DataFrame, min_chars: int, min_docs: int, n_batches: int) -> D
             "row_key",
             "number",
             F.unhex(F.md5(ascii_lower(F.col("line")))).alias("line_hash"),
-            F.pmod(F.xxhash64("row_key.doc_id"), n_batches).alias("batch"),
+            F.pmod(F.xxhash64("row_key.doc_id"), len(batches)).alias("batch"),
         )
     )
-    with Scratch(spark, "lines") as space, LineIndex(spark) as index:
+    with Scratch(texts.sparkSession, "lines") as space:
         lines = space.keep(hashed, partition_by="batch")
-        for batch in range(n_batches):
-            index.add(lines.where(F.col("batch") == batch).select("line_hash", "row_key.doc_id"))
+        for number, name in enumerate(batches):
+            batch = lines.where(F.col("batch") == number)
+            index.add(batch.select("line_hash", "row_key.doc_id"), name)
         common = Lookup(index.common_lines(min_docs), ["line_hash"], lines).join(lines)
         lost = common.where(~F.col("row_key.doc_id").eqNullSafe(F.col("last_doc")))
-        return staged(lost.groupBy("row_key").agg(F.collect_set("number").alias("dropped")), "drops")
+        drops = lost.groupBy("row_key").agg(F.collect_set("number").alias("dropped"))
+        return staged(drops, "drops")
 
 
 def _row_key() -> Column:

@@ -6,74 +6,103 @@ become a run of level 0. When a level has ``fan_out`` runs they are compacted in
 next level, so the number of runs and the rewrites of a hash both grow with the logarithm of the
 number of batches.
 
-A hash is in exactly one run. Its sightings in later batches go to a much smaller tally of repeats.
+A hash is in exactly one run. Its sightings in later batches go to a much smaller tally of repeats
+that lies beside the run of those batches.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.session import shuffle_partitions
-from daybook.sources.scratch import Scratch, staged
+from daybook.sources.scratch import briefly_staged, staged
+from daybook.sources.storage import Progress, on_storage
 
 FAN_OUT = 3
 
 SIGHTINGS = "line_hash binary, n_docs long, last_doc long"
 
 
-@dataclass(frozen=True)
-class Run:
-    """A table of ``SIGHTINGS`` and the folder that holds it."""
+class Run(NamedTuple):
+    """A run's level, and the name of both its table and its folder."""
 
     level: int
-    table: str
-    space: Scratch
+    name: str
 
 
 class LineIndex:
-    """Counts the documents that hold each line. Use it in a ``with`` block, which frees the runs."""
+    """Counts the documents that hold each line, in a ``folder`` where later sessions find it again.
 
-    def __init__(self, spark: SparkSession, fan_out: int = FAN_OUT):
+    A batch or a compaction counts only once it is recorded, so a stopped job can be repeated. Use
+    the index in a ``with`` block, which takes its runs out of the catalog again. Runs that this
+    object wrote are deleted when compacted; those of earlier sessions just fall out of use.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, fan_out: int = FAN_OUT):
         if fan_out < 2:
             raise ValueError("fan_out must be at least 2.")
-        self.runs: list[Run] = []
+        storage, path = on_storage(spark, folder)
         self._spark = spark
+        self._folder = storage.makeQualified(path).toString()
         self._fan_out = fan_out
-        self._buckets = shuffle_partitions(spark)
-        self._repeats = Scratch(spark, "line-repeats")
+        self._progress = Progress(spark, f"{self._folder}/progress")
+        self._buckets = self._progress.read().get("buckets", shuffle_partitions(spark))
+        self._written: set[Run] = set()
 
     def __enter__(self) -> LineIndex:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._discard(self.runs)
-        self._repeats.remove()
-
-    def add(self, lines: DataFrame) -> None:
-        """Add a batch of ``line_hash`` and ``doc_id``. A document must come in one batch only."""
-        with Scratch(self._spark, "line-batch") as space:
-            batch = lines.groupBy("line_hash").agg(
-                F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("last_doc")
-            )
-            batch = space.keep(batch).repartition(self._buckets, "line_hash")
-            fresh = self._write(reduce(self._not_in, self.runs, batch), level=0)
-            if self.runs:
-                self._not_in(batch, fresh).write.mode("append").parquet(self._repeats.folder)
-        self.runs.append(fresh)
+        for run in self.runs:
+            self._spark.sql(f"DROP TABLE IF EXISTS {run.name}")
+
+    @property
+    def runs(self) -> list[Run]:
+        """The runs in use, oldest first."""
+        return [Run(*run) for run in self._progress.read().get("runs", [])]
+
+    def hashes(self, run: Run) -> DataFrame:
+        """The ``SIGHTINGS`` of a run's lines in the batch that first had them."""
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {run.name} ({SIGHTINGS}) USING parquet"
+            f" CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {self._buckets} BUCKETS"
+            " LOCATION {location}",
+            location=self._location(run, "hashes"),
+        )
+        return self._spark.table(run.name)
+
+    def add(self, lines: DataFrame, name: str) -> None:
+        """Add a batch of ``line_hash`` and ``doc_id``, unless one of that name was added before.
+
+        A document must come in one batch only.
+        """
+        names, runs = self._progress.read().get("batches", []), self.runs
+        if name in names:
+            return
+        sightings = lines.groupBy("line_hash").agg(
+            F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("last_doc")
+        )
+        with briefly_staged(sightings, "line-batch") as batch:
+            batch = batch.repartition(self._buckets, "line_hash")
+            run = self._write(reduce(self._not_in, runs, batch), level=0)
+            repeats = self._not_in(batch, run) if runs else batch.limit(0)
+            repeats.write.parquet(self._location(run, "repeats"))
+        self._progress.update(
+            {"buckets": self._buckets, "batches": [*names, name], "runs": [*runs, run]}
+        )
         self._compact()
 
     def common_lines(self, min_docs: int) -> DataFrame:
         """The ``SIGHTINGS``, over all batches, of the lines in at least ``min_docs`` documents."""
-        repeats = self._spark.read.schema(SIGHTINGS).parquet(self._repeats.folder)
-        later = repeats.groupBy("line_hash").agg(
-            F.sum("n_docs").alias("n_later"), F.max("last_doc").alias("last_later")
-        )
-        first = self._read(self.runs) if self.runs else repeats
+        if not self.runs:
+            return self._spark.createDataFrame([], SIGHTINGS)
+        later = self._repeats(self.runs).toDF("line_hash", "n_later", "last_later")
+        first = reduce(DataFrame.union, map(self.hashes, self.runs))
         totals = first.join(later, "line_hash", "left").select(
             "line_hash",
             (F.col("n_docs") + F.coalesce("n_later", F.lit(0))).alias("n_docs"),
@@ -82,26 +111,34 @@ class LineIndex:
         return staged(totals.where(F.col("n_docs") >= min_docs), "common-lines")
 
     def _compact(self) -> None:
-        newest = self.runs[-self._fan_out :]
-        if len(newest) == self._fan_out and newest[0].level == newest[-1].level:
-            merged = self._read(newest).repartition(self._buckets, "line_hash")
-            self.runs[-self._fan_out :] = [self._write(merged, newest[0].level + 1)]
-            self._discard(newest)
-            self._compact()
+        older, newest = self.runs[: -self._fan_out], self.runs[-self._fan_out :]
+        if len(newest) < self._fan_out or newest[0].level != newest[-1].level:
+            return
+        hashes = reduce(DataFrame.union, map(self.hashes, newest))
+        merged = self._write(hashes.repartition(self._buckets, "line_hash"), newest[0].level + 1)
+        self._repeats(newest).write.parquet(self._location(merged, "repeats"))
+        self._progress.update({"runs": [*older, merged]})
+        for run in newest:
+            self._spark.sql(f"DROP TABLE {run.name}")
+            if run in self._written:
+                storage, path = on_storage(self._spark, f"{self._folder}/{run.name}")
+                storage.delete(path, True)
+        self._compact()
 
     def _not_in(self, rows: DataFrame, run: Run) -> DataFrame:
-        return rows.join(self._read([run]).hint("merge"), "line_hash", "left_anti")
+        return rows.join(self.hashes(run).hint("merge"), "line_hash", "left_anti")
 
-    def _read(self, runs: list[Run]) -> DataFrame:
-        return reduce(DataFrame.union, (self._spark.table(run.table) for run in runs))
+    def _repeats(self, runs: list[Run]) -> DataFrame:
+        locations = (self._location(run, "repeats") for run in runs)
+        tallies = self._spark.read.schema(SIGHTINGS).parquet(*locations).groupBy("line_hash")
+        return tallies.agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
 
     def _write(self, rows: DataFrame, level: int) -> Run:
-        run = Run(level, f"line_run_{uuid4().hex}", Scratch(self._spark, "line-run"))
+        run = Run(level, f"line_run_{uuid4().hex}")
         writer = rows.write.bucketBy(self._buckets, "line_hash").sortBy("line_hash")
-        writer.saveAsTable(run.table, format="parquet", path=f"{run.space.folder}/rows")
+        writer.saveAsTable(run.name, format="parquet", path=self._location(run, "hashes"))
+        self._written.add(run)
         return run
 
-    def _discard(self, runs: list[Run]) -> None:
-        for run in runs:
-            self._spark.sql(f"DROP TABLE {run.table}")
-            run.space.remove()
+    def _location(self, run: Run, part: str) -> str:
+        return f"{self._folder}/{run.name}/{part}"

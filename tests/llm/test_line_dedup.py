@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.llm.line_dedup import dedup_lines, drop_common_lines
+from daybook.llm.line_dedup import dedup_delivery, dedup_lines, drop_common_lines
 from daybook.llm.line_index import LineIndex
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, lowered, with_clashing_columns
 from tests.support import in_order, plan, rows
@@ -59,20 +59,31 @@ def test_the_stage_changes_only_text_and_length(spark):
     assert [row[1:3] for row in rows(cleaned)] == [("own", 3)] * 4 + [row[1:] for row in tuples[4:]]
 
 
-def test_runs_are_levelled_sorted_disjoint_and_joined_in_place(spark):
-    with LineIndex(spark, fan_out=2) as index:
+def test_runs_are_levelled_sorted_disjoint_and_joined_in_place(spark, tmp_path):
+    with LineIndex(spark, str(tmp_path), fan_out=2) as index:
         levels = []
         for batch in range(5):
             hashes = F.unhex(F.md5(F.col("id").cast("string"))).alias("line_hash")
-            index.add(spark.range(10 * batch, 10 * batch + 30).select(hashes, F.lit(batch).cast("long").alias("doc_id")))
+            doc_id = F.lit(batch).cast("long").alias("doc_id")
+            index.add(spark.range(10 * batch, 10 * batch + 30).select(hashes, doc_id), str(batch))
             levels.append([run.level for run in index.runs])
         assert levels == [[0], [1], [1, 0], [2], [2, 0]]
 
-        old, new = (spark.table(run.table) for run in index.runs)
+        old, new = map(index.hashes, index.runs)
         files = [pq.read_table(file)["line_hash"].to_pylist() for file in old.union(new).inputFiles()]
         assert all(hashes == sorted(hashes) for hashes in files)
         assert sum(map(len, files)) == 70
         assert "Exchange" not in plan(new.join(old.hint("merge"), "line_hash", "left_anti"))
         common = rows(index.common_lines(3).select("n_docs", "last_doc"))
         assert common == [(3, last) for last in (2, 3, 4) for _ in range(10)]
-    assert not any(spark.catalog.tableExists(run.table) for run in index.runs)
+    assert not any(spark.catalog.tableExists(run.name) for run in index.runs)
+    assert len(list(tmp_path.glob("line_run_*"))) == 2
+
+
+def test_deliveries_meet_the_lines_of_earlier_sessions_and_count_once(spark, tmp_path):
+    dropped = []
+    for first_id in (10, 20, 20, 30):
+        docs = documents(spark, [(first_id, BANNER), (first_id + 1, BANNER)])
+        with LineIndex(spark, f"{tmp_path}/the corpus's index") as index:
+            dropped.append([row[3] for row in rows(dedup_delivery(docs, index, str(first_id)))])
+    assert dropped == [[0, 0], [0, 0], [0, 0], [1, 0]]
