@@ -11,9 +11,8 @@ from dataclasses import dataclass, field
 MAX_DEPTH = 100
 
 # Elements that hold running text, and those that arrange other elements. The rest are inline.
-PROSE = frozenset(
-    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
-)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS.union("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
 CONTAINERS = frozenset(
     "address article aside center details dialog div fieldset footer form header hgroup main menu"
     " nav section summary table tbody td tfoot th thead tr".split()
@@ -61,6 +60,10 @@ class Block:
     text: str
     n_linked: int
 
+    @property
+    def n_plain(self) -> int:
+        return len(self.text) - self.n_linked
+
 
 @dataclass
 class Element:

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
 
-from daybook.llm.html_tree import PROSE, Block, Element
+from daybook.llm.html_tree import HEADINGS, PROSE, Block, Element
 
 # Text is template when this share of the pages that fill its slot have it there.
 CONSTANT_SHARE = 0.8
@@ -22,7 +22,7 @@ CONSTANT_SHARE = 0.8
 # A page is a revision of an earlier one when it repeats this share of its text.
 REVISION_SHARE = 0.8
 
-# Among paragraphs that vary, one that recurs is template only on the evidence of this many pages.
+# In an article element or among paragraphs that vary, it takes this many pages to prove a template.
 MIN_PAGES_IN_PROSE = 4
 
 # The content lies in a child with this share of the varying text, or a smaller share and the headline.
@@ -48,6 +48,10 @@ class Slot:
     template: set[str] = field(default_factory=set)
     weight: float = 0.0
 
+    def own_blocks(self, page: int) -> list[Block]:
+        """The page's blocks here that are no template."""
+        return [block for block in self.blocks.get(page, ()) if block.text not in self.template]
+
 
 def main_blocks(pages: list[Element]) -> list[list[str]]:
     """The content blocks of each page, in page order, by the wrapper induced from all of them.
@@ -58,7 +62,7 @@ def main_blocks(pages: list[Element]) -> list[list[str]]:
     trees = [_folded([page], number) for number, page in enumerate(pages)]
     witnesses, by_opening = set(), {}
     for number, tree in enumerate(trees):
-        _unmark_frames(tree, _plain_chars(tree))
+        _unmark_frames(tree, tree)
         _learn(tree, {number})
         content = _content(tree, number)
         known = by_opening.setdefault(tuple(content[:1]), set())
@@ -100,7 +104,8 @@ def _matching(ours: Slot, theirs: Slot, tables: dict) -> int:
     for one in ours.children:
         above, row = table[-1], [0]
         for column, other in enumerate(theirs.children):
-            row.append(max(row[-1], above[column + 1], above[column] + _matching(one, other, tables)))
+            matched = above[column] + _matching(one, other, tables)
+            row.append(max(row[-1], above[column + 1], matched))
         table.append(row)
     tables[id(ours), id(theirs)] = table
     return 1 + table[-1][-1]
@@ -134,45 +139,48 @@ def _below(slot: Slot) -> Iterator[Slot]:
 
 def _plain_chars(slot: Slot) -> int:
     filled = (blocks for inner in _below(slot) for blocks in inner.blocks.values())
-    return sum(len(block.text) - block.n_linked for blocks in filled for block in blocks)
+    return sum(block.n_plain for blocks in filled for block in blocks)
 
 
-def _unmark_frames(slot: Slot, page_chars: int) -> None:
-    """An element around the headline and most of the page is no furniture, whatever its name."""
+def _unmark_frames(slot: Slot, page: Slot) -> None:
+    """An element around the article and most of the page's text is no furniture, whatever its name."""
+    half = _plain_chars(page) / 2
     for child in slot.children:
-        if 2 * _plain_chars(child) > page_chars:
-            tags = {inner.tag for inner in _below(child)}
-            if "main" in tags or "h1" in tags and child.tag != "header":
-                child.furniture = False
-            _unmark_frames(child, page_chars)
+        if _plain_chars(child) > half:
+            if child.furniture and child.tag != "header":
+                inside, overall = (Counter(one.tag for one in _below(top)) for top in (child, page))
+                all_articles = 0 < inside["article"] == overall["article"] and not overall["h1"]
+                child.furniture = not (inside["main"] or inside["h1"] or all_articles)
+            _unmark_frames(child, page)
 
 
-def _learn(slot: Slot, witnesses: set[int]) -> None:
+def _learn(slot: Slot, witnesses: set[int], min_pages: int = 2) -> None:
     """Find each slot's ``template`` texts and its ``weight``: the varying text below it, per page."""
     filled = [blocks for page, blocks in slot.blocks.items() if blocks and page in witnesses]
     every = [block for blocks in slot.blocks.values() for block in blocks]
-    slot.template = _constant_texts(filled)
+    if slot.tag == "article":
+        min_pages = MIN_PAGES_IN_PROSE
+    slot.template = _constant_texts(filled) if len(filled) >= min_pages else set()
     linked = sum(block.n_linked for block in every)
     if slot.tag not in ("h1", "p") and linked > MAX_LINKED_SHARE * sum(len(b.text) for b in every):
         slot.template = {block.text for block in every}
-    total = sum(len(block.text) - block.n_linked for block in every if block.text not in slot.template)
+    total = sum(block.n_plain for block in every if block.text not in slot.template)
     for child in slot.children:
-        _learn(child, witnesses)
+        _learn(child, witnesses, min_pages)
         total += 0 if child.furniture else child.weight * len(child.blocks)
     slot.weight = total / len(slot.blocks)
 
 
 def _constant_texts(filled: list[list[Block]]) -> set[str]:
-    if len(filled) < 2:
-        return set()
     seen = Counter(text for blocks in filled for text in {block.text for block in blocks})
     constant = {text for text, n in seen.items() if n >= CONSTANT_SHARE * len(filled)}
     all_constant = sum(all(block.text in constant for block in blocks) for blocks in filled)
     if all_constant >= CONSTANT_SHARE * len(filled):
         return constant
     # Revisions of one article share most of their paragraphs, and those are no template.
-    share = sum(len(text) * seen[text] for text in constant) / sum(len(t) * n for t, n in seen.items())
-    return constant if len(filled) >= MIN_PAGES_IN_PROSE and share < 0.5 else set()
+    chars = {text: len(text) * n for text, n in seen.items()}
+    is_minor = 2 * sum(chars[text] for text in constant) < sum(chars.values())
+    return constant if is_minor and len(filled) >= MIN_PAGES_IN_PROSE else set()
 
 
 def _content(wrapper: Slot, page: int) -> list[str]:
@@ -194,7 +202,7 @@ def _inner_slot(slot: Slot, page: int) -> Slot | None:
         return None
     present = [child for child in slot.children if page in child.blocks and not child.furniture]
     containers = [child for child in present if child.tag not in PROSE and child.weight]
-    own = sum(len(block.text) for block in slot.blocks[page] if block.text not in slot.template)
+    own = sum(len(block.text) for block in slot.own_blocks(page))
     total = own + sum(child.weight for child in present)
 
     def claim(child: Slot) -> tuple[int, float]:
@@ -218,9 +226,10 @@ def _varying(slot: Slot, page: int, in_article: bool) -> Iterator[Block]:
     if slot.furniture:
         # The header of an article holds its headline, next to bylines and buttons.
         if in_article and "header" in slot.label.lower():
-            for headline in (inner for inner in _below(slot) if inner.tag == "h1"):
-                yield from (b for b in headline.blocks.get(page, ()) if b.text not in headline.template)
+            for inner in _below(slot):
+                if inner.tag in HEADINGS:
+                    yield from inner.own_blocks(page)
     elif page in slot.blocks:
-        yield from (block for block in slot.blocks[page] if block.text not in slot.template)
+        yield from slot.own_blocks(page)
         for child in slot.children:
             yield from _varying(child, page, in_article)

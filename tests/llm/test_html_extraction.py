@@ -25,6 +25,7 @@ LAYOUTS = {
         "<div class=z>Tell your friends about this story</div></div><div class=w>{advert}</div></div>"
     ),
     "tables": "<table><tr><td>{menu}<td><h2>{title}</h2>{body}<td>{advert}</table><p>Since 1999",
+    "unclosed advert": "<div class=ad><article><h2 class=header>{title}</h2>{body}</article>",
     "one big form": "<form><div class='with-sidebar'><h1>{title}</h1>{body}</div>{menu}</form>",
 }
 
@@ -61,6 +62,11 @@ def test_constant_text_is_template_only_by_the_evidence_of_other_pages():
     assert extracted(page, other)[0] == article
 
 
+def test_two_articles_may_share_their_headline():
+    (page, article), (other, other_article) = site("semantic", 2)
+    assert extracted(page, other.replace(other_article[0], article[0]))[0] == article
+
+
 def test_copies_and_revisions_do_not_turn_an_article_into_template():
     [(page, article)] = site("semantic", 1)
     assert extracted(*[page] * 6) == [article] * 6
