@@ -39,11 +39,12 @@ _ASSIGNMENT = re.compile(
 MIN_ASSIGNED_CHARS = 8
 _FORMS = {"access": re.compile("AKIA[A-Z0-9]{12,}"), "hex": re.compile("[0-9a-f]{32,}")}
 
-_NAMES = r"pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|private)[_-]?key"
+_PASSWORD = "pass(?:word|wd|phrase|code)"
+_NAMES = rf"{_PASSWORD}|(?:\b|_)pass|pwd|secret|token|credentials?|(?:api|access|private)[_-]?key"
 _VALUE = r"""(?:"([^"\n]++)"|'([^'\n]++)'|([^\s"']++))"""
 _CONTEXT = re.compile(
-    rf"""(?:{_NAMES})(?:_key)?["']?(?:[ \t]*+(?:=>|:=|[:=])[ \t]*+| is:? ){_VALUE}"""
-    rf"""|(?:--password|\bbearer) ++{_VALUE}"""
+    rf"""(?:{_NAMES})(?:_key)?["']?[ \t]*+(?:=>|:=|[:=])[ \t]*+{_VALUE}"""
+    rf"""|(?:{_PASSWORD} is:?|--password|authorization: bearer) ++{_VALUE}"""
     r"""|://[^\s:/@]*+:([^\s/@]++)@""",
     re.IGNORECASE | re.ASCII,
 )
@@ -52,7 +53,7 @@ _CONTEXT = re.compile(
 _REFERENCE = re.compile(r"\$\{|\$[A-Z_]+$|\{\{|%\(|<.*>$|[A-Za-z_.]+[(\[]")
 
 # Matches every text that one of the patterns above can match.
-_SUSPECT = f"(?i:{_NAMES}|bearer )|://[^/@]*@|AKIA|[0-9a-f]{{32}}"
+_SUSPECT = f"(?i:{_NAMES}|bearer)|://[^/@]*@|AKIA|[0-9a-f]{{32}}"
 
 _SPAN = pa.struct(
     {

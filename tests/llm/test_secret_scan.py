@@ -77,6 +77,7 @@ def test_only_values_that_are_hard_to_guess_are_added(spark):
         "Authorization: Bearer h5GkP0vYt2Nw": ["h5GkP0vYt2Nw"],
         "the password is geheimzuhalten, and geheimzuhalten it stays": [],
         "pwd: changeme123 pwd=xxxxxxxxxxxxxxxx pwd=qwertyuiop pwd=${VAULT_ZQ7_KX9}": [],
+        "The compass: north-northwesterly. Its secret is unremarkable.": [],
         "k7#Vq2!xLm9 stands where no credential would": [],
     }
     found = sorted(find_secrets(documents(spark, enumerate(cases))).collect())
