@@ -45,6 +45,9 @@ MIN_SHARDS = 64
 BROADCAST_BYTES_SETTING = "spark.daybook.modelBytes"
 BROADCAST_BYTES = 256 << 20
 
+# A worker that holds the model has less room for the arrays of a chunk.
+SCORING_CHUNK_BYTES = 1 << 20
+
 # The hash that stands before the first word of a text and, as a token, after the last.
 _BOUNDARY = np.uint64(0x5555555555555555)
 
@@ -91,7 +94,8 @@ class LanguageModel:
         sums = (F.sum("n_tokens"), F.sum(F.length("words")), F.sum(F.length("filter")))
         n_tokens, word_bytes, filter_bytes = (total or 0 for total in shards.agg(*sums).first())
         totals = Totals(order, n_shards, n_tokens, word_bytes // 8)
-        return cls(shards, totals, filter_bytes + 2 * word_bytes)
+        count_bytes = totals.n_distinct * np.min_scalar_type(n_tokens).itemsize
+        return cls(shards, totals, filter_bytes + word_bytes + count_bytes)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities.
@@ -108,15 +112,20 @@ class LanguageModel:
 
     def _assembled(self) -> tuple[np.ndarray, ...]:
         """The words and bounds of the whole filter, and all sorted words with their counts."""
-        rows = {row.lane: row for row in self.shards.toLocalIterator(prefetchPartitions=True)}
-        filters = [rows[n].filter if n in rows else bytes(8) for n in range(self.totals.n_shards)]
-        in_order = [rows[lane] for lane in sorted(rows)]
-        return (
-            np.frombuffer(b"".join(filters), np.uint64),
-            bounds_of([len(words) // 8 for words in filters]),
-            np.frombuffer(b"".join(row.words for row in in_order), np.uint64),
-            np.frombuffer(b"".join(row.counts for row in in_order), np.int64),
-        )
+        # A shard without n-grams has no row, and is one empty word of the filter.
+        sizes = np.tile([1, 0], (self.totals.n_shards, 1))
+        for lane, *lengths in self.shards.select("lane", *map(F.length, ("filter", "words"))).collect():
+            sizes[lane] = np.array(lengths) // 8
+        bounds, word_bounds = map(bounds_of, sizes.T)
+        filter_words = np.zeros(bounds[-1], np.uint64)
+        words = np.zeros(word_bounds[-1], np.uint64)
+        counts = np.zeros(word_bounds[-1], np.min_scalar_type(self.totals.n_tokens))
+        for shard in self.shards.toLocalIterator():
+            in_filter, in_words = (slice(*ends[shard.lane :][:2]) for ends in (bounds, word_bounds))
+            filter_words[in_filter] = np.frombuffer(shard.filter, np.uint64)
+            words[in_words] = np.frombuffer(shard.words, np.uint64)
+            counts[in_words] = np.frombuffer(shard.counts, np.int64)
+        return filter_words, bounds, words, counts
 
     def _score_at_shards(self, texts: DataFrame) -> DataFrame:
         """Let blocks of texts ask the shards for their distinct keys, and score from the answers."""
@@ -221,7 +230,7 @@ def _scores(rows: pa.RecordBatch | pa.Table, probe: Probe, totals: Totals) -> di
 def _score_chunks(
     model: Broadcast, totals: Totals, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, SCORING_CHUNK_BYTES):
         yield pa.record_batch(_scores(chunk, partial(_probe, model.value), totals))
 
 

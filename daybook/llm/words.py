@@ -95,11 +95,13 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about ``CHUNK_BYTES`` in their ``text`` column."""
+def chunks(
+    batches: Iterable[pa.RecordBatch], n_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows with about ``n_bytes`` in their ``text`` column."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        cuts = run_bounds(np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES)
+        cuts = run_bounds(np.cumsum(sizes, dtype=np.int64) // n_bytes)
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
 

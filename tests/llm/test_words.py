@@ -7,9 +7,8 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from daybook.llm import words as splitting
 from daybook.llm.parcels import pack, unpack
-from daybook.llm.words import BY_PUNCTUATION, BY_SPACE, Words
+from daybook.llm.words import BY_PUNCTUATION, BY_SPACE, Words, chunks
 from tests.llm.corpora import lowered, plain_words, spaced_words
 
 TEXTS = st.lists(st.none() | st.text("aAbZ9 \t\n\r\x0b\x00\x1c_-.éÉ \U0001f600"), max_size=6)
@@ -34,12 +33,11 @@ def test_words_and_grams(folding, split, texts):
     assert len(set(grams)) == len(set(hashes)) == len(set(zip(grams, hashes)))
 
 
-def test_chunks_hold_whole_rows(monkeypatch):
-    monkeypatch.setattr(splitting, "CHUNK_BYTES", 10)
+def test_chunks_hold_whole_rows():
     texts = ["abc", None, "x" * 35, "", "defgh", "ijklm"]
-    chunks = list(splitting.chunks([pa.record_batch({"text": texts})]))
-    assert len(chunks) > 1
-    assert [text for chunk in chunks for text in chunk["text"].to_pylist()] == texts
+    cut = list(chunks([pa.record_batch({"text": texts})], 10))
+    assert len(cut) > 1
+    assert [text for chunk in cut for text in chunk["text"].to_pylist()] == texts
 
 
 def test_parcels_deliver_every_record_to_its_lane():
