@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to shared storage and read again."""
+    """Apply the stages to ``documents``. Each result is written out and read again."""
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         space = Scratch(spark, name)
