@@ -218,7 +218,7 @@ def _consolidate(run: Run) -> DataFrame:
     return summary.table.read()
 
 
-@_job("merge", _option("--from-books", "follow the stored journal, also with --input", action="store_true"))
+@_job("merge", _option("--from-books", "follow the stored journal", action="store_true"))
 def _merge(run: Run) -> DataFrame:
     """Merge newly stored journal rows into the running summary, and report from it."""
     summary = RunningSummary(run.warehouse)

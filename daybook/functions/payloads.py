@@ -54,7 +54,9 @@ def with_fields(log: DataFrame, *fields: str) -> DataFrame:
     """
     # Spark's parser ignores what follows an object. Inside an array, that is an error or a
     # second element.
-    framed = F.concat(F.lit('{"payloads":['), _without_quoted_numbers(fields), F.lit(f'],"{_END}":1}}'))
+    framed = F.concat(
+        F.lit('{"payloads":['), _without_quoted_numbers(fields), F.lit(f'],"{_END}":1}}')
+    )
     schema = ", ".join(f"{field}: {FIELD_TYPES[field]}" for field in fields)
     frame = F.from_json(framed, f"payloads array<struct<{schema}>>, {_END} int", _STRICT_JSON)
     # As a plain projection the parse would be copied into every filter on one of its fields.

@@ -37,8 +37,9 @@ def one_per_key(log: DataFrame) -> DataFrame:
 def missing_keys(log: DataFrame, stored: DataFrame, spans: Sequence[DaySpan]) -> DataFrame:
     """``one_per_key`` for the keys that ``stored`` lacks, arranged for a write by day.
 
-    ``spans`` are those of ``log``. One shuffle by day and part of the keys serves to deduplicate, to
-    compare and to lay out files. Only if some key is very frequent are the rows reduced before it.
+    ``spans`` are those of ``log``. One shuffle by day and part of the keys serves to deduplicate,
+    to compare and to lay out files. Only if some key is very frequent are the rows reduced before
+    it.
     """
     if _has_busy_key(log):
         log = one_per_key(log)

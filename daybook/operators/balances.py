@@ -98,7 +98,9 @@ def balance_aging(
     ]
     balance = F.expr(f"CAST(user_balance - coalesce(moved_since, 0) AS {TOTAL})")
     accounts = users.join(history, "id_user", "left").withColumn("user_balance", balance)
-    return accounts.where("user_balance > 0").selectExpr("id_user", "id_currency", "user_balance", *parts)
+    return accounts.where("user_balance > 0").selectExpr(
+        "id_user", "id_currency", "user_balance", *parts
+    )
 
 
 def average_daily_balance(

@@ -15,7 +15,7 @@ from daybook.functions.days import (
     next_midnight,
     seconds_between,
 )
-from daybook.functions.money import CREDIT, DEBIT, VALUE, total, total_or_zero
+from daybook.functions.money import VALUE, total, total_or_zero
 from daybook.functions.payloads import EXECUTED, entries_in_state
 from daybook.operators.audit_log import LOG_KEY, one_per_key
 from daybook.operators.reconciliation import POSTING, logged_postings
@@ -43,8 +43,8 @@ def late_operations(operations: DataFrame) -> DataFrame:
 def keyed_log_collisions(operations: DataFrame, log: DataFrame) -> DataFrame:
     """Per day, the postings that have an audit entry and would lose it to the log's key.
 
-    The key allows one entry per user, action and second, and a denied or failed call competes for it
-    too. Equal postings need an entry each.
+    The key allows one entry per user, action and second, and a denied or failed call competes for
+    it too. Equal postings need an entry each.
     """
 
     def counted(rows: DataFrame, source: str) -> DataFrame:

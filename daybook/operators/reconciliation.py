@@ -43,7 +43,7 @@ def journal_log_differences(operations: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def lost_operations(operations: DataFrame, log: DataFrame, last_id: int) -> DataFrame:
-    """Journal rows for the executed entries that outnumber the journal's, with ids after ``last_id``.
+    """Journal rows for the executed entries that the journal lacks, with ids after ``last_id``.
 
     Log rows that agree in all their values are one entry. Ids follow the order of the rows' values,
     so every run gives the same ones.
@@ -51,7 +51,8 @@ def lost_operations(operations: DataFrame, log: DataFrame, last_id: int) -> Data
     values = ["dt", "id_user", "id_type_oper", "direction", "amount_oper"]
     action = F.col("idaction")
     direction = F.when(action == CREDIT_ACTION, CREDIT).when(action == DEBIT_ACTION, DEBIT)
-    directed = log.select("dt", F.col("iduser").alias("id_user"), "params", direction.cast("tinyint").alias("direction"))
+    direction = direction.cast("tinyint").alias("direction")
+    directed = log.select("dt", F.col("iduser").alias("id_user"), direction, "params")
     fields = ("id_type_oper", "amount_oper", "balance_before", "balance_after")
     entries = entries_in_state(directed, EXECUTED, *fields).dropna(subset=values).distinct()
     both = entries.select(*values, F.lit(1).alias("n")).union(operations.select(*values, F.lit(-1)))

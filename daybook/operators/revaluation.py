@@ -1,7 +1,7 @@
 """Values at the rate of their own day, from the history of the rates.
 
-A day's rate is the one with the latest ``valid_from`` up to that day, and of several the one entered
-last. A missing, null or zero rate gives no value.
+A day's rate is the one with the latest ``valid_from`` up to that day, and of several the one
+entered last. A missing, null or zero rate gives no value.
 """
 
 from __future__ import annotations
@@ -54,11 +54,15 @@ def historical_rate_report(ledger: Ledger, start: datetime, end: datetime) -> Da
     daily = staged(daily.select(*CONVERSION_GROUP, DAY, "amount_aggregate"), "daily-totals")
     rates = daily_rates(ledger.rate_history, utc(start).date(), utc(end).date())
     known = daily.join(ledger.currencies, "id_currency", "left_semi")
-    then = regrouped(known.join(rates, ["id_currency", DAY], "left"), [*CONVERSION_GROUP, "base_rate"])
+    then = regrouped(
+        known.join(rates, ["id_currency", DAY], "left"), [*CONVERSION_GROUP, "base_rate"]
+    )
     then = then.withColumn("net", divided_by_rate("amount_aggregate"))
     now = converted(regrouped(daily, CONVERSION_GROUP), ledger)
     shared = ["id_country", "id_type_oper", "net"]
-    both = then.select(*shared, F.lit(True).alias("historical")).union(now.select(*shared, F.lit(False)))
+    both = then.select(
+        *shared, F.lit(True).alias("historical")
+    ).union(now.select(*shared, F.lit(False)))
 
     def figure(name: str, historical: bool) -> Column:
         return F.max(F.when(F.col("historical") == historical, F.col(name)))
@@ -68,7 +72,10 @@ def historical_rate_report(ledger: Ledger, start: datetime, end: datetime) -> Da
         .groupBy("name_country", "country_name", "id_type_oper", "oper_name")
         .agg(
             *(figure(name, True).alias(name) for name in _DIFFERENCES),
-            *((figure(name, True) - figure(name, False)).alias(gap) for name, gap in _DIFFERENCES.items()),
+            *(
+                (figure(name, True) - figure(name, False)).alias(difference)
+                for name, difference in _DIFFERENCES.items()
+            ),
         )
         .drop("name_country")
     )

@@ -62,15 +62,16 @@ def reversal_matches(operations: DataFrame) -> DataFrame:
     reversed_keys = staged(sized.where("amount_oper < 0").select(keys).distinct(), "reversed")
     relevant = staged(narrowed(sized, reversed_keys, keys), "reversible")
     is_original = F.col("amount_oper") > 0
+    step = F.when(is_original, 1).otherwise(-1)
     slices = Slices.sample(relevant, keys, JOURNAL_ORDER)
     counted = slices.running(
         relevant,
-        count=sum_so_far(F.when(is_original, 1).otherwise(-1)),
+        count=sum_so_far(step),
         any_original=max_so_far(is_original),
     )
-    floor = F.least("lowest", F.lit(0))
-    stacked = slices.running(counted, lowest=min_so_far(F.col("count") - F.signum("amount_oper").cast("long")))
-    height = F.col("count") - floor + F.when(is_original, 0).otherwise(1)
+    # Each reversal that found the stack empty has lowered the count's minimum by one.
+    stacked = slices.running(counted, floor=min_so_far(F.col("count") - step))
+    height = F.col("count") - F.col("floor") + F.when(is_original, 0).otherwise(1)
     linked = running(
         stacked.withColumn("height", height).drop(SLICE),
         keys=[*keys, "height"],

@@ -54,7 +54,9 @@ class Books:
         self._store = Store(warehouse)
         self._batches = self._store.batches
 
-    def open_with(self, journal: DataFrame | None = None, audit_log: DataFrame | None = None) -> None:
+    def open_with(
+        self, journal: DataFrame | None = None, audit_log: DataFrame | None = None
+    ) -> None:
         """Take over every row of an existing journal or audit log. Done only once."""
         if self._notes().get("opened"):
             return
@@ -95,7 +97,7 @@ class Books:
         return day and date.fromisoformat(day)
 
     def restore_journal(self) -> DataFrame:
-        """Add the operations that only the audit log has; gives the journal, marked ``restored``."""
+        """Add the operations that only the log has, and give the journal with ``restored``."""
         lost = lost_operations(self.journal(), self.audit_log(), self._last_operation())
         with self._store.change(id_offset=None) as batch:
             batch.write(**self._store.journalled(batch, lost, restored=True))
@@ -123,11 +125,11 @@ class Books:
         return last, later.where(F.col("stored_in").between(batch_no + 1, last))
 
     def audit_log(self) -> DataFrame:
-        """The audit log, with ``dt_date``. Posting ignores its key, so entries may share a second."""
+        """The audit log, with ``dt_date``. Postings' entries may share a second."""
         return self._store.audit_log()
 
     def _post_batch(self, requests: DataFrame, extent: Row, **notes: Any) -> None:
-        """Only the accounts named in ``requests`` are read, and only those that move are written."""
+        """Read only the accounts named in ``requests``, and write only those that move."""
 
         def named(accounts: DataFrame) -> DataFrame:
             accounts = accounts.where(F.col("id_user").between(extent.first_user, extent.last_user))
@@ -138,7 +140,9 @@ class Books:
         is_first = not self._store.has_accounts()
         accounts = self.balances() if is_first else self._accounts(named)
         types = self._batches.read(schemas.TYPES.name) if self._types is None else self._types
-        last_request = max(extent.last_request, self._notes().get("last_request", extent.last_request))
+        last_request = max(
+            extent.last_request, self._notes().get("last_request", extent.last_request)
+        )
         with self._store.change(records=self._records, last_request=last_request, **notes) as batch:
             batch.write(**{OUTCOMES: posting.post_requests(requests, accounts, types)})
             outcomes = batch.read(OUTCOMES)

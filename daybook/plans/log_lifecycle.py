@@ -38,7 +38,7 @@ class RetentionError(RuntimeError):
 
     def __init__(self, folders: list[str]):
         super().__init__(
-            f"The data of {len(folders)} expired partitions, such as {folders[0]}, was not removed, "
+            f"Expired data in {len(folders)} folders, such as {folders[0]}, was not removed, "
             "because the catalog does not manage the table. Use a lasting metastore, or remove "
             "the folders of the expired days and rotate again."
         )
@@ -64,7 +64,9 @@ class DayLog:
 
     def days(self) -> list[date]:
         """The days that have a partition, empty ones included. No row is read."""
-        stored = {(int(part[BATCH]), date.fromisoformat(part[DAY])) for part in self._table.partitions()}
+        stored = {
+            (int(part[BATCH]), date.fromisoformat(part[DAY])) for part in self._table.partitions()
+        }
         finished = self._batches.finished_among({number for number, _ in stored}) | {NO_BATCH}
         first = self._store.first_kept_day() or date.min
         return sorted({day for number, day in stored if number in finished and day >= first})
@@ -150,11 +152,15 @@ class DayLog:
         No row is read and the kept days are not rewritten. The expiry is recorded first, so a stop
         cannot undo it. Raises ``RetentionError`` if the catalog leaves expired data behind.
         """
-        first = max(audit_log.first_kept_day(as_of, keep_days), self._store.first_kept_day() or date.min)
+        first = max(
+            audit_log.first_kept_day(as_of, keep_days), self._store.first_kept_day() or date.min
+        )
         self._store.rotations.update({"first_kept_day": str(first)})
         self._store.refresh_log_view()
         self._add_partitions(days_from(as_of, as_of + timedelta(days=DAYS_AHEAD)))
-        expired = [part for part in self._table.partitions() if date.fromisoformat(part[DAY]) < first]
+        expired = [
+            part for part in self._table.partitions() if date.fromisoformat(part[DAY]) < first
+        ]
         self._table.drop_partitions(expired)
         if folders := self._table.folders_with_data(expired):
             self._table.recover_partitions()

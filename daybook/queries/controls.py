@@ -67,7 +67,8 @@ def rebuild_journal_from_log(spark: SparkSession, folder: str) -> DataFrame:
 REBUILD_JOURNAL_FROM_LOG_SQL = f"""
 WITH entries AS (
     SELECT DISTINCT dt, iduser, id_type_oper, idaction, amount_oper, balance_before, balance_after
-    FROM {_EXECUTED} AND idaction IN (1, 2) AND id_type_oper IS NOT NULL AND amount_oper IS NOT NULL),
+    FROM {_EXECUTED} AND idaction IN (1, 2)
+        AND id_type_oper IS NOT NULL AND amount_oper IS NOT NULL),
 lost(dt, id_user, id_type_oper, direction, amount_oper) AS (
     SELECT dt, iduser, id_type_oper, CAST(3 - 2 * idaction AS TINYINT), amount_oper FROM entries
     EXCEPT ALL SELECT dt, id_user, id_type_oper, direction, amount_oper FROM user_operations)
@@ -222,7 +223,8 @@ DUPLICATE_POSTINGS_SQL = """
 SELECT id_operation, lag(id_operation) OVER alike AS previous_operation, id_user, amount_oper,
        (epoch_us(dt) - lag(epoch_us(dt)) OVER alike) // 1000000 AS gap_seconds
 FROM user_operations
-WINDOW alike AS (PARTITION BY id_user, id_type_oper, amount_oper ORDER BY dt, id_operation)
+WINDOW alike AS (
+        PARTITION BY id_user, id_type_oper, amount_oper ORDER BY dt, id_operation)
 QUALIFY epoch_us(dt) - lag(epoch_us(dt)) OVER alike <= 60000000
 """
 

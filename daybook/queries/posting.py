@@ -176,7 +176,7 @@ FROM entries GROUP BY dt_date
 
 
 def run_shared_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """Control figures of one stored ledger after it is loaded, posted to, consolidated and rotated."""
+    """Control figures of one stored ledger after loading, posting, consolidation and rotation."""
 
     def figures(warehouse: Warehouse) -> DataFrame:
         stored = StoredLedger(warehouse)
@@ -205,7 +205,8 @@ stages(stage, step) AS (VALUES ('load', 0), ('post', 1), ('consolidate', 2), ('r
 posted AS (FROM outcomes WHERE exec_state = 'executed'),
 journal AS (
     SELECT step, dt, id_user, id_type_oper, amount_oper FROM stages, user_operations
-    UNION ALL SELECT step, dt, id_user, id_type_oper, amount_oper FROM stages, posted WHERE step >= 1),
+    UNION ALL SELECT step, dt, id_user, id_type_oper, amount_oper
+    FROM stages, posted WHERE step >= 1),
 logged AS (
     SELECT step, dt FROM stages, {sql.PARSED_LOG} WHERE exec_state = 'executed'
     UNION ALL SELECT step, dt FROM stages, posted WHERE step >= 1),

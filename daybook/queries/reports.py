@@ -44,7 +44,7 @@ WITH nets AS (
 
 
 def historical_rate_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The period report at the rate of each operation's day, and its gap to that at current rates."""
+    """The period report at each day's own rate, and its gap to that at current rates."""
     ledger = Ledger.from_folder(spark, folder)
     return revaluation.historical_rate_report(ledger, REPORT_START, REPORT_END)
 
@@ -55,7 +55,8 @@ rated AS (
     SELECT * REPLACE ({sql.rate_on(sql.day(), "reported")} AS base_rate), true AS historical
     FROM reported UNION ALL SELECT *, false FROM reported),
 nets AS (
-    SELECT historical, {_CONVERSION_GROUP}, {_NET} FROM rated GROUP BY historical, {_CONVERSION_GROUP}),
+    SELECT historical, {_CONVERSION_GROUP}, {_NET}
+    FROM rated GROUP BY historical, {_CONVERSION_GROUP}),
 report AS (
     SELECT historical, name_country, id_type_oper, grouping(name_country) AS is_overall,
            {sql.FIGURE_TOTALS}

@@ -3,7 +3,8 @@
 A job writes each table's share of a batch under the partition ``batch_no`` and then records the
 batch as finished, together with *notes* on how far the job has come. Readers only look at finished
 batches. The number of an unfinished one is never used again, so whatever it left behind cannot
-become visible later. None of this lists earlier batches, so an old stream pays no more than a new one.
+become visible later. None of this lists earlier batches, so an old stream pays no more than a new
+one.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ NO_BATCH = 0
 MERGE_AFTER_SETTING = "spark.daybook.mergeAfterBatches"
 MERGE_AFTER = 500
 
-# The finished batches are those in ``sealed``, and those after ``floor`` up to ``last`` that are not
-# ``aborted``. Only the latter are still to be merged.
+# The finished batches are those in ``sealed``, and those after ``floor`` up to ``last`` that are
+# not ``aborted``. Only the latter are still to be merged.
 _NO_BATCHES = {"begun": 0, "last": 0, "floor": 0, "sealed": [], "aborted": [], "notes": {}}
 
 
@@ -84,9 +85,11 @@ class Batch:
 
 
 class Batches:
-    """The batches of one job and the tables they are written to. One writer at a time is expected."""
+    """The batches of one job and the tables they are written to, for one writer at a time."""
 
-    def __init__(self, warehouse: Warehouse, job: str, layouts: Mapping[str, Layout], period: str = DAY):
+    def __init__(
+        self, warehouse: Warehouse, job: str, layouts: Mapping[str, Layout], period: str = DAY
+    ):
         self.warehouse = warehouse
         self.layouts = layouts
         self._period = period
@@ -136,7 +139,9 @@ class Batches:
         self._commit({"notes": self.notes() | notes})
 
     @contextmanager
-    def begin(self, seal: bool = False, replace_after: int | None = None, **notes: Any) -> Iterator[Batch]:
+    def begin(
+        self, seal: bool = False, replace_after: int | None = None, **notes: Any
+    ) -> Iterator[Batch]:
         """Open the next batch. It finishes when the block ends without an error.
 
         A batch that is ``seal``ed, and all before it, are never merged. With ``replace_after`` it
@@ -160,14 +165,19 @@ class Batches:
         if aborted or replaced:
             self._drop_unseen()
 
+    def n_small(self) -> int:
+        """The number of batches that are neither merged nor sealed."""
+        state = self._state()
+        return state["last"] - state["floor"]
+
     def merge_is_due(self) -> bool:
         """Whether enough small batches have piled up."""
-        state, settings = self._state(), self.warehouse.spark.conf
-        return state["last"] - state["floor"] >= int(settings.get(MERGE_AFTER_SETTING, str(MERGE_AFTER)))
+        limit = self.warehouse.spark.conf.get(MERGE_AFTER_SETTING, str(MERGE_AFTER))
+        return self.n_small() >= int(limit)
 
     @contextmanager
     def merging(self, *names: str) -> Iterator[Batch]:
-        """Replace the small batches by one with their rows of these tables, and what the block adds."""
+        """Replace the small batches by one with their rows of these tables, and any others."""
         floor = self._state()["floor"]
         with self.begin(replace_after=floor) as batch:
             for name in names:
@@ -197,6 +207,8 @@ class Batches:
 
     def _is_finished(self) -> str:
         state = self._state()
-        sealed, aborted = (", ".join(map(str, [-1, *state[name]])) for name in ("sealed", "aborted"))
+        sealed, aborted = (
+            ", ".join(map(str, [-1, *state[name]])) for name in ("sealed", "aborted")
+        )
         recent = f"{BATCH} > {state['floor']} AND {BATCH} <= {state['last']}"
         return f"{BATCH} IN ({sealed}) OR {recent} AND {BATCH} NOT IN ({aborted})"

@@ -106,7 +106,7 @@ class MergedTable:
         return notes.get(source)
 
     def merge(self, source: str, position: int, changes: DataFrame) -> None:
-        """Combine the changes up to ``position`` with the stored rows, unless that was done before."""
+        """Combine the changes up to ``position`` with the stored rows, once."""
         reached = self.reached(source)
         if reached is None or reached < position:
             with _held(changes, self._period) as touched, self._batches.begin() as batch:

@@ -29,9 +29,14 @@ _LAYOUTS = {
     AUDIT_LOG: Layout(f"{schemas.LOG.ddl}, {DAY} date", "dt", ("iduser", "dt")),
     OUTCOMES: Layout(schemas.OUTCOMES.ddl, order=("request_id",)),
     schemas.SUMMARY.name: Layout(schemas.SUMMARY.ddl, DAY),
-    **{spec.name: Layout(spec.ddl) for spec in (schemas.CURRENCIES, schemas.COUNTRIES, schemas.TYPES)},
+    schemas.CURRENCIES.name: Layout(schemas.CURRENCIES.ddl),
+    schemas.COUNTRIES.name: Layout(schemas.COUNTRIES.ddl),
+    schemas.TYPES.name: Layout(schemas.TYPES.ddl),
 }
 
+# More small batches than this are merged before a large one seals them.
+_MAX_SEALED_SMALL = 8
+
 
 class Store:
     """Reads the ledger's tables and changes them in batches.
@@ -47,14 +52,14 @@ class Store:
         self.rotations = warehouse.progress("rotation")
 
     @contextmanager
-    def change(self, **options: Any) -> Iterator[Batch]:
-        """Like ``Batches.begin``, followed by the upkeep that every writer owes."""
-        with self.batches.begin(**options) as batch:
+    def change(self, seal: bool = False, **options: Any) -> Iterator[Batch]:
+        """Like ``Batches.begin``, with the upkeep that every writer owes."""
+        if seal and self.batches.n_small() > _MAX_SEALED_SMALL:
+            self._merge()
+        with self.batches.begin(seal, **options) as batch:
             yield batch
         if self.batches.merge_is_due():
-            with self.batches.merging(JOURNAL, AUDIT_LOG, OUTCOMES) as merged:
-                if self.has_accounts():
-                    merged.write(**self.snapshot(merged, self.accounts()))
+            self._merge()
         self.refresh_log_view()
 
     def snapshot(self, batch: Batch, accounts: DataFrame) -> dict[str, DataFrame]:
@@ -62,22 +67,27 @@ class Store:
         batch.notes["snapshot"] = batch.number
         return {ACCOUNTS: accounts}
 
-    def journalled(self, batch: Batch, rows: DataFrame, restored: bool = False) -> dict[str, DataFrame]:
+    def journalled(
+        self, batch: Batch, rows: DataFrame, restored: bool = False
+    ) -> dict[str, DataFrame]:
         """The share with which ``batch`` adds rows to the journal."""
-        return {JOURNAL: rows.withColumns({"stored_in": F.lit(batch.number), "restored": F.lit(restored)})}
+        origin = {"stored_in": F.lit(batch.number), "restored": F.lit(restored)}
+        return {JOURNAL: rows.withColumns(origin)}
 
     def has_accounts(self) -> bool:
         """Whether a snapshot of the accounts has been stored."""
         return "snapshot" in self.batches.notes()
 
     def accounts(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The accounts as they are now. ``only`` filters by ``id_user`` before anything is shuffled."""
+        """The accounts as they are now. ``only`` filters by ``id_user`` ahead of the shuffle."""
         snapshot = self.batches.notes()["snapshot"]
         versions = only(self.batches.read_numbered(ACCOUNTS).where(F.col(BATCH) >= snapshot))
         if snapshot == self.batches.last_number():
             return versions.drop(BATCH)
         others = [name for name in schemas.USERS.columns if name != "id_user"]
-        return versions.groupBy("id_user").agg(*(F.max_by(name, BATCH).alias(name) for name in others))
+        return versions.groupBy("id_user").agg(
+            *(F.max_by(name, BATCH).alias(name) for name in others)
+        )
 
     def journal(self) -> DataFrame:
         """The journal, with ``dt_date``."""
@@ -98,6 +108,14 @@ class Store:
             view = self.warehouse.qualified(schemas.LOG.name)
             self.batches.define_view(view, AUDIT_LOG, self._unexpired())
 
+    def _merge(self) -> None:
+        with self.batches.merging(JOURNAL, AUDIT_LOG, OUTCOMES) as merged:
+            if self.has_accounts():
+                merged.write(**self.snapshot(merged, self.accounts()))
+        accounts = self.batches.table(ACCOUNTS)
+        outdated = (part for part in accounts.partitions() if int(part[BATCH]) < merged.number)
+        accounts.drop_partitions(outdated)
+
     def _unexpired(self) -> str:
         day = self.first_kept_day()
         return f"{DAY} >= DATE '{day}'" if day else "true"

@@ -110,7 +110,7 @@ class Table:
         return [{column: unquote(value) for column, value in level} for level in levels]
 
     def folders_with_data(self, partitions: Iterable[Partition]) -> list[str]:
-        """The folders of these partitions that hold any data, whether or not they are registered."""
+        """The folders of these partitions that hold any data, registered or not."""
         folders = []
         for partition in partitions:
             levels = (f"{column}={partition[column]}" for column in self.partition_by)

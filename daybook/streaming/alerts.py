@@ -79,16 +79,18 @@ class DenialAlerts:
         return (
             counts.join(alerts, [DAY, *_WINDOW], "left_semi")
             .groupBy(_WINDOW)
-            .agg(F.sum("n_denials").alias("n_denials"), total("amount_denied").alias("amount_denied"))
+            .agg(
+                F.sum("n_denials").alias("n_denials"), total("amount_denied").alias("amount_denied")
+            )
         )
 
 
 class UnloggedOperations:
     """Watches the journal and the audit log, and raises the operations that have no audit entry.
 
-    An operation is judged once some log row, of whatever kind, is more than ``grace`` later than it.
-    Until then it waits in a stored table. Operations may come in any order, but the log must be in
-    time order to within ``grace``. Unlike a watermarked join, this can ``finish`` the last rows.
+    An operation is judged once some log row, of whatever kind, is more than ``grace`` later than
+    it. Until then it waits in a stored table. Operations may come in any order, but the log must be
+    in time order to within ``grace``. Unlike a watermarked join, this can ``finish`` the last rows.
     """
 
     def __init__(self, warehouse: Warehouse, grace: timedelta = timedelta(0)):
@@ -104,8 +106,11 @@ class UnloggedOperations:
 
     def writer(self, operations: DataFrame, log: DataFrame) -> DataStreamWriter:
         """The job, for a stream of journal rows and a stream of audit rows."""
-        both = operations.select("id_operation", *POSTING).unionByName(log, allowMissingColumns=True)
-        writer = both.writeStream.foreachBatch(self.add_batch)
+        # Audit rows have no operation id. Each gives its time, and an executed one its posting too.
+        rows = operations.select("id_operation", *POSTING)
+        for from_log in (log.select("dt"), logged_postings(log)):
+            rows = rows.unionByName(from_log, allowMissingColumns=True)
+        writer = rows.writeStream.foreachBatch(self.add_batch)
         return writer.option("checkpointLocation", self._checkpoint)
 
     def add_batch(self, arrived: DataFrame, batch_id: int) -> None:
@@ -113,14 +118,14 @@ class UnloggedOperations:
         notes = self._batches.notes()
         if notes.get("stream_batch", -1) >= batch_id:
             return
-        log = arrived.where(F.isnull("id_operation")).select("dt", "iduser", "params")
-        operations = arrived.where(F.isnotnull("id_operation")).select("id_operation", *POSTING)
-        horizons = [span.last - self._grace for span in day_spans(log)]
-        horizons += [utc(notes["judged_before"])] if "judged_before" in notes else []
-        horizon = max(horizons, default=None)
-        with self._batches.begin(stream_batch=batch_id) as batch:
+        log = arrived.where(F.isnull("id_operation"))
+        operations = arrived.where(F.isnotnull("id_operation"))
+        with cached(arrived), self._batches.begin(stream_batch=batch_id) as batch:
+            horizons = [span.last - self._grace for span in day_spans(log)]
+            horizons += [utc(notes["judged_before"])] if "judged_before" in notes else []
+            horizon = max(horizons, default=None)
             batch.write(
-                logged_postings=logged_postings(log),
+                logged_postings=log.where(F.isnotnull("id_user")),
                 waiting_operations=during(operations, horizon, None),
             )
             if horizon:

@@ -121,7 +121,7 @@ def frame(spark, spec: TableSpec, tuples) -> DataFrame:
 
 
 def journal(spark, *postings: tuple) -> DataFrame:
-    """Operations numbered from 1, each given as its time in January 2024, user, direction and amount.
+    """Operations numbered from 1, each as a time in January 2024, user, direction and amount.
 
     Credits have type 1 and debits type 2.
     """

@@ -9,7 +9,9 @@ from tests.support import rows
 
 
 def test_a_user_is_active_for_exactly_seven_days(spark):
-    journal = ledgers.journal(spark, ("01", 1, 1, 5), ("01", 1, 1, 5), ("02", 2, 1, 5), ("08", 2, 1, 5))
+    journal = ledgers.journal(
+        spark, ("01", 1, 1, 5), ("01", 1, 1, 5), ("02", 2, 1, 5), ("08", 2, 1, 5)
+    )
     assert [row[1:] for row in rows(activity.active_users(journal))] == [
         (1, 1, 1, 1),
         (1, 2, 2, 1),
@@ -19,7 +21,9 @@ def test_a_user_is_active_for_exactly_seven_days(spark):
 
 
 def test_cohorts_start_whole_and_list_their_empty_weeks(spark):
-    journal = ledgers.journal(spark, ("01", 1, 1, 5), ("07", 2, 1, 5), ("08", 3, 1, 5), ("15", 1, 1, 5))
+    journal = ledgers.journal(
+        spark, ("01", 1, 1, 5), ("07", 2, 1, 5), ("08", 3, 1, 5), ("15", 1, 1, 5)
+    )
     assert [(week.day, *rest) for week, *rest in rows(activity.cohort_retention(journal))] == [
         (1, 0, 2, 2, 1.0),
         (1, 1, 2, 0, 0.0),
@@ -45,14 +49,22 @@ def test_a_session_survives_midnight_and_exactly_thirty_minutes(spark):
 def test_the_shares_of_a_day_and_action_add_up(spark):
     refused = payload("denied", error='"not enough funds"')
     entries = [(1, refused), (1, refused), (2, refused), (1, payload("executed")), (1, "{}")]
-    rates = activity.outcome_rates(ledgers.log(spark, *(("01", user, 2, text) for user, text in entries)))
-    assert [row[2:] for row in rows(rates)] == [("executed", 1, 1, 0.25), ("not enough funds", 3, 2, 0.75)]
+    rates = activity.outcome_rates(
+        ledgers.log(spark, *(("01", user, 2, text) for user, text in entries))
+    )
+    assert [row[2:] for row in rows(rates)] == [
+        ("executed", 1, 1, 0.25), ("not enough funds", 3, 2, 0.75)
+    ]
 
 
 def test_a_retry_must_follow_within_a_day(spark):
     denial = payload("denied", amount_oper=9, id_type_oper=2)
-    log = ledgers.log(spark, *((time, 1, 2, denial) for time in ("01 09:59", "01 10:00", "02 10:00")))
-    journal = ledgers.journal(spark, ("01 10:00", 1, 1, 1), ("01 11:00", 1, 1, 8), ("02 10:00", 1, -1, 9))
+    log = ledgers.log(
+        spark, *((time, 1, 2, denial) for time in ("01 09:59", "01 10:00", "02 10:00"))
+    )
+    journal = ledgers.journal(
+        spark, ("01 10:00", 1, 1, 1), ("01 11:00", 1, 1, 8), ("02 10:00", 1, -1, 9)
+    )
     found = [row[4:] for row in rows(activity.denial_recovery(log, journal))]
     assert found == [(None, None, None), (3, 86_400, 1), (None, None, None)]
 

@@ -115,7 +115,9 @@ def test_small_batches_are_merged_and_followers_count_them_once(spark, warehouse
             books.post(small.requests.where("request_id <= 2"))
         assert state(books) == AFTER_TWO_REQUESTS
         books.post(small.requests)
-    files = [path.relative_to(warehouse.location) for path in Path(warehouse.location).rglob("*.parquet")]
+    files = [
+        path.relative_to(warehouse.location) for path in Path(warehouse.location).rglob("*.parquet")
+    ]
     assert len({path.parts[1] for path in files}) == 1
     assert state(Books(in_new_catalog(warehouse))) == AFTER_ALL_REQUESTS
     summary.follow(books)

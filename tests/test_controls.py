@@ -18,7 +18,9 @@ def debit(state: str, amount, **balances) -> str:
 def test_an_operation_is_late_from_three_in_the_morning(spark):
     times = ("02 02:59:59", "01 23:00:00", "02 03:00:00", "01 22:00:00")
     journal = ledgers.journal(spark, *((time, 1, 1, 7) for time in times))
-    assert [row[1:] for row in rows(controls.late_operations(journal))] == [(2, 1, 7, 5 * 3600), (2, 0, 0, 0)]
+    assert [
+        row[1:] for row in rows(controls.late_operations(journal))
+    ] == [(2, 1, 7, 5 * 3600), (2, 0, 0, 0)]
 
 
 def test_a_denial_in_the_same_second_crowds_out_an_executed_entry(spark):
@@ -57,13 +59,17 @@ def test_journal_and_log_are_compared_by_count(spark):
 
 def test_a_chain_holds_if_any_entry_of_a_second_continues_it(spark):
     steps = [("01", 9, 8), ("02", 7, 6), ("02", 8, 7), ("03", 5, 4), ("03", 5, 4)]
-    entries = [(day, 1, 2, debit("executed", 1, balance_before=a, balance_after=b)) for day, a, b in steps]
+    entries = [
+        (day, 1, 2, debit("executed", 1, balance_before=a, balance_after=b)) for day, a, b in steps
+    ]
     breaks = chains.balance_chain_breaks(ledgers.log(spark, *entries[::-1]))
     assert rows(breaks) == [(1, january("03"), january("02"), 2)]
 
 
 def test_the_stored_summary_is_audited_and_repaired(spark, small):
-    stored = [(1, 1, "2024-01-01", 1, "5"), (2, 1, "2024-01-02", 1, "4"), (3, 9, "2024-01-02", 1, "1")]
+    stored = [
+        (1, 1, "2024-01-01", 1, "5"), (2, 1, "2024-01-02", 1, "4"), (3, 9, "2024-01-02", 1, "1")
+    ]
     stored += [(5, 1, "2024-01-03", 1, "2"), (4, 1, "2024-01-03", 1, "3")]
     summary = ledgers.frame(spark, schemas.SUMMARY, stored)
     journal = ledgers.journal(spark, *((day, 1, 1, 5) for day in ("01", "02", "03", "04")))
@@ -104,7 +110,9 @@ def test_lost_operations_are_restored_once_with_the_same_ids(spark, warehouse, s
         ("01", 1, 3, debit("executed", 3)),
         ("01", 1, 2, debit("denied", 3)),
     ]
-    Books(warehouse).open_with(ledgers.journal(spark, ("02", 1, -1, 5)), ledgers.log(spark, *entries))
+    Books(warehouse).open_with(
+        ledgers.journal(spark, ("02", 1, -1, 5)), ledgers.log(spark, *entries)
+    )
     with stopped_after(n_changes):
         Books(warehouse).restore_journal()
     books = Books(in_new_catalog(warehouse), small.users, small.types)

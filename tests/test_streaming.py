@@ -152,7 +152,9 @@ def test_it_does_not_matter_which_stream_runs_ahead(spark, tmp_path, warehouse,
     assert [row[0] for row in rows(job.alerts())] == [3, 5]
 
 
-def test_denials_raise_their_alert_however_late_and_nothing_is_rewritten(spark, tmp_path, warehouse):
+def test_denials_raise_their_alert_however_late_and_nothing_is_rewritten(
+    spark, tmp_path, warehouse
+):
     inbox, job = Inbox(spark, schemas.LOG, tmp_path), DenialAlerts(warehouse)
     inbox.add(*[("2024-01-01 15:00:00", 1, 2, payload("denied"))] * 3)
     drain(job.writer(inbox.stream))

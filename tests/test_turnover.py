@@ -13,7 +13,9 @@ THIRD = Decimal("33.333333")
 
 
 def test_equal_turnover_ranks_the_smaller_id_first(spark, small):
-    journal = ledgers.journal(spark, ("01", 6, 1, 9), ("01", 3, 1, 4), ("02", 3, -1, 5), ("01", 1, 1, 8))
+    journal = ledgers.journal(
+        spark, ("01", 6, 1, 9), ("01", 3, 1, 4), ("02", 3, -1, 5), ("01", 1, 1, 8)
+    )
     top = turnover.top_users_by_country(small.replacing(user_operations=journal), top=2)
     assert [row[2:] for row in rows(top)] == [(1, 3, 9, 2), (2, 6, 9, 1)]
 
@@ -21,7 +23,9 @@ def test_equal_turnover_ranks_the_smaller_id_first(spark, small):
 def test_the_trend_lists_quiet_days_and_looks_back_a_week(spark, small):
     journal = ledgers.journal(spark, ("01", 1, 1, 4), ("08", 1, -1, 6))
     trend = turnover.turnover_trend(small.replacing(user_operations=journal))
-    assert [row[2:] for row in rows(trend)] == [(4, 4, 4, None), *[(0, 4, 4, None)] * 6, (6, 6, 10, 1.5)]
+    assert [row[2:] for row in rows(trend)] == [
+        (4, 4, 4, None), *[(0, 4, 4, None)] * 6, (6, 6, 10, 1.5)
+    ]
 
 
 def test_only_inflow_that_reports_show_can_be_mislabelled(small):
@@ -52,15 +56,23 @@ def test_the_cumulative_share_of_commission_ends_at_one(small):
 
 def test_single_operations_and_months_are_valued(small):
     values = rows(reports.value_operations(small).where("id_operation BETWEEN 7 AND 10"))
-    assert values == [(7, THIRD + Decimal("0.5"), Decimal("0.5"), THIRD), (8, None, None, None), (10, None, None, 10)]
+    assert values == [
+        (7, THIRD + Decimal("0.5"), Decimal("0.5"), THIRD),
+        (8, None, None, None),
+        (10, None, None, 10),
+    ]
     months = rows(reports.monthly_user_reports(small).where("id_user = 2"))
-    assert [row[2:] for row in months] == [(1, "Top-up", 1, 2030, 30, 2000), (2, "Cash-out", 2, 1530, 30, 1500)]
+    assert [row[2:] for row in months] == [
+        (1, "Top-up", 1, 2030, 30, 2000), (2, "Cash-out", 2, 1530, 30, 1500)
+    ]
 
 
 def test_equal_calls_are_each_answered_and_bad_ones_not_at_all(spark, small):
     bounds = "2024-01-01 23:59:59", "2024-01-02 00:00:00"
     calls = [(1, 2, *bounds), (2, 2, *bounds), (3, 2, *bounds[::-1]), (4, None, *bounds)]
-    answers = batch_reports.user_report_batch(small, ledgers.frame(spark, schemas.USER_REPORT_CALLS, calls))
+    answers = batch_reports.user_report_batch(
+        small, ledgers.frame(spark, schemas.USER_REPORT_CALLS, calls)
+    )
     answer = [(1, "Top-up", 2030, 30, 2000), (2, "Cash-out", 1020, 20, 1000)]
     assert rows(answers) == [(call, *line) for call in (1, 2) for line in answer]
 
@@ -68,7 +80,9 @@ def test_equal_calls_are_each_answered_and_bad_ones_not_at_all(spark, small):
 def test_equal_periods_get_equal_figures(spark, small):
     instant = "2024-01-02 09:00:00"
     periods = [(1, instant, instant), (2, instant, instant), (3, None, instant)]
-    found = batch_reports.period_report_batch(small, ledgers.frame(spark, schemas.REPORT_PERIODS, periods))
+    found = batch_reports.period_report_batch(
+        small, ledgers.frame(spark, schemas.REPORT_PERIODS, periods)
+    )
     labels = [("Norland", "TOTAL"), ("Norland", "Withdrawal"), ("TOTAL", "TOTAL")]
     assert rows(found) == [(period, *label, 51, 1, 50) for period in (1, 2) for label in labels]
 
