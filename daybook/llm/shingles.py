@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from daybook.llm.parcels import lanes_of, pack, parcel_schema, unpack
@@ -31,7 +31,6 @@ FRAGMENTS_PER_BAND = 2
 
 # Shingles that a task handles at a time.
 LANE_SHINGLES = 1_000_000
-LANES_PER_PARTITION = 4
 
 # A shingle is crowded when this many different documents of one chunk hold it. Beyond the bound,
 # the least crowded are counted like any other shingle.
@@ -55,18 +54,20 @@ def segments(
     """
     spark = texts.sparkSession
     total = sizes.agg(F.sum("size")).first()[0] or 0
-    n_lanes = max(total // LANE_SHINGLES, LANES_PER_PARTITION * shuffle_partitions(spark))
+    n_lanes = max(total // LANE_SHINGLES, shuffle_partitions(spark))
     known = spark.sparkContext.broadcast(_crowded_keys(crowded))
     postings = parcel_schema("keys", "docs")
-    shared = (
-        texts.mapInArrow(partial(_postings, width=width, n_lanes=n_lanes, known=known), postings)
-        .groupBy("lane")
-        .applyInArrow(lambda parcels: _shared(parcels, n_lanes), postings)
-    )
+
+    def by_lane(parcels: DataFrame) -> GroupedData:
+        numbered = parcels.withColumn("lane", F.col("lane").cast("int"))
+        return numbered.repartitionById(n_lanes, "lane").groupBy("lane")
+
+    sent = texts.mapInArrow(partial(_postings, width=width, n_lanes=n_lanes, known=known), postings)
+    shared = by_lane(sent).applyInArrow(lambda parcels: _shared(parcels, n_lanes), postings)
     sized = sizes.mapInArrow(partial(_sizes, n_lanes=n_lanes), parcel_schema("docs", "sizes"))
     return (
-        shared.groupBy("lane")
-        .cogroup(sized.groupBy("lane"))
+        by_lane(shared)
+        .cogroup(by_lane(sized))
         .applyInArrow(
             lambda parcels, docs: _segments(parcels, docs, min_percent),
             "doc_id long, size long, fragment long, ahead long, keys array<long>",
