@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm import shingles
@@ -27,6 +27,7 @@ from daybook.llm.frames import (
     without_ids,
 )
 from daybook.operators.joins import Lookup, narrowed
+from daybook.operators.slices import SLICE, Slices
 from daybook.sources.scratch import Scratch, staged
 
 SHINGLE_WORDS = 5
@@ -35,6 +36,8 @@ MIN_PERCENT = 75
 # The first round has one pivot per key, and each later one up to this many times more.
 PIVOT_GROWTH = 32
 
+_HOLDER = ("doc_id", "size", "reach", "component")
+
 
 def near_duplicate_groups(
     docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
@@ -49,11 +52,26 @@ def near_duplicate_groups(
     document with the greatest of their texts. A row without an id links with nothing and has a null
     component. An empty table gives no rows. Shingles are compared by 57-bit hashes.
     """
-    if width < 1 or not 0 < min_percent <= 100:
-        raise ValueError("width must be positive and min_percent from 1 to 100.")
     return _groups(one_row_per_id(texts_of(docs)), width, min_percent)
 
 
+def similar_pairs(
+    docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
+) -> DataFrame:
+    """Every link of ``near_duplicate_groups``, as ids ``a`` below ``b`` and their ``similarity``.
+
+    Documents with the very same set are linked only to the smallest id among them, which stands for
+    all in the other links. The result is still quadratic in the size of a family of near copies.
+    """
+    with freeing_shuffles(docs.sparkSession), Scratch(docs.sparkSession, "pairs") as space:
+        members, segments = _fragmented(one_row_per_id(texts_of(docs)), width, min_percent, space)
+        holders = space.keep(_prefix_holders(segments, min_percent))
+        pairs = space.keep(_candidates(holders, holders.select("key", _as_pivot())))
+        links = _verdicts(pairs, segments, min_percent).where("linked").drop("linked")
+        copies = members.where("doc_id != component_id")
+        return staged(links.union(copies.select("component_id", "doc_id", F.lit(1.0))), "pairs")
+
+
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row for each group: that of its smallest id. Rows without an id all stay."""
     docs = one_row_per_id(docs)
@@ -62,23 +80,31 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _groups(texts: DataFrame, width: int, min_percent: int) -> DataFrame:
-    spark = texts.sparkSession
-    with freeing_shuffles(spark), Scratch(spark, "near-duplicates") as space:
-        profiles = space.keep(shingles.profiles(texts, width))
-        members = space.keep(_with_representatives(profiles, space))
-        stands_for_itself = F.expr("size > 0 AND (doc_id = component_id) IS TRUE")
-        segments = shingles.segments(
-            without_ids(texts, members.where(~stands_for_itself)),
-            members.where(stands_for_itself),
-            profiles.select(F.inline("crowded")),
-            width,
-            min_percent,
-        )
-        components = _components(space.keep(segments), min_percent, space)
-        groups = relabelled(members, "component_id", components)
+    with freeing_shuffles(texts.sparkSession), Scratch(texts.sparkSession, "groups") as space:
+        members, segments = _fragmented(texts, width, min_percent, space)
+        groups = relabelled(members, "component_id", _components(segments, min_percent, space))
         return staged(groups.withColumnRenamed("size", "n_shingles"), "groups")
 
 
+def _fragmented(
+    texts: DataFrame, width: int, min_percent: int, space: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The documents with their representatives, and the segments of those."""
+    if width < 1 or not 0 < min_percent <= 100:
+        raise ValueError("width must be positive and min_percent from 1 to 100.")
+    profiles = space.keep(shingles.profiles(texts, width))
+    members = space.keep(_with_representatives(profiles, space))
+    stands_for_itself = F.expr("size > 0 AND (doc_id = component_id) IS TRUE")
+    segments = shingles.segments(
+        without_ids(texts, members.where(~stands_for_itself)),
+        members.where(stands_for_itself),
+        profiles.select(F.inline("crowded")),
+        width,
+        min_percent,
+    )
+    return members, space.keep(segments)
+
+
 def _with_representatives(profiles: DataFrame, space: Scratch) -> DataFrame:
     """Each document with the smallest id among those that have the very same set."""
     linkable = F.expr("size > 0 AND doc_id IS NOT NULL")
@@ -90,14 +116,15 @@ def _with_representatives(profiles: DataFrame, space: Scratch) -> DataFrame:
 
 
 def _components(segments: DataFrame, min_percent: int, space: Scratch) -> DataFrame:
-    holders = _prefix_holders(segments, min_percent).withColumn("component", F.col("doc_id"))
+    holders = _prefix_holders(segments, min_percent)
     compared = None
     components = holders.select(F.col("doc_id").alias("node"), "component").limit(0)
     for number in count():
         open_keys = space.keep(_open_keys(holders))
         if open_keys.isEmpty():
             return components
-        holders = space.keep(Lookup(open_keys, ["key"], holders).join(holders))
+        holders = Lookup(open_keys, ["key"], holders).join(holders)
+        holders = space.keep(holders.where("reach >= least_size AND size <= most_reach"))
         pivots = space.keep(_pivots(_with_seats(holders, PIVOT_GROWTH**number, number)))
         pairs = _candidates(holders, pivots)
         if compared is not None:
@@ -106,8 +133,8 @@ def _components(segments: DataFrame, min_percent: int, space: Scratch) -> DataFr
         compared = verdicts if compared is None else compared.union(verdicts)
         components = connected_components(compared.where("linked").select("a", "b"), space)
         served = broadcast_if_small(pivots.select("key", "pivot.doc_id"))
-        waiting = holders.join(served, ["key", "doc_id"], "left_anti").drop("n_others", "largest")
-        holders = relabelled(waiting, "component", components)
+        waiting = holders.join(served, ["key", "doc_id"], "left_anti")
+        holders = relabelled(waiting.select("key", *_HOLDER), "component", components)
 
 
 def _prefix_holders(segments: DataFrame, min_percent: int) -> DataFrame:
@@ -121,23 +148,24 @@ def _prefix_holders(segments: DataFrame, min_percent: int) -> DataFrame:
         "doc_id", "size", "ahead", F.posexplode(F.expr(f"slice(keys, 1, int({n_left}))"))
     )
     reach = F.expr(f"(size - ahead - pos) * {100 + min_percent} DIV {min_percent} - size")
-    return prefixes.select(F.col("col").alias("key"), "doc_id", "size", reach.alias("reach"))
+    holders = prefixes.select(F.col("col").alias("key"), "doc_id", "size", reach.alias("reach"))
+    return holders.withColumn("component", F.col("doc_id"))
 
 
 def _open_keys(holders: DataFrame) -> DataFrame:
     """The keys held by several components, with the ``largest`` and the number of other holders."""
     parts = holders.groupBy("key", "component").agg(
-        F.count("*").alias("n"), F.max(F.col("reach") >= F.col("size")).alias("can_be_smaller")
+        F.count("*").alias("n"), F.min("size").alias("size"), F.max("reach").alias("reach")
     )
     keys = parts.groupBy("key").agg(
         F.max_by("component", "n").alias("largest"),
         F.max("n").alias("n_largest"),
         (F.sum("n") - F.max("n")).alias("n_others"),
-        F.max("can_be_smaller").alias("can_pair"),
-    )
-    return keys.where("n_others > 0 AND can_pair").select(
-        "key", "n_others", F.when(F.col("n_largest") > 1, F.col("largest")).alias("largest")
+        F.min("size").alias("least_size"),
+        F.max("reach").alias("most_reach"),
     )
+    still_open = keys.where("n_others > 0 AND least_size <= most_reach")
+    return still_open.withColumn("largest", F.when(F.col("n_largest") > 1, F.col("largest")))
 
 
 def _with_seats(holders: DataFrame, n_seats: int, seed: int) -> DataFrame:
@@ -152,9 +180,11 @@ def _pivots(seats: DataFrame) -> DataFrame:
 
     Among near copies that is the one closest to their original, which links with most of them.
     """
-    centrality = (F.col("reach") / F.col("size")).alias("centrality")
-    pivot = F.struct(centrality, "doc_id", "size", "reach", "component")
-    return seats.groupBy("key", "seat").agg(F.max(pivot).alias("pivot")).drop("seat")
+    return seats.groupBy("key", "seat").agg(F.max(_as_pivot()).alias("pivot")).drop("seat")
+
+
+def _as_pivot() -> Column:
+    return F.struct((F.col("reach") / F.col("size")).alias("centrality"), *_HOLDER).alias("pivot")
 
 
 def _candidates(holders: DataFrame, pivots: DataFrame) -> DataFrame:
@@ -168,19 +198,19 @@ def _candidates(holders: DataFrame, pivots: DataFrame) -> DataFrame:
 
 
 def _verdicts(pairs: DataFrame, segments: DataFrame, min_percent: int) -> DataFrame:
-    """Whether each pair is ``linked``, from the sum of its overlaps in the fragments."""
+    """Each pair's ``similarity``, from the sum of its overlaps in the fragments, and if ``linked``."""
 
-    def side(name: str) -> DataFrame:
+    def with_segments(rows: DataFrame, side: str) -> DataFrame:
+        """The join is salted for a pivot that is in many pairs."""
         own = segments.select(
-            F.col("doc_id").alias(name),
-            "fragment",
-            F.col("size").alias(f"size_{name}"),
-            F.col("keys").alias(f"keys_{name}"),
+            F.col("doc_id").alias(side),
+            *(F.col(name).alias(f"{name}_{side}") for name in ("fragment", "size", "keys")),
         )
-        return narrowed(own, pairs, [name])
+        return Slices.sample(pairs, [side]).join(rows, narrowed(own, pairs, [side])).drop(SLICE)
 
-    # Adaptive execution splits the partitions of a pivot with many pairs.
-    partial = pairs.join(side("a"), "a").join(side("b"), ["b", "fragment"])
+    partial = with_segments(with_segments(pairs, "a"), "b").where("fragment_a = fragment_b")
     overlap = F.sum(F.size(F.array_intersect("keys_a", "keys_b")))
     union = F.max(F.col("size_a") + F.col("size_b")) - overlap
-    return partial.groupBy("a", "b").agg((100 * overlap >= min_percent * union).alias("linked"))
+    return partial.groupBy("a", "b").agg(
+        (overlap / union).alias("similarity"), (100 * overlap >= min_percent * union).alias("linked")
+    )

@@ -7,7 +7,7 @@ import pytest
 
 from daybook.llm import near_duplicates
 from daybook.llm.components import TASK_LINKS_SETTING, connected_components
-from daybook.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from daybook.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from daybook.sources.scratch import Scratch
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -29,17 +29,24 @@ def smallest_reachable(nodes, links) -> dict:
     return {node: min(group) for node, group in groups.items()}
 
 
-def by_all_pairs(texts: list, min_percent: int = 75) -> list[tuple]:
-    sets = []
-    for text in texts:
-        words = spaced_words(lowered(text))
-        sets.append({tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))})
-    links = [
+def shingle_sets(texts: list) -> list[set]:
+    return [
+        {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+        for words in (spaced_words(lowered(text)) for text in texts)
+    ]
+
+
+def all_links(sets: list[set], min_percent: int = 75) -> list[tuple]:
+    return [
         (a, b)
         for a, b in combinations(range(len(sets)), 2)
         if sets[a] and 100 * len(sets[a] & sets[b]) >= min_percent * len(sets[a] | sets[b])
     ]
-    components = smallest_reachable(range(len(sets)), links)
+
+
+def by_all_pairs(texts: list, min_percent: int = 75) -> list[tuple]:
+    sets = shingle_sets(texts)
+    components = smallest_reachable(range(len(sets)), all_links(sets, min_percent))
     return [(n, len(sets[n]), components[n]) for n in range(len(sets))]
 
 
@@ -70,6 +77,17 @@ def test_against_all_pairs_without_broadcasts(spark, as_if_large):
     assert rows(near_duplicate_groups(documents(spark, enumerate(texts)))) == by_all_pairs(texts)
 
 
+def test_the_pairs_are_all_links_between_different_sets_and_one_for_each_copy(spark):
+    texts = tangled_texts(4)
+    sets = shingle_sets(texts)
+    first = list(map(sets.index, sets))
+    assert rows(similar_pairs(documents(spark, enumerate(texts)))) == [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in all_links(sets)
+        if first[a] == a and first[b] in (a, b)
+    ]
+
+
 def test_a_large_family_costs_a_few_comparisons_per_member(spark, monkeypatch):
     compared, verify = [], near_duplicates._verdicts
 
