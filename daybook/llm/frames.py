@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,18 +14,25 @@ from daybook.sources.scratch import staged
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a job's shuffle files when the job ends, for jobs that stage their result."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free a job's shuffle files when the job ends, for jobs that stage their result."""
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def arrow_batches_of(spark: SparkSession, n_bytes: int) -> AbstractContextManager[None]:
+    """Limit the batches that Python workers are sent."""
+    return _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(n_bytes))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

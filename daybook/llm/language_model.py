@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.count_filter import CountFilter, build_shard, shards_of
-from daybook.llm.frames import freeing_shuffles, texts_of
+from daybook.llm.frames import arrow_batches_of, freeing_shuffles, texts_of
 from daybook.llm.parcels import pack, parcel_schema, unpack
 from daybook.llm.words import BY_SPACE, CHUNK_BYTES, Words, bounds_of, chunks, find, run_bounds
 from daybook.sources.scratch import staged
@@ -45,8 +45,8 @@ MIN_SHARDS = 64
 BROADCAST_BYTES_SETTING = "spark.daybook.modelBytes"
 BROADCAST_BYTES = 256 << 20
 
-# A worker that holds the model has less room for the arrays of a chunk.
-SCORING_CHUNK_BYTES = 1 << 20
+# A worker that holds the model has less room for texts and their arrays.
+SCORING_BATCH_BYTES = 1 << 20
 
 # The hash that stands before the first word of a text and, as a token, after the last.
 _BOUNDARY = np.uint64(0x5555555555555555)
@@ -108,14 +108,20 @@ class LanguageModel:
         if self.n_bytes > int(spark.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES))):
             return self._score_at_shards(texts_of(docs))
         model = spark.sparkContext.broadcast(self._assembled())
-        return texts_of(docs).mapInArrow(partial(_score_chunks, model, self.totals), _SCORES)
+        scores = texts_of(docs).mapInArrow(partial(_score_batches, model, self.totals), _SCORES)
+        try:
+            with arrow_batches_of(spark, SCORING_BATCH_BYTES):
+                return staged(scores, "scores")
+        finally:
+            model.destroy()
 
     def _assembled(self) -> tuple[np.ndarray, ...]:
         """The words and bounds of the whole filter, and all sorted words with their counts."""
         # A shard without n-grams has no row, and is one empty word of the filter.
         sizes = np.tile([1, 0], (self.totals.n_shards, 1))
-        for lane, *lengths in self.shards.select("lane", *map(F.length, ("filter", "words"))).collect():
-            sizes[lane] = np.array(lengths) // 8
+        lengths = self.shards.select("lane", F.length("filter"), F.length("words"))
+        for lane, *n_bytes in lengths.collect():
+            sizes[lane] = np.array(n_bytes) // 8
         bounds, word_bounds = map(bounds_of, sizes.T)
         filter_words = np.zeros(bounds[-1], np.uint64)
         words = np.zeros(word_bounds[-1], np.uint64)
@@ -128,17 +134,18 @@ class LanguageModel:
         return filter_words, bounds, words, counts
 
     def _score_at_shards(self, texts: DataFrame) -> DataFrame:
-        """Let blocks of texts ask the shards for their distinct keys, and score from the answers."""
+        """Let blocks of texts ask the shards for their keys, and score from the answers."""
         totals = self.totals
         n_blocks = 1 + _text_bytes(texts) // CHUNK_BYTES
-        lane = F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_blocks)
-        blocks = staged(texts.withColumn("lane", lane), "blocks")
+        blocks = texts.withColumn("lane", F.pmod(F.xxhash64("doc_id", "text"), n_blocks))
         questions = blocks.groupBy("lane").applyInArrow(
             lambda block: _questions(block, totals), parcel_schema("keys", "blocks")
         )
         asked = questions.groupBy("lane").cogroup(self.shards.groupBy("lane"))
-        answers = asked.applyInArrow(_answers, parcel_schema("keys", "counts", "exact"))
-        answered = blocks.groupBy("lane").cogroup(staged(answers, "answers").groupBy("lane"))
+        answers = asked.applyInArrow(_answers, f"{parcel_schema('counts', 'exact')}, shard long")
+        with freeing_shuffles(texts.sparkSession):
+            answers = staged(answers, "answers")
+        answered = blocks.groupBy("lane").cogroup(answers.groupBy("lane"))
         return answered.applyInArrow(lambda block, told: _score_block(block, told, totals), _SCORES)
 
 
@@ -211,7 +218,8 @@ def _scores(rows: pa.RecordBatch | pa.Table, probe: Probe, totals: Totals) -> di
     for n_before in range(1, totals.order):
         history = counts[:-1]
         # An n-gram is no more frequent than its two parts, which weeds out most false positives.
-        counts = np.minimum(approximate[inverse[n_before, :-n_before]], np.minimum(history, counts[1:]))
+        probed = approximate[inverse[n_before, :-n_before]]
+        counts = np.minimum(probed, np.minimum(history, counts[1:]))
         trust = TRUST * (tokens.positions[n_before:] >= n_before) / (history + HALF_TRUST_COUNT)
         probability[n_before:] = trust * counts + (1 - trust * history) * probability[n_before:]
 
@@ -227,11 +235,11 @@ def _scores(rows: pa.RecordBatch | pa.Table, probe: Probe, totals: Totals) -> di
     }
 
 
-def _score_chunks(
+def _score_batches(
     model: Broadcast, totals: Totals, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, SCORING_CHUNK_BYTES):
-        yield pa.record_batch(_scores(chunk, partial(_probe, model.value), totals))
+    for batch in batches:
+        yield pa.record_batch(_scores(batch, partial(_probe, model.value), totals))
 
 
 def _questions(block: pa.Table, totals: Totals) -> pa.Table:
@@ -242,14 +250,16 @@ def _questions(block: pa.Table, totals: Totals) -> pa.Table:
 
 
 def _answers(questions: pa.Table, shard: pa.Table) -> pa.Table:
-    words = unpack(shard, "filter", np.uint64) if shard.num_rows else np.zeros(1, np.uint64)
-    model = (words, bounds_of([len(words)]), unpack(shard, "words", np.uint64), unpack(shard, "counts"))
-    keys = unpack(questions, "keys", np.uint64)
-    counts, exact = _probe(model, keys)
-    return pa.table(pack(unpack(questions, "blocks"), keys=keys, counts=counts, exact=exact))
+    """One parcel for each block that asked, in the order of its keys, which need not go back."""
+    filter_words = unpack(shard, "filter", np.uint64) if shard.num_rows else np.zeros(1, np.uint64)
+    words, word_counts = unpack(shard, "words", np.uint64), unpack(shard, "counts")
+    model = filter_words, bounds_of([len(filter_words)]), words, word_counts
+    counts, exact = _probe(model, unpack(questions, "keys", np.uint64))
+    parcels = pa.table(pack(unpack(questions, "blocks"), counts=counts, exact=exact))
+    return parcels.append_column("shard", pa.repeat(questions["lane"][0], parcels.num_rows))
 
 
 def _score_block(block: pa.Table, answers: pa.Table, totals: Totals) -> pa.Table:
-    order = np.argsort(unpack(answers, "keys", np.uint64))
-    told = unpack(answers, "counts", np.float64)[order], unpack(answers, "exact")[order]
+    answers = answers.sort_by("shard")
+    told = unpack(answers, "counts", np.float64), unpack(answers, "exact")
     return pa.table(_scores(block, lambda _: told, totals))
