@@ -18,7 +18,7 @@ TASK_LINKS = 1_000_000
 
 
 def connected_components(links: DataFrame, space: Scratch, depth: int = 0) -> DataFrame:
-    """Each ``node`` of the staged links ``a``-``b`` with the smallest one it reaches, ``component``.
+    """Each ``node`` of the staged links ``a``-``b`` with the smallest node of its ``component``.
 
     While the graph is too large for a task, every node merges into the neighbour with the lowest
     hash. Hashes change with each step, so chains shrink by a constant factor whatever their ids.

@@ -55,8 +55,9 @@ def find_contamination(
     items, as sorted strings. Case of A-Z and ASCII punctuation are ignored.
 
     A null text has no words on either side. Every row of ``docs`` is searched by itself, also when
-    its id is null or repeated. Items that share an id are listed once; one without an id marks words
-    but is not listed. Without items nothing is marked, and without documents there are no rows.
+    its id is null or repeated. Items that share an id are listed once; one without an id marks
+    words but is not listed. Without items nothing is marked, and without documents there are no
+    rows.
     """
     if not 0 < gram_words <= match_words:
         raise ValueError("gram_words must be from 1 to match_words.")
@@ -86,7 +87,7 @@ def find_contamination(
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows without a benchmark passage. Rows with one id, even null, go if any of them has one."""
+    """The rows without a benchmark passage. Rows with one id, even null, go if any has one."""
     return without_ids(docs, find_contamination(docs, items).where(F.size("spans") > 0))
 
 
@@ -105,7 +106,7 @@ def _extended(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _disjoint(spans: Column) -> Column:
-    """The union of ranges. With starts and ends sorted apart, a gap is an end before the next start."""
+    """The union of ranges. Among sorted starts and ends, a gap is an end before the next start."""
 
     def merged(starts: Column, ends: Column) -> Column:
         opening = F.filter(starts, lambda start, i: (i == 0) | (start > F.get(ends, i - 1)))
@@ -119,7 +120,7 @@ def _disjoint(spans: Column) -> Column:
 
 
 def _bitmap(wanted: DataFrame) -> np.ndarray:
-    """A bit for each fingerprint, in 64-bit words. At most ``BITMAP_BITS / 64`` rows are collected."""
+    """A bit for each fingerprint. At most ``BITMAP_BITS / 64`` rows are collected."""
     bits = wanted.select(F.pmod("fingerprint", BITMAP_BITS).cast("int").alias("bit"))
     set_bits = F.expr("bit_or(shiftleft(1L, bit % 64))")
     places, values = bits.groupBy(F.expr("bit DIV 64")).agg(set_bits).toArrow().columns
@@ -153,7 +154,7 @@ def _doc_seeds(
 
 
 def _winnow(words: Words, scale: Scale) -> np.ndarray:
-    """The rightmost smallest k-gram of each window, as rows of place, fingerprint and words needed."""
+    """Each window's rightmost smallest k-gram, as rows of place, fingerprint and words needed."""
     grams = words.grams(scale.gram).view(np.int64)
     smallest, offsets = grams.copy(), np.zeros(len(grams), np.int32)
     for step in range(1, scale.needed - scale.gram + 1):
@@ -166,7 +167,7 @@ def _winnow(words: Words, scale: Scale) -> np.ndarray:
 
 
 def _seeds(words: Words, picked: np.ndarray, full: Scale) -> pa.ListArray:
-    """Each text's fingerprints, with the words that a window around them can reach, nearest first."""
+    """Each text's fingerprints, with the words within a window's reach, nearest first."""
     places, fingerprints, needed = picked[:, np.argsort(picked[0])]
 
     def context(first: np.ndarray, direction: int, lengths: np.ndarray) -> pa.ListArray:

@@ -1,7 +1,7 @@
 """How many guesses a password takes: its cheapest cut into patterns (after Wheeler, 2016).
 
-Costs are log10 of a number of guesses, so the cost of a cut is the sum over its parts. Patterns have
-a bounded length or are maximal runs, which keeps the search linear in the length of the value.
+Costs are log10 of a number of guesses, so the cost of a cut is the sum over its parts. Patterns
+have a bounded length or are maximal runs, which keeps the search linear in the length of the value.
 """
 
 from __future__ import annotations
@@ -109,7 +109,9 @@ def _dates(value: str) -> Iterator[Part]:
 def _repeats(value: str, ranks: Mapping[str, int]) -> Iterator[Part]:
     for repeat in _REPEAT.finditer(value):
         unit = repeat[1]
-        yield *repeat.span(), "repeat", cheapest_cut(unit, ranks)[0] + log10(len(repeat[0]) / len(unit))
+        yield *repeat.span(), "repeat", cheapest_cut(unit, ranks)[0] + log10(
+            len(repeat[0]) / len(unit)
+        )
 
 
 def _walks(value: str) -> Iterator[Part]:

@@ -30,13 +30,13 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]+)"
 
 
 def extract_main_text(pages: DataFrame, panel_pages: int = PANEL_PAGES) -> DataFrame:
-    """One row per input row: ``page_id``, ``url``, the content ``blocks`` and their joined ``text``.
+    """One row per input row: ``page_id``, ``url``, content ``blocks`` and their joined ``text``.
 
     Character references are decoded and white space within a block becomes one space. A null or
     empty ``html`` gives empty text, and broken markup is read as far as it goes. A page without a
-    host in its ``url``, or alone on its host, has nothing to be aligned with and is judged by its own
-    structure. Copies of a page count as one witness. Ids, null or repeated, are only passed on. An
-    empty table gives no rows.
+    host in its ``url``, or alone on its host, has nothing to be aligned with and is judged by its
+    own structure. Copies of a page count as one witness. Ids, null or repeated, are only passed on.
+    An empty table gives no rows.
     """
     host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1)
     hosted = pages.select(

@@ -73,7 +73,9 @@ class LanguageIdentifier:
         place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("excerpt")))
         chosen = excerpts.withColumn("place", place).where(F.col("place") <= sample_excerpts)
         in_order = F.sort_array(F.collect_list(F.struct("place", "excerpt")))["excerpt"]
-        contents = chosen.groupBy(-F.col("n_docs"), "lang").agg(F.array_join(in_order, " ")).collect()
+        contents = chosen.groupBy(-F.col("n_docs"), "lang").agg(
+            F.array_join(in_order, " ")
+        ).collect()
         return cls({lang: _normalised(content) for _, lang, content in sorted(contents)})
 
     def predict(self, docs: DataFrame, min_margin: float = MIN_MARGIN) -> DataFrame:
@@ -128,7 +130,9 @@ def _guess(text: str | None, compressors: dict[str, zstandard.ZstdCompressor]) -
     return best, max(1 - sizes[best] / rival, 0.0)
 
 
-def _guesses(dictionaries: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _guesses(
+    dictionaries: Broadcast, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     compressors = {lang: _compressor(content) for lang, content in dictionaries.value.items()}
     for chunk in chunks(batches):
         best, margins = zip(*(_guess(text, compressors) for text in chunk["text"].to_pylist()))

@@ -168,7 +168,9 @@ def _keys(tokens: Words, order: int) -> np.ndarray:
     return np.stack([tokens.hashes | np.uint64(1), *longer])
 
 
-def _counted(batches: Iterable[pa.RecordBatch], order: int, n_shards: int) -> Iterator[pa.RecordBatch]:
+def _counted(
+    batches: Iterable[pa.RecordBatch], order: int, n_shards: int
+) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         tokens = _tokens(chunk["text"])
         whole = tokens.remaining > np.arange(order)[:, None]

@@ -38,7 +38,10 @@ TEMPLATES = (
         " software and associated documentation files (the Software), to deal in the Software"
         " without restriction",
     ),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    (
+        "mpl-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    ),
     (
         "reserved",
         "No part of this publication may be reproduced, distributed, or transmitted in any form or"

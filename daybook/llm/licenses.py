@@ -46,8 +46,8 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_words``, ``phrases`` and ``notices``.
 
-    ``phrases`` lists the ``start`` word and ``label`` of every phrase found. ``notices`` lists every
-    block and template that match, with the block's ``start`` word, the ``label`` and the
+    ``phrases`` lists the ``start`` word and ``label`` of every phrase found. ``notices`` lists
+    every block and template that match, with the block's ``start`` word, the ``label`` and the
     ``containment``. Overlapping blocks and tying templates are all listed.
 
     A null text is empty and has two empty lists. Every row is scanned by itself, also when its id
@@ -99,14 +99,18 @@ def _containing(
     candidates = probes.join(F.broadcast(index), "token").where(long_enough & enough_left)
     # A pair is reported at its rarest shared token only.
     shared = F.array_intersect("tokens", "template")
-    verified = candidates.where((F.size(shared) >= F.col("needed")) & (F.array_min(shared) == F.col("token")))
+    verified = candidates.where(
+        (F.size(shared) >= F.col("needed")) & (F.array_min(shared) == F.col("token"))
+    )
     return verified.withColumn("containment", F.size(shared) / F.size("template"))
 
 
 def _tokenised(templates: list[str]) -> tuple[np.ndarray, list[list[int]]]:
     """The sorted hashes of all template tokens, and each template as indices into them."""
     words = Words.split(pa.array(templates, pa.string()), BY_PUNCTUATION)
-    if not 0 < len(templates) <= MAX_TEMPLATES or not all(1 < n <= STRIDE + 1 for n in words.counts):
+    if not 0 < len(templates) <= MAX_TEMPLATES or not all(
+        1 < n <= STRIDE + 1 for n in words.counts
+    ):
         raise ValueError(f"Give 1 to {MAX_TEMPLATES} templates of 2 to {STRIDE + 1} words each.")
     whole = words.remaining >= 2
     vocabulary, tokens = np.unique(words.grams(2)[whole], return_inverse=True)

@@ -122,4 +122,6 @@ def _drops(
 
 def _row_key() -> Column:
     """Tells apart different texts under one id, and is a join key even if the id is null."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"))
+    return F.struct(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version")
+    )

@@ -62,7 +62,9 @@ def mix_sources(
         F.struct(F.col("source").cast("string").alias("name")).alias("origin"),
         F.xxhash64("doc_id", F.lit(seed)).alias("draw"),
     )
-    shares = staged(_shares(rows.groupBy("origin").agg(F.count("*").alias("n_docs")), weights), "shares")
+    shares = staged(
+        _shares(rows.groupBy("origin").agg(F.count("*").alias("n_docs")), weights), "shares"
+    )
     n_sources, n_docs = shares.agg(F.count("*"), F.sum("n_docs")).first()
     if n_sources > MAX_SOURCES:
         raise ValueError(f"Group the {n_sources} sources: a mix takes {MAX_SOURCES} at most.")
@@ -110,7 +112,7 @@ def _shares(sources: DataFrame, weights: Mapping[str | None, float] | None) -> D
 
 
 def _one_period(shares: DataFrame) -> DataFrame:
-    """Earliest deadline first over one period: the ``phase`` at which a source has each ``turn``."""
+    """Earliest deadline first over one period: the ``phase`` of each ``turn`` of a source."""
     mix = shares.groupBy("period").agg(
         F.sort_array(F.collect_list(F.struct("origin", "share"))).alias("sources")
     )
@@ -120,11 +122,15 @@ def _one_period(shares: DataFrame) -> DataFrame:
         def bid(n_served: Column, index: Column) -> Column:
             share = F.col("sources")[index]["share"]
             deadline = F.ceil((n_served + 1) * period / share)
-            offer = F.struct(deadline.alias("deadline"), index.alias("index"), n_served.alias("turn"))
+            offer = F.struct(
+                deadline.alias("deadline"), index.alias("index"), n_served.alias("turn")
+            )
             return F.when(n_served * period < (slot + 1) * share, offer)
 
         def serve(winner: Column) -> Column:
-            served = F.transform(state["served"], lambda n, i: n + (i == winner["index"]).cast("int"))
+            served = F.transform(
+                state["served"], lambda n, i: n + (i == winner["index"]).cast("int")
+            )
             taken = F.array(winner["turn"] * MAX_SOURCES + winner["index"])
             return F.struct(served.alias("served"), F.concat(state["order"], taken).alias("order"))
 

@@ -82,7 +82,7 @@ def judge_quality(
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
-    """The rows that ``judge_quality`` keeps. Rows with one id, even null, go if any of them fails."""
+    """The rows that ``judge_quality`` keeps. Rows with one id, even null, go if any fails."""
     return without_ids(docs, judge_quality(docs).where(~F.col("kept")))
 
 
@@ -108,7 +108,9 @@ def measure(docs: DataFrame) -> DataFrame:
         "dup_line_chars": _total_length(F.col("lines")) - _total_length(F.array_distinct("lines")),
     }
     counted = parts.select(
-        "doc_id", "lang", "source", *(count.cast("long").alias(name) for name, count in counts.items())
+        "doc_id", "lang", "source", *(
+            count.cast("long").alias(name) for name, count in counts.items()
+        )
     )
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
@@ -119,7 +121,9 @@ def signal_sketches(measured: DataFrame) -> DataFrame:
     values = measured.select(
         "lang", "source", *(signal.value.alias(name) for name, signal in SIGNALS.items())
     ).unpivot(["lang", "source"], list(SIGNALS), "signal", "value")
-    return staged(quantiles.sketch(values, ["lang", "source", "signal"], F.col("value")), "sketches")
+    return staged(
+        quantiles.sketch(values, ["lang", "source", "signal"], F.col("value")), "sketches"
+    )
 
 
 def thresholds(sketches: DataFrame, fence: float, min_group_docs: int) -> DataFrame:
@@ -127,13 +131,17 @@ def thresholds(sketches: DataFrame, fence: float, min_group_docs: int) -> DataFr
 
     def quartiles(name: str, keys: list[str], least: int) -> DataFrame:
         found = quantiles.quantiles(quantiles.merge(sketches, keys), keys, first=0.25, third=0.75)
-        return found.select(*keys, F.when(F.col("n") >= least, F.struct("first", "third")).alias(name))
+        return found.select(
+            *keys, F.when(F.col("n") >= least, F.struct("first", "third")).alias(name)
+        )
 
     # As a struct, a null language is an ordinary join key.
     sketches = sketches.withColumn("language", F.struct("lang"))
     chosen = (
         quartiles("of_group", ["language", "source", "signal"], min_group_docs)
-        .join(quartiles("of_language", ["language", "signal"], min_group_docs), ["language", "signal"])
+        .join(
+            quartiles("of_language", ["language", "signal"], min_group_docs), ["language", "signal"]
+        )
         .join(F.broadcast(quartiles("of_corpus", ["signal"], 1)), "signal")
         .withColumn("quartiles", F.coalesce("of_group", "of_language", "of_corpus"))
     )
@@ -189,6 +197,8 @@ def _words_in_repeats(windows: Column) -> Column:
         )
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    placed = F.transform(windows, lambda hashed, i: F.struct(hashed.alias("hash"), i.alias("start")))
+    placed = F.transform(
+        windows, lambda hashed, i: F.struct(hashed.alias("hash"), i.alias("start"))
+    )
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
     return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), covered))

@@ -45,7 +45,8 @@ def _lower_sql(text: str) -> str:
 _TEXT_SQL = "coalesce(text, '')"
 _SPACED_SQL = r"'[^\x20\x09-\x0D]+'"
 _SPACED_WORDS_SQL = f"regexp_extract_all({_lower_sql(_TEXT_SQL)}, {_SPACED_SQL})"
-_PLAIN_WORDS_SQL = rf"regexp_extract_all({_lower_sql(_TEXT_SQL)}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+_PLAIN_SQL = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
+_PLAIN_WORDS_SQL = f"regexp_extract_all({_lower_sql(_TEXT_SQL)}, {_PLAIN_SQL})"
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +71,8 @@ WITH split AS (
 ), repeated AS (
     SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
 ), covered AS (
-    SELECT doc_id, count(DISTINCT start + step) AS n FROM repeated, range(8) AS t(step) GROUP BY doc_id
+    SELECT doc_id, count(DISTINCT start + step) AS n
+    FROM repeated, range(8) AS t(step) GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words,
     length(regexp_replace(text, '[\\x20\\x09-\\x0D]', '', 'g')) AS word_chars,
@@ -84,7 +86,9 @@ FROM split LEFT JOIN covered USING (doc_id)
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many common lines each document loses, and a digest of the text that is left."""
     cleaned = dedup_lines(read_table(spark, folder, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 LINE_DEDUP_SQL = f"""
@@ -92,7 +96,8 @@ WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
     FROM (SELECT doc_id, string_split({_TEXT_SQL}, chr(10)) AS parts FROM documents)
 ), keyed AS (
-    SELECT *, regexp_replace({_lower_sql("line")}, '^[\\x20\\x09-\\x0D]+|[\\x20\\x09-\\x0D]+$', '', 'g') AS k
+    SELECT *, regexp_replace(
+        {_lower_sql("line")}, '^[\\x20\\x09-\\x0D]+|[\\x20\\x09-\\x0D]+$', '', 'g') AS k
     FROM lines
 ), judged AS (
     SELECT *, length(k) >= 40 AND count(DISTINCT doc_id) OVER same >= 5
@@ -100,7 +105,8 @@ WITH lines AS (
     FROM keyed WINDOW same AS (PARTITION BY k)
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
-    sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT dropped), '')) AS kept_sha256
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT dropped), ''))
+        AS kept_sha256
 FROM judged GROUP BY doc_id
 """
 
@@ -177,7 +183,8 @@ WITH docs AS (
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n, count(DISTINCT item) AS n_items,
         string_agg(DISTINCT item, ',' ORDER BY item) AS items
-    FROM (SELECT doc_id, item, unnest(range(start, start + width)) AS word FROM runs JOIN windows USING (run))
+    FROM (SELECT doc_id, item, unnest(range(start, start + width)) AS word
+          FROM runs JOIN windows USING (run))
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
@@ -230,7 +237,9 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
 def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page."""
     extracted = extract_main_text(read_table(spark, folder, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:

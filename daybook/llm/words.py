@@ -33,7 +33,7 @@ BY_PUNCTUATION = _folding("".join(chr(code) for code in range(128) if not chr(co
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts, end to end. Text ``i`` has ``hashes[bounds[i]:bounds[i + 1]]``."""
+    """The words of several texts, end to end. Those of text ``i`` start at ``bounds[i]``."""
 
     hashes: np.ndarray
     bounds: np.ndarray
@@ -121,7 +121,7 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
 
 
 def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The indices of the ``wanted`` values that are among the sorted ``keys``, and of those keys."""
+    """The indices of the ``wanted`` values found in the sorted ``keys``, and of those keys."""
     if not len(keys):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     places = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)

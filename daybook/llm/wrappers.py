@@ -25,7 +25,8 @@ REVISION_SHARE = 0.8
 # In an article element or among paragraphs that vary, it takes this many pages to prove a template.
 MIN_PAGES_IN_PROSE = 4
 
-# The content lies in a child with this share of the varying text, or a smaller share and the headline.
+# The content lies in a child with this share of the varying text, or a smaller share and the
+# headline.
 DOMINANT_SHARE = 0.6
 HEADLINE_SHARE = 0.15
 
@@ -78,7 +79,7 @@ def main_blocks(pages: list[Element]) -> list[list[str]]:
 
 
 def _folded(elements: list[Element], page: int) -> Slot:
-    """One slot for a run of like siblings, so that pages align whatever the length of their lists."""
+    """One slot for a run of like siblings, so that lists of any length align."""
     children = [child for element in elements for child in element.children]
     runs = []
     for _, run in groupby(children, lambda child: (child.label, child.furniture)):
@@ -93,7 +94,9 @@ def _folded(elements: list[Element], page: int) -> Slot:
         runs = by_kind.values()
     first = elements[0]
     blocks = {page: [block for element in elements for block in element.blocks]}
-    return Slot(first.tag, first.label, first.furniture, [_folded(run, page) for run in runs], blocks)
+    return Slot(
+        first.tag, first.label, first.furniture, [_folded(run, page) for run in runs], blocks
+    )
 
 
 def _matching(ours: Slot, theirs: Slot, tables: dict) -> int:
@@ -143,7 +146,7 @@ def _plain_chars(slot: Slot) -> int:
 
 
 def _unmark_frames(slot: Slot, page: Slot) -> None:
-    """An element around the article and most of the page's text is no furniture, whatever its name."""
+    """An element around the article and most of the text is no furniture, whatever its name."""
     half = _plain_chars(page) / 2
     for child in slot.children:
         if _plain_chars(child) > half:
@@ -155,7 +158,7 @@ def _unmark_frames(slot: Slot, page: Slot) -> None:
 
 
 def _learn(slot: Slot, witnesses: set[int], min_pages: int = 2) -> None:
-    """Find each slot's ``template`` texts and its ``weight``: the varying text below it, per page."""
+    """Find each slot's ``template`` and its ``weight``: the varying text below it, per page."""
     filled = [blocks for page, blocks in slot.blocks.items() if blocks and page in witnesses]
     every = [block for blocks in slot.blocks.values() for block in blocks]
     if slot.tag == "article":
@@ -188,11 +191,15 @@ def _content(wrapper: Slot, page: int) -> list[str]:
     slot, parts, in_article = wrapper, [], False
     while inner := _inner_slot(slot, page):
         beside = [child for child in slot.children if child is not inner and child.tag in PROSE]
-        in_article |= any(child.tag == "h1" and page in child.blocks and child.weight for child in beside)
+        in_article |= any(
+            child.tag == "h1" and page in child.blocks and child.weight for child in beside
+        )
         if in_article:
             parts += beside
         slot = inner
-    blocks = [block for part in (*parts, slot) for block in _varying(part, page, slot is not wrapper)]
+    blocks = [
+        block for part in (*parts, slot) for block in _varying(part, page, slot is not wrapper)
+    ]
     return [block.text for block in sorted(blocks, key=lambda block: block.place)]
 
 

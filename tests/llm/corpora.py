@@ -45,7 +45,9 @@ class Writer(random.Random):
 
     def __init__(self, seed: int = 0, letters: str = "abcdefghijklmnop", lengths=range(2, 9)):
         super().__init__(seed)
-        self.vocabulary = ["".join(self.choices(letters, k=self.choice(lengths))) for _ in range(3000)]
+        self.vocabulary = [
+            "".join(self.choices(letters, k=self.choice(lengths))) for _ in range(3000)
+        ]
 
     def words(self, n: int) -> list[str]:
         return self.choices(self.vocabulary, k=n)

@@ -23,7 +23,9 @@ def by_every_window(text: str | None, items: list[tuple]) -> tuple:
 
 
 def check(spark, texts: list, items: list[tuple], **options) -> None:
-    found = find_contamination(documents(spark, enumerate(texts)), documents(spark, items, ITEMS), **options)
+    found = find_contamination(
+        documents(spark, enumerate(texts)), documents(spark, items, ITEMS), **options
+    )
     assert [
         (row.n_words, [at for span in row.spans for at in range(*span)], row.item_ids)
         for row in sorted(found.collect())
@@ -40,14 +42,17 @@ def test_excerpts_of_every_length(spark, gram_words):
         words = plain_words(writer.choice(items)[1])
         start = writer.randrange(1 + len(words) // 3)
         excerpt = ", ".join(words[start : start + writer.randint(8, 13)]).upper()
-        texts.append(f"{writer.text(writer.randrange(4))} {excerpt} {writer.text(writer.randrange(4))}")
+        texts.append(
+            f"{writer.text(writer.randrange(4))} {excerpt} {writer.text(writer.randrange(4))}"
+        )
     check(spark, texts, items, gram_words=gram_words)
 
 
 def test_repetitive_text_whose_hashes_tie(spark, as_if_large):
     writer = Writer()
     items = [(n, " ".join(writer.choices("ab", k=25))) for n in range(4)] + [(9, "a " * 30)]
-    check(spark, ["a " * 9, "a " * 500, *(" ".join(writer.choices("ab", k=60)) for _ in range(30))], items)
+    texts = ["a " * 9, "a " * 500, *(" ".join(writer.choices("ab", k=60)) for _ in range(30))]
+    check(spark, texts, items)
 
 
 def test_the_filter_keeps_whole_rows(spark):

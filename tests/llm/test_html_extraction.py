@@ -16,13 +16,14 @@ LAYOUTS = {
         "<aside>{advert}</aside><form><label>Search</label><button>Go</button></form>"
     ),
     "unnamed": (
-        "<div>We use cookies to run this site, and by staying you agree to that.</div><div>{menu}</div>"
-        "<div><div><h1>{title}</h1>{body}<p>Please support our work.</p></div>"
+        "<div>We use cookies to run this site, and by staying you agree to that.</div>"
+        "<div>{menu}</div><div><div><h1>{title}</h1>{body}<p>Please support our work.</p></div>"
         "<div><h3>Readers say</h3><p>{comments}</p></div></div><div>{advert}</div>"
     ),
     "meaningless names": (
         "<div class=x1>{menu}</div><div class=k><h1>{title}</h1><div class=q>{body}"
-        "<div class=z>Tell your friends about this story</div></div><div class=w>{advert}</div></div>"
+        "<div class=z>Tell your friends about this story</div></div>"
+        "<div class=w>{advert}</div></div>"
     ),
     "tables": "<table><tr><td>{menu}<td><h2>{title}</h2>{body}<td>{advert}</table><p>Since 1999",
     "unclosed advert": "<div class=ad><article><h2 class=header>{title}</h2>{body}</article>",
@@ -79,7 +80,10 @@ def test_copies_and_revisions_do_not_turn_an_article_into_template():
     [
         ("a &amp;lt; b&nbsp;&#233;&#xE9; 1 < 2", ["a &lt; b éé 1 < 2"]),
         ("<P>in<b>li</b>ne\n text<br>next<p>open<p><i>last", ["inline text next", "open", "last"]),
-        ('<script>x="</p><p>no"</script><style>p{}</style><!-- <p>no --><p title="a>b">yes', ["yes"]),
+        (
+            '<script>x="</p><p>no"</script><style>p{}</style><!-- <p>no --><p title="a>b">yes',
+            ["yes"],
+        ),
         ("<p>shown</p><p hidden>no</p><div style='display: none'>no</div></div></p>", ["shown"]),
         ("<p>text<!-- never closed <p>no", ["text"]),
         ("<p>text<a href='never closed", ["text"]),
@@ -93,7 +97,9 @@ def test_markup_is_read_leniently(page, blocks):
 
 
 def test_a_large_host_small_ones_and_odd_rows(spark):
-    expected = [(0, None, ""), (0, None, ""), (None, "not a url", "plain"), (1, "https://a.example", "")]
+    expected = [
+        (0, None, ""), (0, None, ""), (None, "not a url", "plain"), (1, "https://a.example", "")
+    ]
     pages = [(*row[:2], html) for row, html in zip(expected, (None, None, "plain", ""))]
     for number, layout in enumerate(LAYOUTS):
         for page, article in site(layout, 200 if layout == "unnamed" else 5):

@@ -28,9 +28,13 @@ def identifier(spark, writers) -> LanguageIdentifier:
 
 def test_held_out_accuracy_on_the_sample_tables(spark, sample_tables):
     folder = str(sample_tables / "sf0.01")
-    judged = queries.language_id(spark, folder).join(queries.read_table(spark, folder, "documents"), "doc_id")
+    judged = queries.language_id(spark, folder).join(
+        queries.read_table(spark, folder, "documents"), "doc_id"
+    )
     [(accuracy, rejected)] = rows(
-        judged.where("held_out").selectExpr("avg(int(lang = lang_pred)) AS a", "avg(int(rejected)) AS r")
+        judged.where("held_out").selectExpr(
+            "avg(int(lang = lang_pred)) AS a", "avg(int(rejected)) AS r"
+        )
     )
     assert accuracy > 0.97 and rejected < 0.05
 
@@ -64,5 +68,7 @@ def test_a_tie_goes_to_the_more_frequent_language_and_dictionaries_are_bounded(s
 @pytest.mark.parametrize(("labels", "expected"), [([], "und"), (["only"], "only")])
 def test_with_one_language_or_none(spark, labels, expected):
     text = Writer().text(100)
-    identifier = LanguageIdentifier.train(documents(spark, [(lang, text) for lang in labels], LABELLED))
+    identifier = LanguageIdentifier.train(
+        documents(spark, [(lang, text) for lang in labels], LABELLED)
+    )
     assert rows(identifier.predict(documents(spark, [(1, text)])))[0][3] == expected

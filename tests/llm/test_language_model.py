@@ -82,7 +82,9 @@ def test_scores_are_close_to_those_from_exact_counts(spark, training, order):
         grams = [padded[max(end - order, 0) : end] for end in range(2, len(padded) + 1)]
         assert row[1:3] == (len(grams), sum((token,) in counts for token in tokens(text)))
         assert row[3] == pytest.approx(sum(math.log10(unigram(token)) for token in tokens(text)))
-        assert row[4] == pytest.approx(sum(math.log10(probability(gram)) for gram in grams), rel=0.08)
+        assert row[4] == pytest.approx(
+            sum(math.log10(probability(gram)) for gram in grams), rel=0.08
+        )
 
 
 def test_unseen_prose_beats_its_shuffle_with_or_without_a_broadcast(spark, training):

@@ -70,7 +70,9 @@ def test_runs_are_levelled_sorted_disjoint_and_joined_in_place(spark, tmp_path):
         assert levels == [[0], [1], [1, 0], [2], [2, 0]]
 
         old, new = map(index.hashes, index.runs)
-        files = [pq.read_table(file)["line_hash"].to_pylist() for file in old.union(new).inputFiles()]
+        files = [
+            pq.read_table(file)["line_hash"].to_pylist() for file in old.union(new).inputFiles()
+        ]
         assert all(hashes == sorted(hashes) for hashes in files)
         assert sum(map(len, files)) == 70
         assert "Exchange" not in plan(new.join(old.hint("merge"), "line_hash", "left_anti"))

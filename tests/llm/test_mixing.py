@@ -25,7 +25,9 @@ def test_a_heavy_source_among_light_ones_never_runs_a_block_ahead(spark):
     for row in mix:
         assert row.release <= row.slot < row.deadline and row.block == served[row.source]
         served[row.source] += 1
-        assert all(abs(served[name] - share * (row.slot + 1)) < 1 for name, share in weights.items())
+        assert all(
+            abs(served[name] - share * (row.slot + 1)) < 1 for name, share in weights.items()
+        )
 
 
 def test_every_document_appears_before_its_source_repeats_any(spark):

@@ -10,14 +10,18 @@ COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 def write_tables(spark, folder, tuples: list[tuple], items: list[tuple]) -> list[str]:
     docs = with_clashing_columns(documents(spark, tuples, COLUMNS))
     docs.write.parquet(f"{folder}/documents.parquet")
-    documents(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    documents(
+        spark, items, "item_id long, text string"
+    ).write.parquet(f"{folder}/benchmark.parquet")
     return docs.columns
 
 
 def test_planted_faults_go_and_clean_documents_stay(spark, tmp_path):
     writer = Writer()
     banner, item = writer.text(60), writer.text(30)
-    clean = {n: writer.text(100) for n in range(30)} | {30: writer.text(50_000), None: writer.text(90)}
+    clean = {n: writer.text(100) for n in range(30)} | {
+        30: writer.text(50_000), None: writer.text(90)
+    }
     faulty = [
         *ODD_TEXTS,
         " ".join(f"{word}###" for word in writer.words(100)),

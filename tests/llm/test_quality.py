@@ -26,7 +26,9 @@ def counted(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if spaced_words(line)]
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     seen = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(8)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(8)
+    }
     return (
         len(words),
         sum(map(len, words)),
@@ -48,14 +50,18 @@ def test_counts_equal_a_plain_count_and_need_no_python(spark):
         f"{passage} {writer.text(200_000)} {passage}",
         *(" ".join(writer.choices("xy", k=n)) for n in (7, 8, 9, 19, 20, 40, 90)),
     ]
-    measured = measure(documents(spark, [(n, text, "en", "a") for n, text in enumerate(texts)], COLUMNS))
+    measured = measure(
+        documents(spark, [(n, text, "en", "a") for n, text in enumerate(texts)], COLUMNS)
+    )
     names = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
     assert [row[1:] for row in rows(measured.select(names))] == list(map(counted, texts))
     assert not runs_python(measured)
 
 
 def test_merged_sketches_are_those_of_the_whole_and_keep_their_error_bound(spark):
-    values = spark.range(3000).selectExpr("id % 2 AS key", "id % 7 AS part", "id * id / 1000 AS value")
+    values = spark.range(3000).selectExpr(
+        "id % 2 AS key", "id % 7 AS part", "id * id / 1000 AS value"
+    )
     merged = quantiles.merge(quantiles.sketch(values, ["key", "part"], F.col("value")), ["key"])
     assert rows(merged) == rows(quantiles.sketch(values, ["key"], F.col("value")))
     for key, n, *found in rows(quantiles.quantiles(merged, ["key"], least=1e-9, low=0.1, top=1.0)):

@@ -57,7 +57,9 @@ def test_on_the_sample_tables(spark, sample_tables, query):
 
     found = result.toArrow()
     table = "pages" if query is queries.html_extraction else "documents"
-    assert set(found[0].to_pylist()) == set(pq.read_table(folder / f"{table}.parquet")[0].to_pylist())
+    assert set(found[0].to_pylist()) == set(
+        pq.read_table(folder / f"{table}.parquet")[0].to_pylist()
+    )
     if query in STATEMENTS:
         with duckdb.connect() as database:
             for name in TABLES:
