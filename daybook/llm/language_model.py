@@ -41,9 +41,9 @@ PSEUDO_COUNT = 0.5
 SHARD_TEXT_BYTES = 2 << 20
 MIN_SHARDS = 64
 
-# The largest model that is sent to every worker.
+# The largest model that is sent to every worker. Each core of an executor holds a copy.
 BROADCAST_BYTES_SETTING = "spark.daybook.modelBytes"
-BROADCAST_BYTES = 256 << 20
+BROADCAST_BYTES = 192 << 20
 
 # A worker that holds the model has less room for texts and their arrays.
 SCORING_BATCH_BYTES = 1 << 20
