@@ -2,8 +2,8 @@
 
 Three fixed patterns are always reported. Beyond those, any value that stands where a credential
 would is costed by ``guess_cost``. Placeholders and ordinary words are cheap and are left alone; a
-value that is hard to guess is reported. The attacker's word list is learned from the corpus, so this
-works in any language.
+value that is hard to guess is reported. The attacker's word list is learned from the corpus, so
+this works in any language.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from daybook.llm.frames import texts_of
 from daybook.llm.guess_cost import COMMON_WORDS, MAX_WORD_CHARS, MIN_PATTERN_CHARS, cheapest_cut
 from daybook.llm.words import BY_PUNCTUATION, chunks, split_words
+from daybook.sources.scratch import briefly_staged
 
 # Spans that start together are listed in this order.
 KINDS = ("assign", "access", "hex", "password")
@@ -90,7 +91,12 @@ def common_words(docs: DataFrame, n_words: int = N_WORDS) -> list[str]:
     counts = texts_of(docs).mapInArrow(_word_counts, "word string, n long")
     letters = F.col("word").rlike(rf"\A\p{{L}}{{{MIN_PATTERN_CHARS},{MAX_WORD_CHARS}}}\z")
     totals = counts.groupBy("word").agg(F.sum("n").alias("n")).where((F.col("n") > 1) & letters)
-    return [row.word for row in totals.orderBy(F.desc("n"), "word").limit(n_words).collect()]
+    with briefly_staged(totals.withColumn("band", F.floor(F.log2("n"))), "words") as banded:
+        # Without a cutoff, every partition would send a whole list of its own to be merged.
+        sizes = dict(banded.groupBy("band").count().collect())
+        enough = [low for low in sizes if sum(sizes[b] for b in sizes if b >= low) >= n_words]
+        frequent = banded.where(F.col("band") >= max(enough, default=0))
+        return [row.word for row in frequent.orderBy(F.desc("n"), "word").take(n_words)]
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +108,9 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.table(columns).to_batches()
 
 
-def _scan(ranks: Broadcast, min_cost: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(
+    ranks: Broadcast, min_cost: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         suspects = pc.match_substring_regex(batch["text"], _SUSPECT).to_pylist()
         spans = [

@@ -13,8 +13,12 @@ from daybook.llm.secret_scan import KINDS, common_words, find_secrets
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, with_clashing_columns
 
 RANKS = {"password": 1, "horse": 500, "word": 40}
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = {"assign": (ASSIGN, 2, 8), "access": ("AKIA[A-Z0-9]+", 0, 16), "hex": ("[0-9a-f]+", 0, 32)}
+ASSIGN = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
+PATTERNS = {
+    "assign": (ASSIGN, 2, 8), "access": ("AKIA[A-Z0-9]+", 0, 16), "hex": ("[0-9a-f]+", 0, 32)
+}
 
 
 @pytest.mark.parametrize(
@@ -34,7 +38,7 @@ def test_each_kind_of_part(value, parts):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from(["pass", "word", "19", "99", "01", "qwe", "r", "aa", "É", "#"]), max_size=8))
+@given(st.lists(st.sampled_from("pass word 19 99 01 qwe r aa É #".split()), max_size=8))
 def test_no_cut_is_cheaper(pieces):
     value = "".join(pieces)
     parts = list(guess_cost.patterns(value, RANKS))
@@ -43,7 +47,9 @@ def test_no_cut_is_cheaper(pieces):
     def all_costs(start: int) -> set[float]:
         steps = [(end, cost + guess_cost.PATTERN_COST) for at, end, _, cost in parts if at == start]
         steps.append((start + 1, guess_cost.BRUTE_FORCE_COST))
-        return {cost + rest for end, cost in steps for rest in all_costs(end)} if start < len(value) else {0}
+        return {
+            cost + rest for end, cost in steps for rest in all_costs(end)
+        } if start < len(value) else {0}
 
     assert cheapest_cut(value, RANKS)[0] == pytest.approx(min(all_costs(0)))
 
@@ -81,7 +87,9 @@ def test_only_values_that_are_hard_to_guess_are_added(spark):
         "k7#Vq2!xLm9 stands where no credential would": [],
     }
     found = sorted(find_secrets(documents(spark, enumerate(cases))).collect())
-    secrets = [[text[span.start : span.end] for span in row.spans] for text, row in zip(cases, found)]
+    secrets = [
+        [text[span.start : span.end] for span in row.spans] for text, row in zip(cases, found)
+    ]
     assert secrets == list(cases.values())
 
 
