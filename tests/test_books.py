@@ -118,7 +118,7 @@ def test_small_batches_are_merged_and_followers_count_them_once(spark, warehouse
     files = [
         path.relative_to(warehouse.location) for path in Path(warehouse.location).rglob("*.parquet")
     ]
-    assert len({path.parts[1] for path in files}) == 1
+    assert len({path.parts[1] for path in files if path.parts[0] != "running_summary"}) == 1
     assert state(Books(in_new_catalog(warehouse))) == AFTER_ALL_REQUESTS
     summary.follow(books)
     assert sum(row[0] for row in rows(summary.table.read().select("n_operations"))) == 5
