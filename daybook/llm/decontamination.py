@@ -57,7 +57,7 @@ def find_contamination(
     A null text has no words on either side. Every row of ``docs`` is searched by itself, also when
     its id is null or repeated. Items that share an id are listed once; one without an id marks
     words but is not listed. Without items nothing is marked, and without documents there are no
-    rows.
+    rows. Texts of any length are read whole, and other columns are ignored.
     """
     if not 0 < gram_words <= match_words:
         raise ValueError("gram_words must be from 1 to match_words.")

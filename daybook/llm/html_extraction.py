@@ -36,7 +36,7 @@ def extract_main_text(pages: DataFrame, panel_pages: int = PANEL_PAGES) -> DataF
     empty ``html`` gives empty text, and broken markup is read as far as it goes. A page without a
     host in its ``url``, or alone on its host, has nothing to be aligned with and is judged by its
     own structure. Copies of a page count as one witness. Ids, null or repeated, are only passed on.
-    An empty table gives no rows.
+    An empty table gives no rows. Pages of any length are read whole, and other columns are ignored.
     """
     host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1)
     hosted = pages.select(

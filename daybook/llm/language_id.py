@@ -86,7 +86,8 @@ class LanguageIdentifier:
         dictionary. ``language`` is ``best``, or ``und`` if the margin is below ``min_margin``.
 
         A null text, one without a letter, and any text when nothing was learned is ``und`` with
-        margin 0. Ids, null or repeated, are only passed on. An empty table gives no rows.
+        margin 0. Ids, null or repeated, are only passed on. An empty table gives no rows. Texts of
+        any length are read whole, and other columns are ignored.
         """
         dictionaries = docs.sparkSession.sparkContext.broadcast(self.dictionaries)
         guesses = texts_of(docs).mapInArrow(

@@ -102,7 +102,8 @@ class LanguageModel:
 
         ``score`` is that of the n-gram model and ``unigram_score`` that of the exact word counts. A
         null or empty text has the end as its only token. Every row is scored by itself, also when
-        its id is null or repeated. An empty table gives no rows.
+        its id is null or repeated. An empty table gives no rows. Texts of any length are read
+        whole, and other columns are ignored.
         """
         spark = docs.sparkSession
         if self.n_bytes > int(spark.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES))):

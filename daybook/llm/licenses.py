@@ -51,7 +51,8 @@ def scan_licenses(
     ``containment``. Overlapping blocks and tying templates are all listed.
 
     A null text is empty and has two empty lists. Every row is scanned by itself, also when its id
-    is null or repeated. An empty table gives no rows.
+    is null or repeated. An empty table gives no rows. Texts of any length are read whole, and other
+    columns are ignored.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100.")

@@ -35,7 +35,7 @@ def dedup_lines(
 
     A null text is one empty line, and a text that loses every line becomes empty. Rows that share
     an id count as one document. A row without an id counts for nothing and loses its common lines.
-    An empty table gives no rows.
+    An empty table gives no rows. Texts of any length are read whole, and other columns are ignored.
     """
     drops = _drops_within(texts_of(docs), min_chars, min_docs, n_batches)
     return _cleaned(texts_of(docs), drops).select(*_RESULT)

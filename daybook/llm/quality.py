@@ -64,7 +64,8 @@ def judge_quality(
     ``reasons`` names the signals outside the thresholds of the row's ``lang`` and ``source``. A row
     is kept if it has none and passes the base rules. A null text is empty and fails those. A null
     language or source is a group of its own. Repeated rows all count and are judged alike, and a
-    value equal to a threshold passes. An empty table gives no rows.
+    value equal to a threshold passes. An empty table gives no rows. Texts of any length are read
+    whole, and other columns are ignored.
     """
     measured = staged(measure(docs), "quality")
     limits = staged(thresholds(signal_sketches(measured), fence, min_group_docs), "thresholds")

@@ -79,7 +79,7 @@ def find_secrets(
     the ``common_words`` of ``docs``.
 
     A null or empty text has no spans. Ids, null or repeated, are only passed on. An empty table
-    gives no rows.
+    gives no rows. Texts of any length are read whole, and other columns are ignored.
     """
     listed = dict.fromkeys([*COMMON_WORDS, *(common_words(docs) if words is None else words)])
     ranks = docs.sparkSession.sparkContext.broadcast({word: n for n, word in enumerate(listed, 1)})
