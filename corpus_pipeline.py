@@ -1,8 +1,8 @@
 """From raw documents to a cleaned, deduplicated and mixed training stream.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
-input tables. All stages but the last return the columns of ``documents``. What each does with null,
-empty and repeated rows is stated by the operator it calls.
+input tables. All stages but the last return the columns of ``documents``. Extra columns pass
+through, texts of any length are handled whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -19,27 +19,43 @@ from daybook.sources.scratch import Scratch
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are outliers for their language and source."""
+    """Drop the documents that are outliers for their language and source, null being one of each.
+
+    Null and empty texts go. Rows that share an id, even null, stay or go together.
+    """
     return drop_low_quality(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that many documents share out of all but one of them."""
+    """Cut the lines that many documents share out of all but the one with the largest id.
+
+    Every row stays, even if it becomes empty. Null texts stay null, and repeated rows count once.
+    """
     return drop_common_lines(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep the smallest id of each group of exact and near copies, and one row of that id.
+
+    Null and empty texts are copies of nothing, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item."""
+    """Drop the documents that quote a benchmark item.
+
+    Null and empty texts stay. Rows that share an id, even null, stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its positions in a stream that follows the target weights."""
+    """Give every row its positions in a stream that follows the target weights.
+
+    A null source is a source, texts play no part, and repeated rows count separately. The added
+    columns replace any of the same name.
+    """
     return mix_sources(docs)
 
 
