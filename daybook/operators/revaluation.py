@@ -60,9 +60,8 @@ def historical_rate_report(ledger: Ledger, start: datetime, end: datetime) -> Da
     then = then.withColumn("net", divided_by_rate("amount_aggregate"))
     now = converted(regrouped(daily, CONVERSION_GROUP), ledger)
     shared = ["id_country", "id_type_oper", "net"]
-    both = then.select(
-        *shared, F.lit(True).alias("historical")
-    ).union(now.select(*shared, F.lit(False)))
+    then = then.select(*shared, F.lit(True).alias("historical"))
+    both = then.union(now.select(*shared, F.lit(False)))
 
     def figure(name: str, historical: bool) -> Column:
         return F.max(F.when(F.col("historical") == historical, F.col(name)))

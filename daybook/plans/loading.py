@@ -66,16 +66,13 @@ class StoredLedger:
         This replaces an earlier load, but is refused once another job has changed the ledger.
         """
         batches = self._store.batches
-        if batches.last_number() != batches.notes().get(
-            "loaded_in", 0
-        ) or self._summary.is_opened():
+        changed = batches.last_number() != batches.notes().get("loaded_in", 0)
+        if changed or self._summary.is_opened():
             raise LedgerInUseError("The ledger is in use. Load into a new warehouse.")
         given = {spec.name: source.table(spec) for spec in LEDGER_TABLES}
         self._refuse_breaches(lambda spec: check_constraints(spec, given[spec.name]))
-        with self._store.change(
-            replace_after=0, opened=True, published=True, id_offset=None
-        ) as batch:
-            batch.notes["loaded_in"] = batch.number
+        with self._store.change(replace_after=0, opened=True, published=True) as batch:
+            batch.notes.update(loaded_in=batch.number, id_offset=None)
             batch.write(
                 **self._store.snapshot(batch, source.users),
                 **self._store.journalled(batch, source.operations),

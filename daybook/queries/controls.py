@@ -223,8 +223,7 @@ DUPLICATE_POSTINGS_SQL = """
 SELECT id_operation, lag(id_operation) OVER alike AS previous_operation, id_user, amount_oper,
        (epoch_us(dt) - lag(epoch_us(dt)) OVER alike) // 1000000 AS gap_seconds
 FROM user_operations
-WINDOW alike AS (
-        PARTITION BY id_user, id_type_oper, amount_oper ORDER BY dt, id_operation)
+WINDOW alike AS (PARTITION BY id_user, id_type_oper, amount_oper ORDER BY dt, id_operation)
 QUALIFY epoch_us(dt) - lag(epoch_us(dt)) OVER alike <= 60000000
 """
 
@@ -239,7 +238,8 @@ WITH RECURSIVE queue AS MATERIALIZED (
     SELECT *, abs(amount_oper) AS size, row_number() OVER alike AS place,
            bool_or(amount_oper > 0) OVER alike AS any_original
     FROM user_operations WHERE amount_oper <> 0
-    WINDOW alike AS (PARTITION BY id_user, id_type_oper, abs(amount_oper) ORDER BY dt, id_operation)),
+    WINDOW alike AS (
+        PARTITION BY id_user, id_type_oper, abs(amount_oper) ORDER BY dt, id_operation)),
 walk(id_user, id_type_oper, size, place, open) AS (
     SELECT DISTINCT id_user, id_type_oper, size, CAST(1 AS BIGINT), CAST([] AS BIGINT[])
     FROM queue WHERE amount_oper < 0

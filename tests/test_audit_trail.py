@@ -32,9 +32,8 @@ def test_fields_are_top_level_exact_and_independent(spark):
         '{"amount_oper": 1e17, "exec_state": "a", "id_type_oper": 2.0}': ("posting", "a", 2, None),
         '{"amount_oper": [1], "id_type_oper": 2.5, "exec_state": ""}': ("posting", "", None, None),
         f'{{"id_type_oper": {2**63}, "amount_oper": 15e-1}}': ("other", None, None, Decimal("1.5")),
-        '{"exec_state":"a","amount_oper":"12,50","id_type_oper" : "1,2"}': (
-            "posting", "a", None, None
-        ),
+        '{"amount_oper":"12,50","id_type_oper" : "1,2"}': ("other", None, None, None),
+        '{"exec_state": "a", "amount_oper": "12.50"}': ("posting", "a", None, None),
         '{"\\u0061mount\\u005Foper": "7", "id_type_oper": 3}': ("other", None, 3, None),
         '{"x": {"amount_oper": "1"}, "amount_oper": 2}': ("other", None, None, 2),
         '{"exec_state": "\\"amount_oper\\": \\""}': ("posting", '"amount_oper": "', None, None),

@@ -18,9 +18,8 @@ def debit(state: str, amount, **balances) -> str:
 def test_an_operation_is_late_from_three_in_the_morning(spark):
     times = ("02 02:59:59", "01 23:00:00", "02 03:00:00", "01 22:00:00")
     journal = ledgers.journal(spark, *((time, 1, 1, 7) for time in times))
-    assert [
-        row[1:] for row in rows(controls.late_operations(journal))
-    ] == [(2, 1, 7, 5 * 3600), (2, 0, 0, 0)]
+    days = rows(controls.late_operations(journal))
+    assert [row[1:] for row in days] == [(2, 1, 7, 5 * 3600), (2, 0, 0, 0)]
 
 
 def test_a_denial_in_the_same_second_crowds_out_an_executed_entry(spark):

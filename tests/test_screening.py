@@ -31,13 +31,15 @@ def test_each_reversal_takes_an_original_of_its_own(spark):
 
 def test_a_span_includes_ties_but_not_its_start(spark):
     journal = ledgers.journal(
-        spark, ("01", 1, -1, 1), (
-            "01 00:00:01", 1, -1, 2
-        ), ("02", 1, -1, 4), ("02", 1, -1, -8), ("02", 1, 1, 99)
+        spark,
+        ("01", 1, -1, 1),
+        ("01 00:00:01", 1, -1, 2),
+        ("02", 1, -1, 4),
+        ("02", 1, -1, -8),
+        ("02", 1, 1, 99),
     )
-    assert [
-        row[2:] for row in rows(screening.debit_velocity(journal))
-    ] == [(1, 1), (2, 3), (3, -2), (3, -2)]
+    spans = rows(screening.debit_velocity(journal))
+    assert [row[2:] for row in spans] == [(1, 1), (2, 3), (3, -2), (3, -2)]
 
 
 def test_an_outlier_exceeds_fifty_times_the_lower_median(spark):

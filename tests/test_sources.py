@@ -76,8 +76,7 @@ def test_progress_survives_a_write_that_was_cut_short(warehouse, n_bytes):
 
 def test_of_two_writers_at_once_the_earlier_is_refused(warehouse):
     one, other = (Batches(warehouse, "job", {}) for _ in range(2))
-    with pytest.raises(
-        RuntimeError, match="Another job"
-    ), one.begin(by="one"), other.begin(by="other"):
-        pass
+    with pytest.raises(RuntimeError, match="Another job"), one.begin(by="one"):
+        with other.begin(by="other"):
+            pass
     assert one.notes() == {"by": "other"}
