@@ -109,9 +109,8 @@ def _dates(value: str) -> Iterator[Part]:
 def _repeats(value: str, ranks: Mapping[str, int]) -> Iterator[Part]:
     for repeat in _REPEAT.finditer(value):
         unit = repeat[1]
-        yield *repeat.span(), "repeat", cheapest_cut(unit, ranks)[0] + log10(
-            len(repeat[0]) / len(unit)
-        )
+        cost = cheapest_cut(unit, ranks)[0] + log10(len(repeat[0]) / len(unit))
+        yield *repeat.span(), "repeat", cost
 
 
 def _walks(value: str) -> Iterator[Part]:

@@ -73,10 +73,8 @@ class LanguageIdentifier:
         place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("excerpt")))
         chosen = excerpts.withColumn("place", place).where(F.col("place") <= sample_excerpts)
         in_order = F.sort_array(F.collect_list(F.struct("place", "excerpt")))["excerpt"]
-        contents = chosen.groupBy(-F.col("n_docs"), "lang").agg(
-            F.array_join(in_order, " ")
-        ).collect()
-        return cls({lang: _normalised(content) for _, lang, content in sorted(contents)})
+        contents = chosen.groupBy(-F.col("n_docs"), "lang").agg(F.array_join(in_order, " "))
+        return cls({lang: _normalised(content) for _, lang, content in sorted(contents.collect())})
 
     def predict(self, docs: DataFrame, min_margin: float = MIN_MARGIN) -> DataFrame:
         """One row per input row: ``doc_id``, ``best``, ``margin`` and ``language``.

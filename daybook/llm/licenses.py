@@ -109,9 +109,8 @@ def _containing(
 def _tokenised(templates: list[str]) -> tuple[np.ndarray, list[list[int]]]:
     """The sorted hashes of all template tokens, and each template as indices into them."""
     words = Words.split(pa.array(templates, pa.string()), BY_PUNCTUATION)
-    if not 0 < len(templates) <= MAX_TEMPLATES or not all(
-        1 < n <= STRIDE + 1 for n in words.counts
-    ):
+    all_fit = all(1 < n <= STRIDE + 1 for n in words.counts)
+    if not all_fit or not 0 < len(templates) <= MAX_TEMPLATES:
         raise ValueError(f"Give 1 to {MAX_TEMPLATES} templates of 2 to {STRIDE + 1} words each.")
     whole = words.remaining >= 2
     vocabulary, tokens = np.unique(words.grams(2)[whole], return_inverse=True)

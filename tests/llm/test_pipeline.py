@@ -10,9 +10,8 @@ COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 def write_tables(spark, folder, tuples: list[tuple], items: list[tuple]) -> list[str]:
     docs = with_clashing_columns(documents(spark, tuples, COLUMNS))
     docs.write.parquet(f"{folder}/documents.parquet")
-    documents(
-        spark, items, "item_id long, text string"
-    ).write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = documents(spark, items, "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return docs.columns
 
 

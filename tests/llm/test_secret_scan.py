@@ -45,11 +45,11 @@ def test_no_cut_is_cheaper(pieces):
 
     @cache
     def all_costs(start: int) -> set[float]:
+        if start == len(value):
+            return {0}
         steps = [(end, cost + guess_cost.PATTERN_COST) for at, end, _, cost in parts if at == start]
         steps.append((start + 1, guess_cost.BRUTE_FORCE_COST))
-        return {
-            cost + rest for end, cost in steps for rest in all_costs(end)
-        } if start < len(value) else {0}
+        return {cost + rest for end, cost in steps for rest in all_costs(end)}
 
     assert cheapest_cut(value, RANKS)[0] == pytest.approx(min(all_costs(0)))
 

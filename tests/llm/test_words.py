@@ -44,7 +44,6 @@ def test_parcels_deliver_every_record_to_its_lane():
     values = np.arange(1000) ** 3
     parcels = pa.table(pack(values % 300, values=values))
     for row, lane in enumerate(parcels["lane"].to_pylist()):
-        assert unpack(
-            parcels.slice(row, 1), "values"
-        ).tolist() == values[values % 300 == lane].tolist()
+        delivered = unpack(parcels.slice(row, 1), "values")
+        assert delivered.tolist() == values[values % 300 == lane].tolist()
     assert len(unpack(parcels, "values")) == len(values)
