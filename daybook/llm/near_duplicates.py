@@ -36,7 +36,7 @@ MIN_PERCENT = 75
 # The first round has one pivot per key, and each later one up to this many times more.
 PIVOT_GROWTH = 32
 
-_HOLDER = ("doc_id", "size", "reach", "component")
+_HOLDER = ("doc_id", "size", "reach", "sketch", "component")
 
 
 def near_duplicate_groups(
@@ -50,7 +50,8 @@ def near_duplicate_groups(
 
     A null or wordless text has an empty set and links with nothing. Rows that share an id are one
     document with the greatest of their texts. A row without an id links with nothing and has a null
-    component. An empty table gives no rows. Shingles are compared by 57-bit hashes.
+    component. An empty table gives no rows. Texts of any length are read whole, and other columns
+    are ignored. Shingles are compared by 57-bit hashes.
     """
     return _groups(one_row_per_id(texts_of(docs)), width, min_percent)
 
@@ -66,7 +67,7 @@ def similar_pairs(
     with freeing_shuffles(docs.sparkSession), Scratch(docs.sparkSession, "pairs") as space:
         members, segments = _fragmented(one_row_per_id(texts_of(docs)), width, min_percent, space)
         holders = space.keep(_prefix_holders(segments, min_percent))
-        pairs = space.keep(_candidates(holders, holders.select("key", _as_pivot())))
+        pairs = space.keep(_candidates(holders, holders.select("key", _as_pivot()), min_percent))
         links = _verdicts(pairs, segments, min_percent).where("linked").drop("linked")
         copies = members.where("doc_id != component_id")
         return staged(links.union(copies.select("component_id", "doc_id", F.lit(1.0))), "pairs")
@@ -126,7 +127,7 @@ def _components(segments: DataFrame, min_percent: int, space: Scratch) -> DataFr
         holders = Lookup(open_keys, ["key"], holders).join(holders)
         holders = space.keep(holders.where("reach >= least_size AND size <= most_reach"))
         pivots = space.keep(_pivots(_with_seats(holders, PIVOT_GROWTH**number, number)))
-        pairs = _candidates(holders, pivots)
+        pairs = _candidates(holders, pivots, min_percent)
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         verdicts = space.keep(_verdicts(space.keep(pairs), segments, min_percent))
@@ -145,17 +146,23 @@ def _prefix_holders(segments: DataFrame, min_percent: int) -> DataFrame:
     """
     n_left = f"size - ({min_percent} * size + 99) DIV 100 + 1 - ahead"
     prefixes = segments.where(f"{n_left} > 0").select(
-        "doc_id", "size", "ahead", F.posexplode(F.expr(f"slice(keys, 1, int({n_left}))"))
+        "*", F.posexplode(F.expr(f"slice(keys, 1, int({n_left}))"))
     )
     reach = F.expr(f"(size - ahead - pos) * {100 + min_percent} DIV {min_percent} - size")
-    holders = prefixes.select(F.col("col").alias("key"), "doc_id", "size", reach.alias("reach"))
-    return holders.withColumn("component", F.col("doc_id"))
+    holders = prefixes.withColumns({"reach": reach, "component": F.col("doc_id")})
+    return holders.select(F.col("col").alias("key"), *_HOLDER)
 
 
 def _open_keys(holders: DataFrame) -> DataFrame:
-    """The keys held by several components, with the ``largest`` and the number of other holders."""
+    """The keys held by several components, with the ``largest`` and the number of other holders.
+
+    Of keys with the very same holders only the first is needed, as each reaches furthest there.
+    """
     parts = holders.groupBy("key", "component").agg(
-        F.count("*").alias("n"), F.min("size").alias("size"), F.max("reach").alias("reach")
+        F.count("*").alias("n"),
+        F.min("size").alias("size"),
+        F.max("reach").alias("reach"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("digest"),
     )
     keys = parts.groupBy("key").agg(
         F.max_by("component", "n").alias("largest"),
@@ -163,9 +170,15 @@ def _open_keys(holders: DataFrame) -> DataFrame:
         (F.sum("n") - F.max("n")).alias("n_others"),
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
+        F.struct(F.min("component"), F.bit_xor("digest")).alias("holders"),
+    )
+    wanted = ("key", "largest", "n_others", "least_size", "most_reach")
+    return (
+        keys.where("n_others > 0 AND least_size <= most_reach")
+        .withColumn("largest", F.when(F.col("n_largest") > 1, F.col("largest")))
+        .groupBy("holders")
+        .agg(*(F.min_by(name, "key").alias(name) for name in wanted))
     )
-    still_open = keys.where("n_others > 0 AND least_size <= most_reach")
-    return still_open.withColumn("largest", F.when(F.col("n_largest") > 1, F.col("largest")))
 
 
 def _with_seats(holders: DataFrame, n_seats: int, seed: int) -> DataFrame:
@@ -187,18 +200,21 @@ def _as_pivot() -> Column:
     return F.struct((F.col("reach") / F.col("size")).alias("centrality"), *_HOLDER).alias("pivot")
 
 
-def _candidates(holders: DataFrame, pivots: DataFrame) -> DataFrame:
-    """The distinct pairs of a holder and a pivot that pass the length and positional filters."""
+def _candidates(holders: DataFrame, pivots: DataFrame, min_percent: int) -> DataFrame:
+    """The distinct pairs of a holder and a pivot that neither positions nor sketches rule out."""
     met = Lookup(pivots, ["key"], holders).join(holders)
     pairs = met.where(
         "component != pivot.component AND size <= pivot.reach AND pivot.size <= reach"
     )
+    difference = shingles.least_difference(F.col("sketch"), F.col("pivot.sketch"))
+    allowed = (100 - min_percent) * (F.col("size") + F.col("pivot.size"))
+    pairs = pairs.where((100 + min_percent) * difference <= allowed)
     ids = ("doc_id", "pivot.doc_id")
     return pairs.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).distinct()
 
 
 def _verdicts(pairs: DataFrame, segments: DataFrame, min_percent: int) -> DataFrame:
-    """Each pair's ``similarity``, from the sum of its overlaps in the fragments, and if ``linked``."""
+    """Each pair's ``similarity``, from its overlaps in the fragments, and whether ``linked``."""
 
     def with_segments(rows: DataFrame, side: str) -> DataFrame:
         """The join is salted for a pivot that is in many pairs."""
@@ -212,5 +228,6 @@ def _verdicts(pairs: DataFrame, segments: DataFrame, min_percent: int) -> DataFr
     overlap = F.sum(F.size(F.array_intersect("keys_a", "keys_b")))
     union = F.max(F.col("size_a") + F.col("size_b")) - overlap
     return partial.groupBy("a", "b").agg(
-        (overlap / union).alias("similarity"), (100 * overlap >= min_percent * union).alias("linked")
+        (overlap / union).alias("similarity"),
+        (100 * overlap >= min_percent * union).alias("linked"),
     )

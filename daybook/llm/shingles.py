@@ -2,7 +2,8 @@
 
 The order is by frequency in the corpus, rarest first. A shingle's 63-bit key has the rounded
 logarithm of its frequency in the top bits and its hash in the rest, so keys sort in that order and
-a fragment is a range of keys. Shingles that only one document holds come first and are never stored.
+a fragment is a range of keys. Shingles that only one document holds come first and are never
+stored.
 
 Counting shuffles each shingle once, packed in parcels. Shingles that crowd many documents are known
 beforehand and take the lane of their document, so they cannot overload a task.
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from daybook.llm.parcels import lanes_of, pack, parcel_schema, unpack
@@ -29,6 +30,9 @@ HASH_BITS = 57
 # Each frequency band is cut into this many fragments by the leading bits of the hash.
 FRAGMENTS_PER_BAND = 2
 
+# The 64-bit words of a set's parity sketch.
+PARITY_WORDS = tuple(f"parity{number}" for number in range(4))
+
 # Shingles that a task handles at a time.
 LANE_SHINGLES = 1_000_000
 
@@ -37,9 +41,14 @@ LANE_SHINGLES = 1_000_000
 CROWD = 16
 MAX_CROWDED = 1_000_000
 
+_SKETCH = ", ".join(f"{name}: long" for name in ("n_own", *PARITY_WORDS))
+_SEGMENTS = (
+    f"doc_id long, size long, fragment long, ahead long, keys array<long>, sketch struct<{_SKETCH}>"
+)
+
 
 def profiles(texts: DataFrame, width: int) -> DataFrame:
-    """Per row, the ``size`` and a ``signature`` of its set. Some rows also list ``crowded`` ones."""
+    """Per row, the ``size`` and a ``signature`` of its set. Some rows list ``crowded`` ones."""
     schema = "doc_id long, size long, signature binary, crowded array<struct<hash: long, n: long>>"
     return texts.mapInArrow(partial(_profiles, width=width), schema)
 
@@ -68,13 +77,20 @@ def segments(
     return (
         by_lane(shared)
         .cogroup(by_lane(sized))
-        .applyInArrow(
-            lambda parcels, docs: _segments(parcels, docs, min_percent),
-            "doc_id long, size long, fragment long, ahead long, keys array<long>",
-        )
+        .applyInArrow(lambda parcels, docs: _segments(parcels, docs, min_percent), _SEGMENTS)
     )
 
 
+def least_difference(one: Column, other: Column) -> Column:
+    """From two sketches, a lower bound on the shingles that only one of the sets has.
+
+    A sketch counts the shingles that no other document holds, and every other shingle flips one of
+    its bits. A bit can differ only through a shingle that the other set lacks.
+    """
+    differing = (F.bit_count(one[word].bitwiseXOR(other[word])) for word in PARITY_WORDS)
+    return sum(differing, one["n_own"] + other["n_own"])
+
+
 def _sets(chunk: pa.RecordBatch, width: int) -> list[np.ndarray]:
     """The sorted, distinct shingle hashes of each text. A shorter text is one shingle."""
     words = Words.split(chunk["text"], BY_SPACE)
@@ -169,4 +185,18 @@ def _segments(parcels: pa.Table, sized: pa.Table, min_percent: int) -> pa.Table:
     bounds = run_bounds(docs, fragments)
     heads = {"doc_id": docs, "size": sizes, "fragment": fragments, "ahead": ahead}
     columns = {name: values[bounds[:-1]] for name, values in heads.items()}
-    return pa.table(columns | {"keys": pa.ListArray.from_arrays(bounds, pa.array(keys))})
+    columns["keys"] = pa.ListArray.from_arrays(bounds, pa.array(keys))
+    doc_starts = run_bounds(docs)[:-1]
+    owners = np.searchsorted(doc_starts, bounds[:-1], side="right") - 1
+    return pa.table(
+        columns | {"sketch": _sketches(keys, doc_starts, ahead[doc_starts]).take(owners)}
+    )
+
+
+def _sketches(keys: np.ndarray, doc_starts: np.ndarray, n_own: np.ndarray) -> pa.StructArray:
+    words, bits = np.divmod(keys % (64 * len(PARITY_WORDS)), 64)
+    parities = (
+        np.bitwise_xor.reduceat(np.where(words == number, 1 << bits, 0), doc_starts)
+        for number in range(len(PARITY_WORDS))
+    )
+    return pa.StructArray.from_arrays([n_own, *parities], ["n_own", *PARITY_WORDS])

@@ -51,7 +51,7 @@ def by_all_pairs(texts: list, min_percent: int = 75) -> list[tuple]:
 
 
 def tangled_texts(seed: int) -> list:
-    """Families around the threshold, without their originals, and chains, ties and shared passages."""
+    """Families around the threshold that lack their originals, chains, ties and passages."""
     writer = Writer(seed)
     passage, drifting = writer.text(60), writer.words(400)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "One  TWO", "one two three", "two one"]
@@ -88,7 +88,8 @@ def test_the_pairs_are_all_links_between_different_sets_and_one_for_each_copy(sp
     ]
 
 
-def test_a_large_family_costs_a_few_comparisons_per_member(spark, monkeypatch):
+@pytest.mark.parametrize("n_edits", [3, 5])
+def test_a_large_family_costs_a_few_comparisons_per_member(spark, monkeypatch, n_edits):
     compared, verify = [], near_duplicates._verdicts
 
     def counting(pairs, *others):
@@ -98,9 +99,9 @@ def test_a_large_family_costs_a_few_comparisons_per_member(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_verdicts", counting)
     writer = Writer()
     original = writer.text(150)
-    family = [original, *(writer.edited(original, 3) for _ in range(1500))]
+    family = [original, *(writer.edited(original, n_edits) for _ in range(1000))]
     groups = near_duplicate_groups(documents(spark, enumerate(family)))
-    assert {row[2] for row in rows(groups)} == {0}
+    assert rows(groups) == by_all_pairs(family)
     assert sum(compared) < 5 * len(family)
 
 
@@ -124,5 +125,7 @@ def test_components_are_the_same_when_the_graph_does_not_fit_a_task(spark, task_
     ]
     expected = smallest_reachable({node for link in links for node in link}, links)
     with settings(spark, {TASK_LINKS_SETTING: str(task_links)}), Scratch(spark, "test") as space:
-        found = connected_components(space.keep(spark.createDataFrame(links, "a long, b long")), space)
+        found = connected_components(
+            space.keep(spark.createDataFrame(links, "a long, b long")), space
+        )
         assert rows(found) == sorted(expected.items())
