@@ -190,12 +190,10 @@ def _content(wrapper: Slot, page: int) -> list[str]:
     """Descend to the slot that holds the page's article, and read the varying text below it."""
     slot, parts, in_article = wrapper, [], False
     while inner := _inner_slot(slot, page):
-        beside = [child for child in slot.children if child is not inner and child.tag in PROSE]
-        in_article |= any(
-            child.tag == "h1" and page in child.blocks and child.weight for child in beside
-        )
+        beside = [child for child in slot.children if child is not inner and page in child.blocks]
+        in_article |= any(child.tag == "h1" and child.weight for child in beside)
         if in_article:
-            parts += beside
+            parts += [child for child in beside if _continues(child, inner)]
         slot = inner
     blocks = [
         block for part in (*parts, slot) for block in _varying(part, page, slot is not wrapper)
@@ -203,6 +201,12 @@ def _content(wrapper: Slot, page: int) -> list[str]:
     return [block.text for block in sorted(blocks, key=lambda block: block.place)]
 
 
+def _continues(sibling: Slot, inner: Slot) -> bool:
+    """Whether a sibling of the main text is more of it: prose, or a like container used as such."""
+    both_bare = not sibling.children and not inner.children
+    return sibling.tag in PROSE or both_bare and sibling.label == inner.label
+
+
 def _inner_slot(slot: Slot, page: int) -> Slot | None:
     """The one child that holds the article, if the article is not spread over several."""
     if slot.tag == "article":

@@ -85,12 +85,13 @@ def test_copies_and_revisions_do_not_turn_an_article_into_template():
             ["yes"],
         ),
         ("<p>shown</p><p hidden>no</p><div style='display: none'>no</div></div></p>", ["shown"]),
+        ("<h1>t</h1><div>the main text</div><div>b</div>", ["t", "the main text", "b"]),
         ("<p>text<!-- never closed <p>no", ["text"]),
         ("<p>text<a href='never closed", ["text"]),
         ("<div>" * 5_000 + "deep", ["deep"]),
         ("<h2>a</h2><p>b</p>" * 5_000, ["a", "b"] * 5_000),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_markup_is_read_leniently(page, blocks):
     assert extracted(page) == [blocks]
