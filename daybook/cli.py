@@ -22,7 +22,7 @@ from daybook.models import forecast, propensity, segments
 from daybook.operators import audit_log, controls, posting, reports, revaluation
 from daybook.plans.books import Books
 from daybook.plans.consolidation import DailySummary, RunningSummary, repair_summary
-from daybook.plans.loading import ConstraintError, LedgerInUseError, StoredLedger
+from daybook.plans.loading import ConstraintError, LedgerInUseError, NotLoadedError, StoredLedger
 from daybook.plans.log_lifecycle import DayLog, IncompleteCopyError, RetentionError
 from daybook.queries import catalogue
 from daybook.sources import schemas
@@ -39,7 +39,14 @@ class UsageError(ValueError):
 
 
 # Errors that end a job with a message instead of a traceback.
-_REFUSALS = (UsageError, ConstraintError, LedgerInUseError, IncompleteCopyError, RetentionError)
+_REFUSALS = (
+    UsageError,
+    ConstraintError,
+    NotLoadedError,
+    LedgerInUseError,
+    IncompleteCopyError,
+    RetentionError,
+)
 
 
 class Run:

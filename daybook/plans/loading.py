@@ -22,6 +22,10 @@ from daybook.sources.warehouse import Warehouse
 _AS_DELIVERED = (schemas.CURRENCIES, schemas.COUNTRIES, schemas.TYPES, schemas.SUMMARY)
 
 
+class NotLoadedError(LookupError):
+    """A job needs a stored ledger, and the warehouse has none."""
+
+
 class LedgerInUseError(RuntimeError):
     """A load would undo what other jobs have written to the stored ledger."""
 
@@ -83,7 +87,7 @@ class StoredLedger:
     def ledger(self) -> Ledger:
         """The ledger with everything posted so far. Time ranges prune its dated tables."""
         if "loaded_in" not in self._store.batches.notes():
-            raise LookupError("No ledger has been loaded into this warehouse.")
+            raise NotLoadedError("No ledger has been loaded into this warehouse.")
         self._store.refresh_log_view()
         readers = {
             schemas.USERS.name: self._store.accounts,

@@ -129,3 +129,8 @@ def test_ready_made_queries_are_listed_and_run(run, delivery, capsys):
 def test_a_missing_location_is_explained(spark, capsys):
     assert main(["load"]) == 1
     assert "needs --warehouse" in capsys.readouterr().err
+
+
+def test_a_warehouse_without_a_ledger_is_explained(spark, capsys, tmp_path):
+    assert main(["totals", "--warehouse", str(tmp_path)]) == 1
+    assert "No ledger has been loaded" in capsys.readouterr().err
