@@ -34,6 +34,7 @@ MAX_SOURCES = 10_000
 MAX_STRIPES = 200_000
 
 STRIPES_PER_PARTITION = 16
+SECTION_STRIPES = 32
 
 
 def mix_sources(
@@ -164,9 +165,21 @@ def _ranked(rows: DataFrame, n_docs: int) -> DataFrame:
     n_stripes = min(STRIPES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_STRIPES)
     own_stripes = F.ceil(F.col("n_docs") * (n_stripes / max(n_docs, 1)))
     striped = rows.withColumn("stripe", F.floor((F.col("draw") / 2.0**64 + 0.5) * own_stripes))
-    sizes = striped.groupBy("origin", "stripe").count()
-    before = F.sum("count").over(Window.partitionBy("origin").orderBy("stripe")) - F.col("count")
-    starts = staged(sizes.select("origin", "stripe", before.alias("start")), "stripes")
+    starts = staged(_starts(striped.groupBy("origin", "stripe").count()), "stripes")
     place = F.row_number().over(Window.partitionBy("origin", "stripe").orderBy("draw"))
     placed = striped.withColumn("place", place).join(F.broadcast(starts), ["origin", "stripe"])
     return placed.withColumn("rank", F.col("start") + F.col("place") - 1)
+
+
+def _starts(stripes: DataFrame) -> DataFrame:
+    """The rows of its source before each stripe, summed in two levels to spread a large source."""
+
+    def before(order: str, *keys: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*keys).orderBy(order)) - F.col("count")
+
+    stripes = stripes.withColumn("section", F.floor(F.col("stripe") / SECTION_STRIPES))
+    sections = stripes.groupBy("origin", "section").agg(F.sum("count").alias("count"))
+    sections = sections.select("origin", "section", before("section", "origin").alias("earlier"))
+    start = F.col("earlier") + before("stripe", "origin", "section")
+    joined = stripes.join(sections, ["origin", "section"])
+    return joined.select("origin", "stripe", start.alias("start"))
