@@ -23,7 +23,7 @@ BITS_SET = 5
 _STARTS = np.array(sorted({round(2 ** (step / 2)) for step in range(120)}))
 
 # The count that each level stands for: the middle of its range.
-_COUNTS = np.concatenate([[0.0], (_STARTS[:-1] + _STARTS[1:] - 1) / 2])
+LEVEL_COUNTS = np.concatenate([[0.0], (_STARTS[:-1] + _STARTS[1:] - 1) / 2])
 
 
 def shards_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -48,19 +48,19 @@ class CountFilter:
     words: np.ndarray
     bounds: np.ndarray
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The quantised count of each key; almost always 0 for one that was never inserted."""
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each key; almost always 0 for one that was never inserted."""
         shards = shards_of(keys, len(self.bounds) - 1)
         starts, sizes = self.bounds[shards], np.diff(self.bounds).astype(np.uint64)[shards]
-        levels = np.zeros(len(keys), np.int64)
+        levels = np.zeros(len(keys), np.uint8)
         present = np.arange(len(keys))
-        for level in range(1, len(_COUNTS)):
+        for level in range(1, len(LEVEL_COUNTS)):
             places, masks = _entries(keys[present], level, sizes[present])
             present = present[self.words[starts[present] + places] & masks == masks]
             if not len(present):
                 break
             levels[present] = level
-        return _COUNTS[levels]
+        return levels
 
 
 def _entries(keys: np.ndarray, level: int, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -21,8 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.count_filter import CountFilter, build_shard, shards_of
-from daybook.llm.frames import arrow_batches_of, freeing_shuffles, texts_of
+from daybook.llm.count_filter import LEVEL_COUNTS, CountFilter, build_shard, shards_of
+from daybook.llm.frames import arrow_batches_of, entropy_coded_files, freeing_shuffles, texts_of
 from daybook.llm.parcels import pack, parcel_schema, unpack
 from daybook.llm.words import BY_SPACE, CHUNK_BYTES, Words, bounds_of, chunks, find, run_bounds
 from daybook.sources.scratch import staged
@@ -54,7 +54,7 @@ _BOUNDARY = np.uint64(0x5555555555555555)
 _SHARDS = "lane long, filter binary, words binary, counts binary, n_tokens long"
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
-# From sorted, distinct keys to their counts in the filter and, for words, their exact counts.
+# From sorted, distinct keys to their levels in the filter and, for words, their exact counts.
 Probe = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
@@ -143,8 +143,8 @@ class LanguageModel:
             lambda block: _questions(block, totals), parcel_schema("keys", "blocks")
         )
         asked = questions.groupBy("lane").cogroup(self.shards.groupBy("lane"))
-        answers = asked.applyInArrow(_answers, f"{parcel_schema('counts', 'exact')}, shard long")
-        with freeing_shuffles(texts.sparkSession):
+        answers = asked.applyInArrow(_answers, f"{parcel_schema('levels', 'exact')}, shard long")
+        with freeing_shuffles(texts.sparkSession), entropy_coded_files(texts.sparkSession):
             answers = staged(answers, "answers")
         answered = blocks.groupBy("lane").cogroup(answers.groupBy("lane"))
         return answered.applyInArrow(lambda block, told: _score_block(block, told, totals), _SCORES)
@@ -203,15 +203,15 @@ def _probe(model: tuple[np.ndarray, ...], keys: np.ndarray) -> tuple[np.ndarray,
     asked = np.flatnonzero(keys & np.uint64(1))
     known, places = find(words, keys[asked])
     exact[asked[known]] = word_counts[places]
-    return CountFilter(filter_words, bounds).counts(keys), exact
+    return CountFilter(filter_words, bounds).levels(keys), exact
 
 
 def _scores(rows: pa.RecordBatch | pa.Table, probe: Probe, totals: Totals) -> dict[str, np.ndarray]:
     tokens = _tokens(rows["text"])
     distinct, inverse = np.unique(_keys(tokens, totals.order), return_inverse=True)
     inverse = inverse.reshape(totals.order, -1)
-    approximate, exact = probe(distinct)
-    exact = exact[inverse[0]]
+    levels, exact = probe(distinct)
+    approximate, exact = LEVEL_COUNTS[levels], exact[inverse[0]]
 
     def unigram(counts: np.ndarray) -> np.ndarray:
         return (counts + PSEUDO_COUNT) / (totals.n_tokens + PSEUDO_COUNT * (totals.n_distinct + 1))
@@ -257,12 +257,12 @@ def _answers(questions: pa.Table, shard: pa.Table) -> pa.Table:
     filter_words = unpack(shard, "filter", np.uint64) if shard.num_rows else np.zeros(1, np.uint64)
     words, word_counts = unpack(shard, "words", np.uint64), unpack(shard, "counts")
     model = filter_words, bounds_of([len(filter_words)]), words, word_counts
-    counts, exact = _probe(model, unpack(questions, "keys", np.uint64))
-    parcels = pa.table(pack(unpack(questions, "blocks"), counts=counts, exact=exact))
+    levels, exact = _probe(model, unpack(questions, "keys", np.uint64))
+    parcels = pa.table(pack(unpack(questions, "blocks"), levels=levels, exact=exact))
     return parcels.append_column("shard", pa.repeat(questions["lane"][0], parcels.num_rows))
 
 
 def _score_block(block: pa.Table, answers: pa.Table, totals: Totals) -> pa.Table:
     answers = answers.sort_by("shard")
-    told = unpack(answers, "counts", np.float64), unpack(answers, "exact")
+    told = unpack(answers, "levels", np.uint8), unpack(answers, "exact")
     return pa.table(_scores(block, lambda _: told, totals))

@@ -1,7 +1,7 @@
 """Shuffle rows that each carry many small records.
 
 A Spark row per n-gram would cost several times the n-gram itself. A parcel holds all the records
-that one chunk of input sends to one ``lane``, as one binary value per 64-bit column.
+that one chunk of input sends to one ``lane``, as one binary value per column.
 """
 
 from __future__ import annotations
@@ -27,9 +27,9 @@ def pack(lanes: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     narrow = lanes.astype(np.min_scalar_type(lanes.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
     bounds = run_bounds(narrow[order])
-    offsets = pa.py_buffer((bounds * 8).astype(np.int32))
     parcels = {"lane": pa.array(narrow[order[bounds[:-1]]], pa.int64())}
     for name, values in columns.items():
+        offsets = pa.py_buffer((bounds * values.itemsize).astype(np.int32))
         buffers = [None, offsets, pa.py_buffer(values[order])]
         parcels[name] = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
     return pa.record_batch(parcels)

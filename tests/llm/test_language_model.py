@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from daybook.llm.count_filter import CountFilter, build_shard
+from daybook.llm.count_filter import LEVEL_COUNTS, CountFilter, build_shard
 from daybook.llm.language_model import (
     BROADCAST_BYTES_SETTING,
     HALF_TRUST_COUNT,
@@ -48,9 +48,9 @@ def test_the_filter_errs_little_and_never_loses_a_level():
     counts = draw.zipf(2.0, len(stored))
     words = build_shard(stored, counts)
     counter = CountFilter(words, np.array([0, len(words)]))
-    ratios = counter.counts(stored) / counts
+    ratios = LEVEL_COUNTS[counter.levels(stored)] / counts
     assert ratios.min() > 0.8 and np.mean(ratios > 1.25) < 0.02
-    assert np.mean(counter.counts(absent) > 0) < 0.02
+    assert np.mean(counter.levels(absent) > 0) < 0.02
     assert words.nbytes < 4 * len(stored)
 
 
