@@ -35,11 +35,6 @@ def arrow_batches_of(spark: SparkSession, n_bytes: int) -> AbstractContextManage
     return _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(n_bytes))
 
 
-def entropy_coded_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Write Parquet with zstandard, which unlike the default shrinks values of few bits."""
-    return _setting(spark, "spark.sql.parquet.compression.codec", "zstd")
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, even if a lambda refers to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

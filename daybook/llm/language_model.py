@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.count_filter import LEVEL_COUNTS, CountFilter, build_shard, shards_of
-from daybook.llm.frames import arrow_batches_of, entropy_coded_files, freeing_shuffles, texts_of
+from daybook.llm.frames import arrow_batches_of, freeing_shuffles, texts_of
 from daybook.llm.parcels import pack, parcel_schema, unpack
 from daybook.llm.words import BY_SPACE, CHUNK_BYTES, Words, bounds_of, chunks, find, run_bounds
 from daybook.sources.scratch import staged
@@ -48,6 +48,10 @@ BROADCAST_BYTES = 192 << 20
 # A worker that holds the model has less room for texts and their arrays.
 SCORING_BATCH_BYTES = 1 << 20
 
+# Probes and answers take about three times the room of their texts. In this many waves, scoring at
+# the shards needs about as much disk as training.
+WAVES = 3
+
 # The hash that stands before the first word of a text and, as a token, after the last.
 _BOUNDARY = np.uint64(0x5555555555555555)
 
@@ -135,18 +139,24 @@ class LanguageModel:
         return filter_words, bounds, words, counts
 
     def _score_at_shards(self, texts: DataFrame) -> DataFrame:
-        """Let blocks of texts ask the shards for their keys, and score from the answers."""
-        totals = self.totals
+        """Deal the texts into blocks and score those in waves, each freeing its shuffle files."""
         n_blocks = 1 + _text_bytes(texts) // CHUNK_BYTES
+        n_waves = min(WAVES, n_blocks)
         blocks = texts.withColumn("lane", F.pmod(F.xxhash64("doc_id", "text"), n_blocks))
-        questions = blocks.groupBy("lane").applyInArrow(
+        waves = (blocks.where(F.col("lane") % n_waves == wave) for wave in range(n_waves))
+        with freeing_shuffles(texts.sparkSession):
+            scores = [staged(self._score_blocks(wave), "scores") for wave in waves]
+        return reduce(DataFrame.union, scores)
+
+    def _score_blocks(self, blocks: DataFrame) -> DataFrame:
+        """Let each block ask the shards for its keys, and score it from their answers."""
+        totals, by_block = self.totals, blocks.groupBy("lane")
+        questions = by_block.applyInArrow(
             lambda block: _questions(block, totals), parcel_schema("keys", "blocks")
         )
         asked = questions.groupBy("lane").cogroup(self.shards.groupBy("lane"))
         answers = asked.applyInArrow(_answers, f"{parcel_schema('levels', 'exact')}, shard long")
-        with freeing_shuffles(texts.sparkSession), entropy_coded_files(texts.sparkSession):
-            answers = staged(answers, "answers")
-        answered = blocks.groupBy("lane").cogroup(answers.groupBy("lane"))
+        answered = by_block.cogroup(answers.groupBy("lane"))
         return answered.applyInArrow(lambda block, told: _score_block(block, told, totals), _SCORES)
 
 

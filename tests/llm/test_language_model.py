@@ -102,6 +102,15 @@ def test_unseen_prose_beats_its_shuffle_with_or_without_a_broadcast(spark, train
         assert_same_rows(rows(model.score(docs)), scored)
 
 
+def test_waves_of_many_blocks_score_every_row_once(spark, training, monkeypatch):
+    docs = documents(spark, [*enumerate(training), (0, None), (None, training[-2])])
+    model = LanguageModel.train(docs.where("doc_id < 200"), order=3)
+    broadcast = rows(model.score(docs))
+    monkeypatch.setattr("daybook.llm.language_model.CHUNK_BYTES", 40_000)
+    with settings(spark, {BROADCAST_BYTES_SETTING: "0"}):
+        assert_same_rows(rows(model.score(docs)), broadcast)
+
+
 @pytest.mark.parametrize("limit", ["-1", "1000000"])
 def test_a_model_without_training_rows_knows_nothing(spark, limit):
     with settings(spark, {BROADCAST_BYTES_SETTING: limit}):
