@@ -57,14 +57,19 @@ def dedup_delivery(
 
 
 def drop_common_lines(docs: DataFrame) -> DataFrame:
-    """All rows, with ``text`` as ``dedup_lines`` leaves it and ``n_chars``, if any, to match."""
+    """The rows with ``text`` as ``dedup_lines`` leaves it and ``n_chars``, if any, to match.
+
+    A row that loses its last word goes, as nothing is left to train on. One that loses no line
+    stays as it is, even if null or empty.
+    """
     cleaned = _cleaned(docs, _drops_within(texts_of(docs), MIN_CHARS, MIN_DOCS, N_BATCHES))
     changed = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         changed = changed.withField("n_chars", length)
     row = F.when(F.col("n_dropped") > 0, changed).otherwise(F.col("row"))
-    return cleaned.select(row.alias("row")).select("row.*")
+    emptied = (F.col("n_dropped") > 0) & (F.btrim("text", F.lit(WHITE_SPACE)) == "")
+    return cleaned.where(~emptied).select(row.alias("row")).select("row.*")
 
 
 def _cleaned(docs: DataFrame, drops: DataFrame) -> DataFrame:

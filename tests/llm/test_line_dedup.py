@@ -59,6 +59,13 @@ def test_the_stage_changes_only_text_and_length(spark):
     assert [row[1:3] for row in rows(cleaned)] == [("own", 3)] * 4 + [row[1:] for row in tuples[4:]]
 
 
+def test_the_stage_drops_only_the_documents_that_it_empties(spark):
+    emptied = [(0, BANNER), (1, f"{BANNER}\n \n{BANNER}\n"), (2, BANNER), (None, BANNER)]
+    untouched = [(4, BANNER), (5, None), (6, ""), (7, " \n")]
+    docs = documents(spark, [*emptied, (3, f"{BANNER}\nown"), *untouched])
+    assert rows(drop_common_lines(docs)) == [(3, "own"), *untouched]
+
+
 def test_runs_are_levelled_sorted_disjoint_and_joined_in_place(spark, tmp_path):
     with LineIndex(spark, str(tmp_path), fan_out=2) as index:
         levels = []
