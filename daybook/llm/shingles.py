@@ -36,6 +36,9 @@ PARITY_WORDS = tuple(f"parity{number}" for number in range(4))
 # Shingles that a task handles at a time.
 LANE_SHINGLES = 1_000_000
 
+# A shuffle has at most this many partitions. Beyond that, a task takes several lanes in turn.
+MAX_PARTITIONS = 100_000
+
 # A shingle is crowded when this many different documents of one chunk hold it. Beyond the bound,
 # the least crowded are counted like any other shingle.
 CROWD = 16
@@ -69,7 +72,7 @@ def segments(
 
     def by_lane(parcels: DataFrame) -> GroupedData:
         numbered = parcels.withColumn("lane", F.col("lane").cast("int"))
-        return numbered.repartitionById(n_lanes, "lane").groupBy("lane")
+        return numbered.repartitionById(min(n_lanes, MAX_PARTITIONS), "lane").groupBy("lane")
 
     sent = texts.mapInArrow(partial(_postings, width=width, n_lanes=n_lanes, known=known), postings)
     shared = by_lane(sent).applyInArrow(lambda parcels: _shared(parcels, n_lanes), postings)

@@ -72,7 +72,8 @@ def test_against_all_pairs(spark, seed, min_percent):
     assert rows(groups) == by_all_pairs(texts, min_percent)
 
 
-def test_against_all_pairs_without_broadcasts(spark, as_if_large):
+def test_without_broadcasts_and_with_several_lanes_per_task(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("daybook.llm.shingles.MAX_PARTITIONS", 3)
     texts = tangled_texts(3)[:120]
     assert rows(near_duplicate_groups(documents(spark, enumerate(texts)))) == by_all_pairs(texts)
 
