@@ -7,6 +7,9 @@ through, texts of any length are handled whole, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.llm.decontamination import drop_contaminated
@@ -16,6 +19,7 @@ from daybook.llm.near_duplicates import drop_near_duplicates
 from daybook.llm.quality import drop_low_quality
 from daybook.llm.queries import read_table
 from daybook.sources.scratch import Scratch
+from daybook.sources.storage import Progress
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +33,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that many documents share out of all but the one with the largest id.
 
-    Every row stays, even if it becomes empty. Null texts stay null, and repeated rows count once.
+    A document that so loses its last word goes. Texts that were null or empty before stay as they
+    are, and repeated rows count once.
     """
     return drop_common_lines(docs)
 
@@ -78,3 +83,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = space
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, str]:
+    """Like ``run``, but keep every stage's result below ``folder`` and return where each lies.
+
+    A stage counts once it is recorded, so a job that was stopped continues with the first
+    unfinished stage. Each attempt writes to a new location and nothing is deleted. The tables in
+    ``sf_dir`` must not change in between, and a folder begun from another input is refused.
+    """
+    progress = Progress(spark, f"{folder}/progress")
+    recorded = progress.read()
+    if recorded.get("input", sf_dir) != sf_dir:
+        raise ValueError(f"{folder} holds a corpus built from {recorded['input']}.")
+    results = recorded.get("results", {})
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if name not in results:
+            results[name] = f"{folder}/{name}-{uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(results[name])
+            progress.update({"input": sf_dir, "results": results})
+        docs = spark.read.parquet(results[name])
+    return results
+
+
+def main() -> None:
+    """Build a corpus, and print each stage's number of rows and location."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="the folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a stopped job")
+    options = parser.parse_args()
+    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    for name, location in build(spark, options.input, options.output).items():
+        print(name, spark.read.parquet(location).count(), location, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
