@@ -1,5 +1,7 @@
 """Each stage of the pipeline acts on what the one before it kept."""
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, with_clashing_columns
 from tests.support import rows
@@ -29,6 +31,7 @@ def test_planted_faults_go_and_clean_documents_stay(spark, tmp_path):
         f"{writer.text(100)} {item}\n{banner}",
     ]
     texts = clean | {n: f"{banner}\n{clean[n]}" for n in range(5)} | dict(enumerate(faulty, 100))
+    texts |= dict.fromkeys(range(-6, 0), clean[10])
     tuples = [
         (doc_id, text, "en", [None, "a", "b"][n % 3], text and len(text) or 0)
         for n, (doc_id, text) in enumerate(texts.items())
@@ -44,3 +47,28 @@ def test_planted_faults_go_and_clean_documents_stay(spark, tmp_path):
 def test_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+def test_a_stopped_build_continues_with_the_unfinished_stage(spark, tmp_path, monkeypatch):
+    write_tables(spark, tmp_path, [(n, "text", "en", "a", 4) for n in range(4)], [])
+    started = []
+
+    def first(spark, docs, sf_dir):
+        started.append("first")
+        return docs.where("doc_id > 0")
+
+    def second(spark, docs, sf_dir):
+        started.append("second")
+        is_retry = started.count("second") > 1
+        return docs.where("doc_id < 3" if is_retry else "assert_true(doc_id < 3, 'stop') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    arguments = spark, str(tmp_path), f"{tmp_path}/corpus"
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.build(*arguments)
+    results = corpus_pipeline.build(*arguments)
+    assert corpus_pipeline.build(*arguments) == results
+    assert started == ["first", "second", "second"]
+    assert rows(spark.read.parquet(results["second"]).select("doc_id")) == [(1,), (2,)]
+    with pytest.raises(ValueError, match="built from"):
+        corpus_pipeline.build(spark, f"{tmp_path}/other", f"{tmp_path}/corpus")
