@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from daybook.functions.payloads import EXECUTED, complete_entries
 from daybook.operators.joins import Lookup
 from daybook.operators.slices import max_before, running
-from daybook.sources.scratch import staged
+from daybook.sources.scratch import Scratch, staged
 
 _GROUP = ["iduser", "dt"]
 _ENTRY = [*_GROUP, "balance_before", "balance_after"]
@@ -50,16 +50,21 @@ def recover_posting_order(log: DataFrame) -> DataFrame:
     as an opening balance. Entries on a closed loop get no number. Chains are followed by pointer
     doubling, so one of length n takes log2(n) passes and is never held by one task.
     """
-    # Only the seconds in which a user has several rows are parsed at all.
-    entries = staged(_entries(_in_shared_seconds(log)).distinct(), "entries")
+    with Scratch(log.sparkSession, "chains") as space:
+        # Only the seconds in which a user has several rows are parsed at all.
+        entries = space.keep(_entries(_in_shared_seconds(log, space)).distinct())
+        return staged(_numbered(entries, space), "posting-order")
+
+
+def _numbered(entries: DataFrame, space: Scratch) -> DataFrame:
     # Each entry points, by closing balance, at the entry ``step_no`` steps before it. Once it has
     # passed the start of its chain it points at nothing, and ``step_no`` is its number.
-    pointers = staged(_first_pointers(entries), "pointers")
+    pointers = space.keep(_first_pointers(entries, space))
     is_open = F.isnotnull("points_at")
     numbered, n_open = pointers.where(~is_open), pointers.where(is_open).count()
     while n_open:
         # Only the open entries are written again, and few chains are long.
-        moved = staged(_jump(pointers), "pointers")
+        moved = space.keep(_jump(pointers))
         pointers, numbered = numbered.union(moved), numbered.union(moved.where(~is_open))
         n_open, n_open_before = moved.where(is_open).count(), n_open
         if n_open == n_open_before:
@@ -78,12 +83,12 @@ def _sightings(entries: DataFrame) -> DataFrame:
     return entries.selectExpr(*_GROUP, both)
 
 
-def _in_shared_seconds(rows: DataFrame) -> DataFrame:
-    shared = staged(rows.groupBy(*_GROUP).count().where("count > 1"), "shared-seconds")
+def _in_shared_seconds(rows: DataFrame, space: Scratch) -> DataFrame:
+    shared = space.keep(rows.groupBy(*_GROUP).count().where("count > 1"))
     return Lookup(shared, _GROUP, rows).join(rows, "left_semi")
 
 
-def _first_pointers(entries: DataFrame) -> DataFrame:
+def _first_pointers(entries: DataFrame, space: Scratch) -> DataFrame:
     links = (
         _sightings(entries)
         .groupBy(*_GROUP, F.col("balance").alias("balance_before"))
@@ -91,7 +96,7 @@ def _first_pointers(entries: DataFrame) -> DataFrame:
     )
     follows = F.col("is_link") & (F.col("balance_before") != F.col("balance_after"))
     return (
-        _in_shared_seconds(entries)
+        _in_shared_seconds(entries, space)
         .join(links, [*_GROUP, "balance_before"])
         .select(
             *_ENTRY,

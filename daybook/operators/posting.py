@@ -23,7 +23,7 @@ from daybook.operators.joins import Lookup
 from daybook.operators.relay import slice_openings
 from daybook.operators.slices import SLICE, Slices, sum_so_far
 from daybook.sources import schemas
-from daybook.sources.scratch import staged
+from daybook.sources.scratch import Scratch
 
 POSTING_ORDER = ("dt", "request_id")
 ARRIVAL_ORDER = ("request_id",)
@@ -119,20 +119,25 @@ def retry_denied(requests: DataFrame, users: DataFrame, types: DataFrame) -> Dat
     The loop is short: only debits are replayed, an executed debit never leaves a negative balance,
     and once the negative amounts are through a balance can only fall.
     """
-    outcomes = staged(post_requests(requests, users, types), "outcomes")
-    first_denied = _denied(outcomes).select("request_id", "id_user")
-    settled = [_settled_in(outcomes.limit(0), 1)]
+    spark = requests.sparkSession
+    lasting, space = Scratch(spark, "retries"), Scratch(spark, "replay")
+    outcomes = space.keep(post_requests(requests, users, types))
+    first_denied = lasting.keep(_denied(outcomes).select("request_id", "id_user"))
+    settled = [spark.createDataFrame([], _settled_in(outcomes, 1).schema)]
     balances = _openings(users)
     for round_no in count(2):
-        balances = staged(_able_to_retry(balances, outcomes), "balances")
-        if balances.isEmpty():
-            break
-        denied = _denied(outcomes).select(*_TYPED_REQUEST)
-        slices = Slices.sample(denied, ["id_user"], POSTING_ORDER)
-        # Accounts that can afford nothing have no balance here, so their requests drop out.
-        outcomes = _decide(denied, balances, slices).where(F.col("exec_state") != ERROR)
-        outcomes = staged(outcomes, "outcomes")
-        settled.append(_settled_in(outcomes, round_no))
+        previous, space = space, Scratch(spark, "replay")
+        with previous:
+            balances = space.keep(_able_to_retry(balances, outcomes))
+            if balances.isEmpty():
+                break
+            denied = _denied(outcomes).select(*_TYPED_REQUEST)
+            slices = Slices.sample(denied, ["id_user"], POSTING_ORDER)
+            # Accounts that can afford nothing have no balance here, so their requests drop out.
+            decided = _decide(denied, balances, slices).where(F.col("exec_state") != ERROR)
+            outcomes = space.keep(decided)
+        settled.append(lasting.keep(_settled_in(outcomes, round_no)))
+    space.remove()
     return first_denied.join(reduce(DataFrame.unionByName, settled), "request_id", "left")
 
 

@@ -140,6 +140,14 @@ def test_retries_go_on_while_negative_debits_bring_money_in(spark):
     ]
 
 
+def test_retries_keep_only_their_result_in_scratch_space(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("daybook.sources.scratch._shared_root", lambda _: str(tmp_path))
+    ledger = ledgers.ledger(spark, one_account("0.00", [(2, "40.00"), (1, "50.00")]))
+    retried = posting.retry_denied(ledger.requests, ledger.users, ledger.types)
+    assert len(list(tmp_path.iterdir())) == 1
+    assert rows(retried) == [(1, 1, 2, 10)]
+
+
 def test_retries_on_awkward_rows(spark, as_if_large):
     tables = ledgers.awkward()
     ledger = ledgers.ledger(spark, tables)
