@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from daybook.functions.days import DAY, next_midnight
 from daybook.functions.money import VALUE, divided_by_rate, figures, multiplied_by_rate
 from daybook.operators.joins import narrowed, salted_join
 from daybook.operators.ranges import (
-    cells_in_ranges,
+    SPAN,
     inclusive_range,
     keyed_range_totals,
+    totals_in_ranges,
     with_cells,
 )
 from daybook.operators.reports import CONVERSION_GROUP, converted, country_rollup, with_type
@@ -71,7 +74,11 @@ def report_gap(ledger: Ledger, periods: DataFrame) -> DataFrame:
         .groupBy(F.unix_micros(F.col(DAY).cast("timestamp")).alias("cell"))
         .agg(F.sum("amount_aggregate").cast(VALUE).alias("net"))
     )
-    from_summary = cells_in_ranges(days, ranges.where(is_middle))
+    from_summary = totals_in_ranges(
+        days,
+        ranges.where(is_middle),
+        lambda spans: spans.groupBy(SPAN).agg(F.sum("net").alias("net")),
+    )
 
     shared = ["period_id", "part", "net"]
     nets = from_journal.select(shared).union(from_summary.select(shared))
@@ -109,7 +116,8 @@ def _report_parts(periods: DataFrame) -> DataFrame:
 def _native_totals(ledger: Ledger, ranges: DataFrame, *range_id: str) -> DataFrame:
     operations = with_cells(ledger.operations, ranges)
     per_cell = group_totals(operations, ledger.users, ["cell", *CONVERSION_GROUP])
-    return regrouped(cells_in_ranges(per_cell, ranges), [*range_id, *CONVERSION_GROUP])
+    merge = partial(regrouped, group=[SPAN, *CONVERSION_GROUP])
+    return regrouped(totals_in_ranges(per_cell, ranges, merge), [*range_id, *CONVERSION_GROUP])
 
 
 def _reportable(totals: DataFrame, ledger: Ledger) -> DataFrame:

@@ -6,17 +6,23 @@ Ranges are given by the columns ``lo`` and ``hi``, in microseconds since the epo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.days import MONTH, during, month_of
+from daybook.functions.days import during
 from daybook.functions.search import with_search
-from daybook.operators.joins import broadcast_limit
+from daybook.operators.joins import broadcast_limit, narrowed
 from daybook.operators.slices import running, sum_so_far
 
+SPAN = "span"
+
+# A span has sixteen parts, and any time up to the year 9999 takes this many bits of microseconds.
+_LEVEL_BITS = 4
+_TIME_BITS = 58
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
@@ -90,16 +96,52 @@ def with_cells(operations: DataFrame, ranges: DataFrame) -> DataFrame:
     return located.select(*operations.columns, cell.alias("cell"))
 
 
-def cells_in_ranges(cell_totals: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Pair totals by ``cell`` with the ranges that contain them, through a join on the month."""
-    first, last = (F.trunc(F.timestamp_micros(F.expr(at)), "month") for at in ("lo", "hi - 1"))
-    months = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+def totals_in_ranges(
+    cell_totals: DataFrame, ranges: DataFrame, merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Pair each range with merged totals that together hold every ``cell`` in it exactly once.
+
+    Time is cut into nested spans, and ``merge`` adds up the totals it is given by ``SPAN``. A range
+    is made of the largest spans that fit in it, so it meets at most thirty of each length, however
+    many cells it covers.
+    """
+    pieces = _largest_spans(ranges)
+    spans = cell_totals.withColumn("shift", _shifts()).select(
+        *cell_totals.columns, _span("shiftright(cell, shift)")
+    )
+    return merge(narrowed(spans, pieces, [SPAN])).join(pieces.hint("merge"), SPAN)
+
+
+def _largest_spans(ranges: DataFrame) -> DataFrame:
+    """A row for each range and each span that fits in it while the next larger one does not."""
+
+    def fits(number: str, shift: str) -> Column:
+        return F.expr(f"{number} > ((lo - 1) >> {shift}) AND {number} < (hi >> {shift})")
+
+    before, after, most = "((lo - 1) >> shift)", "(hi >> shift)", 2**_LEVEL_BITS - 1
+    near_ends = F.array_union(
+        F.expr(f"sequence({before} + 1, {before} + {most})"),
+        F.expr(f"sequence({after} - {most}, {after} - 1)"),
+    )
+    parent_fits = fits(f"(number >> {_LEVEL_BITS})", f"(shift + {_LEVEL_BITS})")
     return (
-        cell_totals.withColumn(MONTH, month_of(F.timestamp_micros("cell")))
-        .join(ranges.where("lo < hi").withColumn(MONTH, months), MONTH)
-        .where("cell >= lo AND cell < hi")
+        ranges.where("lo < hi")
+        .withColumn("shift", _shifts())
+        .withColumn("number", F.explode(near_ends))
+        .where(fits("number", "shift") & ~parent_fits)
+        .select(*ranges.columns, _span("number"))
     )
 
 
+def _shifts() -> Column:
+    """A row for each length of span, which is ``2 ** shift`` microseconds."""
+    return F.explode(F.lit(list(range(0, _TIME_BITS, _LEVEL_BITS))))
+
+
+def _span(number: str) -> Column:
+    """A span is known by twice its middle, which no span of any other length shares."""
+    return F.expr(f"shiftleft(2 * {number} + 1, shift)").alias(SPAN)
+
+
 def _moment(microseconds: int) -> datetime:
     return _EPOCH + timedelta(microseconds=microseconds)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daybook.functions.days import DAY, next_midnight
 from daybook.functions.money import AMOUNT
 from daybook.operators.joins import Lookup
-from daybook.operators.ranges import cells_in_ranges
+from daybook.operators.ranges import SPAN, totals_in_ranges
 from daybook.operators.slices import running, sum_overall, sum_so_far
 from daybook.operators.summaries import account_totals
 from daybook.sources.scratch import staged
@@ -47,7 +47,7 @@ def period_users(sketches: DataFrame, periods: DataFrame) -> DataFrame:
 
     Periods with the same days share one estimate, so they cannot disagree.
     """
-    spans = periods.where("p_from <= p_to").select(
+    ranges = periods.where("p_from <= p_to").select(
         "period_id",
         F.unix_micros(F.date_trunc("day", "p_from")).alias("lo"),
         F.unix_micros(next_midnight(F.to_date("p_to"))).alias("hi"),
@@ -55,11 +55,16 @@ def period_users(sketches: DataFrame, periods: DataFrame) -> DataFrame:
     days = sketches.withColumn("cell", F.unix_micros(F.col(DAY).cast("timestamp")))
     n_operations = F.sum("n_operations")
     n_users = F.least(F.hll_sketch_estimate(F.hll_union_agg("users_sketch")), n_operations)
+
+    def merge(spans: DataFrame) -> DataFrame:
+        united = F.hll_union_agg("users_sketch").alias("users_sketch")
+        return spans.groupBy(SPAN, "id_country").agg(n_operations.alias("n_operations"), united)
+
     return (
-        cells_in_ranges(days, spans.select("lo", "hi").distinct())
+        totals_in_ranges(days, ranges.select("lo", "hi").distinct(), merge)
         .groupBy("lo", "hi", "id_country")
         .agg(n_operations.alias("n_operations"), n_users.alias("n_users"))
-        .join(spans, ["lo", "hi"])
+        .join(ranges, ["lo", "hi"])
         .select("period_id", "id_country", "n_operations", "n_users")
     )
 
