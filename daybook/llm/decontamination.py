@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.frames import let, texts_of, without_ids
+from daybook.llm.frames import let, row_key, texts_of, without_keys
 from daybook.llm.words import BY_PUNCTUATION, Words, bounds_of, chunks, lists, run_bounds
 from daybook.operators.joins import salted_join
 from daybook.sources.scratch import staged
@@ -61,17 +61,29 @@ def find_contamination(
     """
     if not 0 < gram_words <= match_words:
         raise ValueError("gram_words must be from 1 to match_words.")
-    full = Scale(match_words, gram_words)
+    return _search(texts_of(docs), items, Scale(match_words, gram_words))
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows without a benchmark passage, each on its own merits even if it shares its id."""
+    key = row_key("text")
+    found = _search(texts_of(docs).withColumn("doc_id", key), items, Scale(MATCH_WORDS, GRAM_WORDS))
+    return without_keys(docs, key, found.where(F.size("spans") > 0).select("doc_id"))
+
+
+def _search(texts: DataFrame, items: DataFrame, full: Scale) -> DataFrame:
+    """``find_contamination`` for a ``doc_id`` of any type."""
     items = items.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     winnowed = items.mapInArrow(partial(_item_seeds, full=full), f"item_id string, {_SEEDS}")
     wanted = staged(winnowed.select("item_id", F.inline("seeds")).drop("start").distinct(), "items")
     lengths = wanted.agg(F.collect_set("needed")).first()[0]
     search = partial(
         _doc_seeds,
-        scales=[full, *(Scale(n, n) for n in lengths if n < match_words)],
-        bitmap=docs.sparkSession.sparkContext.broadcast(_bitmap(wanted)),
+        scales=[full, *(Scale(n, n) for n in lengths if n < full.needed)],
+        bitmap=texts.sparkSession.sparkContext.broadcast(_bitmap(wanted)),
     )
-    scanned = texts_of(docs).mapInArrow(search, f"doc_id long, n_words long, {_SEEDS}")
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    scanned = texts.mapInArrow(search, f"doc_id {id_type}, n_words long, {_SEEDS}")
     scanned = staged(scanned.withColumn("row", F.monotonically_increasing_id()), "seeds")
     found = (
         _extended(scanned.select("row", F.inline("seeds")), wanted)
@@ -86,11 +98,6 @@ def find_contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows without a benchmark passage. Rows with one id, even null, go if any has one."""
-    return without_ids(docs, find_contamination(docs, items).where(F.size("spans") > 0))
-
-
 def _extended(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
     """Join on the fingerprint, and keep the hits around which enough words agree."""
 

@@ -60,10 +60,22 @@ def broadcast_if_small(table: DataFrame, size: Column | None = None) -> DataFram
     return F.broadcast(table) if total <= broadcast_limit(table) else table
 
 
+def row_key(*columns: str) -> Column:
+    """Tells apart rows of one id that differ in ``columns``. A join key even if the id is null."""
+    return F.struct(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(*columns).alias("version")
+    )
+
+
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is not in ``unwanted``, where null matches null."""
-    ids = broadcast_if_small(staged(unwanted.select("doc_id").distinct(), "unwanted"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
+    return without_keys(docs, docs["doc_id"], unwanted.select("doc_id"))
+
+
+def without_keys(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is not in the one column of ``unwanted``, where null matches null."""
+    keys = broadcast_if_small(staged(unwanted.toDF("key").distinct(), "unwanted"))
+    return docs.join(keys, key.eqNullSafe(keys["key"]), "left_anti")
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:

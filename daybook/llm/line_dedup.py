@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.frames import WHITE_SPACE, ascii_lower, broadcast_if_small, let, texts_of
+from daybook.llm.frames import WHITE_SPACE, ascii_lower, broadcast_if_small, let, row_key, texts_of
 from daybook.llm.line_index import LineIndex
 from daybook.operators.joins import Lookup
 from daybook.sources.scratch import Scratch, staged
@@ -74,7 +74,7 @@ def drop_common_lines(docs: DataFrame) -> DataFrame:
 
 def _cleaned(docs: DataFrame, drops: DataFrame) -> DataFrame:
     """Each input ``row`` as a struct, beside its new text and its counts."""
-    rows = docs.select(F.struct("*").alias("row"), _row_key().alias("row_key"))
+    rows = docs.select(F.struct("*").alias("row"), row_key("text").alias("row_key"))
     joined = rows.join(broadcast_if_small(drops, F.size("dropped")), "row_key", "left")
     text = F.coalesce("row.text", F.lit(""))
 
@@ -103,7 +103,7 @@ def _drops(
 ) -> DataFrame:
     """The ``row_key`` of each row that loses lines, with their numbers as ``dropped``."""
     hashed = (
-        texts.select("text", _row_key().alias("row_key"))
+        texts.select("text", row_key("text").alias("row_key"))
         .select("row_key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .withColumn("line", F.btrim("line", F.lit(WHITE_SPACE)))
         .where(F.length("line") >= min_chars)
@@ -123,10 +123,3 @@ def _drops(
         lost = common.where(~F.col("row_key.doc_id").eqNullSafe(F.col("last_doc")))
         drops = lost.groupBy("row_key").agg(F.collect_set("number").alias("dropped"))
         return staged(drops, "drops")
-
-
-def _row_key() -> Column:
-    """Tells apart different texts under one id, and is a join key even if the id is null."""
-    return F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version")
-    )

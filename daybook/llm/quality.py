@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm import quantiles
-from daybook.llm.frames import let, without_ids
+from daybook.llm.frames import let, row_key, without_keys
 from daybook.operators.joins import Lookup
 from daybook.sources.scratch import staged
 
@@ -83,8 +83,10 @@ def judge_quality(
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
-    """The rows that ``judge_quality`` keeps. Rows with one id, even null, go if any fails."""
-    return without_ids(docs, judge_quality(docs).where(~F.col("kept")))
+    """The rows that ``judge_quality`` keeps, each on its own merits even if it shares its id."""
+    key = row_key("text", "lang", "source")
+    rejected = judge_quality(docs.withColumn("doc_id", key)).where(~F.col("kept"))
+    return without_keys(docs, key, rejected.select("doc_id"))
 
 
 def measure(docs: DataFrame) -> DataFrame:

@@ -55,10 +55,14 @@ def test_repetitive_text_whose_hashes_tie(spark, as_if_large):
     check(spark, texts, items)
 
 
-def test_the_filter_keeps_whole_rows(spark):
+@pytest.mark.parametrize("large", [False, True])
+def test_the_filter_keeps_clean_rows_whole_even_if_a_quote_has_their_id(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
     quoted = Writer().text(10)
-    tuples = [(1, quoted), (1, "clean"), (2, "clean"), (2, "clean"), (None, None)]
+    tuples = [(1, quoted), (1, "clean"), (2, "clean"), (2, "clean"), (None, None), (None, quoted)]
     docs = with_clashing_columns(documents(spark, tuples))
     items = documents(spark, [(1, quoted)], ITEMS)
-    assert rows(drop_contaminated(docs, items)) == rows(docs.where("NOT doc_id <=> 1"))
+    clean = docs.where(~docs["text"].eqNullSafe(quoted))
+    assert rows(drop_contaminated(docs, items)) == rows(clean)
     assert rows(drop_contaminated(docs, items.limit(0))) == rows(docs)

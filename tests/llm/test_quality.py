@@ -97,8 +97,12 @@ def test_a_text_is_judged_by_what_is_usual_in_its_group(spark):
     assert all(kept == (not reasons) for _, reasons, kept in judged)
 
 
-def test_the_filter_keeps_whole_rows_with_repeats_and_null_ids(spark):
-    good = Writer().text(60)
-    tuples = [(1, good, "en", None)] * 2 + [(None, good, None, "a"), (2, None, "en", "a")]
-    docs = with_clashing_columns(documents(spark, [*tuples, (2, good, "en", "a")], COLUMNS))
-    assert rows(drop_low_quality(docs)) == rows(docs.where("NOT doc_id <=> 2"))
+@pytest.mark.parametrize("large", [False, True])
+def test_the_filter_keeps_good_rows_whole_even_if_a_bad_one_has_their_id(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    text = Writer().text(60)
+    good = [(1, text, "en", None)] * 2 + [(None, text, None, "a"), (2, text, "en", "a")]
+    bad = [(2, None, "en", "a"), (None, "too short", None, "a")]
+    docs = with_clashing_columns(documents(spark, good + bad, COLUMNS))
+    assert rows(drop_low_quality(docs)) == rows(docs.where(F.col("text") == text))
