@@ -25,7 +25,7 @@ from daybook.sources.storage import Progress
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are outliers for their language and source, null being one of each.
 
-    Null and empty texts go. Rows that share an id, even null, stay or go together.
+    Null and empty texts go. Every row is judged by itself, also when its id is null or repeated.
     """
     return drop_low_quality(docs)
 
@@ -50,7 +50,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote a benchmark item.
 
-    Null and empty texts stay. Rows that share an id, even null, stay or go together.
+    Null and empty texts stay. Every row is judged by itself, also when its id is null or repeated.
     """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
