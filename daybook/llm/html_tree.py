@@ -18,10 +18,13 @@ CONTAINERS = frozenset(
     " nav section summary table tbody td tfoot th thead tr".split()
 )
 
-# Elements whose content is no text for the reader.
-_UNREAD = frozenset(
-    "button iframe noscript object script select style svg template textarea title".split()
-)
+# Elements whose content is no text for the reader. In the first kind it is not markup either.
+_RAW = frozenset("iframe noscript script style textarea title".split())
+_UNREAD = frozenset("audio button canvas object select svg template video".split())
+
+# Inline elements that are left out when they are hidden or marked as adverts.
+_PHRASES = frozenset("a b em i ins label small span strong sup".split())
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
 
 # The open elements that a start tag ends, besides an open paragraph.
 _ENDS = {
@@ -35,13 +38,16 @@ _ENDS = {
 
 # Elements, and words in class, id and role, by which authors mark what is not the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar"
-    " navigation newsletter notice pagination popup promo related replies share sidebar social"
-    " sponsor sponsored subscribe widget".split()
+_FURNITURE_WORDS = _ADVERT_WORDS.union(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie"
+    " cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination"
+    " popup related replies share sidebar social subscribe widget".split()
 )
 
+# Names that say what comes with an element, or what an article is about, and not what it is.
+_COMPANY_PREFIXES = ("has-", "no-", "with-", "without-")
+_TOPIC_PREFIXES = ("category-", "tag-", "topic-")
+
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?"""
     r"|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?",
@@ -50,6 +56,10 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
+
+# Eight digits are beyond every code point already, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 
 
 @dataclass
@@ -76,14 +86,31 @@ class Element:
     blocks: list[Block] = field(default_factory=list)
 
 
+@dataclass
+class _Unread:
+    """An open element whose text is left out, inside a ``parent`` tag at ``depth`` in the tree."""
+
+    tag: str
+    parent: str
+    depth: int
+    n_open: int = 1
+
+    def ends_with(self, tag: str | None, closing: bool, depth: int) -> bool:
+        """Note a tag that leaves the tree at ``depth``: does it end this element or its parent?"""
+        if tag == self.tag:
+            self.n_open += -1 if closing else 1
+        next_sibling = depth == self.depth and tag == self.parent and not closing
+        return not self.n_open or depth < self.depth or next_sibling
+
+
 def parse(page: str) -> Element:
     """The tree of a page. Unclosed elements end with their parent; stray end tags are ignored."""
     root = Element("body", "body")
     path = [root]
-    pieces, n_linked, in_link = [], 0, False
+    pieces, n_linked, in_link, unread = [], 0, False, None
     for place, (text, closing, tag, attributes) in enumerate(_events(page)):
-        if text:
-            pieces.append(html.unescape(text))
+        if text and not unread:
+            pieces.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             n_linked += in_link * len(pieces[-1].strip())
         if tag == "a":
             in_link = not closing and "href" in attributes.lower()
@@ -98,6 +125,10 @@ def parse(page: str) -> Element:
                 in_link = False
             elif tag:
                 _open(path, _element(tag, attributes))
+        if unread:
+            unread = None if unread.ends_with(tag, closing, len(path)) else unread
+        elif not closing and _is_unread(tag, attributes):
+            unread = _Unread(tag, path[-1].tag, len(path))
     return root
 
 
@@ -109,7 +140,7 @@ def _events(page: str) -> Iterator[tuple[str, bool, str | None, str]]:
         tag = tag.lower()
         yield page[position : markup.start()], bool(closing), tag, attributes
         position = markup.end()
-        if tag in _UNREAD and not closing and not attributes.endswith("/"):
+        if tag in _RAW and not closing and not _SELF_CLOSING.search(attributes):
             end = re.compile(rf"</{tag}\b", re.IGNORECASE).search(page, position)
             position = end.start() if end else len(page)
     yield page[position:], False, None, ""
@@ -118,12 +149,31 @@ def _events(page: str) -> Iterator[tuple[str, bool, str | None, str]]:
 def _element(tag: str, attributes: str) -> Element:
     if not attributes:
         return Element(tag, tag, tag in _FURNITURE_TAGS)
+    names, hidden = _marks(attributes)
+    furniture = hidden or tag in _FURNITURE_TAGS or _is_named(tag, names, _FURNITURE_WORDS)
+    return Element(tag, ".".join([tag, *_NAME_WORD.findall("".join(names[:1]))]), furniture)
+
+
+def _is_unread(tag: str | None, attributes: str) -> bool:
+    if tag in _PHRASES and attributes:
+        names, hidden = _marks(attributes)
+        unread = hidden or _is_named(tag, names, _ADVERT_WORDS)
+    else:
+        unread = tag in _UNREAD
+    return unread and not _SELF_CLOSING.search(attributes)
+
+
+def _marks(attributes: str) -> tuple[list[str], bool]:
+    """The names in an element's class, id and role, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
-    hidden = "hidden" in values or _INVISIBLE.search(values.get("style", "")) is not None
-    furniture = hidden or tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
-    return Element(tag, ".".join([tag, *_NAME_WORD.findall("".join(names[:1]))]), furniture)
+    return names, "hidden" in values or _INVISIBLE.search(values.get("style", "")) is not None
+
+
+def _is_named(tag: str, names: list[str], words: frozenset[str]) -> bool:
+    ignored = _COMPANY_PREFIXES + (_TOPIC_PREFIXES if tag == "article" else ())
+    own = (name for name in names if not name.startswith(ignored))
+    return any(word.lower() in words for name in own for word in _NAME_WORD.findall(name))
 
 
 def _open(path: list[Element], element: Element) -> None:

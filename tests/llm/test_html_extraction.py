@@ -28,6 +28,10 @@ LAYOUTS = {
     "tables": "<table><tr><td>{menu}<td><h2>{title}</h2>{body}<td>{advert}</table><p>Since 1999",
     "unclosed advert": "<div class=ad><article><h2 class=header>{title}</h2>{body}</article>",
     "one big form": "<form><div class='with-sidebar'><h1>{title}</h1>{body}</div>{menu}</form>",
+    "misleading names": (
+        "<div class='page has-sidebar'><article class='post category-social'><h1>{title}</h1>{body}"
+        "</article></div><div class=comments><p>{comments}</p></div><div>{advert}</div>"
+    ),
 }
 
 
@@ -97,6 +101,27 @@ def test_markup_is_read_leniently(page, blocks):
     assert extracted(page) == [blocks]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<p>one <span hidden>no <span>no</span> no</span>two <ins class='ad-slot'>no</ins>",
+        "<p>one <svg><svg></svg><text>no</text></svg><video><source>no</video> two",
+        "<p>one <svg/><img class=ad><input hidden><span class=comment>two</span>",
+        "<script src=/a/>no</script><script src='b'/><p>one two",
+        "<div><button>no</div><p>one two<button>no</button>",
+        "<p><span hidden>no<p>one two",
+        "<div><template><div>no</div><p>no</p></template>one two</div>",
+    ],
+)
+def test_unread_elements_end_with_their_end_tag_or_their_parent(page):
+    assert extracted(page) == [["one two"]]
+
+
+def test_character_references_of_any_length():
+    page = f"&#{'9' * 5_000}; &#{'0' * 5_000}65; &#{'0' * 5_000};"
+    assert extracted(page) == [["\ufffd A \ufffd"]]
+
+
 def test_a_large_host_small_ones_and_odd_rows(spark):
     expected = [
         (0, None, ""), (0, None, ""), (None, "not a url", "plain"), (1, "https://a.example", "")
