@@ -37,13 +37,14 @@ def extract_main_text(pages: DataFrame, panel_pages: int = PANEL_PAGES) -> DataF
     host in its ``url``, or alone on its host, has nothing to be aligned with and is judged by its
     own structure. Copies of a page count as one witness. Ids, null or repeated, are only passed on.
     An empty table gives no rows. Pages of any length are read whole, and other columns are ignored.
+    Bytes that are not UTF-8 become U+FFFD.
     """
     host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1)
     hosted = pages.select(
         F.col("page_id").cast("long"),
-        F.col("url").cast("string"),
+        F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
         host.alias("host"),
-        F.coalesce(F.col("html").cast("string"), F.lit("")).alias("text"),
+        F.make_valid_utf8(F.coalesce(F.col("html").cast("string"), F.lit(""))).alias("text"),
     )
     sizes = hosted.groupBy("host").agg(F.floor(F.count("*") / panel_pages).alias("n_panels"))
     large_hosts = staged(sizes.where("n_panels > 1"), "hosts")

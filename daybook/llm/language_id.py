@@ -85,10 +85,12 @@ class LanguageIdentifier:
 
         A null text, one without a letter, and any text when nothing was learned is ``und`` with
         margin 0. Ids, null or repeated, are only passed on. An empty table gives no rows. Texts of
-        any length are read whole, and other columns are ignored.
+        any length are read whole, and other columns are ignored. Bytes that are not UTF-8 are read
+        as U+FFFD.
         """
         dictionaries = docs.sparkSession.sparkContext.broadcast(self.dictionaries)
-        guesses = texts_of(docs).mapInArrow(
+        texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
+        guesses = texts.mapInArrow(
             partial(_guesses, dictionaries), "doc_id long, best string, margin double"
         )
         accepted = F.when(F.col("margin") >= min_margin, F.col("best")).otherwise(UNDETERMINED)

@@ -79,16 +79,17 @@ def find_secrets(
     the ``common_words`` of ``docs``.
 
     A null or empty text has no spans. Ids, null or repeated, are only passed on. An empty table
-    gives no rows. Texts of any length are read whole, and other columns are ignored.
+    gives no rows. Texts of any length are read whole, and other columns are ignored. Bytes that are
+    not UTF-8 are read as U+FFFD.
     """
     listed = dict.fromkeys([*COMMON_WORDS, *(common_words(docs) if words is None else words)])
     ranks = docs.sparkSession.sparkContext.broadcast({word: n for n, word in enumerate(listed, 1)})
-    return texts_of(docs).mapInArrow(partial(_scan, ranks, min_cost), from_arrow_schema(_FOUND))
+    return _decodable(docs).mapInArrow(partial(_scan, ranks, min_cost), from_arrow_schema(_FOUND))
 
 
 def common_words(docs: DataFrame, n_words: int = N_WORDS) -> list[str]:
     """The most frequent words of letters in all texts, ties by spelling, leaving out lone ones."""
-    counts = texts_of(docs).mapInArrow(_word_counts, "word string, n long")
+    counts = _decodable(docs).mapInArrow(_word_counts, "word string, n long")
     letters = F.col("word").rlike(rf"\A\p{{L}}{{{MIN_PATTERN_CHARS},{MAX_WORD_CHARS}}}\z")
     totals = counts.groupBy("word").agg(F.sum("n").alias("n")).where((F.col("n") > 1) & letters)
     with briefly_staged(totals.withColumn("band", F.floor(F.log2("n"))), "words") as banded:
@@ -99,6 +100,10 @@ def common_words(docs: DataFrame, n_words: int = N_WORDS) -> list[str]:
         return [row.word for row in frequent.orderBy(F.desc("n"), "word").take(n_words)]
 
 
+def _decodable(docs: DataFrame) -> DataFrame:
+    return texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
+
+
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = (split_words(chunk["text"], BY_PUNCTUATION)[0] for chunk in chunks([batch]))

@@ -74,3 +74,21 @@ def test_on_empty_tables(spark, sample_tables, tmp_path, query):
         schema = pq.read_schema(sample_tables / "sf0.001" / f"{name}.parquet")
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
     assert rows(query(spark, str(tmp_path))) == []
+
+
+@pytest.fixture(scope="module")
+def broken_folder(spark, tmp_path_factory) -> str:
+    """Tables whose texts, made up for the test, are not valid UTF-8."""
+    folder = tmp_path_factory.mktemp("broken")
+    text = "concat(repeat('a word ', 9), string(X'FFC328'), ' pwd: k9#Lq2!xZ7@w ', string(X'E2'))"
+    ids = (f"id AS {name}" for name in ("doc_id", "item_id", "page_id"))
+    texts = (f"{text} AS {name}" for name in ("text", "html", "url"))
+    table = spark.range(3).selectExpr(*ids, *texts, "'en' AS lang", "'web' AS source")
+    for name in TABLES:
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", COLUMNS)
+def test_on_texts_with_broken_bytes(spark, broken_folder, query):
+    assert {row[0] for row in query(spark, broken_folder).collect()} == {0, 1, 2}
