@@ -84,12 +84,12 @@ def find_secrets(
     """
     listed = dict.fromkeys([*COMMON_WORDS, *(common_words(docs) if words is None else words)])
     ranks = docs.sparkSession.sparkContext.broadcast({word: n for n, word in enumerate(listed, 1)})
-    return _decodable(docs).mapInArrow(partial(_scan, ranks, min_cost), from_arrow_schema(_FOUND))
+    return texts_of(docs).mapInArrow(partial(_scan, ranks, min_cost), from_arrow_schema(_FOUND))
 
 
 def common_words(docs: DataFrame, n_words: int = N_WORDS) -> list[str]:
     """The most frequent words of letters in all texts, ties by spelling, leaving out lone ones."""
-    counts = _decodable(docs).mapInArrow(_word_counts, "word string, n long")
+    counts = texts_of(docs).mapInArrow(_word_counts, "word string, n long")
     letters = F.col("word").rlike(rf"\A\p{{L}}{{{MIN_PATTERN_CHARS},{MAX_WORD_CHARS}}}\z")
     totals = counts.groupBy("word").agg(F.sum("n").alias("n")).where((F.col("n") > 1) & letters)
     with briefly_staged(totals.withColumn("band", F.floor(F.log2("n"))), "words") as banded:
@@ -100,16 +100,14 @@ def common_words(docs: DataFrame, n_words: int = N_WORDS) -> list[str]:
         return [row.word for row in frequent.orderBy(F.desc("n"), "word").take(n_words)]
 
 
-def _decodable(docs: DataFrame) -> DataFrame:
-    return texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
-
-
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = (split_words(chunk["text"], BY_PUNCTUATION)[0] for chunk in chunks([batch]))
         counts = pa.Table.from_struct_array(pa.chunked_array(list(map(pc.value_counts, words))))
         totals = counts.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-        columns = {"word": totals["values"].cast(pa.string()), "n": totals["counts_sum"]}
+        # Unlike a cast, a view lets words pass that are not UTF-8.
+        spellings = totals["values"].combine_chunks().cast(pa.binary()).view(pa.string())
+        columns = {"word": spellings, "n": totals["counts_sum"]}
         yield from pa.table(columns).to_batches()
 
 
@@ -119,8 +117,8 @@ def _scan(
     for batch in batches:
         suspects = pc.match_substring_regex(batch["text"], _SUSPECT).to_pylist()
         spans = [
-            _spans(text.as_py(), ranks.value, min_cost) if suspect else []
-            for text, suspect in zip(batch["text"], suspects)
+            _spans(text.as_py().decode(errors="replace"), ranks.value, min_cost) if suspect else []
+            for text, suspect in zip(batch["text"].cast(pa.large_binary()), suspects)
         ]
         yield pa.record_batch([batch["doc_id"], spans], schema=_FOUND)
 
