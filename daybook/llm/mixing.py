@@ -5,16 +5,21 @@ source with weight ``w`` is released at slot ``floor(j / w)`` and due before ``c
 Every slot takes the released block with the earliest deadline. After any number of slots ``t``, a
 source has then had within less than one block of ``w * t`` (Baruah and others, 1996).
 
-Weights are rounded to whole shares of a period, after which the schedule repeats. Only that one
-period is scheduled in sequence; every block finds its slot in it by arithmetic.
+The stream is cut into segments that are scheduled in parallel. A source's quota in a segment comes
+from its cumulative target at both ends, so no error builds up however long the stream is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import heapq
+from collections.abc import Iterator, Mapping
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from daybook.llm.frames import let
 from daybook.session import shuffle_partitions
@@ -25,11 +30,14 @@ BLOCK_DOCS = 8
 # Without target weights, a source weighs its number of documents to this power.
 SMOOTHING = 0.7
 
-# A period has this many slots, or ``SLOTS_PER_SOURCE`` for each source if that is more.
-PERIOD = 10_000
+# A segment has this many slots, or ``SLOTS_PER_SOURCE`` for each source if that is more.
+SEGMENT_SLOTS = 2_000
 SLOTS_PER_SOURCE = 10
 
-# Bounds the period and everything that is broadcast.
+# Weights become integers whose sum has this many digits. Times a block number, that fits a decimal.
+WEIGHT_DIGITS = 25
+
+# Bounds a segment and everything that is broadcast.
 MAX_SOURCES = 10_000
 MAX_STRIPES = 200_000
 
@@ -48,7 +56,7 @@ def mix_sources(
 
     The stream has ``n_slots`` blocks. By default it runs until every document has appeared, and a
     source that runs out starts again with a higher ``epoch``. The other added columns are ``slot``,
-    the source's ``block`` with its ``release`` and ``deadline``, and its rounded ``weight``. They
+    the source's ``block`` with its ``release`` and ``deadline``, and its ``weight``. They
     replace input columns of the same names.
 
     Weights need not add up to one, and a source without a positive weight is left out. A null
@@ -63,97 +71,143 @@ def mix_sources(
         F.struct(F.col("source").cast("string").alias("name")).alias("origin"),
         F.xxhash64("doc_id", F.lit(seed)).alias("draw"),
     )
-    shares = staged(
-        _shares(rows.groupBy("origin").agg(F.count("*").alias("n_docs")), weights), "shares"
-    )
-    n_sources, n_docs = shares.agg(F.count("*"), F.sum("n_docs")).first()
-    if n_sources > MAX_SOURCES:
+    sizes = rows.groupBy("origin").agg(F.count("*").alias("n_docs"))
+    weighted = staged(_weighted(sizes, weights), "weights")
+    if (n_sources := weighted.count()) > MAX_SOURCES:
         raise ValueError(f"Group the {n_sources} sources: a mix takes {MAX_SOURCES} at most.")
-    turns = F.broadcast(staged(_one_period(shares), "turns"))
+    found = weighted.orderBy("origin").collect()
+    shares = _shares([source.wanted for source in found])
+    total = sum(shares)
+    numbered = [
+        source.asDict(recursive=True) | {"index": index, "weight": shares[index] / total}
+        for index, source in enumerate(found)
+    ]
+    schema = "index int, origin struct<name: string>, n_docs long, weight double"
+    sources = F.broadcast(_frame(docs.sparkSession, numbered, schema))
+
+    horizon = n_slots
+    if n_slots is None:
+        n_blocks = (_ceil_div(source.n_docs, block_docs) for source in found)
+        horizon = max((_ceil_div(n * total, own) for n, own in zip(n_blocks, shares)), default=0)
+    turns = staged(_schedule(docs.sparkSession, shares, horizon), "turns").join(sources, "index")
     if n_slots is None:
-        last_blocks = shares.withColumn("block", F.expr(f"(n_docs - 1) DIV {block_docs}"))
-        n_slots = _with_slot(last_blocks, turns).agg(F.max("slot") + 1).first()[0] or 0
-
-    due = F.expr(f"({n_slots}L * share DIV period + 1) * {block_docs}")
-    last_epoch = F.floor((due - 1 - F.col("rank")) / F.col("n_docs"))
-    blocks = (
-        _ranked(rows.join(F.broadcast(shares), "origin"), n_docs or 0)
-        .where(F.col("rank") < due)
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-        .withColumn("offset", F.expr("epoch * n_docs + rank"))
-        .withColumn("block", F.expr(f"offset DIV {block_docs}"))
+        first_epoch = turns.where(F.col("block") * block_docs < F.col("n_docs"))
+        n_slots = first_epoch.agg(F.max("slot") + 1).first()[0] or 0
+
+    offsets = F.expr(f"sequence(block * {block_docs}, (block + 1) * {block_docs} - 1)")
+    places = (
+        turns.where(F.col("slot") < n_slots)
+        .withColumn("offset", F.explode(offsets))
+        .withColumns({"epoch": F.expr("offset DIV n_docs"), "rank": F.expr("offset % n_docs")})
     )
-    added = {
-        "position": F.expr(f"slot * {block_docs} + offset % {block_docs}"),
-        "slot": F.col("slot"),
-        "block": F.col("block"),
-        "release": F.expr("block * period DIV share"),
-        "deadline": F.expr("((block + 1) * period + share - 1) DIV share"),
-        "epoch": F.col("epoch"),
-        "weight": F.col("share") / F.col("period"),
+    ranked = _ranked(rows.join(F.broadcast(weighted), "origin"), sum(one.n_docs for one in found))
+    added = {"position": F.expr(f"slot * {block_docs} + offset % {block_docs}")} | {
+        name: F.col(name) for name in ("slot", "block", "release", "deadline", "epoch", "weight")
     }
     carried = {name: F.col("row")[name] for name in docs.columns if name.lower() not in added}
-    scheduled = _with_slot(blocks, turns).where(F.col("slot") < n_slots)
+    # The stored schedule is far smaller than its places, which must not be broadcast.
+    scheduled = ranked.drop("n_docs").join(places.hint("merge"), ["origin", "rank"])
     return scheduled.select(*(column.alias(name) for name, column in (carried | added).items()))
 
 
-def _shares(sources: DataFrame, weights: Mapping[str | None, float] | None) -> DataFrame:
-    """Each source's whole number of slots, ``share``, in a ``period``. It is at least one."""
+def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | None) -> DataFrame:
+    """The sources that have a positive weight, with that weight as ``wanted``."""
     wanted = F.pow("n_docs", SMOOTHING)
     if weights is not None:
         name = F.col("origin.name")
         given = (F.when(name.eqNullSafe(source), float(value)) for source, value in weights.items())
         wanted = F.coalesce(*given, F.lit(0.0))
-    weighted = sources.withColumn("wanted", wanted).where(F.col("wanted") > 0)
-    slots = F.greatest(F.lit(PERIOD), SLOTS_PER_SOURCE * F.count("*"))
-    exact = F.col("wanted") * weighted.agg(F.try_divide(slots, F.sum("wanted"))).scalar()
-    share = F.greatest(F.round(exact).cast("long"), F.lit(1))
-    shares = weighted.select("origin", "n_docs", share.alias("share"))
-    return shares.withColumn("period", shares.agg(F.sum("share")).scalar())
-
-
-def _one_period(shares: DataFrame) -> DataFrame:
-    """Earliest deadline first over one period: the ``phase`` of each ``turn`` of a source."""
-    mix = shares.groupBy("period").agg(
-        F.sort_array(F.collect_list(F.struct("origin", "share"))).alias("sources")
+    return sources.withColumn("wanted", wanted).where(F.col("wanted") > 0)
+
+
+def _shares(weights: list[float]) -> list[int]:
+    """Integers in the proportions of the weights, so that releases and deadlines are exact."""
+    written = [Decimal(repr(weight)) for weight in weights]
+    shift = WEIGHT_DIGITS - 1 - sum(written, Decimal(0)).adjusted()
+    return [max(round(weight.scaleb(shift)), 1) for weight in written]
+
+
+def _ceil_div(dividend: int, divisor: int) -> int:
+    return -(-dividend // divisor)
+
+
+def _served_by(end: int, start: int, served: list[int], shares: list[int]) -> list[int]:
+    """How many blocks each source has had before slot ``end``, given those before ``start``.
+
+    Each gets the whole part of its target, and the spare slots go to the earliest deadlines. But
+    of the blocks released from any slot on, no more are taken than their fractions of a target add
+    up to, rounded up. That leaves room for every block that is due, in this segment and the next.
+    """
+    total = sum(shares)
+    counts = [max(n, end * share // total) for n, share in zip(served, shares)]
+    releases = [(n * total // share, index) for index, (n, share) in enumerate(zip(counts, shares))]
+    taken, fractions = [], 0
+    for release, index in sorted(releases, reverse=True):
+        if release < end:
+            fractions += end * shares[index] % total
+            deadline = _ceil_div((counts[index] + 1) * total, shares[index])
+            heapq.heappush(taken, (-deadline, -index))
+            if release > start and len(taken) > _ceil_div(fractions, total):
+                heapq.heappop(taken)
+    for _, negated in heapq.nlargest(end - sum(counts), taken):
+        counts[-negated] += 1
+    return counts
+
+
+def _segments(shares: list[int], length: int, n_slots: int) -> Iterator[dict]:
+    """Each segment's ``start`` slot, and each source's blocks ``before`` and ``after`` it."""
+    before = [0] * len(shares)
+    for start in range(0, n_slots if shares else 0, length):
+        after = _served_by(start + length, start, before, shares)
+        yield {"start": start, "before": before, "after": after}
+        before = after
+
+
+def _schedule(spark: SparkSession, shares: list[int], n_slots: int) -> DataFrame:
+    """Earliest deadline first in each segment: every ``slot`` with a source's ``block``."""
+    length, total = max(SEGMENT_SLOTS, SLOTS_PER_SOURCE * len(shares)), sum(shares)
+    quotas = list(_segments(shares, length, n_slots))
+    segments = _frame(spark, quotas, "start long, before array<long>, after array<long>")
+    queues = F.expr(
+        f"""transform(shares, (share, index) -> transform(
+            array_repeat(before[index], int(after[index] - before[index])),
+            (first, n) -> named_struct(
+                'deadline', ((first + n + 1) * {total}BD + share - 1) DIV share,
+                'index', index,
+                'block', first + n,
+                'release', (first + n) * {total}BD DIV share)))"""
     )
-    period = F.col("period")
-
-    def take_slot(state: Column, slot: Column) -> Column:
-        def bid(n_served: Column, index: Column) -> Column:
-            share = F.col("sources")[index]["share"]
-            deadline = F.ceil((n_served + 1) * period / share)
-            offer = F.struct(
-                deadline.alias("deadline"), index.alias("index"), n_served.alias("turn")
-            )
-            return F.when(n_served * period < (slot + 1) * share, offer)
-
-        def serve(winner: Column) -> Column:
-            served = F.transform(
-                state["served"], lambda n, i: n + (i == winner["index"]).cast("int")
-            )
-            taken = F.array(winner["turn"] * MAX_SOURCES + winner["index"])
-            return F.struct(served.alias("served"), F.concat(state["order"], taken).alias("order"))
-
-        return let(F.array_min(F.transform(state["served"], bid)), serve)
-
-    start = F.struct(F.array_repeat(F.lit(0), F.size("sources")), F.array())
-    start = start.cast("struct<served: array<long>, order: array<long>>")
-    order = F.aggregate(F.sequence(F.lit(0), period - 1), start, take_slot)["order"]
-    turns = F.transform(
-        order,
-        lambda taken, phase: F.struct(
-            F.col("sources")[(taken % MAX_SOURCES).cast("int")]["origin"].alias("origin"),
-            F.floor(taken / MAX_SOURCES).alias("turn"),
-            phase.alias("phase"),
-        ),
+
+    def in_order(queues: Column) -> Column:
+        def take_slot(state: Column, slot: Column) -> Column:
+            def serve(winner: Column) -> Column:
+                served = F.transform(
+                    state["served"], lambda n, i: n + (i == winner["index"]).cast("int")
+                )
+                order = F.concat(state["order"], F.array(winner))
+                return F.struct(served.alias("served"), order.alias("order"))
+
+            heads = F.zip_with(queues, state["served"], lambda queue, n: F.get(queue, n))
+            return let(F.array_min(F.filter(heads, lambda head: head["release"] <= slot)), serve)
+
+        turn = "struct<deadline: long, index: int, block: long, release: long>"
+        empty = F.struct(F.array_repeat(F.lit(0), len(shares)), F.array())
+        empty = empty.cast(f"struct<served: array<int>, order: array<{turn}>>")
+        slots = F.sequence("start", F.col("start") + (length - 1))
+        return F.aggregate(slots, empty, take_slot)["order"]
+
+    return (
+        segments.repartition(max(min(len(quotas), shuffle_partitions(spark)), 1))
+        .withColumn("shares", F.from_json(F.lit(str(shares)), "array<decimal(38, 0)>"))
+        .select("start", F.posexplode(let(queues, in_order)))
+        .select(F.expr("start + pos AS slot"), "col.*")
     )
-    return mix.select(F.inline(turns))
 
 
-def _with_slot(blocks: DataFrame, turns: DataFrame) -> DataFrame:
-    in_period = blocks.withColumn("turn", F.expr("block % share")).join(turns, ["origin", "turn"])
-    return in_period.withColumn("slot", F.expr("block DIV share * period + phase"))
+def _frame(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
+    """Rows handed over through Arrow, which takes no Python on the executors."""
+    schema = StructType.fromDDL(columns)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
 def _ranked(rows: DataFrame, n_docs: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Every prefix of a mix is within one block of its weights."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -30,6 +31,37 @@ def test_a_heavy_source_among_light_ones_never_runs_a_block_ahead(spark):
         )
 
 
+def test_uneven_and_tiny_weights_do_not_drift_in_a_long_stream(spark):
+    weights = {"hot": 2**0.5, "rare": 3e-5, "rarer": 1e-6} | {f"s{n}": 1 / n for n in range(7, 14)}
+    total = sum(weights.values())
+    mixed = mix_sources(corpus(spark, dict.fromkeys(weights, 3)), weights, 1, n_slots=60_000)
+    mix = mixed.orderBy("position").collect()
+    assert [row.slot for row in mix] == list(range(60_000))
+    served = Counter()
+    for n_slots, row in enumerate(mix, 1):
+        assert row.release <= row.slot < row.deadline and row.block == served[row.source]
+        served[row.source] += 1
+        assert all(abs(served[name] - own / total * n_slots) < 1 for name, own in weights.items())
+
+
+@pytest.mark.parametrize("length", [1, 3, 10, 47])
+def test_the_quotas_of_every_segment_can_be_met_in_time(length):
+    draw = random.Random(length)
+    for _ in range(150):
+        shares = [draw.randint(1, 10 ** draw.randint(0, 3)) for _ in range(draw.randint(1, 12))]
+        total, served = sum(shares), [0] * len(shares)
+        for segment in mixing._segments(shares, length, 300):
+            for end in range(segment["start"] + 1, segment["start"] + length + 1):
+                _, winner = min(
+                    ((n + 1) / shares[index], index)
+                    for index, n in enumerate(served)
+                    if n < segment["after"][index] and n * total < end * shares[index]
+                )
+                served[winner] += 1
+                assert all(abs(n * total - end * own) < total for n, own in zip(served, shares))
+            assert served == segment["after"]
+
+
 def test_every_document_appears_before_its_source_repeats_any(spark):
     sizes = {"large": 700, "middle": 90, "small": 5}
     mixed = mix_sources(corpus(spark, sizes))
