@@ -1,8 +1,9 @@
 """The main text of web pages, by wrappers induced from pages of the same host.
 
-The pages of a host are dealt into panels of a few dozen, and each panel induces the wrapper that
-extracts its own pages (``wrappers``). So every page takes part, pages are shuffled and parsed once,
-and a host with a third of the crawl is simply many panels.
+Constant texts are first counted over all pages of a host (``host_templates``). The pages are then
+dealt into panels of a few dozen, and each panel, knowing those texts, induces the wrapper that
+extracts its own pages (``wrappers``). Pages are parsed twice and shuffled once, and a host with a
+third of the crawl is simply many panels.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.llm.host_templates import panel_templates
 from daybook.llm.html_tree import parse
 from daybook.llm.words import chunks
 from daybook.llm.wrappers import main_blocks
@@ -49,12 +51,16 @@ def extract_main_text(pages: DataFrame, panel_pages: int = PANEL_PAGES) -> DataF
     sizes = hosted.groupBy("host").agg(F.floor(F.count("*") / panel_pages).alias("n_panels"))
     large_hosts = staged(sizes.where("n_panels > 1"), "hosts")
     panel = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n_panels", F.lit(1)))
-    dealt = (
+    seated = (
         Lookup(large_hosts, ["host"], hosted)
         .join(hosted, "left")
         .select(*hosted.columns, panel.alias("panel"))
+    )
+    # A panel's template travels as one more row, ahead of its pages.
+    dealt = (
+        seated.unionByName(panel_templates(seated.where("host != ''")), allowMissingColumns=True)
         .repartition("host", "panel")
-        .sortWithinPartitions("host", "panel", "page_id", "url")
+        .sortWithinPartitions("host", "panel", F.isnull("template"), "page_id", "url")
     )
     extract = partial(_extracted, max_pages=MAX_PANEL_FACTOR * panel_pages)
     extracted = dealt.mapInArrow(extract, "page_id long, url string, blocks array<string>")
@@ -62,8 +68,12 @@ def extract_main_text(pages: DataFrame, panel_pages: int = PANEL_PAGES) -> DataF
 
 
 def _panels(batches: Iterable[pa.RecordBatch], max_pages: int) -> Iterator[list[dict]]:
-    panel, key, n_chars = [], None, 0
+    panel, key, n_chars, templates = [], None, 0, {}
     for page in (page for chunk in chunks(batches) for page in chunk.to_pylist()):
+        if page["template"] is not None:
+            templates = {(page["host"], page["panel"]): set(map(tuple, page["template"]))}
+            continue
+        page["template"] = templates.get((page["host"], page["panel"]), set())
         belongs = page["host"] and (page["host"], page["panel"]) == key
         if panel and not (belongs and len(panel) < max_pages and n_chars < MAX_PANEL_CHARS):
             yield panel
@@ -76,7 +86,8 @@ def _panels(batches: Iterable[pa.RecordBatch], max_pages: int) -> Iterator[list[
 
 def _extracted(batches: Iterable[pa.RecordBatch], max_pages: int) -> Iterator[pa.RecordBatch]:
     for panel in _panels(batches, max_pages):
-        blocks = main_blocks([parse(page["text"]) for page in panel])
+        trees = [parse(page["text"]) for page in panel]
+        blocks = main_blocks(trees, panel[0]["host"], panel[0]["template"])
         yield pa.record_batch(
             {
                 "page_id": pa.array([page["page_id"] for page in panel], pa.int64()),

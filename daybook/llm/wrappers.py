@@ -10,10 +10,12 @@ adverts and comments.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from dataclasses import dataclass, field
 from itertools import groupby
 
+import xxhash
+
 from daybook.llm.html_tree import HEADINGS, PROSE, Block, Element
 
 # Text is template when this share of the pages that fill its slot have it there.
@@ -47,6 +49,7 @@ class Slot:
     children: list[Slot]
     blocks: dict[int, list[Block]]
     template: set[str] = field(default_factory=set)
+    proven: set[str] = field(default_factory=set)
     weight: float = 0.0
 
     def own_blocks(self, page: int) -> list[Block]:
@@ -54,18 +57,22 @@ class Slot:
         return [block for block in self.blocks.get(page, ()) if block.text not in self.template]
 
 
-def main_blocks(pages: list[Element]) -> list[list[str]]:
+def main_blocks(
+    pages: list[Element], host: str = "", proven: Set[tuple[int, int]] = frozenset()
+) -> list[list[str]]:
     """The content blocks of each page, in page order, by the wrapper induced from all of them.
 
     Copies and revisions of an article would make it look like template, so pages that, read alone,
-    begin alike and mostly agree are one witness. With a single witness nothing is template.
+    begin alike and mostly agree are one witness. With a single witness nothing is template, except
+    what the whole ``host`` has ``proven`` to be: pairs of a place and the digest of a text.
     """
-    trees = [_folded([page], number) for number, page in enumerate(pages)]
-    witnesses, by_opening = set(), {}
-    for number, tree in enumerate(trees):
-        _unmark_frames(tree, tree)
-        _learn(tree, {number})
-        content = _content(tree, number)
+    trees, witnesses, by_opening = [], set(), {}
+    for number, page in enumerate(pages):
+        tree, content = read_alone(page, number)
+        trees.append(tree)
+        for place, _, slot in places(tree, host) if proven else ():
+            texts = (block.text for block in slot.blocks[number])
+            slot.proven.update(text for text in texts if (place, digest(text)) in proven)
         known = by_opening.setdefault(tuple(content[:1]), set())
         n_known = sum(len(text) for text in content if text in known)
         if n_known < REVISION_SHARE * sum(map(len, content)):
@@ -78,6 +85,45 @@ def main_blocks(pages: list[Element]) -> list[list[str]]:
     return [_content(wrapper, number) for number in range(len(pages))]
 
 
+def read_alone(page: Element, number: int) -> tuple[Slot, list[str]]:
+    """The slots of one page, and its content blocks as far as its own structure tells."""
+    tree = _folded([page], number)
+    _unmark_frames(tree, tree)
+    _learn(tree, {number})
+    return tree, _content(tree, number)
+
+
+def digest(text: str, seed: int = 0) -> int:
+    """A hash that fits a signed 64-bit column."""
+    return xxhash.xxh64_intdigest(text.encode(), seed) >> 1
+
+
+def places(tree: Slot, host: str) -> Iterator[tuple[int, int, Slot]]:
+    """Keys under which all pages of a host know a page's slots, and the witnesses each one needs.
+
+    A slot is known by its path, and again by its path within the page's layout, the set of its
+    containers. So neither optional containers nor layouts that share a path hide a constant text.
+    """
+    paths = list(_paths(tree, digest(host), 2))
+    layout = str(digest(str(sorted({path for path, _, slot in paths if slot.tag not in PROSE}))))
+    for path, min_pages, slot in paths:
+        if any(slot.blocks.values()):
+            yield path, min_pages, slot
+            yield digest(layout, path), MIN_PAGES_IN_PROSE, slot
+
+
+def _paths(slot: Slot, path: int, min_pages: int) -> Iterator[tuple[int, int, Slot]]:
+    if slot.tag == "article":
+        min_pages = MIN_PAGES_IN_PROSE
+    yield path, min_pages, slot
+    seen = Counter()
+    for child in slot.children:
+        # Containers are numbered. Prose is not, as its amount varies from page to page.
+        kind = f"{child.label} {child.furniture}"
+        seen[kind] += child.tag not in PROSE
+        yield from _paths(child, digest(f"{kind} {seen[kind]}", path), min_pages)
+
+
 def _folded(elements: list[Element], page: int) -> Slot:
     """One slot for a run of like siblings, so that lists of any length align."""
     children = [child for element in elements for child in element.children]
@@ -120,6 +166,7 @@ def _absorb(ours: Slot, theirs: Slot, tables: dict) -> None:
         _matching(ours, theirs, tables)
     table = tables[id(ours), id(theirs)]
     ours.blocks |= theirs.blocks
+    ours.proven |= theirs.proven
     row, column, merged = len(ours.children), len(theirs.children), []
     while row or column:
         if column and table[row][column] == table[row][column - 1]:
@@ -164,6 +211,7 @@ def _learn(slot: Slot, witnesses: set[int], min_pages: int = 2) -> None:
     if slot.tag == "article":
         min_pages = MIN_PAGES_IN_PROSE
     slot.template = _constant_texts(filled) if len(filled) >= min_pages else set()
+    slot.template |= slot.proven
     linked = sum(block.n_linked for block in every)
     if slot.tag not in ("h1", "p") and linked > MAX_LINKED_SHARE * sum(len(b.text) for b in every):
         slot.template = {block.text for block in every}

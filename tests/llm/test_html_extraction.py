@@ -122,6 +122,29 @@ def test_character_references_of_any_length():
     assert extracted(page) == [["\ufffd A \ufffd"]]
 
 
+def extracted_from_one_host(spark, pages: list[str]) -> list[list[str]]:
+    tuples = [(n, f"https://a.example/{n}", page) for n, page in enumerate(pages)]
+    found = extract_main_text(documents(spark, tuples, "page_id long, url string, html string"))
+    return [row.blocks for row in sorted(found.collect())]
+
+
+def test_rare_layouts_lose_their_notices_by_the_evidence_of_the_whole_host(spark):
+    plea = "<p>Please support our work.</p><div class='ad-slot'>"
+    pleading = [
+        (page.replace("<div class='ad-slot'>", plea) + "<div class=extra></div>", article)
+        for page, article in site("semantic", 6, seed=2)
+    ]
+    mixed = [*site("semantic", 480), *site("meaningless names", 6, seed=1), *pleading]
+    pages, articles = zip(*mixed)
+    assert extracted_from_one_host(spark, pages) == list(articles)
+
+
+def test_copies_and_revisions_in_different_panels_are_one_witness(spark):
+    [(page, article)] = site("meaningless names", 1)
+    revisions = [page.replace(article[-1], f"revision {n // 2}") for n in range(100)]
+    assert extracted_from_one_host(spark, revisions) == [extracted(one)[0] for one in revisions]
+
+
 def test_a_large_host_small_ones_and_odd_rows(spark):
     expected = [
         (0, None, ""), (0, None, ""), (None, "not a url", "plain"), (1, "https://a.example", "")
