@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-# Deeper elements are merged into their ancestor, which bounds the recursion over a tree.
+# Beyond this depth, an element that repeats the kind of an ancestor there and holds more than
+# ``INNER_LEVELS`` levels gives way to its children. That bounds the recursion over a tree.
 MAX_DEPTH = 100
+INNER_LEVELS = 50
 
 # Elements that hold running text, and those that arrange other elements. The rest are inline.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -84,6 +87,7 @@ class Element:
     furniture: bool = False
     children: list[Element] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
+    height: int = 0
 
 
 @dataclass
@@ -106,7 +110,7 @@ class _Unread:
 def parse(page: str) -> Element:
     """The tree of a page. Unclosed elements end with their parent; stray end tags are ignored."""
     root = Element("body", "body")
-    path = [root]
+    path, n_open = [root], Counter()
     pieces, n_linked, in_link, unread = [], 0, False, None
     for place, (text, closing, tag, attributes) in enumerate(_events(page)):
         if text and not unread:
@@ -121,14 +125,18 @@ def parse(page: str) -> Element:
                 path[-1].blocks.append(Block(place, content, min(n_linked, len(content))))
             pieces, n_linked = [], 0
             if closing:
-                _close(path, tag)
+                _close(path, n_open, tag)
                 in_link = False
             elif tag:
-                _open(path, _element(tag, attributes))
+                _open(path, n_open, _element(tag, attributes))
         if unread:
             unread = None if unread.ends_with(tag, closing, len(path)) else unread
         elif not closing and _is_unread(tag, attributes):
             unread = _Unread(tag, path[-1].tag, len(path))
+    while len(path) > 1:
+        _pop(path, n_open)
+    if root.height > MAX_DEPTH:
+        _shorten(root)
     return root
 
 
@@ -176,16 +184,38 @@ def _is_named(tag: str, names: list[str], words: frozenset[str]) -> bool:
     return any(word.lower() in words for name in own for word in _NAME_WORD.findall(name))
 
 
-def _open(path: list[Element], element: Element) -> None:
+def _open(path: list[Element], n_open: Counter, element: Element) -> None:
     while path[-1].tag == "p" or path[-1].tag in _ENDS.get(element.tag, ()):
-        path.pop()
-    if len(path) < MAX_DEPTH:
-        path[-1].children.append(element)
-        path.append(element)
-
-
-def _close(path: list[Element], tag: str) -> None:
-    for depth in range(len(path) - 1, 0, -1):
-        if path[depth].tag == tag:
-            del path[depth:]
-            return
+        _pop(path, n_open)
+    path[-1].children.append(element)
+    path.append(element)
+    n_open[element.tag] += 1
+
+
+def _close(path: list[Element], n_open: Counter, tag: str) -> None:
+    if n_open[tag]:
+        while path[-1].tag != tag:
+            _pop(path, n_open)
+        _pop(path, n_open)
+
+
+def _pop(path: list[Element], n_open: Counter) -> None:
+    ended = path.pop()
+    n_open[ended.tag] -= 1
+    path[-1].height = max(path[-1].height, ended.height + 1)
+
+
+def _shorten(root: Element) -> None:
+    """Merge the middle of very deep nestings, keeping all text and the furniture around it."""
+    waiting = [(child, root, 1, frozenset()) for child in reversed(root.children)]
+    root.children = []
+    while waiting:
+        element, parent, depth, kinds = waiting.pop()
+        children, element.children = element.children, []
+        kind = element.tag, element.furniture
+        if kind in kinds and element.height > INNER_LEVELS:
+            parent.blocks += element.blocks
+        else:
+            parent.children.append(element)
+            parent, kinds = element, kinds | {kind} if depth >= MAX_DEPTH else kinds
+        waiting += [(child, parent, depth + 1, kinds) for child in reversed(children)]

@@ -35,9 +35,12 @@ HEADLINE_SHARE = 0.15
 # A slot with more of its text in links than this is a menu.
 MAX_LINKED_SHARE = 0.7
 
-# More children than this are a list of records, which bounds the cost of matching.
+# More children than this are folded and matched by label, which bounds the cost of matching.
 MAX_CHILDREN = 64
 
+# Containers without a name are told apart by their position.
+_BY_POSITION = ("div", "table", "td")
+
 
 @dataclass
 class Slot:
@@ -130,13 +133,12 @@ def _folded(elements: list[Element], page: int) -> Slot:
     runs = []
     for _, run in groupby(children, lambda child: (child.label, child.furniture)):
         run = list(run)
-        # Containers without a name are told apart by their position.
-        by_position = run[0].label in ("div", "table", "td")
-        runs += [[child] for child in run] if by_position else [run]
+        runs += [[child] for child in run] if run[0].label in _BY_POSITION else [run]
     if len(runs) > MAX_CHILDREN:
         by_kind = {}
-        for child in children:
-            by_kind.setdefault((child.tag, child.furniture), []).append(child)
+        for number, child in enumerate(children):
+            position = number if child.label in _BY_POSITION else None
+            by_kind.setdefault((child.label, child.furniture, position), []).append(child)
         runs = by_kind.values()
     first = elements[0]
     blocks = {page: [block for element in elements for block in element.blocks]}
@@ -149,6 +151,9 @@ def _matching(ours: Slot, theirs: Slot, tables: dict) -> int:
     """The size of the largest matching of two trees that keeps ancestry and order."""
     if ours.label != theirs.label or ours.furniture != theirs.furniture:
         return 0
+    if len(theirs.children) > MAX_CHILDREN:
+        pairs = tables[id(ours), id(theirs)] = _paired_by_label(ours, theirs)
+        return 1 + sum(_matching(one, other, tables) for one, other in pairs if one)
     table = [[0] * (len(theirs.children) + 1)]
     for one in ours.children:
         above, row = table[-1], [0]
@@ -160,6 +165,15 @@ def _matching(ours: Slot, theirs: Slot, tables: dict) -> int:
     return 1 + table[-1][-1]
 
 
+def _paired_by_label(ours: Slot, theirs: Slot) -> list[tuple[Slot | None, Slot]]:
+    """Each of their children with our next child of its label, if there is one left."""
+    left = {}
+    for child in reversed(ours.children):
+        left.setdefault((child.label, child.furniture), []).append(child)
+    alike = (left.get((child.label, child.furniture)) for child in theirs.children)
+    return [(own.pop() if own else None, child) for own, child in zip(alike, theirs.children)]
+
+
 def _absorb(ours: Slot, theirs: Slot, tables: dict) -> None:
     """Merge the matched slots of a page into the wrapper, and insert its other slots in order."""
     if not tables:
@@ -167,6 +181,13 @@ def _absorb(ours: Slot, theirs: Slot, tables: dict) -> None:
     table = tables[id(ours), id(theirs)]
     ours.blocks |= theirs.blocks
     ours.proven |= theirs.proven
+    if len(theirs.children) > MAX_CHILDREN:
+        for one, other in table:
+            if one:
+                _absorb(one, other, tables)
+            else:
+                ours.children.append(other)
+        return
     row, column, merged = len(ours.children), len(theirs.children), []
     while row or column:
         if column and table[row][column] == table[row][column - 1]:

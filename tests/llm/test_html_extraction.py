@@ -117,6 +117,26 @@ def test_unread_elements_end_with_their_end_tag_or_their_parent(page):
     assert extracted(page) == [["one two"]]
 
 
+@pytest.mark.parametrize("depth", [120, 5_000])
+def test_furniture_is_left_out_at_any_depth(depth):
+    pages, articles = zip(*site("semantic", 3))
+    sunk = [page.replace("<body>", "<div>" * depth) for page in pages]
+    assert extracted(*sunk) == list(articles)
+
+
+@pytest.mark.parametrize("n_boxes", [0, 100])
+def test_a_very_long_article_still_aligns_with_short_ones(n_boxes):
+    writer, pages, articles = Writer(), [], []
+    for n_sections in (2, 3, 80, 2, 4):
+        title, credit, *parts = (writer.text(12) for _ in range(2 + 2 * n_sections))
+        body = ("<h2>{}</h2><p>{}</p>" * n_sections).format(*parts)
+        boxes = "".join(f"<div class={'b' * n}></div>" for n in range(1, n_boxes + 1))
+        ending = f"<div class=credit>{credit}</div><div class=z>Tell your friends</div>"
+        pages.append(f"<article><h1>{title}</h1>{body}{boxes * (n_sections == 80)}{ending}")
+        articles.append([title, *parts, credit])
+    assert extracted(*pages) == articles
+
+
 def test_character_references_of_any_length():
     page = f"&#{'9' * 5_000}; &#{'0' * 5_000}65; &#{'0' * 5_000};"
     assert extracted(page) == [["\ufffd A \ufffd"]]
