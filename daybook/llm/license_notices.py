@@ -49,3 +49,24 @@ TEMPLATES = (
     ),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
+
+_GNU_GRANT = "{name} as published by the Free Software Foundation, either version {version}"
+_GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of"
+    f" the {_GNU_GRANT} of the License, or (at your option) any later version. This program is"
+    " distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the"
+    " implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for"
+    " more details. You should have received a copy of the {name} along with this program."
+)
+
+# The standard GNU headers, whole and by their granting clause. They differ from one another in a
+# word or two, so each comes with the phrases that a match must hold in full.
+HEADERS = tuple(
+    (label, text.format(name=name, version=version), name, f"either version {version}")
+    for label, name, version in (
+        ("agpl", "GNU Affero General Public License", 3),
+        ("gpl-2.0", "GNU General Public License", 2),
+        ("gpl-3.0", "GNU General Public License", 3),
+    )
+    for text in (_GNU_GRANT, _GNU_HEADER)
+)

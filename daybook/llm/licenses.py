@@ -1,8 +1,8 @@
 """Licence notices found by an exact set-containment join of text blocks with templates.
 
 A token is a pair of consecutive words. A text is cut into blocks that overlap by half, so any
-stretch of ``STRIDE`` tokens lies whole in one block, however its lines are wrapped. A block matches
-a template when it holds a given share of the template's tokens.
+stretch of half a block lies whole in one, however its lines are wrapped. A block matches a template
+when it holds a given share of the template's tokens. Longer templates have longer blocks.
 
 Tokens are ordered by the number of blocks in the whole corpus that hold them, rarest first. The
 prefix, length and positional filters (Xiao and others, 2008) then leave few pairs to verify, and
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.frames import texts_of
-from daybook.llm.license_notices import PHRASES, TEMPLATES
+from daybook.llm.license_notices import HEADERS, PHRASES, TEMPLATES
 from daybook.llm.words import BY_PUNCTUATION, Words, chunks, find, lists, run_bounds
 from daybook.sources.scratch import staged
 
 MIN_PERCENT = 85
 
-# Blocks start this many tokens apart and are twice as long. No template may be longer than this.
+# Blocks start this many tokens apart and are twice as long. It doubles until a template fits.
 STRIDE = 64
 
 # Bounds the templates, which go to every task, and the token counts, which are collected.
@@ -34,13 +35,20 @@ MAX_TEMPLATES = 2_000
 
 _SCANNED = (
     "doc_id long, n_words long, phrases array<struct<start: long, label: string>>,"
-    " blocks array<struct<start: long, tokens: array<long>>>"
+    " blocks array<struct<stride: long, start: long, tokens: array<long>>>"
 )
 
 
+class _Template(NamedTuple):
+    label: str
+    stride: int
+    tokens: list[int]
+    required: list[int]
+
+
 def scan_licenses(
     docs: DataFrame,
-    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    templates: Sequence[tuple[str, ...]] = TEMPLATES + HEADERS,
     phrases: Mapping[str, str] = PHRASES,
     min_percent: int = MIN_PERCENT,
 ) -> DataFrame:
@@ -50,18 +58,23 @@ def scan_licenses(
     every block and template that match, with the block's ``start`` word, the ``label`` and the
     ``containment``. Overlapping blocks and tying templates are all listed.
 
+    A template is a label and a text of two or more words. Further items are phrases of that text
+    whose tokens a match must all hold, such as the version that tells two licences apart.
+
     A null text is empty and has two empty lists. Every row is scanned by itself, also when its id
     is null or repeated. An empty table gives no rows. Texts of any length are read whole, and other
     columns are ignored.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100.")
-    vocabulary, token_sets = _tokenised([text for _, text in templates])
-    scan = partial(_scan, vocabulary=vocabulary, phrases=dict(phrases))
+    vocabulary, tokenised = _tokenised(templates)
+    wanted = {template.stride: np.zeros(len(vocabulary), bool) for template in tokenised}
+    for template in tokenised:
+        wanted[template.stride][template.tokens] = True
+    scan = partial(_scan, vocabulary=vocabulary, wanted=wanted, phrases=dict(phrases))
     scanned = texts_of(docs).mapInArrow(scan, _SCANNED)
     scanned = staged(scanned.withColumn("row", F.monotonically_increasing_id()), "licenses")
-    labelled = [(label, tokens) for (label, _), tokens in zip(templates, token_sets)]
-    matches = _containing(scanned.select("row", F.inline("blocks")), labelled, min_percent)
+    matches = _containing(scanned.select("row", F.inline("blocks")), tokenised, min_percent)
     notice = F.struct("start", "label", "containment")
     notices = matches.groupBy("row").agg(F.sort_array(F.collect_list(notice)).alias("notices"))
     return scanned.join(notices, "row", "left").select(
@@ -69,24 +82,25 @@ def scan_licenses(
     )
 
 
-def _containing(
-    blocks: DataFrame, templates: list[tuple[str, list[int]]], min_percent: int
-) -> DataFrame:
+def _containing(blocks: DataFrame, templates: list[_Template], min_percent: int) -> DataFrame:
     """The pairs of a block and a template of which it holds at least ``min_percent``."""
     frequency = dict(blocks.select(F.explode("tokens")).groupBy("col").count().collect())
-    vocabulary = {token for _, tokens in templates for token in tokens}
+    vocabulary = {token for template in templates for token in template.tokens}
     by_rarity = sorted(vocabulary, key=lambda token: (frequency.get(token, 0), token))
     ranks = np.argsort(by_rarity).tolist()
 
     # A block that misses a template's whole prefix cannot reach the overlap it needs.
-    prefixes = []
-    for label, tokens in templates:
+    prefixes, details = [], []
+    for number, (label, stride, tokens, required) in enumerate(templates):
         ordered = sorted(ranks[token] for token in tokens)
         needed = -(-min_percent * len(ordered) // 100)
         prefix = ordered[: len(ordered) - needed + 1]
-        prefixes += [(token, label, ordered, needed) for token in prefix]
-    index = blocks.sparkSession.createDataFrame(
-        prefixes, "token int, label string, template array<int>, needed int"
+        prefixes += [(stride, token, number, needed) for token in prefix]
+        details.append((number, label, ordered, [ranks[token] for token in required]))
+    spark = blocks.sparkSession
+    index = spark.createDataFrame(prefixes, "stride long, token int, number int, needed int")
+    whole = spark.createDataFrame(
+        details, "number int, label string, template array<int>, required array<int>"
     )
 
     def rank(token: Column) -> Column:
@@ -97,29 +111,43 @@ def _containing(
     )
     long_enough = F.size("tokens") >= F.col("needed")
     enough_left = F.size("tokens") - F.col("place") >= F.col("needed")
-    candidates = probes.join(F.broadcast(index), "token").where(long_enough & enough_left)
+    candidates = probes.join(F.broadcast(index), ["stride", "token"]).where(long_enough & enough_left)
     # A pair is reported at its rarest shared token only.
     shared = F.array_intersect("tokens", "template")
-    verified = candidates.where(
-        (F.size(shared) >= F.col("needed")) & (F.array_min(shared) == F.col("token"))
+    verified = candidates.join(F.broadcast(whole), "number").where(
+        (F.size(shared) >= F.col("needed"))
+        & (F.array_min(shared) == F.col("token"))
+        & (F.size(F.array_except("required", "tokens")) == 0)
     )
     return verified.withColumn("containment", F.size(shared) / F.size("template"))
 
 
-def _tokenised(templates: list[str]) -> tuple[np.ndarray, list[list[int]]]:
-    """The sorted hashes of all template tokens, and each template as indices into them."""
-    words = Words.split(pa.array(templates, pa.string()), BY_PUNCTUATION)
-    all_fit = all(1 < n <= STRIDE + 1 for n in words.counts)
-    if not all_fit or not 0 < len(templates) <= MAX_TEMPLATES:
-        raise ValueError(f"Give 1 to {MAX_TEMPLATES} templates of 2 to {STRIDE + 1} words each.")
+def _tokenised(templates: Sequence[tuple[str, ...]]) -> tuple[np.ndarray, list[_Template]]:
+    """The sorted hashes of all template tokens, and each template with indices into them."""
+    texts = [text for _, *parts in templates for text in parts]
+    words = Words.split(pa.array(texts, pa.string()), BY_PUNCTUATION)
+    if not 0 < len(templates) <= MAX_TEMPLATES or min(words.counts) < 2:
+        raise ValueError(f"Give 1 to {MAX_TEMPLATES} templates of at least 2 words each.")
     whole = words.remaining >= 2
     vocabulary, tokens = np.unique(words.grams(2)[whole], return_inverse=True)
-    per_template = lists(tokens, words.owners[whole], len(templates)).to_pylist()
-    return vocabulary, [sorted(set(tokens)) for tokens in per_template]
+    per_text = iter(lists(tokens, words.owners[whole], len(texts)).to_pylist())
+    tokenised = []
+    for label, _, *phrases in templates:
+        tokens, stride = next(per_text), STRIDE
+        required = {token for _ in phrases for token in next(per_text)}
+        if not required.issubset(tokens):
+            raise ValueError(f"The required phrases of {label} templates must be in their text.")
+        while stride < len(tokens):
+            stride *= 2
+        tokenised.append(_Template(label, stride, sorted(set(tokens)), sorted(required)))
+    return vocabulary, tokenised
 
 
 def _scan(
-    batches: Iterable[pa.RecordBatch], vocabulary: np.ndarray, phrases: dict[str, str]
+    batches: Iterable[pa.RecordBatch],
+    vocabulary: np.ndarray,
+    wanted: dict[int, np.ndarray],
+    phrases: dict[str, str],
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         words = Words.split(chunk["text"], BY_PUNCTUATION)
@@ -128,7 +156,7 @@ def _scan(
                 "doc_id": chunk["doc_id"],
                 "n_words": words.counts,
                 "phrases": _phrase_places(words, phrases),
-                "blocks": _blocks(words, vocabulary),
+                "blocks": _blocks(words, vocabulary, wanted),
             }
         )
 
@@ -149,14 +177,19 @@ def _phrase_places(words: Words, phrases: dict[str, str]) -> pa.ListArray:
     return lists(found, words.owners[places], len(words.counts))
 
 
-def _blocks(words: Words, vocabulary: np.ndarray) -> pa.ListArray:
-    """Each text's blocks, reduced to the tokens of some template: others cannot add to a match."""
+def _blocks(words: Words, vocabulary: np.ndarray, wanted: dict[int, np.ndarray]) -> pa.ListArray:
+    """Each text's blocks per stride, reduced to the tokens ``wanted`` by its templates."""
     places, tokens = find(vocabulary, words.grams(2))
-    later = words.positions[places] // STRIDE * STRIDE
-    earlier = np.maximum(later - STRIDE, 0)
-    held = [np.stack([words.owners[places], start, tokens]) for start in (earlier, later)]
-    owners, starts, tokens = np.unique(np.hstack(held), axis=1)
-    bounds = run_bounds(owners, starts)
-    fields = [pa.array(starts[bounds[:-1]]), pa.ListArray.from_arrays(bounds, pa.array(tokens))]
-    blocks = pa.StructArray.from_arrays(fields, ["start", "tokens"])
+    held = []
+    for stride, is_wanted in wanted.items():
+        own = is_wanted[tokens]
+        later = words.positions[places[own]] // stride * stride
+        for start in (np.maximum(later - stride, 0), later):
+            strides = np.full_like(start, stride)
+            held.append(np.stack([words.owners[places[own]], strides, start, tokens[own]]))
+    owners, strides, starts, tokens = np.unique(np.hstack(held), axis=1)
+    bounds = run_bounds(owners, strides, starts)
+    fields = [pa.array(column[bounds[:-1]]) for column in (strides, starts)]
+    fields.append(pa.ListArray.from_arrays(bounds, pa.array(tokens)))
+    blocks = pa.StructArray.from_arrays(fields, ["stride", "start", "tokens"])
     return lists(blocks, owners[bounds[:-1]], len(words.counts))

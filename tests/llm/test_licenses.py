@@ -57,7 +57,41 @@ def test_a_wrapped_notice_is_found_in_every_row_that_has_it(spark):
     assert sorted(labels) == [[], *[["apache-2.0"]] * 3]
 
 
-@pytest.mark.parametrize("template", ["word", "word " * 100])
+def test_templates_of_any_length_are_found_without_loosening_short_ones(spark):
+    writer = Writer()
+    long = [(f"{n} words", writer.text(n)) for n in (66, 100, 3_000)] + [("echo", "word " * 100)]
+    texts = [f"{writer.text(1_000 + 37 * n)} {text} end" for n, (_, text) in enumerate(long)]
+    texts.append(f"red green {writer.text(200)} green blue")
+    found = scan_licenses(documents(spark, enumerate(texts)), [*long, ("short", "red green blue")])
+    notices = [row.notices for row in sorted(found.collect())]
+    whole = [{notice.label for notice in own if notice.containment == 1} for own in notices]
+    assert whole == [*({label} for label, _ in long), set()]
+
+
+def test_standard_gnu_headers_get_their_own_label_and_no_other(spark):
+    header = (
+        "This program is free software; you can redistribute it and/or modify it under the terms"
+        " of the GNU {0} Public License as published by the Free Software Foundation; either"
+        " version {1} of the License, or (at your option) any later version."
+    )
+    warranty = (
+        " This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;"
+        " without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."
+        " See the GNU {0} Public License for more details. You should have received a copy of the"
+        " GNU {0} Public License along with this program."
+    )
+    labels = {
+        ("General", 2): {"gpl-2.0"},
+        ("General", 3): {"gpl-3.0"},
+        ("Affero General", 3): {"agpl"},
+        ("Lesser General", 3): {"lgpl"},
+    }
+    texts = [text.format(*kind) for text in (header, header + warranty) for kind in labels]
+    found = sorted(scan_licenses(documents(spark, enumerate(texts))).collect())
+    assert [{notice.label for notice in row.notices} for row in found] == [*labels.values()] * 2
+
+
+@pytest.mark.parametrize("template", ["word", ""])
 def test_a_template_that_fits_no_block_is_refused(spark, template):
     with pytest.raises(ValueError, match="templates"):
         scan_licenses(documents(spark, []), [("label", template)])
