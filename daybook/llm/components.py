@@ -16,23 +16,44 @@ from daybook.sources.scratch import Scratch
 TASK_LINKS_SETTING = "spark.daybook.taskLinks"
 TASK_LINKS = 1_000_000
 
+_COMPONENTS = "node long, component long"
 
-def connected_components(links: DataFrame, space: Scratch, depth: int = 0) -> DataFrame:
+
+def connected_components(links: DataFrame, space: Scratch) -> DataFrame:
     """Each ``node`` of the staged links ``a``-``b`` with the smallest node of its ``component``.
 
+    Parts of the graph are connected in parallel at every size. Only the links between the groups
+    that they find are left to connect after that.
+    """
+    n_cores = links.sparkSession.sparkContext.defaultParallelism
+    n_parts = max(links.count() // max(_task_links(links), 1) + 1, n_cores, 2)
+    forests = links.repartitionByRange(n_parts, "a", "b").mapInArrow(_solved, _COMPONENTS)
+    groups = space.keep(forests.groupBy("node").agg(F.min("component").alias("component")))
+    remainder = space.keep(between(links, groups))
+    if remainder.isEmpty():
+        return groups
+    return space.keep(relabelled(groups, "component", _contracted(remainder, space)))
+
+
+def _task_links(links: DataFrame) -> int:
+    return int(links.sparkSession.conf.get(TASK_LINKS_SETTING, str(TASK_LINKS)))
+
+
+def _contracted(links: DataFrame, space: Scratch, depth: int = 0) -> DataFrame:
+    """The components of the links that remain between groups.
+
     While the graph is too large for a task, every node merges into the neighbour with the lowest
     hash. Hashes change with each step, so chains shrink by a constant factor whatever their ids.
     """
-    limit = int(links.sparkSession.conf.get(TASK_LINKS_SETTING, str(TASK_LINKS)))
-    if links.count() <= limit:
-        return space.keep(links.coalesce(1).mapInArrow(_solved, "node long, component long"))
+    if links.count() <= _task_links(links):
+        return space.keep(links.coalesce(1).mapInArrow(_solved, _COMPONENTS))
 
     ends = F.array("a", "b")
     around = links.select(F.explode(ends).alias("node"), ends.alias("ends"))
     around = around.select("node", F.explode("ends").alias("other"))
     lowest = F.min_by("other", F.xxhash64(F.lit(depth), "other")).alias("component")
     merged = space.keep(around.groupBy("node").agg(lowest))
-    smaller = connected_components(space.keep(between(links, merged)), space, depth + 1)
+    smaller = _contracted(space.keep(between(links, merged)), space, depth + 1)
     grouped = space.keep(relabelled(merged, "component", smaller))
     names = grouped.groupBy("component").agg(F.min("node")).toDF("node", "component")
     return space.keep(relabelled(grouped, "component", space.keep(names)))

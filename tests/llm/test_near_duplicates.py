@@ -116,6 +116,22 @@ def test_one_row_of_each_group_stays(spark):
     assert [row[0] for row in rows(kept)] == [3, 5, 6, 8, 9, None]
 
 
+def test_a_single_task_gets_only_the_remainder_of_a_small_graph(spark, monkeypatch):
+    links = [*((n, n + 1) for n in range(3_000)), *((9_999, n) for n in range(4_000, 7_000))]
+    frame = spark.createDataFrame(links, "a long, b long")
+    map_in_arrow, sizes = type(frame).mapInArrow, []
+
+    def counted(given, *arguments):
+        sizes.extend(given.rdd.glom().map(len).collect())
+        return map_in_arrow(given, *arguments)
+
+    monkeypatch.setattr(type(frame), "mapInArrow", counted)
+    with Scratch(spark, "test") as space:
+        found = dict(connected_components(space.keep(frame), space).collect())
+    assert found == {node: 0 if node < 4_000 else 4_000 for link in links for node in link}
+    assert max(sizes) < 0.75 * len(links)
+
+
 @pytest.mark.parametrize("task_links", [20, 10_000])
 def test_components_are_the_same_when_the_graph_does_not_fit_a_task(spark, task_links):
     draw = random.Random(0)
