@@ -111,7 +111,9 @@ def _containing(blocks: DataFrame, templates: list[_Template], min_percent: int)
     )
     long_enough = F.size("tokens") >= F.col("needed")
     enough_left = F.size("tokens") - F.col("place") >= F.col("needed")
-    candidates = probes.join(F.broadcast(index), ["stride", "token"]).where(long_enough & enough_left)
+    candidates = probes.join(F.broadcast(index), ["stride", "token"]).where(
+        long_enough & enough_left
+    )
     # A pair is reported at its rarest shared token only.
     shared = F.array_intersect("tokens", "template")
     verified = candidates.join(F.broadcast(whole), "number").where(
