@@ -21,7 +21,7 @@ from daybook.llm.line_dedup import dedup_lines
 from daybook.llm.mixing import mix_sources
 from daybook.llm.near_duplicates import near_duplicate_groups
 from daybook.llm.quality import judge_quality
-from daybook.llm.secret_scan import find_secrets
+from daybook.llm.secret_scan import KINDS, find_secrets
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -243,14 +243,23 @@ def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document has secrets, with counts and a digest of those of a fixed form."""
+    """Where each document has secrets, with counts and a digest of those of a fixed form.
+
+    An assignment is reported as its whole match, from its name to the end of its value.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
+    def placed(span: Column) -> Column:
+        return F.struct(
+            span["match_start"].alias("start"),
+            F.array_position(F.lit(list(KINDS)), span["kind"]).alias("kind_no"),
+            F.concat_ws(":", span["kind"], span["match_start"], span["end"]).alias("place"),
+        )
+
     def joined(spans: Column) -> Column:
-        places = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(places, ",")
+        return F.array_join(F.sort_array(F.transform(spans, placed))["place"], ",")
 
     fixed = ("assign", "access", "hex")
     return find_secrets(read_table(spark, folder, "documents")).select(

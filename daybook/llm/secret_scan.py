@@ -63,6 +63,7 @@ _SPAN = pa.struct(
         "end": pa.int64(),
         "cost": pa.float64(),
         "parts": pa.list_(pa.string()),
+        "match_start": pa.int64(),
     }
 )
 _FOUND = pa.schema({"doc_id": pa.int64(), "spans": pa.list_(_SPAN)})
@@ -78,6 +79,8 @@ def find_secrets(
     cost equal to ``min_cost`` is enough. ``words`` is a word list, likeliest first, and by default
     the ``common_words`` of ``docs``.
 
+    ``match_start`` is where an assignment begins, at its name. For other kinds it equals ``start``.
+
     A null or empty text has no spans. Ids, null or repeated, are only passed on. An empty table
     gives no rows. Texts of any length are read whole, and other columns are ignored. Bytes that are
     not UTF-8 are read as U+FFFD.
@@ -125,18 +128,18 @@ def _scan(
 
 def _spans(text: str, ranks: Mapping[str, int], min_cost: float) -> list[tuple]:
     spans = [
-        ("assign", *found.span(1), *cheapest_cut(found[1], ranks))
+        ("assign", *found.span(1), *cheapest_cut(found[1], ranks), found.start())
         for found in _ASSIGNMENT.finditer(text)
         if len(found[1]) >= MIN_ASSIGNED_CHARS
     ]
     for kind, form in _FORMS.items():
-        spans += [(kind, *found.span(), None, None) for found in form.finditer(text)]
+        spans += [(kind, *found.span(), None, None, found.start()) for found in form.finditer(text)]
     reported = {span[1:3] for span in spans}
     for start, end in _credential_places(text):
         if (start, end) not in reported:
             cost, parts = cheapest_cut(text[start:end], ranks)
             if cost >= min_cost:
-                spans.append(("password", start, end, cost, parts))
+                spans.append(("password", start, end, cost, parts, start))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 

@@ -2,12 +2,13 @@
 
 import re
 from functools import cache
+from hashlib import sha256
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from daybook.llm import guess_cost
+from daybook.llm import guess_cost, queries
 from daybook.llm.guess_cost import cheapest_cut
 from daybook.llm.secret_scan import KINDS, common_words, find_secrets
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, with_clashing_columns
@@ -75,6 +76,24 @@ def test_fixed_patterns_equal_their_plain_definition(spark):
     assert {span.kind for row in found for span in row.spans} == set(KINDS)
 
 
+def test_the_report_lists_whole_matches_in_their_order(spark, tmp_path):
+    key, digits = "AKIA" + "Z" * 12, "0123456789abcdef" * 2
+    cases = [
+        (None, (0, 0, 0), "", ""),
+        ("token=1234567", (0, 0, 0), "", ""),
+        ("\U0001f600 'Api_Key' : 'abcd1234'", (1, 0, 0), "assign:3:23", ""),
+        (f'token = "{digits}"', (1, 0, 1), "assign:0:41,hex:9:41", ""),
+        (f"{digits}apikey={key}", (1, 1, 1), "hex:0:33,assign:32:55,access:39:55", ""),
+        ("secret=abcd1234 pwd=k7#Vq2!xLm9", (1, 0, 0), "assign:0:15", ",password:20:31"),
+    ]
+    docs = documents(spark, enumerate(case[0] for case in cases))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(queries.secret_scan(spark, str(tmp_path)).collect()) == [
+        (doc_id, *counts, sha256(fixed.encode()).hexdigest(), fixed + added)
+        for doc_id, (_, counts, fixed, added) in enumerate(cases)
+    ]
+
+
 def test_only_values_that_are_hard_to_guess_are_added(spark):
     cases = {
         "é the password is k7#Vq2!xLm9.": ["k7#Vq2!xLm9"],
