@@ -72,7 +72,7 @@ def closing_balances(users: DataFrame, outcomes: DataFrame, only_moved: bool = F
     """``users``, or only those with an executed request, with their balances moved by those."""
     moves = _executed(outcomes).groupBy("id_user").agg(F.sum(signed_amount()).alias("moved"))
     closing = F.expr(f"CAST(user_balance + coalesce(moved, 0) AS {AMOUNT})")
-    joined = users.join(moves, "id_user", "inner" if only_moved else "left")
+    joined = users.join(moves.hint("merge"), "id_user", "inner" if only_moved else "left")
     return joined.withColumn("user_balance", closing).select(users.columns)
 
 
@@ -180,9 +180,10 @@ def _decide(requests: DataFrame, balances: DataFrame, slices: Slices) -> DataFra
     """Outcomes of requests that have their direction. Python only finds the balance each meets."""
     requests = slices.assign(requests)
     openings = slice_openings(requests, balances, slices)
+    # The requests are shuffled by account anyway, so broadcasting the balances would save nothing.
     folded = (
         requests.repartition(*slices.partition)
-        .join(openings, slices.partition, "left")
+        .join(openings.hint("merge"), slices.partition, "left")
         .sortWithinPartitions(*slices.partition, *slices.order)
         .select(*_TYPED_REQUEST, SLICE, "opening_balance")
         .mapInArrow(fold.add_balances_met, _FOLDED_DDL)

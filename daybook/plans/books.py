@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 from typing import Any
 
@@ -15,7 +16,7 @@ from daybook.operators.joins import broadcast_limit
 from daybook.operators.reconciliation import lost_operations
 from daybook.sources import schemas
 from daybook.sources.batches import BATCH
-from daybook.sources.scratch import Scratch
+from daybook.sources.scratch import Scratch, briefly_staged
 from daybook.sources.store import ACCOUNTS, AUDIT_LOG, JOURNAL, OUTCOMES, Store
 from daybook.sources.warehouse import Warehouse
 
@@ -87,9 +88,10 @@ class Books:
             due = self._undecided(due, extent)
         with Scratch(self.warehouse.spark, "requests") as space:
             by_day = space.keep(due.withColumn(DAY, day_of()).hint("rebalance", DAY), DAY)
-            for extent in sorted(by_day.groupBy(DAY).agg(*map(F.expr, _EXTENT)).collect()):
+            days = sorted(by_day.groupBy(DAY).agg(*map(F.expr, _EXTENT)).collect())
+            for extent in days:
                 of_day = by_day.where(F.col(DAY) == extent[DAY])
-                self._post_batch(of_day, extent, posted_through=str(extent[DAY]))
+                self._post_batch(of_day, extent, len(days), posted_through=str(extent[DAY]))
 
     def posted_through(self) -> date | None:
         """The last day that ``post_days`` has finished."""
@@ -128,22 +130,19 @@ class Books:
         """The audit log, with ``dt_date``. Postings' entries may share a second."""
         return self._store.audit_log()
 
-    def _post_batch(self, requests: DataFrame, extent: Row, **notes: Any) -> None:
-        """Read only the accounts named in ``requests``, and write only those that move."""
-
-        def named(accounts: DataFrame) -> DataFrame:
-            accounts = accounts.where(F.col("id_user").between(extent.first_user, extent.last_user))
-            if extent.n > broadcast_limit(accounts):
-                return accounts
-            return accounts.join(F.broadcast(requests.select("id_user")), "id_user", "left_semi")
-
+    def _post_batch(
+        self, requests: DataFrame, extent: Row, n_batches: int = 1, **notes: Any
+    ) -> None:
+        """Post one of a run's ``n_batches``, and write only the accounts that move."""
         is_first = not self._store.has_accounts()
-        accounts = self.balances() if is_first else self._accounts(named)
         types = self._batches.read(schemas.TYPES.name) if self._types is None else self._types
         last_request = max(
             extent.last_request, self._notes().get("last_request", extent.last_request)
         )
-        with self._store.change(records=self._records, last_request=last_request, **notes) as batch:
+        with (
+            self._opening_accounts(requests, extent, n_batches) as accounts,
+            self._store.change(records=self._records, last_request=last_request, **notes) as batch,
+        ):
             batch.write(**{OUTCOMES: posting.post_requests(requests, accounts, types)})
             outcomes = batch.read(OUTCOMES)
             if is_first:
@@ -157,6 +156,21 @@ class Books:
                 shares[AUDIT_LOG] = posting.audit_entries(outcomes)
             batch.write(**shares)
 
+    def _opening_accounts(
+        self, requests: DataFrame, extent: Row, n_batches: int
+    ) -> AbstractContextManager[DataFrame]:
+        """The accounts named in ``requests``, looked up once; for a ledger's first batch, all.
+
+        The batches of a run share the broadcast limit, so more days do not broadcast more ids.
+        """
+        if not self._store.has_accounts():
+            return nullcontext(self.balances())
+        is_small = extent.n * n_batches <= broadcast_limit(requests)
+        ids = requests.select("id_user").distinct().hint("broadcast" if is_small else "merge")
+        in_range = F.col("id_user").between(extent.first_user, extent.last_user)
+        named = self._accounts(lambda rows: rows.where(in_range).join(ids, "id_user", "left_semi"))
+        return briefly_staged(named, "accounts")
+
     def _accounts(self, only: Callable[[DataFrame], DataFrame]) -> DataFrame:
         if not self._store.has_accounts():
             if self._users is None:
@@ -185,7 +199,8 @@ class Books:
 
     def _undecided(self, requests: DataFrame, extent: Row) -> DataFrame:
         in_range = F.col("request_id").between(extent.first_request, extent.last_request)
-        return requests.join(self.outcomes().where(in_range), "request_id", "left_anti")
+        decided = self.outcomes().where(in_range)
+        return requests.join(decided.hint("merge"), "request_id", "left_anti")
 
     def _id_offset(self) -> int:
         """What is added to request ids. It is found anew after rows have come from elsewhere."""

@@ -1,5 +1,6 @@
 """The books stay consistent through reruns, stops and restarts."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -7,16 +8,18 @@ import pytest
 
 from daybook import Ledger
 from daybook.operators import posting, summaries
+from daybook.operators.joins import BROADCAST_ROWS_SETTING
 from daybook.plans.books import Books
 from daybook.plans.consolidation import RunningSummary
 from daybook.plans.log_lifecycle import DayLog
 from daybook.sources import schemas
 from daybook.sources.batches import MERGE_AFTER_SETTING
+from daybook.sources.scratch import Scratch
 from daybook.sources.store import JOURNAL
 from daybook.sources.warehouse import Table
 from tests import ledgers
 from tests.by_hand import Teller
-from tests.support import in_new_catalog, rows, settings, stopped_after
+from tests.support import in_new_catalog, plan, rows, settings, stopped_after
 
 
 def state(books: Books) -> tuple:
@@ -106,6 +109,42 @@ def test_a_batch_costs_what_it_touches(spark, warehouse, small, monkeypatch):
     assert state(books) == ([150, 0], 2, 4, 4)
 
 
+@pytest.mark.parametrize(("limit", "expected"), [(11, []), (12, [["id_user"], ["id_user"]])])
+def test_daily_batches_share_the_broadcast_limit_and_broadcast_no_balances(
+    spark, warehouse, monkeypatch, limit, expected
+):
+    broadcasts = []
+
+    def watched(write):
+        def wrapper(target, frame, *options):
+            frame.collect()
+            steps = [step for step in plan(frame).split("\n\n") if ") BroadcastExchange\n" in step]
+            names = set(re.findall(r"(\w+)#", "".join(steps))) - {"id_type_oper", "direction"}
+            if names:
+                broadcasts.append(sorted(names))
+            return write(target, frame, *options)
+
+        return wrapper
+
+    monkeypatch.setattr(Table, "overwrite", watched(Table.overwrite))
+    monkeypatch.setattr(Scratch, "keep", watched(Scratch.keep))
+    accounts = [(1, "50.00", 1, 1), (2, "7.00", 1, 1), (3, "100.00", 1, 1)]
+    types = spark.createDataFrame([(1, -1)], "id_type_oper int, direction int")
+    debits = spark.range(12).selectExpr(
+        "id AS request_id",
+        "timestamp_seconds(id * 6 * 3600) AS dt",
+        "1 + id % 2 * 2 AS id_user",
+        "1 AS id_type_oper",
+        "10.00 AS amount_oper",
+    )
+    books = Books(warehouse, ledgers.frame(spark, schemas.USERS, accounts), types, records=())
+    with settings(spark, {BROADCAST_ROWS_SETTING: str(limit)}):
+        books.post_days(debits)
+    assert broadcasts == expected
+    assert [row[1] for row in rows(books.balances())] == [0, 7, 40]
+    assert rows(books.outcomes().where("exec_state != 'executed'").select("request_id")) == [(10,)]
+
+
 def test_small_batches_are_merged_and_followers_count_them_once(spark, warehouse, small):
     books, summary = Books(warehouse, small.users, small.types), RunningSummary(warehouse)
     with settings(spark, {MERGE_AFTER_SETTING: "2"}):
