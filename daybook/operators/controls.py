@@ -15,14 +15,16 @@ from daybook.functions.days import (
     next_midnight,
     seconds_between,
 )
-from daybook.functions.money import VALUE, total, total_or_zero
+from daybook.functions.money import TOTAL, VALUE, total, total_or_zero
 from daybook.functions.payloads import EXECUTED, entries_in_state
 from daybook.operators.audit_log import LOG_KEY, one_per_key
+from daybook.operators.joins import is_broadcastable
 from daybook.operators.reconciliation import POSTING, logged_postings
-from daybook.operators.reports import TOTAL_LABEL, period_report
+from daybook.operators.reports import CONVERSION_GROUP, TOTAL_LABEL, period_report
 from daybook.operators.slices import max_so_far, running
-from daybook.operators.summaries import SUMMARY_GROUP
+from daybook.operators.summaries import SUMMARY_GROUP, group_totals
 from daybook.sources.ledger import Ledger
+from daybook.sources.scratch import staged
 
 
 def late_operations(operations: DataFrame) -> DataFrame:
@@ -76,17 +78,29 @@ def keyed_log_collisions(operations: DataFrame, log: DataFrame) -> DataFrame:
 
 def ledger_totals(ledger: Ledger, summary: DataFrame) -> DataFrame:
     """One row of control figures that shows what a job has done to a ledger and its ``summary``."""
-    report = period_report(ledger, None, None).where(F.col("oper_name") != TOTAL_LABEL)
+    n_users, n_ids, balance_total = ledger.users.agg(
+        F.count("*"), F.count_distinct("id_user"), total_or_zero("user_balance")
+    ).first()
+    totals = group_totals(ledger.operations, ledger.users, CONVERSION_GROUP, "left", n_users)
+    if n_ids == n_users and is_broadcastable(ledger.users, n_users):
+        measures = totals.select(*CONVERSION_GROUP, "amount_aggregate", "n_operations")
+        totals = staged(measures, "totals")
+        n_operations = totals.agg(F.coalesce(F.sum("n_operations"), F.lit(0)))
+    else:
+        # In the report's pass, a repeated account would count its operations twice, and accounts
+        # that are not broadcast would each carry a count through the shuffle.
+        n_operations = ledger.operations.agg(F.count("*"))
+    report = period_report(ledger, None, None, totals).where(F.col("oper_name") != TOTAL_LABEL)
     net = F.coalesce(F.sum("amount_no_comiss_rub"), F.lit(0)).cast(VALUE)
     figures = {
-        "n_operations": ledger.operations.agg(F.count("*")),
-        "n_logged": entries_in_state(ledger.log, EXECUTED).agg(F.count("*")),
-        "balance_total": ledger.users.agg(total_or_zero("user_balance")),
-        "summary_total": summary.agg(total_or_zero("amount_aggregate")),
-        "report_net": report.agg(net),
+        "n_operations": n_operations.scalar(),
+        "n_logged": entries_in_state(ledger.log, EXECUTED).agg(F.count("*")).scalar(),
+        "balance_total": F.lit(balance_total).cast(TOTAL),
+        "summary_total": summary.agg(total_or_zero("amount_aggregate")).scalar(),
+        "report_net": report.agg(net).scalar(),
     }
     one_row = ledger.spark.range(1, numPartitions=1)
-    return one_row.select(*(figure.scalar().alias(name) for name, figure in figures.items()))
+    return one_row.select(*(figure.alias(name) for name, figure in figures.items()))
 
 
 def report_exclusions(ledger: Ledger) -> DataFrame:

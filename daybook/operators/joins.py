@@ -19,9 +19,9 @@ def broadcast_limit(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
 
 
-def is_broadcastable(table: DataFrame) -> bool:
-    """Count a narrow table and say whether it is small enough to broadcast."""
-    return table.count() <= broadcast_limit(table)
+def is_broadcastable(table: DataFrame, n_rows: int | None = None) -> bool:
+    """Whether a narrow table is small enough to broadcast. Without ``n_rows`` it is counted."""
+    return (table.count() if n_rows is None else n_rows) <= broadcast_limit(table)
 
 
 def salted_join(

@@ -57,14 +57,20 @@ def validate_requests(requests: DataFrame, users: DataFrame, types: DataFrame) -
 
 
 def post_requests(
-    requests: DataFrame, users: DataFrame, types: DataFrame, order: Sequence[str] = POSTING_ORDER
+    requests: DataFrame,
+    users: DataFrame,
+    types: DataFrame,
+    order: Sequence[str] = POSTING_ORDER,
+    n_requests: int | None = None,
 ) -> DataFrame:
     """Apply each user's requests in ``order``, by default that of time, and give their outcomes.
 
     A debit is denied when it exceeds the balance it meets. Amounts are otherwise taken as they
-    come, zero and negative ones too; commission and exchange rates play no part.
+    come, zero and negative ones too; commission and exchange rates play no part. Giving
+    ``n_requests`` spares counting the requests.
     """
-    slices = Slices.sample(requests, ["id_user"], order)
+    sizes = None if n_requests is None else [n_requests]
+    slices = Slices.sample(requests, ["id_user"], order, sizes)
     return _decide(_with_direction(requests, types), _openings(users), slices)
 
 

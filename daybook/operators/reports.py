@@ -46,9 +46,15 @@ WITHDRAWAL_LABEL = "Withdrawal"
 TOTAL_LABEL = "TOTAL"
 
 
-def period_report(ledger: Ledger, start: datetime | None, end: datetime | None) -> DataFrame:
-    """Figures from ``start`` through ``end`` by country and type, with subtotals and a total."""
-    totals = group_totals(during(ledger.operations, start, end), ledger.users, CONVERSION_GROUP)
+def period_report(
+    ledger: Ledger, start: datetime | None, end: datetime | None, totals: DataFrame | None = None
+) -> DataFrame:
+    """Figures from ``start`` through ``end`` by country and type, with subtotals and a total.
+
+    The journal is not read if the caller has that range's ``totals`` per ``CONVERSION_GROUP``.
+    """
+    if totals is None:
+        totals = group_totals(during(ledger.operations, start, end), ledger.users, CONVERSION_GROUP)
     return country_rollup(converted(totals, ledger), ledger)
 
 

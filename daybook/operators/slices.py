@@ -100,18 +100,28 @@ class Slices:
     leading_values: frozenset = frozenset()
 
     @classmethod
-    def sample(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Slices:
+    def sample(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        sizes: Sequence[int] | None = None,
+    ) -> Slices:
         """Choose cuts for ``rows``, or for any frame derived from it that keeps these columns.
 
         This counts and samples ``rows`` right away, so it should be cheap to scan. ``order`` must
         not be null; rows that tie on it share a slice. Without an order, which is enough for
         ``join``, rows are dealt out by their input partition, so even exact copies are spread.
+
+        A caller that has counted the rows, in groups that each hold whole keys, gives the groups'
+        ``sizes``. That spares the count, and the sample too if no group is larger than a slice.
         """
         spark = rows.sparkSession
-        n_rows = rows.count()
+        sizes = [rows.count()] if sizes is None else sizes
+        n_rows = sum(sizes)
         slice_rows = _slice_rows(spark, n_rows, keys)
         uncut = cls(keys, order, n_rows, slice_rows)
-        if n_rows <= slice_rows:
+        if max(sizes, default=0) <= slice_rows:
             return uncut
 
         step = min(PICKS_PER_SLICE, slice_rows)

@@ -28,27 +28,37 @@ _MEASURES = {
 _ACCOUNT_COLUMNS = ("id_user", "id_country", "id_currency")
 
 
-def account_totals(operations: DataFrame, users: DataFrame, by: Sequence[str]) -> DataFrame:
+def account_totals(
+    operations: DataFrame, users: DataFrame, by: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Measures per existing account and ``by``, with the account's country and currency.
 
     ``by`` names columns of the operations, ``dt_date`` or ``month_start``. Totalling before the
     join means that a busy account reaches it as a handful of rows. Measures that the caller does
-    not select are never computed.
+    not select are never computed. With ``how="left"``, unknown accounts are kept too.
     """
     per_account = _measured(operations, ["id_user", *by])
-    return per_account.join(users.select(*_ACCOUNT_COLUMNS), "id_user")
+    return per_account.join(users.select(*_ACCOUNT_COLUMNS), "id_user", how)
 
 
-def group_totals(operations: DataFrame, users: DataFrame, group: Sequence[str]) -> DataFrame:
+def group_totals(
+    operations: DataFrame,
+    users: DataFrame,
+    group: Sequence[str],
+    how: str = "inner",
+    n_users: int | None = None,
+) -> DataFrame:
     """Measures of the existing accounts per ``group``, which may include country and currency.
 
     While the accounts can be broadcast, nothing but the groups' partial totals is shuffled.
+    Giving ``n_users`` spares counting them. With ``how="left"``, the operations of unknown accounts
+    are kept, under a null country and currency.
     """
-    if is_broadcastable(users):
+    if is_broadcastable(users, n_users):
         accounts = F.broadcast(users.select(*_ACCOUNT_COLUMNS))
-        return _measured(operations.join(accounts, "id_user"), group)
+        return _measured(operations.join(accounts, "id_user", how), group)
     by = [column for column in group if column not in _ACCOUNT_COLUMNS]
-    return regrouped(account_totals(operations, users, by), group)
+    return regrouped(account_totals(operations, users, by, how), group)
 
 
 def regrouped(totals: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -143,7 +143,8 @@ class Books:
             self._opening_accounts(requests, extent, n_batches) as accounts,
             self._store.change(records=self._records, last_request=last_request, **notes) as batch,
         ):
-            batch.write(**{OUTCOMES: posting.post_requests(requests, accounts, types)})
+            decided = posting.post_requests(requests, accounts, types, n_requests=extent.n)
+            batch.write(**{OUTCOMES: decided})
             outcomes = batch.read(OUTCOMES)
             if is_first:
                 shares = self._store.snapshot(batch, posting.closing_balances(accounts, outcomes))

@@ -39,6 +39,9 @@ def check_constraints(spec: TableSpec, rows: DataFrame) -> list[str]:
     counts = {f"null {column}": f"count_if({column} IS NULL)" for column in spec.required}
     if key := spec.primary_key:
         counts[f"a repeated {key}"] = f"count({key}) - count(DISTINCT {key})"
+    elif spec.required:
+        # Only rows with a null matter here, and Parquet skips the row groups that have none.
+        rows = rows.where(" OR ".join(f"{column} IS NULL" for column in spec.required))
     found = rows.selectExpr(*counts.values()).first()
     return [f"{spec.name} has {n} rows with {breach}" for breach, n in zip(counts, found) if n]
 

@@ -9,6 +9,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from daybook import Warehouse
@@ -49,6 +50,18 @@ def plan(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def tallied(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter of how many of them are read."""
+    tally = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            tally.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), tally
+
+
 @contextlib.contextmanager
 def settings(spark, values: dict[str, str]):
     """Change session settings for a block."""
