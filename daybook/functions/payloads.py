Read the audit log once per batch in unlogged_operations_stream

Symptom: unlogged_operations_stream read every arriving log file twice, scanned and shuffled the stored entries once for waiting and once for new operations, and recounted operations that it had just counted.
Evidence: On 0.09 GB it read 20,116,771 rows with 41 file scans in 69 stages. Spark had pushed the anti join into both parts of a union.
Fix: One pass over the log gives its times and its postings, one outer join judges all due operations, and their counts per day are reused. The stream now has two sources instead of three, so Spark refuses a checkpoint from before this change; start such a stream in a new warehouse.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 886 -> 954 s, shuffle 2.10 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 15.31 -> 10.10 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 3859 -> 3588 s, shuffle 12.62 -> 10.44 GB, spill 0.00 -> 0.00 GB, read 90.66 -> 59.89 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 998 -> 831 s, shuffle 2.09 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 15.35 -> 10.16 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,17 +73,33 @@ def with_fields(log: DataFrame, *fields: str) -> DataFrame:
     return parsed
 
 
-def entries_in_state(log: DataFrame, state: str, *fields: str) -> DataFrame:
-    """The log rows whose ``exec_state`` is ``state``, with ``fields`` instead of the payload."""
+def entries_in_state(
+    log: DataFrame, state: str, *fields: str, keep_others: bool = False
+) -> DataFrame:
+    """The log rows whose ``exec_state`` is ``state``, with ``fields`` instead of the payload.
+
+    With ``keep_others`` the remaining rows stay too, with nulls for all of the fields.
+    """
     # A payload can only name the state literally or with Unicode escapes; skip parsing the rest.
-    candidates = log.where(F.col("params").contains(state) | F.col("params").contains("\\u"))
-    parsed = with_fields(candidates, "exec_state", *fields)
-    return parsed.where(F.col("exec_state") == state).drop("idaction", "params", "exec_state")
+    may_match = F.col("params").contains(state) | F.col("params").contains("\\u")
+    parsed = with_fields(_only(log, may_match, ["params"], keep_others), "exec_state", *fields)
+    entries = _only(parsed, F.col("exec_state") == state, fields, keep_others)
+    return entries.drop("idaction", "params", "exec_state")
+
+
+def complete_entries(
+    log: DataFrame, state: str, *fields: str, keep_others: bool = False
+) -> DataFrame:
+    """Like ``entries_in_state``, but a row that lacks one of the fields is no entry."""
+    entries = entries_in_state(log, state, *fields, keep_others=keep_others)
+    return _only(entries, reduce(and_, map(F.isnotnull, fields), F.lit(True)), fields, keep_others)
 
 
-def complete_entries(log: DataFrame, state: str, *fields: str) -> DataFrame:
-    """Like ``entries_in_state``, without the rows that lack one of the fields."""
-    return entries_in_state(log, state, *fields).dropna(subset=list(fields))
+def _only(rows: DataFrame, wanted: Column, columns: Sequence[str], keep_others: bool) -> DataFrame:
+    """The ``wanted`` rows. Any others that are kept have nulls in ``columns``."""
+    if keep_others:
+        return rows.withColumns({name: F.when(wanted, F.col(name)) for name in columns})
+    return rows.where(wanted)
 
 
 def _without_quoted_numbers(fields: Sequence[str]) -> Column:

@@ -25,10 +25,17 @@ def is_broadcastable(table: DataFrame, n_rows: int | None = None) -> bool:
 
 
 def salted_join(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sizes: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Join with the busy keys of ``rows``, which should be cheap to scan, spread over tasks."""
-    return Slices.sample(rows, keys).join(rows, per_key, how).drop(SLICE)
+    """Join with the busy keys of ``rows``, which should be cheap to scan, spread over tasks.
+
+    ``sizes`` are those that ``Slices.sample`` takes.
+    """
+    return Slices.sample(rows, keys, sizes=sizes).join(rows, per_key, how).drop(SLICE)
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

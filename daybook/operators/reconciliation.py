@@ -16,9 +16,13 @@ from daybook.sources.scratch import staged
 POSTING = ["id_user", "dt", "id_type_oper", "amount_oper"]
 
 
-def logged_postings(log: DataFrame) -> DataFrame:
-    """The executed postings according to the audit log, under the journal's column names."""
-    entries = complete_entries(log, EXECUTED, "id_type_oper", "amount_oper")
+def logged_postings(log: DataFrame, keep_others: bool = False) -> DataFrame:
+    """The executed postings according to the audit log, under the journal's column names.
+
+    With ``keep_others`` the log's remaining rows stay too, without a type and an amount.
+    """
+    fields = ("id_type_oper", "amount_oper")
+    entries = complete_entries(log, EXECUTED, *fields, keep_others=keep_others)
     return entries.withColumnRenamed("iduser", "id_user")
 
 

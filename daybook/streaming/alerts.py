@@ -6,13 +6,14 @@ counts however late it comes and a backlog costs nothing until it falls due.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from daybook.functions.days import DAY, before, day_spans, during, utc, within_spans
+from daybook.functions.days import DAY, DaySpan, before, day_spans, during, utc, within_spans
 from daybook.functions.money import AMOUNT, TOTAL, total
 from daybook.functions.payloads import DENIED, entries_in_state
 from daybook.operators.joins import salted_join
@@ -107,9 +108,9 @@ class UnloggedOperations:
     def writer(self, operations: DataFrame, log: DataFrame) -> DataStreamWriter:
         """The job, for a stream of journal rows and a stream of audit rows."""
         # Audit rows have no operation id. Each gives its time, and an executed one its posting too.
-        rows = operations.select("id_operation", *POSTING)
-        for from_log in (log.select("dt"), logged_postings(log)):
-            rows = rows.unionByName(from_log, allowMissingColumns=True)
+        rows = operations.select("id_operation", *POSTING).unionByName(
+            logged_postings(log, keep_others=True), allowMissingColumns=True
+        )
         writer = rows.writeStream.foreachBatch(self.add_batch)
         return writer.option("checkpointLocation", self._checkpoint)
 
@@ -125,12 +126,13 @@ class UnloggedOperations:
             horizons += [utc(notes["judged_before"])] if "judged_before" in notes else []
             horizon = max(horizons, default=None)
             batch.write(
-                logged_postings=log.where(F.isnotnull("id_user")),
+                logged_postings=log.where(F.isnotnull("id_user") & F.isnotnull("amount_oper")),
                 waiting_operations=during(operations, horizon, None),
             )
             if horizon:
                 waited = before(self._waiting(), horizon).drop(DAY)
-                self._judge(batch, waited.unionByName(before(operations, horizon)))
+                due = waited.unionByName(before(operations, horizon))
+                self._judge(batch, due, day_spans(due))
                 batch.notes["judged_before"] = horizon.isoformat()
         self._batches.merge_if_due()
 
@@ -140,7 +142,7 @@ class UnloggedOperations:
         if spans := day_spans(waiting):
             horizon = max(span.last for span in spans) + timedelta.resolution
             with self._batches.begin(judged_before=horizon.isoformat()) as batch:
-                self._judge(batch, waiting)
+                self._judge(batch, waiting, spans)
 
     def alerts(self) -> DataFrame:
         """The operations found unlogged so far."""
@@ -150,7 +152,10 @@ class UnloggedOperations:
         judged_before = self._batches.notes().get("judged_before")
         return during(self._batches.read("waiting_operations"), judged_before, None)
 
-    def _judge(self, batch: Batch, due: DataFrame) -> None:
+    def _judge(self, batch: Batch, due: DataFrame, spans: Sequence[DaySpan]) -> None:
         entries = self._batches.read("logged_postings").union(batch.read("logged_postings"))
-        entries = within_spans(entries, day_spans(due)).select(POSTING).distinct()
-        batch.write(unlogged_operations=salted_join(due, entries, POSTING, "left_anti"))
+        entries = within_spans(entries, spans).select(POSTING).distinct()
+        # Spark would repeat an anti join, and the scan of the entries, for each part of a union.
+        marked = entries.withColumn("is_logged", F.lit(True))
+        judged = salted_join(due, marked, POSTING, "left", [span.n_rows for span in spans])
+        batch.write(unlogged_operations=judged.where(F.isnull("is_logged")))

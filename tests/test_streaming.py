@@ -9,18 +9,20 @@ import pytest
 
 from daybook.functions.days import MONTH, utc
 from daybook.operators import posting, reports, summaries
+from daybook.operators.slices import SLICE_ROWS_SETTING
 from daybook.plans.books import Books
 from daybook.plans.log_lifecycle import DayLog
 from daybook.sources import schemas
 from daybook.sources.ledger import read_stream
 from daybook.sources.replay import drain
+from daybook.sources.warehouse import Table
 from daybook.streaming.alerts import DenialAlerts, UnloggedOperations
 from daybook.streaming.posting import ingest_log, post_continuously
 from daybook.streaming.totals import ContinuousConsolidation, LiveMonthlyReport
 from tests import ledgers
 from tests.by_hand import Teller
 from tests.ledgers import SMALL, payload
-from tests.support import rows, stopped_after
+from tests.support import plan, rows, settings, stopped_after
 
 
 class Inbox:
@@ -182,3 +184,63 @@ def test_any_log_row_moves_the_clock_and_late_operations_find_entries(spark, tmp
     drain(job.writer(journal.stream, log.stream))
     assert [row[0] for row in rows(job.alerts())] == [1, 4]
     assert backlog and set(waiting.rglob("*.parquet")) == backlog
+
+
+@pytest.fixture
+def alert_plans(monkeypatch) -> list[str]:
+    """The plans with which unlogged operations are written."""
+    plans, overwrite = [], Table.overwrite
+
+    def recording(table, frame):
+        if "unlogged_operations" in table.name:
+            plans.append(plan(frame))
+        overwrite(table, frame)
+
+    monkeypatch.setattr(Table, "overwrite", recording)
+    return plans
+
+
+def test_the_log_is_read_once_and_joined_once(spark, tmp_path, warehouse, alert_plans):
+    journal, log = (Inbox(spark, spec, tmp_path) for spec in (schemas.OPERATIONS, schemas.LOG))
+    job = UnloggedOperations(warehouse)
+    journal.add(deposit(1, "2024-01-01 10:00:00"))
+    drain(job.writer(journal.stream, log.stream))
+
+    journal.add(deposit(2, "2024-01-01 10:30:00"))
+    entry = payload("executed", amount_oper=10, id_type_oper=1)
+    log.add(("2024-01-01 10:00:00", 1, 1, entry), ("2024-01-01 11:00:00", 1, 1, None))
+    query = job.writer(journal.stream, log.stream).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert [row[0] for row in rows(job.alerts())] == [2]
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+    assert [text.count("Join type:") for text in alert_plans] == [1]
+
+
+@pytest.mark.parametrize("slice_rows", [4, 1000])
+def test_only_whole_executed_entries_cover_operations(
+    spark, tmp_path, warehouse, alert_plans, slice_rows
+):
+    journal, log = (Inbox(spark, spec, tmp_path) for spec in (schemas.OPERATIONS, schemas.LOG))
+    job, moment = UnloggedOperations(warehouse), "2024-01-01 10:00:00"
+    entry = payload("executed", amount_oper=10, id_type_oper=1)
+    # Payloads that are made up for the test: absent, cut short, denied, and lacking a field.
+    odd = [
+        None,
+        entry[:-1],
+        payload("denied", amount_oper=10, id_type_oper=1, error='"not executed"'),
+        payload("executed", amount_oper=10),
+        payload("executed", id_type_oper=1),
+    ]
+    unlogged = [deposit(user, moment, user) for user in (2, 2, 3, 4, 5, 6)]
+    unlogged += [deposit(7, moment, None), (8, moment, 6, 1, 1, None)]
+    journal.add(*[deposit(1, moment)] * 20, *unlogged)
+    log.add(
+        *[(moment, user, 1, entry) for user in (1, 1, None)],
+        *[(moment, user, 1, text) for user, text in enumerate(odd, 2)],
+        ("2024-01-01 11:00:00", None, None, None),
+    )
+    with settings(spark, {SLICE_ROWS_SETTING: str(slice_rows)}):
+        drain(job.writer(journal.stream, log.stream))
+    assert [row[0] for row in rows(job.alerts())] == [row[0] for row in unlogged]
+    assert spark.table(warehouse.qualified("logged_postings")).count() == 2
+    assert ("slice_no" in alert_plans[0]) == (slice_rows < 20)
