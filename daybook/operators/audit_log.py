@@ -41,7 +41,7 @@ def missing_keys(log: DataFrame, stored: DataFrame, spans: Sequence[DaySpan]) ->
     to compare and to lay out files. Only if some key is very frequent are the rows reduced before
     it.
     """
-    if _has_busy_key(log):
+    if _has_busy_key(log, [span.n_rows for span in spans]):
         log = one_per_key(log)
     both = log.select(*LOG_KEY, "params", F.lit(False).alias("is_stored")).union(
         stored.select(*LOG_KEY, F.lit(None), F.lit(True))
@@ -137,5 +137,6 @@ def parse_log(log: DataFrame) -> DataFrame:
     return with_fields(log, *FIELD_TYPES).select(*LOG_KEY, kind.alias("payload_kind"), *FIELD_TYPES)
 
 
-def _has_busy_key(log: DataFrame) -> bool:
-    return Slices.sample(log, LOG_KEY).cuts is not None
+def _has_busy_key(log: DataFrame, rows_per_day: Sequence[int] | None = None) -> bool:
+    """A key lies within one day, so it has no more rows than the fullest day."""
+    return Slices.sample(log, LOG_KEY, sizes=rows_per_day).cuts is not None

@@ -16,9 +16,12 @@ from daybook.operators import (
     summaries,
     turnover,
 )
+from daybook.operators.slices import SLICE_ROWS_SETTING
 from daybook.plans.log_lifecycle import DayLog
+from daybook.sources import schemas
 from daybook.sources.batches import laid_out_by_day
-from tests.support import plan, rows, settings
+from tests import ledgers
+from tests.support import plan, rows, settings, tallied
 
 
 @pytest.fixture
@@ -96,3 +99,27 @@ def test_stored_keys_are_read_only_for_the_times_of_a_batch(warehouse, small):
     [pushed] = [line for line in plan(stored).splitlines() if line.startswith("PushedFilters")]
     assert "GreaterThanOrEqual(dt," in pushed and "LessThanOrEqual(dt," in pushed
     assert stored.count() == 2
+
+
+@pytest.mark.parametrize(("n_days", "n_passes", "n_shuffles"), [(20, 0, 1), (1, 1, 2)])
+def test_busy_log_keys_are_sought_only_if_a_day_can_hold_one(spark, n_days, n_passes, n_shuffles):
+    entries = [(f"2024-01-{1 + number % n_days:02}", 1, 1, None) for number in range(40)]
+    given = ledgers.frame(spark, schemas.LOG, entries)
+    log, reads = tallied(given)
+    with settings(spark, {SLICE_ROWS_SETTING: "12"}):
+        new = audit_log.missing_keys(log, given.limit(0), day_spans(given))
+    assert reads.value == n_passes * len(entries)
+    assert len(shuffled_columns(new)) == n_shuffles
+    assert new.count() == n_days
+
+
+def test_log_keys_with_nulls_and_repeats_are_stored_once_in_two_passes(spark, warehouse):
+    keys = [(1, 1), (None, 1), (1, None)]
+    entries = [("2024-01-01", *key, text) for key in keys for text in (None, "2", "1", "1")]
+    given, reads = tallied(ledgers.frame(spark, schemas.LOG, entries))
+    log = DayLog(warehouse)
+    log.add_missing_keys(ledgers.frame(spark, schemas.LOG, []))
+    log.add_missing_keys(given)
+    assert reads.value == 2 * len(entries)
+    log.add_missing_keys(given)
+    assert Counter(row[1:4] for row in rows(log.read())) == {(*key, "1"): 1 for key in keys}
